@@ -6,9 +6,8 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.functions.time import DAY
 from eventlens.session import scratch_folder
-from eventlens.sinks.store import Commit, Store
+from eventlens.sinks.store import ALL_TIME, Commit, Store
 from eventlens.sources.logs import Log
 
 
@@ -28,20 +27,24 @@ class Job(ABC):
     def update(self, rows: DataFrame, commit: Commit) -> None:
         """Bring the tables up to date with prepared ``rows``."""
 
+    def flush(self, commit: Commit) -> None:
+        """Write what was held back in case more rows would come. Most jobs hold nothing back."""
+
     def result(self, store: Store) -> DataFrame:
         """The job's main output."""
         return store.read(self.result_table)
 
     def run(self, store: Store, *logs: DataFrame) -> DataFrame:
-        """Process static ``logs`` in one commit and return the result."""
+        """Process complete, static ``logs`` in one commit and return the result."""
         with store.commit() as commit:
             self.update(self.prepare(*logs), commit)
+            self.flush(commit)
         return self.result(store)
 
 
-def scratch_store(job: Job, spark: SparkSession) -> Store:
-    """A new store in the shared folder. Whole logs go into it at once, so periods are days."""
-    return Store(spark, scratch_folder(spark, type(job).__name__), period_s=DAY)
+def scratch_store(job: Job, spark: SparkSession, period_s: int = ALL_TIME) -> Store:
+    """A new store in the shared folder. Tables that are written only once need no partitions."""
+    return Store(spark, scratch_folder(spark, type(job).__name__), period_s)
 
 
 def run_once(job: Job, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def bloom_probes(rows: DataFrame, member: str, sizes: Sequence[int]) -> DataFram
 
 
 def seen_before(probes: DataFrame, filters: DataFrame, member: str, time: str) -> DataFrame:
-    """Per member and whole-number ``time``, whether it ``is_seen`` in ``filters`` or earlier probes.
+    """Per member and whole-number ``time``, whether it ``is_seen`` earlier or in ``filters``.
 
     The answer may be a wrong yes, never a wrong no.
     """

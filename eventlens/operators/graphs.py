@@ -11,13 +11,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into its neighbour with the lowest hash (randomised contraction,
     Bögeholz, Brand and Todor, ICDE 2020). The graph shrinks by a constant factor on average, so
-    even a long chain takes a logarithmic number of passes. A component is named by one of its nodes.
+    even a long chain takes a logarithmic number of passes. One of its nodes names a component.
     """
     edges = checkpointed(_simple(edges))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         seed = F.lit(len(merges))
-        lower = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
+        is_a_lower = F.xxhash64(seed, "a") < F.xxhash64(seed, "b")
+        lower = F.when(is_a_lower, F.col("a")).otherwise(F.col("b"))
         merged = checkpointed(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("component"))
             .groupBy("node")
@@ -32,15 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merged in reversed(merges):
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("last"))
-        components = merged.join(later, "component", "left").select(
+        components = merged.join(components.toDF("component", "last"), "component", "left").select(
             "node", F.coalesce("last", "component").alias("component")
         )
     return components
 
 
 def bipartite_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
-    """The largest set of distinct ``links`` in which each value of a column has its ``min_links``."""
+    """The largest set of distinct ``links`` in which each value of a column has ``min_links``."""
     links = checkpointed(links)
     n_before, n_links = None, links.count()
     while n_links and n_links != n_before:
@@ -64,7 +64,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
 
     flows = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source")
     for end in ("source", "target"):
-        flows = flows.join(nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end)
+        flows = flows.join(nodes.toDF(end, f"{end}_id"), end)
     # An empty flow from each node to itself keeps the nodes that receive nothing.
     flows = checkpointed(
         flows.select("source_id", "target_id", damping * F.col("weight") / F.col("outgoing"))
@@ -81,7 +81,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
             .agg(F.sum((F.col("received") + equal_part) * F.col("share")).alias("received"))
         )
         equal_part = (1 - received.agg(F.sum("received")).first()[0]) / n_nodes
-    return nodes.join(received, "id").select("node", (F.col("received") + equal_part).alias("score"))
+    score = (F.col("received") + equal_part).alias("score")
+    return nodes.join(received, "id").select("node", score)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

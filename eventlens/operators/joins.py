@@ -94,12 +94,10 @@ def pair_off(left: DataFrame, right: DataFrame, key: str, tolerance: Tolerance)
     first takes the second, the third the fourth and so on, so a row's place in its chain decides.
     """
     both = union_all(
-        side.select(
-            key, "epoch_s", "seq", F.lit(name == "right").alias("_is_right"), _packed(side, key, name)
-        )
+        side.select(key, "epoch_s", "seq", F.lit(name).alias("_side"), _packed(side, key, name))
         for name, side in (("left", left), ("right", right))
     )
-    timeline = Timeline.of(both, [key], ["epoch_s", "_is_right", "seq"]).scan(
+    timeline = Timeline.of(both, [key], ["epoch_s", "_side", "seq"]).scan(
         _next=upcoming(F.struct("left", "right")), _index=total(F.lit(1))
     )
     pair = {side: F.coalesce(side, f"_next.{side}") for side in ("left", "right")}

@@ -43,7 +43,7 @@ class LateWindows:
         return F.coalesce(F.col("clock") >= expiry, F.lit(False))
 
     def spans(self, clocked: DataFrame, key: str) -> DataFrame:
-        """Spans of ``cnt``, the rows a window takes, and ``on_time_cnt``, those before it closed."""
+        """Spans of ``cnt``, all rows a window takes, and ``on_time_cnt``, those while open."""
         first_open = self._first_end_within(self.disorder_s)
         last_end = self.windows.last_end("epoch_s")
         ranges = F.array(
@@ -138,7 +138,7 @@ def _versions(entries: DataFrame, key: str, n: int) -> DataFrame:
         .withColumn("is_repeat", F.col("ranking").eqNullSafe(F.lag("ranking").over(in_order)))
         .where(~F.col("is_repeat"))
         .withColumn("revision", F.row_number().over(in_order).cast("bigint") - 1)
-        .select("window_end", "revision", "as_of_s", F.posexplode("ranking").alias("index", "entry"))
+        .select("*", F.posexplode("ranking").alias("index", "entry"))
         .select(
             "window_end",
             "revision",

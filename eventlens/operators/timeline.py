@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import top_n
@@ -28,7 +28,12 @@ _HOT, _PART = "_hot", "_part"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over all rows before a row, or all rows after it."""
+    """An aggregate of ``value`` over all rows before a row, or all rows after it.
+
+    ``over_rows`` aggregates sorted values. ``over_part`` gives the same for a whole part from
+    unsorted values and their positions. ``with_carry`` joins a row's result within its part to the
+    result over the other parts.
+    """
 
     value: Column
     over_rows: Callable[[Column], Column]
@@ -36,6 +41,11 @@ class Running:
     with_carry: Callable[[Column, Column], Column]
     looks_ahead: bool = False
 
+    def fold(self, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+        sorting = map(F.desc if self.looks_ahead else F.asc, order)
+        in_order = Window.partitionBy(*partition).orderBy(*sorting)
+        return self.over_rows(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
 
 def latest(value: Column) -> Running:
     """The nearest non-null ``value`` before a row."""
@@ -85,12 +95,7 @@ class Timeline:
     def scan(self, **columns: Running) -> "Timeline":
         """Add one column for each running aggregate."""
         frame = self.frame.withColumns(
-            {
-                name: running.over_rows(running.value).over(
-                    _all_before(self._partition, self.order, running.looks_ahead)
-                )
-                for name, running in columns.items()
-            }
+            {name: r.fold(r.value, self._partition, self.order) for name, r in columns.items()}
         )
         carried = dict.fromkeys(columns, F.lit(None))
         if self.is_cut:
@@ -132,10 +137,7 @@ class Timeline:
             .groupBy(*self.keys, _PART)
             .agg(*(r.over_part(r.value, position).alias(name) for name, r in columns.items()))
         )
-        carry = (
-            r.over_rows(F.col(name)).over(_all_before(self.keys, [_PART], r.looks_ahead)).alias(name)
-            for name, r in columns.items()
-        )
+        carry = (r.fold(F.col(name), self.keys, [_PART]).alias(name) for name, r in columns.items())
         return summaries.withColumn("_carry", F.struct(*carry))
 
     def _carry_of_last_rows(self, value: Column, depth: int) -> DataFrame:
@@ -194,13 +196,6 @@ def _cut_into_parts(
     return rows
 
 
-def _all_before(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    sorting = map(F.desc if backwards else F.asc, order)
-    return Window.partitionBy(*partition).orderBy(*sorting).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-
-
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

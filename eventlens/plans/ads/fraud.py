@@ -29,7 +29,7 @@ def click_signals(clicks: DataFrame, behavior: DataFrame) -> DataFrame:
         "minute": floor_div("epoch_s", MINUTE),
         "province": F.xxhash64("province"),
     }
-    facet_values = F.create_map(*(x for name, value in facets.items() for x in (F.lit(name), value)))
+    facet_values = F.map_from_arrays(F.lit(list(facets)), F.array(*facets.values()))
     tallies = union_all(
         [
             having(dated(clicks), "user_id").select(
@@ -108,4 +108,5 @@ class ClickFraudScores(Job):
         model = commit.table("model")
         model.replace(learn_normal(signals.where(~F.col("is_over_cap"))))
         is_suspect = ~F.col("is_over_cap") & (F.col("score") >= self.suspect_score)
-        commit.table("scores").replace(score(signals, model.read()).withColumn("is_suspect", is_suspect))
+        scores = score(signals, model.read()).withColumn("is_suspect", is_suspect)
+        commit.table("scores").replace(scores)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import HOUR, MINUTE, SHOP_ZONE, day_seconds
 from eventlens.job import Job
-from eventlens.operators.rows import top_n, union_all
+from eventlens.operators.rows import top_n, union_all, with_keys
 from eventlens.operators.timeline import EVENT_ORDER
 from eventlens.operators.windows import Windows
 from eventlens.plans.ads.reports import CAP_KEY, DAILY_CAP, as_warnings, blacklist, dated
@@ -63,7 +63,8 @@ class CappedAdClicks(AdClicksByProvince):
         leading = commit.table("leading_clicks", day_seconds())
         placed = commit.cached(self._place_among(leading, clicks.where(is_attributed)))
         leading.append(placed.where("is_new").select(*clicks.columns))
-        _upsert_warnings(commit, as_warnings(placed.where(F.col("place") == self.cap + 1), self.cap))
+        first_too_many = placed.where(F.col("place") == self.cap + 1)
+        _upsert_warnings(commit, as_warnings(first_too_many, self.cap))
 
         passes = F.col("place") <= self.cap
         was_counted = ~F.col("is_new") & (F.col("old_place") <= self.cap)
@@ -79,10 +80,10 @@ class CappedAdClicks(AdClicksByProvince):
     def _place_among(self, leading: Table, clicks: DataFrame) -> DataFrame:
         """The new and stored clicks that matter to the cap, for the keys of ``clicks``.
 
-        Each has its ``place`` in the day and its ``old_place`` among the stored ones. Only the first
-        ``cap + 1`` of either kind can matter, so a click spree is cut down before any shuffle.
+        Each has its ``place`` in the day and its ``old_place`` among the stored ones. Only the
+        first ``cap + 1`` of either kind can matter, so a spree is cut down before any shuffle.
         """
-        stored = leading.near(clicks).join(clicks.select(*CAP_KEY).distinct(), [*CAP_KEY], "left_semi")
+        stored = with_keys(leading.near(clicks), clicks.select(*CAP_KEY).distinct(), CAP_KEY)
         new = top_n(clicks, CAP_KEY, EVENT_ORDER, self.cap + 1).drop("row_num")
         both = union_all(
             [new.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))]

@@ -73,7 +73,7 @@ def cap_impact(clicks: DataFrame, cap: int = DAILY_CAP, zone: str = SHOP_ZONE) -
 def clicks_with_users_blocked(
     clicks: DataFrame, cap: int = DAILY_CAP, zone: str = SHOP_ZONE
 ) -> DataFrame:
-    """Clicks per day and province if going past the cap shut a user out of all ads until midnight."""
+    """Clicks per day and province if going past the cap shut a user out of all ads for the day."""
     position = F.struct(*EVENT_ORDER)
     blocks = (
         blacklist(clicks, cap, zone).groupBy("user_id", "day").agg(F.min(position).alias("block"))

@@ -25,6 +25,8 @@ judged AS (
                 AND regexp_full_match(f[5], '[+-][0-9][0-9][0-5][0-9]') AND f[5][2:5] <= '1800'
             ) IS NOT TRUE THEN 'bad time'
         END AS reason
-    FROM (SELECT *, string_split(line, separator) AS f FROM log_lines LEFT JOIN formats USING (feed))
+    FROM (
+        SELECT *, string_split(line, separator) AS f FROM log_lines LEFT JOIN formats USING (feed)
+    )
 )
 SELECT * FROM judged WHERE reason IS NOT NULL

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.time import DAY
 from eventlens.job import scratch_store
 from eventlens.plans.items import jobs, reports
 from eventlens.sinks.console import show_leaderboards
@@ -26,7 +27,8 @@ def topn_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views of every item per sliding hour, also offered as a SQL view of the same name."""
-    reports.view_counts(BEHAVIOR.load(spark, data_dir)).createOrReplaceTempView("item_window_counts")
+    counts = reports.view_counts(BEHAVIOR.load(spark, data_dir))
+    counts.createOrReplaceTempView("item_window_counts")
     return spark.table("item_window_counts")
 
 
@@ -61,4 +63,5 @@ def hot_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts per item, after the log has been merged into a table as three loads."""
     job = jobs.ItemDailyCounts()
-    return job.run_in_loads(scratch_store(job, spark), BEHAVIOR.load(spark, data_dir), n_loads=3)
+    store = scratch_store(job, spark, period_s=DAY)
+    return job.run_in_loads(store, BEHAVIOR.load(spark, data_dir), n_loads=3)

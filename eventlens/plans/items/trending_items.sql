@@ -1,6 +1,9 @@
 -- The five items of each hour whose views rose most against the hour before.
 WITH hourly AS (
-    SELECT item_id, (CAST(floor(epoch_s / 3600) AS BIGINT) + 1) * 3600 AS window_end, count(*) AS cnt
+    SELECT
+        item_id,
+        (CAST(floor(epoch_s / 3600) AS BIGINT) + 1) * 3600 AS window_end,
+        count(*) AS cnt
     FROM behavior_events
     WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
     GROUP BY ALL

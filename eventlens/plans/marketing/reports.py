@@ -36,7 +36,8 @@ def funnel(marketing: DataFrame) -> DataFrame:
 
 def channel_buyers(marketing: DataFrame, behavior: DataFrame) -> DataFrame:
     """Per channel of a user's first install: the users, those who then bought, and their buys."""
-    installs = having(marketing, "user_id", "epoch_ms").where(equals_any_case("behavior", "INSTALL"))
+    is_install = equals_any_case("behavior", "INSTALL")
+    installs = having(marketing.where(is_install), "user_id", "epoch_ms")
     first_installs = installs.groupBy("user_id").agg(
         F.min(F.struct("epoch_ms", F.isnull("channel"), "channel")).alias("install")
     )

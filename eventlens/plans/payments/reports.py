@@ -41,7 +41,7 @@ def timed_payments(orders: DataFrame) -> DataFrame:
 
 def as_pairs(sides: DataFrame) -> DataFrame:
     """Flatten rows in which ``left`` is a payment and ``right`` a receipt."""
-    return sides.select("tx_id", *(F.col(field).alias(name) for name, field in _PAIR_COLUMNS.items()))
+    return sides.select("tx_id", *_PAIR_COLUMNS.values()).toDF("tx_id", *_PAIR_COLUMNS)
 
 
 def as_reconciliation(sides: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ class RiskAlerts(LiveJob):
 
 def _revise(commit: Commit, kind: str, events: DataFrame, subject: str, back_s: int) -> Revision:
     keyed = events.withColumns({"kind": F.lit(kind), "subject_id": F.col(subject)})
-    return Revision(commit.table(f"{kind}-history", "epoch_s"), keyed, ["kind", "subject_id"], back_s)
+    history = commit.table(f"{kind}-history", "epoch_s")
+    return Revision(history, keyed, ["kind", "subject_id"], back_s)
 
 
 def _as_alerts(findings: DataFrame, kind: str, subject: str, time: str) -> DataFrame:

@@ -3,7 +3,12 @@ WITH known AS (
     SELECT * FROM behavior_events
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
 )
-SELECT seq, user_id, item_id, epoch_s, epoch_s + 86400 <= (SELECT max(epoch_s) FROM known) AS expired
+SELECT
+    seq,
+    user_id,
+    item_id,
+    epoch_s,
+    epoch_s + 86400 <= (SELECT max(epoch_s) FROM known) AS expired
 FROM known AS c
 WHERE behavior = 'cart' AND NOT EXISTS (
     SELECT 1 FROM known AS b

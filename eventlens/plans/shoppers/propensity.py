@@ -101,7 +101,8 @@ def _quality(scores: DataFrame) -> DataFrame:
     numeric = scores.select(*(F.col(name).cast("double") for name in scores.columns))
 
     def area_under_curve(by: str) -> float:
-        return BinaryClassificationEvaluator(rawPredictionCol=by, labelCol="bought").evaluate(numeric)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=by, labelCol="bought")
+        return evaluator.evaluate(numeric)
 
     return numeric.agg(
         F.lit(area_under_curve("score")).alias("auc"),

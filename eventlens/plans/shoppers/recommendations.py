@@ -53,7 +53,7 @@ def arrange_shelves(audiences: DataFrame) -> DataFrame:
 
 
 def learn_tastes(user_items: DataFrame) -> DataFrame:
-    """Each user's ``taste`` for the whole shop and their favourite shelves, and ``n_seen`` there."""
+    """Each user's ``taste`` for the whole shop and their favourite shelves, with ``n_seen``."""
     is_whole_shop = F.col("shelf") == WHOLE_SHOP
     interest = F.when(is_whole_shop, _WHOLE_SHOP_INTEREST).otherwise(F.round(F.sum("interest"), 6))
     shelves = (
@@ -74,9 +74,10 @@ def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) ->
     ``n`` new ones. The places of a user who has seen very many are spread over tasks.
     """
     depth = F.col("n_seen") + n
+    from_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     places = F.sequence("from_place", F.least(F.col("from_place") + (_PLACES_PER_ROW - 1), depth))
     scores = (
-        tastes.withColumn("from_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        tastes.withColumn("from_place", F.explode(from_places))
         .repartition("user_id", "from_place")
         .withColumn("place", F.explode(places))
         .join(shelves, ["shelf", "place"])

@@ -7,7 +7,8 @@ WITH gaps AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (WHERE gap_s > 1800) OVER (PARTITION BY user_id ORDER BY epoch_s) AS visit_no
+        count(*) FILTER (WHERE gap_s > 1800)
+            OVER (PARTITION BY user_id ORDER BY epoch_s) AS visit_no
     FROM gaps
 )
 SELECT

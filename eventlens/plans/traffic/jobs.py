@@ -123,7 +123,8 @@ class CategoryReach(Job):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         sketch = F.hll_sketch_agg("user_id", distinct.SKETCH_SIZE_LOG2).alias("sketch")
-        arrived = having(visits(rows), "category_id").groupBy("category_id", local_day()).agg(sketch)
+        views = having(visits(rows), "category_id")
+        arrived = views.groupBy("category_id", local_day()).agg(sketch)
         commit.table("sketches", day_seconds()).merge(
             arrived, lambda both: _unite(both, "category_id", "day")
         )
@@ -169,7 +170,7 @@ class NewVisitors(Job):
 
     @staticmethod
     def _make_room(notes: dict, n_users: int) -> list[int]:
-        """The sizes of all filters, after adding a larger one if the last can't take ``n_users``."""
+        """The sizes of all filters, after adding a larger one if ``n_users`` more don't fit."""
         sizes = notes.setdefault("filter_sizes", [])
         if not sizes or n_users > notes["filter_room"]:
             twice_needed = math.ceil(2 * n_users / distinct.BLOOM_IDS_PER_WORD)

@@ -5,10 +5,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# No result depends on these. They save time in building plans and keep output files large.
+TUNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
     """Return a session for a command-line run. Master and sizing come from spark-submit."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=TUNING).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

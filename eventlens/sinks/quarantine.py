@@ -24,7 +24,7 @@ def set_aside(rows: DataFrame, commit: Commit, *required: str) -> DataFrame:
 def parse_and_set_aside(
     log_lines: DataFrame, commit: Commit, feed: Feed, strict: bool = False
 ) -> DataFrame:
-    """Quarantine each bad line of ``feed`` once, or fail if ``strict``, and return the typed rows."""
+    """The typed rows of ``feed``. A bad line is quarantined once, or raises if ``strict``."""
     parsed = parse(log_lines.where(F.col("feed") == feed.name), feed)
     bad_lines = rejected(parsed, feed)
     if strict and (bad := bad_lines.first()):

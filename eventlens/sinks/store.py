@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.files import Location
-from eventlens.functions.time import HOUR, floor_div
+from eventlens.functions.time import DAY, HOUR, floor_div
 from eventlens.operators.rows import without_keys
 
 Periods = set[int]
 
+# A period so long that tables aren't partitioned.
+ALL_TIME = DAY << 16
+
 # Times before 1970 or after 2106 come from broken clocks and share the two outermost periods.
 _LATEST_FILED_S = 1 << 32
 _MOST_FOLDERS_PER_PERIOD = 64
@@ -111,7 +114,7 @@ class Commit:
 
     def table(self, name: str, time: Column | str | None = None) -> "Table":
         """A table partitioned by ``time``, in epoch seconds, or not partitioned at all."""
-        return Table(self, name, F.lit(0) if time is None else time)
+        return Table(self, name, time)
 
     def new_folder(self, name: str) -> str:
         """An unused path below the root, which no other attempt at this commit will choose."""
@@ -130,7 +133,7 @@ class Commit:
 class Table:
     """One table within a commit."""
 
-    def __init__(self, commit: Commit, name: str, time: Column | str):
+    def __init__(self, commit: Commit, name: str, time: Column | str | None):
         self.commit = commit
         self.name = name
         self.time = time
@@ -140,8 +143,10 @@ class Table:
         """The periods that hold rows."""
         return set(map(int, self._folders))
 
-    def period(self, time: Column | str) -> Column:
+    def period(self, time: Column | str | None) -> Column:
         """The period in which ``time`` lies."""
+        if time is None or self.commit.period_s >= ALL_TIME:
+            return F.lit(0)
         filed_s = F.least(F.greatest(time, F.lit(0)), F.lit(_LATEST_FILED_S))
         return floor_div(filed_s, self.commit.period_s)
 
@@ -159,7 +164,7 @@ class Table:
         return {period + step for period in periods for step in range(-before, after + 1)}
 
     def read(self, periods: Periods | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The rows of some periods, or of all. ``like`` gives the columns of a table still to come."""
+        """The rows of some periods, or of all. An unwritten table has the columns of ``like``."""
         if self.name not in self.commit.entries:
             if like is None:
                 raise KeyError(f"no table {self.name!r} in {self.commit.root.path}")

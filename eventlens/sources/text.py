@@ -10,8 +10,8 @@ POSITIONS_PER_FILE = 1 << 40
 
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The text files at ``path`` as ``seq``, ``feed`` and ``line``."""
-    return number_lines(_located(spark.read.text(path), feed))
+    """The lines of the text files at ``path`` and where they lie, for ``number_lines``."""
+    return _located(spark.read.text(path), feed)
 
 
 def stream_lines(

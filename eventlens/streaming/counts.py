@@ -1,9 +1,11 @@
 """Windowed counts and rankings that a row of any age can still revise."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from eventlens.functions.time import DAY
 from eventlens.operators.ranking import leaderboards, window_top_n
 from eventlens.operators.rows import add_counts
 from eventlens.operators.windows import Windows, count_runs, cut_at, window_counts
@@ -38,9 +40,10 @@ def upsert_count_runs(
 
     The counts are stored as runs, so a key takes a row per change and not a row per window.
     """
+    block_s = math.gcd(commit.period_s, DAY)
     return commit.table(COUNT_RUNS, "first_end").merge(
-        cut_at(spans, windows, commit.period_s),
-        lambda rows: count_runs(rows, [key], windows, measures, commit.period_s),
+        cut_at(spans, windows, block_s),
+        lambda rows: count_runs(rows, [key], windows, measures, block_s),
     )
 
 

@@ -1,8 +1,7 @@
 """Live jobs: each micro-batch becomes one commit, exactly once, also across restarts."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import ClassVar
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +19,12 @@ class LiveJob(Job):
     ``update`` is called for each micro-batch.
     """
 
-    output_mode: ClassVar[str] = "append"
-
-    def flush(self, commit: Commit) -> None:
-        """Write what was held back in case more rows would come. Most jobs hold nothing back."""
-
     def start(
         self, store: Store, streams: Sequence[DataFrame], trigger_s: int | None = None
     ) -> StreamingQuery:
         """Start or resume. Without ``trigger_s`` the query ends when it has caught up."""
         checkpoint = store.root / "_stream"
-        settings = {"job": type(self).__name__, **asdict(self)}
-        notes = store.notes
+        notes, settings = store.notes, repr(self)
         if notes.get("settings", settings) != settings:
             raise ValueError(f"{store.root.path} was written with {notes['settings']}")
         if "batch_id" in notes and not checkpoint.exists():
@@ -46,13 +39,12 @@ class LiveJob(Job):
                 self.update(rows, commit)
                 commit.notes.update(batch_id=batch_id, settings=settings)
 
-        trigger = {"processingTime": f"{trigger_s} seconds"} if trigger_s else {"availableNow": True}
+        pace = {"processingTime": f"{trigger_s} seconds"} if trigger_s else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint.path)
+            .writeStream.option("checkpointLocation", checkpoint.path)
             .foreachBatch(commit_batch)
-            .trigger(**trigger)
+            .trigger(**pace)
             .start()
         )
 
