@@ -80,7 +80,7 @@ def _per_slice(
         else:
             events = pd.concat([*buffered, *arrivals])
             state.update(tuple(events[name].tolist() for name in columns))
-            complete_ms = ((slice_no + 1) * slice_s + ahead_s - 1) * 1000
+            complete_ms = ((int(slice_no) + 1) * slice_s + ahead_s - 1) * 1000
             state.setTimeoutTimestamp(max(complete_ms, state.getCurrentWatermarkMs() + 1))
 
     meets = sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))

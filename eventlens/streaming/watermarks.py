@@ -1,7 +1,8 @@
 """Operators on Spark's own streaming state, for results that are needed within seconds.
 
 A batch costs only as much as its own rows, state is dropped as the watermark passes, and a result
-is emitted once. The price is that Spark drops rows that arrive behind the watermark.
+is emitted once. The price is that Spark drops rows that arrive behind the watermark, which starts
+at 1970.
 """
 
 from collections.abc import Sequence
@@ -52,8 +53,8 @@ def outer_interval_join(
         return rows.select(F.col(key).alias(f"{name}_key"), F.col("ts").alias(f"{name}_ts"), fields)
 
     in_time = F.col("right_ts").between(
-        F.col("left_ts") - F.make_dt_interval(secs=F.lit(tolerance.before_s)),
-        F.col("left_ts") + F.make_dt_interval(secs=F.lit(tolerance.after_s)),
+        F.col("left_ts") - F.expr(f"INTERVAL {tolerance.before_s} SECONDS"),
+        F.col("left_ts") + F.expr(f"INTERVAL {tolerance.after_s} SECONDS"),
     )
     same_key = F.col("left_key") == F.col("right_key")
     joined = side(left, "left").join(side(right, "right"), same_key & in_time, "full")
