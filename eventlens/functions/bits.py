@@ -1,6 +1,5 @@
 """Hashes and bit masks for the bounded-memory visitor counts."""
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,17 +23,15 @@ def bitmap_position(
     """The polynomial hash of an id's decimal text, modulo ``2 ** size_log2``.
 
     Each character is weighted by a power of ``multiplier`` that is reduced beforehand, so the sum
-    can't overflow and needs no loop.
+    can't overflow.
     """
     if not 0 <= size_log2 <= _LARGEST_SIZE_LOG2:
         raise ValueError(f"size_log2 must be between 0 and {_LARGEST_SIZE_LOG2}")
     size = 1 << size_log2
-    backwards = F.reverse(as_column(user_id).cast("string"))
-    terms = (
-        F.ascii(backwards.substr(power + 1, 1)).cast("bigint") * pow(multiplier, power, size)
-        for power in range(_LONGEST_BIGINT_TEXT)
-    )
-    return reduce(operator.add, terms) % size
+    powers = F.lit([pow(multiplier, power, size) for power in range(_LONGEST_BIGINT_TEXT)])
+    backwards = F.split(F.reverse(as_column(user_id).cast("string")), "")
+    terms = F.transform(backwards, lambda char, power: F.ascii(char).cast("bigint") * powers[power])
+    return F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: total + term) % size
 
 
 def single_bit(position: Column) -> Column:

@@ -1,28 +1,32 @@
 """Iterative graph computations as joins and aggregations. Each pass ends in a checkpoint."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.session import checkpointed
 
+_PASSES_BY_ID = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that an edge ``a``-``b`` links to another node.
 
-    Each pass merges every node into its neighbour with the lowest hash (randomised contraction,
-    Bögeholz, Brand and Todor, ICDE 2020). The graph shrinks by a constant factor on average, so
-    even a long chain takes a logarithmic number of passes. One of its nodes names a component.
+    Each pass merges every node into its lowest neighbour, until no edge is left. The first passes
+    compare ids, which finishes shallow graphs quickly. Later ones compare fresh hashes (randomised
+    contraction; Bögeholz, Brand and Todor, ICDE 2020), so even a long chain shrinks by a constant
+    factor per pass. A component is named by one of its nodes.
     """
     edges = checkpointed(_simple(edges))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        seed = F.lit(len(merges))
-        is_a_lower = F.xxhash64(seed, "a") < F.xxhash64(seed, "b")
-        lower = F.when(is_a_lower, F.col("a")).otherwise(F.col("b"))
+        rank = F.col if len(merges) < _PASSES_BY_ID else partial(F.xxhash64, F.lit(len(merges)))
+        lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
         merged = checkpointed(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("component"))
             .groupBy("node")
-            .agg(F.min_by("component", F.xxhash64(seed, "component")).alias("component"))
+            .agg(F.min_by("component", rank("component")).alias("component"))
         )
         merges.append(merged)
         for end, other_end in (("a", "b"), ("b", "a")):

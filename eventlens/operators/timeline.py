@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import top_n
+from eventlens.session import shuffle_partitions
 
 EVENT_ORDER = ("epoch_s", "seq")
 
@@ -143,12 +144,11 @@ class Timeline:
     def _carry_of_last_rows(self, value: Column, depth: int) -> DataFrame:
         backwards = [F.desc(name) for name in self.order]
         tails = top_n(self.frame.where(_HOT), [*self.keys, _PART], backwards, depth)
-        recent = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1 - depth, 0)
-        return (
-            tails.withColumn("_carry", F.collect_list(F.struct(value.alias("v"))).over(recent))
-            .where(F.col("row_num") == 1)
-            .withColumns({_PART: F.col(_PART) + 1, "_carry": F.reverse(F.col("_carry.v"))})
-        )
+        in_order = Window.partitionBy(*self.keys).orderBy(*self.order)
+        before = F.collect_list(F.struct(value.alias("v"))).over(in_order.rowsBetween(-depth, -1))
+        opens_part = F.lag(_PART).over(in_order) != F.col(_PART)
+        carry = tails.withColumns({"_carry": F.reverse(before["v"]), "_opens_part": opens_part})
+        return carry.where("_opens_part")
 
     def _join_carry(self, frame: DataFrame, carry: DataFrame) -> DataFrame:
         # The carry has one row per part: a few per shuffle partition, whatever the data size.
@@ -159,19 +159,16 @@ class Timeline:
         )
 
 
-def _cut_into_parts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame | None:
+def _cut_into_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Mark the rows of oversized keys and give them a part; None if no key is oversized."""
-    conf = rows.sparkSession.conf
-    n_parts = _PARTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    min_part_rows = int(conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS))) if keys else 1
-    n_rows = rows.count()
-    part_rows = max(min_part_rows, math.ceil(n_rows / n_parts))
+    n_rows, n_parts = rows.count(), _PARTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
+    min_part_rows = int(rows.sparkSession.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
+    part_rows = max(min_part_rows if keys else 1, math.ceil(n_rows / n_parts))
     if n_rows <= part_rows:
         return None
 
-    position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    position = F.struct(key_hash.alias("key_hash"), *order)
     stride = min(_PROBES_PER_PART, part_rows)
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     n_cuts, cuts_json, hot_hashes = (
@@ -189,11 +186,12 @@ def _cut_into_parts(
 
     # A row's part is the number of cuts at or before it, found by an unrolled binary search.
     cuts = F.from_json(F.lit(cuts_json), rows.select(F.array(position)).schema[0].dataType)
-    rows = rows.withColumns({_HOT: key_hash.isin(hot_hashes), _PART: F.lit(0)})
+    is_hot = key_hash.isin(hot_hashes)
+    rows = rows.withColumns({_HOT: is_hot, _PART: F.lit(0), "_position": F.when(is_hot, position)})
     for step in (1 << bit for bit in reversed(range(n_cuts.bit_length()))):
-        is_past = F.col(_HOT) & (F.get(cuts, F.col(_PART) + (step - 1)) <= position)
+        is_past = F.col("_position") >= F.get(cuts, F.col(_PART) + (step - 1))
         rows = rows.withColumn(_PART, F.col(_PART) + F.when(is_past, step).otherwise(0))
-    return rows
+    return rows.drop("_position")
 
 
 def _last_known(value: Column) -> Column:

@@ -103,7 +103,6 @@ class LoginFailRunsOnTime(_LoginMonitor):
     wait_s: int = 3
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        rows = commit.cached(rows)
         clock, new_clock = advance_clock(rows, commit)
         is_late = F.coalesce(F.col("clock") - F.col("epoch_s") > self.wait_s, F.lit(False))
         clocked = commit.cached(with_clock(rows, clock))

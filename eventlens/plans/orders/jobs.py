@@ -76,7 +76,8 @@ class OrderStatus(_OrderMonitor):
         arrived = reports.milestones(set_aside(rows, commit, "order_id", "epoch_s"))
         arrived = reports.with_status(arrived, self.limit_s)
         known = status.periods_with(lambda stored: stored.join(arrived, "order_id", "left_semi"))
-        periods = status.merge(arrived, combine, also=known)
+        status.merge(arrived, combine, also=known)
+        periods = status.changed
         for name, outcomes in _by_success(status.read(periods)).items():
             commit.table(name, first_event_s).replace(outcomes, periods)
 

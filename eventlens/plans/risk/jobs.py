@@ -48,7 +48,6 @@ class RiskAlerts(LiveJob):
         )
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        rows = commit.cached(rows)
         self._watch_clicks(AD_CLICKS.among(rows), commit)
         self._watch_logins(LOGINS.among(rows), commit)
         self._watch_orders(ORDERS.among(rows), commit)

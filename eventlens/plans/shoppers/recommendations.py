@@ -16,6 +16,7 @@ from eventlens.job import Job
 from eventlens.operators.rows import having, top_n, union_all
 from eventlens.operators.timeline import Timeline
 from eventlens.plans.behavior import did
+from eventlens.session import shuffle_partitions
 from eventlens.sinks.store import Commit
 from eventlens.sources.logs import BEHAVIOR
 
@@ -78,7 +79,7 @@ def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) ->
     places = F.sequence("from_place", F.least(F.col("from_place") + (_PLACES_PER_ROW - 1), depth))
     scores = (
         tastes.withColumn("from_place", F.explode(from_places))
-        .repartition("user_id", "from_place")
+        .repartition(shuffle_partitions(tastes), "user_id", "from_place")
         .withColumn("place", F.explode(places))
         .join(shelves, ["shelf", "place"])
         .groupBy("user_id", "item_id")

@@ -62,7 +62,8 @@ class UniqueVisitors(_LiveTraffic):
     def update(self, rows: DataFrame, commit: Commit) -> None:
         visitors = commit.table("visitors", "window_end")
         arrived = self.window_visits(rows, commit).distinct()
-        periods = visitors.insert_new(arrived, ["window_end", "user_id"])
+        visitors.insert_new(arrived, ["window_end", "user_id"])
+        periods = visitors.changed
         counts = visitors.read(periods).groupBy("window_end").agg(F.count("*").alias("cnt"))
         commit.table("counts", "window_end").replace(as_metric(counts, "uv"), periods)
 
@@ -81,8 +82,8 @@ class BitmapVisitors(_LiveTraffic):
         position = bitmap_position("user_id", self.size_log2, self.multiplier)
         arrived = self.window_visits(rows, commit).distinct()
         bitmaps = commit.table("bitmaps", "window_end")
-        words = distinct.bitmap(arrived, ["window_end"], position)
-        periods = bitmaps.merge(words, distinct.merge_words)
+        bitmaps.merge(distinct.bitmap(arrived, ["window_end"], position), distinct.merge_words)
+        periods = bitmaps.changed
         counts = distinct.count_bits(bitmaps.read(periods), ["window_end"])
         commit.table("counts", "window_end").replace(as_metric(counts, "uv"), periods)
 

@@ -43,9 +43,11 @@ def running_visitors(behavior: DataFrame) -> DataFrame:
     """The views that set a new bit in their hour's visitor bitmap, and the count after each."""
     first_views = (
         visits(behavior)
-        .select(window_end(), bitmap_position("user_id").alias("position"), "*")
-        .groupBy("window_end", "position")
+        .groupBy(window_end(), "user_id")
         .agg(F.min(F.struct("epoch_s", "seq", "user_id")).alias("view"))
+        .withColumn("position", bitmap_position("user_id"))
+        .groupBy("window_end", "position")
+        .agg(F.min("view").alias("view"))
         .select("window_end", "view.*")
     )
     numbered = Timeline.of(checkpointed(first_views), ["window_end"]).numbered("cnt").rows

@@ -17,6 +17,11 @@ def build_session(app_name: str) -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=TUNING).getOrCreate()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session of ``rows`` spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

@@ -11,10 +11,12 @@ Tables are partitioned into periods of event time. A change rewrites only the pe
 import json
 import math
 import uuid
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,18 +60,19 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """A table as of the latest commit."""
-        return Commit(self.root, self._latest()).table(name).read()
+        tables = self._latest()["tables"]
+        if name not in tables:
+            raise KeyError(f"no table {name!r} in {self.root.path}")
+        return _read(self.root, tables[name])
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Make all changes inside the block visible at once, or none if it raises."""
         manifest = self._latest()
         manifest["version"] += 1
-        commit = Commit(self.root, manifest)
-        try:
+        with closing(Commit(self.root, manifest)) as commit:
             yield commit
-        finally:
-            commit.release_cache()
+            commit.wait_for_writes()
         file_name = f"_commits/{manifest['version']:012d}.json"
         (self.root / file_name).create(json.dumps(manifest))
         self._made_here |= commit.written | {file_name}
@@ -91,29 +94,36 @@ class Store:
 
 
 class Commit:
-    """Changes to the tables and notes of a store. Its own reads see them at once."""
+    """Changes to the tables and notes of a store.
+
+    Writes to different tables run side by side. Using a table waits for its own write, so a job
+    always sees its earlier changes.
+    """
 
     def __init__(self, root: Location, manifest: dict):
         self.root = root
         self.version: int = manifest["version"]
         self.period_s: int = manifest["period_s"]
         self.notes: dict = manifest["notes"]
-        self.entries: dict = manifest["tables"]
         self.written: set[str] = set()
+        self._entries: dict[str, dict] = manifest["tables"]
+        self._changed: dict[str, Periods] = defaultdict(set)
+        self._writers = ThreadPoolExecutor()
+        self._writes: dict[str, Future] = {}
         self._cached: list[DataFrame] = []
 
     @property
     def listed(self) -> set[str]:
-        """The written folders of which some period still belongs to a table."""
+        """The folders of which some period still belongs to a table."""
         return {
             folder
-            for entry in self.entries.values()
+            for entry in self._entries.values()
             for folders in entry["periods"].values()
             for folder in folders
         }
 
     def table(self, name: str, time: Column | str | None = None) -> "Table":
-        """A table partitioned by ``time``, in epoch seconds, or not partitioned at all."""
+        """A table to read, or to write partitioned by ``time`` (epoch seconds), if given."""
         return Table(self, name, time)
 
     def new_folder(self, name: str) -> str:
@@ -125,9 +135,44 @@ class Commit:
         self._cached.append(rows.persist())
         return rows
 
-    def release_cache(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
+    def entry(self, name: str) -> dict:
+        """A table's ``schema``, once it has one, and the folders of each of its ``periods``."""
+        if name in self._writes:
+            self._writes[name].result()
+        return self._entries.get(name, {"periods": {}})
+
+    def changed(self, name: str) -> Periods:
+        """The periods of a table that this commit has written to or replaced."""
+        self.entry(name)
+        return set(self._changed[name])
+
+    def write(self, name: str, rows: DataFrame, period: Column, replacing: Periods) -> None:
+        """Start adding ``rows`` to a table, in place of what it holds in some periods."""
+        stored = self.entry(name)["periods"]
+        folders = {p: kept for p, kept in stored.items() if int(p) not in replacing}
+        folder = self.new_folder(name)
+        target = self.root / folder
+
+        def write_and_list() -> None:
+            rows.withColumn("period", period).write.parquet(target.path, partitionBy="period")
+            found = [n.removeprefix("period=") for n in target.names() if n.startswith("period=")]
+            folders.update({p: [*folders.get(p, []), folder] for p in found})
+            self._entries[name] = {"schema": rows.schema.jsonValue(), "periods": folders}
+            self._changed[name].update(replacing, map(int, found))
+
+        self.written.add(folder)
+        in_this_job = inheritable_thread_target(self.root.spark)
+        self._writes[name] = self._writers.submit(in_this_job(write_and_list))
+
+    def wait_for_writes(self) -> None:
+        """Wait for all writes, and raise the error of any that failed."""
+        for write in self._writes.values():
+            write.result()
+
+    def close(self) -> None:
+        self._writers.shutdown()
+        for rows in reversed(self._cached):
+            rows.unpersist()
 
 
 class Table:
@@ -143,6 +188,11 @@ class Table:
         """The periods that hold rows."""
         return set(map(int, self._folders))
 
+    @property
+    def changed(self) -> Periods:
+        """The periods that this commit has changed so far."""
+        return self.commit.changed(self.name)
+
     def period(self, time: Column | str | None) -> Column:
         """The period in which ``time`` lies."""
         if time is None or self.commit.period_s >= ALL_TIME:
@@ -165,20 +215,9 @@ class Table:
 
     def read(self, periods: Periods | None = None, like: DataFrame | None = None) -> DataFrame:
         """The rows of some periods, or of all. An unwritten table has the columns of ``like``."""
-        if self.name not in self.commit.entries:
-            if like is None:
-                raise KeyError(f"no table {self.name!r} in {self.commit.root.path}")
+        if like is not None and not self.periods:
             return like.where(F.lit(False))
-        spark = self.commit.root.spark
-        schema = StructType.fromJson(self.commit.entries[self.name]["schema"])
-        paths = [
-            f"{self.commit.root.path}/{folder}/period={period}"
-            for period in sorted(self.periods if periods is None else periods)
-            for folder in self._folders.get(str(period), [])
-        ]
-        if not paths:
-            return spark.createDataFrame([], schema).where(F.lit(False))
-        return spark.read.schema(schema).parquet(*paths)
+        return _read(self.commit.root, self.commit.entry(self.name), periods)
 
     def near(self, rows: DataFrame, reach_s: int = 0) -> DataFrame:
         """The stored rows of all periods within ``reach_s`` of ``rows``."""
@@ -187,21 +226,19 @@ class Table:
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose ``key`` isn't stored yet. Rows of one key must have the same time."""
+        if not self.periods:
+            return rows
+        rows = self.commit.cached(rows)
         return without_keys(rows, self.near(rows), key)
 
-    def append(self, rows: DataFrame) -> Periods:
-        """Add rows and return their periods. Periods with many small appends are compacted."""
-        touched = self._write(rows, replacing=set())
-        crowded = {p for p in touched if len(self._folders[str(p)]) > _MOST_FOLDERS_PER_PERIOD}
-        if crowded:
-            self._write(self.read(crowded), replacing=crowded)
-        return touched
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Periods that have had many appends are compacted along the way."""
+        crowded = {int(p) for p, f in self._folders.items() if len(f) >= _MOST_FOLDERS_PER_PERIOD}
+        self._write(rows.unionByName(self.read(crowded)) if crowded else rows, replacing=crowded)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> Periods:
+    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the ``unseen`` rows, so that adding the same rows again changes nothing."""
-        if self.periods:
-            rows = self.commit.cached(rows)
-        return self.append(self.unseen(rows, key))
+        self.append(self.unseen(rows, key))
 
     def replace(self, rows: DataFrame, periods: Periods | None = None) -> None:
         """Replace some periods, or the whole table. Rows of other periods are left out."""
@@ -215,26 +252,24 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         also: Iterable[int] = (),
-    ) -> Periods:
-        """Rewrite the periods of ``changes``, and ``also`` these, and return them all.
+    ) -> None:
+        """Rewrite the periods of ``changes``, and ``also`` these.
 
         ``combine`` gets their stored rows together with the changes and gives the new rows.
         """
-        if not self.periods:
-            return self.append(combine(changes))
-        changes = self.commit.cached(changes)
-        touched = self.periods_of(changes).union(also)
-        self._write(combine(self.read(touched).unionByName(changes)), replacing=touched)
-        return touched
+        touched = set()
+        if self.periods:
+            touched = self.periods_of(self.commit.cached(changes)).union(also)
+            changes = self.read(touched).unionByName(changes)
+        self._write(combine(changes), replacing=touched)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> Periods:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their ``key``, which fixes the time."""
-        if not self.periods:
-            return self.append(rows)
-        rows = self.commit.cached(rows)
-        touched = self.periods_of(rows)
-        self._write(rows.unionByName(without_keys(self.read(touched), rows, key)), touched)
-        return touched
+        touched = set()
+        if self.periods:
+            touched = self.periods_of(self.commit.cached(rows))
+            rows = rows.unionByName(without_keys(self.read(touched), rows, key))
+        self._write(rows, replacing=touched)
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -242,18 +277,20 @@ class Table:
 
     @property
     def _folders(self) -> dict[str, list[str]]:
-        return self.commit.entries.get(self.name, {}).get("periods", {})
-
-    def _write(self, rows: DataFrame, replacing: Periods) -> Periods:
-        folder = self.commit.new_folder(self.name)
-        target = self.commit.root / folder
-        rows.withColumn("period", self.period(self.time)).write.parquet(
-            target.path, partitionBy="period"
-        )
-        self.commit.written.add(folder)
-        written = [name.split("=")[1] for name in target.names() if name.startswith("period=")]
-        folders = {p: kept for p, kept in self._folders.items() if int(p) not in replacing}
-        for period in written:
-            folders[period] = [*folders.get(period, []), folder]
-        self.commit.entries[self.name] = {"schema": rows.schema.jsonValue(), "periods": folders}
-        return set(map(int, written))
+        return self.commit.entry(self.name)["periods"]
+
+    def _write(self, rows: DataFrame, replacing: Periods) -> None:
+        self.commit.write(self.name, rows, self.period(self.time), replacing)
+
+
+def _read(root: Location, entry: dict, periods: Periods | None = None) -> DataFrame:
+    schema = StructType.fromJson(entry["schema"])
+    paths = [
+        f"{root.path}/{folder}/period={period}"
+        for period, folders in entry["periods"].items()
+        if periods is None or int(period) in periods
+        for folder in folders
+    ]
+    if not paths:
+        return root.spark.createDataFrame([], schema).where(F.lit(False))
+    return root.spark.read.schema(schema).parquet(*paths)

@@ -41,10 +41,12 @@ def upsert_count_runs(
     The counts are stored as runs, so a key takes a row per change and not a row per window.
     """
     block_s = math.gcd(commit.period_s, DAY)
-    return commit.table(COUNT_RUNS, "first_end").merge(
+    runs = commit.table(COUNT_RUNS, "first_end")
+    runs.merge(
         cut_at(spans, windows, block_s),
         lambda rows: count_runs(rows, [key], windows, measures, block_s),
     )
+    return runs.changed
 
 
 def replace_rankings(commit: Commit, periods: Periods, key: str, windows: Windows, n: int) -> None:

@@ -53,7 +53,7 @@ class LiveJob(Job):
         self.start(store, streams).awaitTermination()
         if final:
             with store.commit() as commit:
-                if not commit.entries:
+                if "batch_id" not in commit.notes:
                     schema = self.prepare(*streams).schema
                     self.update(store.spark.createDataFrame([], schema), commit)
                 self.flush(commit)

@@ -5,6 +5,7 @@ for each batch works the results out anew for only the keys and periods that the
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
@@ -30,16 +31,28 @@ class Revision:
     ):
         self._history = history
         self._key = key
+        self._back_s = back_s
         self._ahead_s = ahead_s
+        self._chained = chained
         self._is_first_batch = not history.periods
-        self._changed_keys = history.commit.cached(rows.select(*key).distinct())
+        self._changed_keys = rows.select(*key).distinct()
+        self.events = rows
 
-        self.periods = history.around(history.append(rows), before_s=ahead_s, after_s=back_s)
-        while chained and (following := self._stored_periods_following()):
-            self.periods |= following
-        self.events = history.read(history.around(self.periods, before_s=back_s, after_s=ahead_s))
+        history.append(rows)
         if not self._is_first_batch:
-            self.events = with_keys(self.events, self._changed_keys, key)
+            stored = history.read(history.around(self.periods, before_s=back_s, after_s=ahead_s))
+            self.events = with_keys(stored, history.commit.cached(self._changed_keys), key)
+
+    @cached_property
+    def periods(self) -> Periods:
+        """The periods in which results can change."""
+        history = self._history
+        periods = history.around(history.changed, before_s=self._ahead_s, after_s=self._back_s)
+        reached = periods if self._chained else set()
+        while reached:
+            reached = (history.around(reached, after_s=self._ahead_s) & history.periods) - periods
+            periods |= reached
+        return periods
 
     def events_resuming(
         self, results: Table, end_s: Column, first_event: dict[str, Column]
@@ -49,9 +62,9 @@ class Revision:
         A settled result that lasts until ``end_s`` may have used up events of the affected periods.
         Putting its ``first_event`` in front makes it use them up again.
         """
-        settled = results.around(self.periods, before_s=self._ahead_s) - self.periods
-        if not settled & results.periods:
+        if not results.periods:
             return self.events
+        settled = results.around(self.periods, before_s=self._ahead_s) - self.periods
         lasting = results.read(settled).where(results.period(end_s).isin(self.periods))
         lead_in = with_keys(lasting, self._changed_keys, self._key).withColumns(first_event)
         return union_all([self.events, lead_in]).select(*self.events.columns)
@@ -65,10 +78,6 @@ class Revision:
             unaffected = without_keys(stored, self._changed_keys, self._key)
             table.replace(results.unionByName(unaffected), self.periods)
 
-    def _stored_periods_following(self) -> Periods:
-        in_reach = self._history.around(self.periods, after_s=self._ahead_s)
-        return (in_reach & self._history.periods) - self.periods
-
 
 def release(waiting: Table, due: Table, is_due: Column | None = None) -> None:
     """Move the results whose time has come from ``waiting`` to ``due``, or all of them."""

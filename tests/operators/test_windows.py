@@ -32,7 +32,8 @@ def test_the_slide_must_divide_the_size(size_s, slide_s):
 @given(events=EVENTS)
 def test_counts_equal_those_of_the_built_in_window(spark, events):
     rows = frame(spark, SCHEMA, events)
-    built_in = rows.groupBy("key", F.window(F.timestamp_seconds("epoch_s"), "35 seconds", "7 seconds"))
+    window = F.window(F.timestamp_seconds("epoch_s"), "35 seconds", "7 seconds")
+    built_in = rows.groupBy("key", window)
     expected = built_in.count().select("key", F.unix_seconds("window.end"), "count")
     assert rows_of(window_counts(rows, ["key"], Windows(35, 7))) == rows_of(expected)
 

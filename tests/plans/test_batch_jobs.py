@@ -42,11 +42,13 @@ def test_strict_ingest_fails_on_a_bad_line_of_its_own_feed(spark, store):
 
 def test_the_quarantine_reports_counts_per_feed(spark, store):
     QuarantineLines().run(store, log_frame(spark, LOG_LINES, LINES))
-    assert rows_of(store.read("feed_counts")) == [("logins", 1, 0), ("orders", 1, 1), ("other", 0, 1)]
+    counts = rows_of(store.read("feed_counts"))
+    assert counts == [("logins", 1, 0), ("orders", 1, 1), ("other", 0, 1)]
 
 
 def test_messages_reach_their_destination_once(spark, store, tmp_path):
-    events = log_frame(spark, BEHAVIOR, [(1, 2, 3, None, 4), (1, 2, 3, "p\nv", 4), (1, None, 3, "", 4)])
+    rows = [(1, 2, 3, None, 4), (1, 2, 3, "p\nv", 4), (1, None, 3, "", 4)]
+    events = log_frame(spark, BEHAVIOR, rows)
     for _ in range(2):
         PublishBehavior(str(tmp_path / "queue"), "views").run(store, events)
     assert rows_of(spark.read.text(str(tmp_path / "queue" / "views"))) == [("1,2,3,,4",)]
@@ -57,7 +59,7 @@ def test_messages_reach_their_destination_once(spark, store, tmp_path):
 
 
 def test_a_load_counts_new_rows_once_and_leaves_other_days_untouched(spark, store):
-    rows = [(7, 1, 1, "pv", MIDNIGHT - 9), (7, 1, 1, "pv", MIDNIGHT), (7, 1, 1, "buy", MIDNIGHT - DAY)]
+    rows = [(7, 1, 1, code, MIDNIGHT + s) for code, s in [("pv", -9), ("pv", 0), ("buy", -DAY)]]
     before = ItemDailyCounts().run(store, log_frame(spark, BEHAVIOR, rows[:2]))
     for _ in range(2):
         after = ItemDailyCounts().run(store, log_frame(spark, BEHAVIOR, rows))
@@ -71,7 +73,8 @@ def test_a_load_counts_new_rows_once_and_leaves_other_days_untouched(spark, stor
 def test_a_rebuild_replaces_only_the_windows_of_its_lines(spark, store):
     def rebuild(*requests: tuple[int, str]):
         # Server lines made up for the test.
-        lines = [("access", f"a - - 01/01/1970:00:00:{s:02} +0000 GET {url}") for s, url in requests]
+        line = "a - - 01/01/1970:00:00:{:02} +0000 GET {}"
+        lines = [("access", line.format(*request)) for request in requests]
         return RebuildHotPages(window_s=5).run(store, log_frame(spark, LOG_LINES, lines))
 
     rebuild((1, "/a"), (2, "/b"), (7, "/a"))

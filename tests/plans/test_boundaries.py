@@ -61,7 +61,8 @@ def test_the_click_cap_starts_again_at_local_midnight(spark):
     clicks = log_frame(spark, AD_CLICKS, [(7, 1, "", "", MIDNIGHT + s) for s in range(-4, 1)])
     verdicts = rows_of(ads.verdicts(clicks, cap=2), "seq", "passed")
     assert [passed for _, passed in verdicts] == [True, True, False, False, True]
-    assert rows_of(ads.blacklist(clicks, cap=2), "seq", "warning_msg") == [(3, "click over 2times.")]
+    warnings = ads.blacklist(clicks, cap=2)
+    assert rows_of(warnings, "seq", "warning_msg") == [(3, "click over 2times.")]
 
 
 def test_a_pair_includes_its_time_limit_and_a_pattern_does_not(spark):
@@ -137,7 +138,8 @@ def test_times_at_the_ends_of_the_range_still_pair(spark):
     ends = (-(2**63), 2**63 - 1)
     pays = log_frame(spark, ORDERS, [(1, "pay", "t", end) for end in ends])
     receipts = log_frame(spark, RECEIPTS, [("t", "card", end) for end in ends])
-    assert rows_of(payments.close_pairs(pays, receipts), "pay_seq", "receipt_seq") == [(1, 1), (2, 2)]
+    pairs = payments.close_pairs(pays, receipts)
+    assert rows_of(pairs, "pay_seq", "receipt_seq") == [(1, 1), (2, 2)]
 
 
 def test_reconciliation_uses_each_row_once(spark):

@@ -39,7 +39,8 @@ def test_hourly_visitor_estimates(spark, shop_dir):
 
 def test_sketches_of_many_overlapping_users_merge(spark, store):
     SketchVisitors().run(store, views(spark, 0, 200_000))
-    assert_close(rows_of(SketchVisitors().run(store, views(spark, 10**5, 200_000))), [(3600, 300_000)])
+    estimates = SketchVisitors().run(store, views(spark, 100_000, 200_000))
+    assert_close(rows_of(estimates), [(3600, 300_000)])
     assert store.read("counts").select(F.length("sketch")).first()[0] < 17_000
 
 

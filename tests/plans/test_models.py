@@ -98,7 +98,7 @@ def test_the_forecast_beats_the_day_before_without_seeing_the_day(
     )
     views = {(category, end): cnt for category, end, cnt in hourly.fetchall()}
     error = np.mean([abs(forecast - actual) for _, _, forecast, actual in forecasts])
-    baseline = np.mean([abs(views.get((c, end - DAY), 0) - actual) for c, end, _, actual in forecasts])
+    baseline = np.mean([abs(views.get((c, end - DAY), 0) - cnt) for c, end, _, cnt in forecasts])
     assert len(forecasts) == 24 * len({category for category, _ in views})
     assert all(row[2] >= 0 and row[3] == views.get(row[:2], 0) for row in forecasts)
     assert error <= 0.95 * baseline
@@ -129,8 +129,8 @@ def test_segments_are_tighter_than_quartiles_of_views(spark, store, behavior):
 
 def test_a_spree_below_the_cap_is_a_suspect(spark, store, behavior, shop_dir):
     # A click spree made up for the test, by a user who never visits the shop.
-    spree = log_frame(spark, AD_CLICKS, [(-1, 1, "north", "", MIDNIGHT + s) for s in range(0, 360, 6)])
-    clicks = AD_CLICKS.load(spark, shop_dir).union(spree)
+    spree = [(-1, 1, "north", "", MIDNIGHT + s) for s in range(0, 360, 6)]
+    clicks = AD_CLICKS.load(spark, shop_dir).union(log_frame(spark, AD_CLICKS, spree))
     scores = ClickFraudScores().run(store, clicks, behavior).toPandas()
     planted = scores[scores.user_id == -1].iloc[0]
     assert (planted.n_clicks, planted.top_minute_clicks, planted.clicks_per_action) == (60, 10, 60)

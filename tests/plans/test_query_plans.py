@@ -29,7 +29,8 @@ def test_a_click_spree_is_cut_down_before_the_shuffle(spark, shop_dir, plan_of):
 
 
 def test_a_line_is_split_only_once(spark, shop_dir, plan_of):
-    assert plan_of(typed_rows(LOG_LINES.load(spark, shop_dir), FEEDS["orders"])).count("split(") == 1
+    orders = typed_rows(LOG_LINES.load(spark, shop_dir), FEEDS["orders"])
+    assert plan_of(orders).count("split(") == 1
 
 
 @pytest.mark.parametrize(

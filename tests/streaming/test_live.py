@@ -94,8 +94,8 @@ def test_ranking_changes_add_up_to_the_ranking(spark, tmp_path):
 def test_a_straggler_replaces_a_page_ranking_and_a_later_one_is_reported(spark, tmp_path):
     job = Deliveries(spark, tmp_path, HotPages(window_s=5, n=1))
     job.deliver(numbered([("a", "-", 0, "GET", "/b"), ("a", "-", 65, "GET", None)]))
-    stragglers = [("a", "-", 1, "GET", "/a"), ("a", "-", 66, "PUT", "/"), ("a", "-", 1, "GET", "/b")]
-    job.deliver(numbered(stragglers, start=3))
+    later = [("a", "-", 1, "GET", "/a"), ("a", "-", 66, "PUT", "/"), ("a", "-", 1, "GET", "/b")]
+    job.deliver(numbered(later, start=3))
     assert job.table("rankings") == [(5, 1, "/a", 1)]
     assert "NO 1: URL = /a 热门度 = 1" in job.table("leaderboards", "report")[0][0]
     assert job.table("late", "seq", "behind_s") == [(5, 65)]

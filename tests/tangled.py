@@ -52,10 +52,11 @@ def tangled_logs(seed: int = 0) -> dict[logs.Log, list[tuple]]:
 
     def marketing(_: int) -> tuple:
         step = pick("CLICK", "CLICK", "DOWNLOAD", "INSTALL", "install", "UNINSTALL", "uninstall")
-        return user(), step, pick("app", "app", "web", ""), near_midnight(900, 5) * 1000 + pick(0, -1)
+        epoch_ms = near_midnight(900, 5) * 1000 + pick(0, -1)
+        return user(), step, pick("app", "app", "web", ""), epoch_ms
 
     def click(_: int) -> tuple:
-        user_id, ad_id = pick((7, 1), (7, 1), (7, 1), (-12, 2), (-12, 2), (user(), rng.randrange(8)))
+        user_id, ad_id = pick(*[(7, 1)] * 3, *[(-12, 2)] * 2, (user(), rng.randrange(8)))
         return user_id, ad_id, pick("north", "north", "süd", ""), "town", near_midnight(900, 30)
 
     def login(index: int) -> tuple:
@@ -79,7 +80,8 @@ def tangled_logs(seed: int = 0) -> dict[logs.Log, list[tuple]]:
             fields[2:3] = ["-", local_time.strftime("%d/%m/%Y:%H:%M:%S %z")]
         text = FEEDS[feed].separator.join(fields)
         # Deliberately corrupted variants, made up for the test.
-        broken = (None, "", text[:9], f" {text}", f"+0{text}", f"{text},x", text.replace("/05/", "/02/"))
+        no_such_date = text.replace("/05/", "/02/")
+        broken = (None, "", text[:9], f" {text}", f"+0{text}", f"{text},x", no_such_date)
         return pick(*broken) if rng.random() < 0.15 else text
 
     typed = {

@@ -1,5 +1,3 @@
-import pytest
-
 from eventlens import catalog
 from eventlens.cli import build_parser, main
 from eventlens.sinks.store import Store
@@ -35,7 +33,8 @@ def test_a_live_job_follows_raw_text_files_across_runs(spark, tmp_path):
         (folder / name).write_text(lines)
         main(["run", "login-fail-pairs", "--text", f"logins={folder}", "--output", output])
     store = Store(spark, output)
-    assert rows_of(store.read("warnings").drop("seq")) == [(7, 100, 100, "login fail 2 times in 2s")]
+    warnings = store.read("warnings").drop("seq")
+    assert rows_of(warnings) == [(7, 100, 100, "login fail 2 times in 2s")]
     assert rows_of(store.read("bad_lines"), "line", "reason") == [("user,ip", "too few fields")]
 
 

@@ -23,7 +23,8 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
     lines = log_frame(spark, LOG_LINES, [case[:2] for case in cases])
     expected = [(seq, *case) for seq, case in enumerate(cases, 1) if case[2]]
     assert rows_of(feeds.unusable_lines(lines)) == expected
-    assert rows_of(feeds.typed_rows(lines, FEEDS["access"])) == [(7, "a", "-", MIDNIGHT, "GET", None)]
+    access = feeds.typed_rows(lines, FEEDS["access"])
+    assert rows_of(access) == [(7, "a", "-", MIDNIGHT, "GET", None)]
 
 
 def test_formatted_lines_parse_back(spark):
