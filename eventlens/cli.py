@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from eventlens.streaming.watermarks import WatermarkedJob
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the arguments of the process."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("eventlens").setLevel(logging.INFO)
     args.command(build_session("eventlens"), args)
 
 

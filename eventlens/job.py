@@ -1,5 +1,6 @@
 """Jobs: work that keeps its results in tables. Their dataclass fields are their parameters."""
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
@@ -10,13 +11,21 @@ from eventlens.session import scratch_folder
 from eventlens.sinks.store import ALL_TIME, Commit, Store
 from eventlens.sources.logs import Log
 
+logger = logging.getLogger(__name__)
+
+_LOGGED_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Job(ABC):
-    """Turns rows of the logs ``inputs`` into changes to the tables of a store."""
+    """Turns rows of the logs ``inputs`` into changes to the tables of a store.
+
+    ``report_table`` names a small table that says how a run went. It is logged after each run.
+    """
 
     inputs: ClassVar[tuple[Log, ...]]
     result_table: ClassVar[str]
+    report_table: ClassVar[str | None] = None
 
     def prepare(self, *logs: DataFrame) -> DataFrame:
         """Reduce the inputs to one frame with the rows and columns that ``update`` needs."""
@@ -39,12 +48,17 @@ class Job(ABC):
         with store.commit() as commit:
             self.update(self.prepare(*logs), commit)
             self.flush(commit)
+        if self.report_table and logger.isEnabledFor(logging.INFO):
+            for row in store.read(self.report_table).take(_LOGGED_ROWS):
+                logger.info("%s %s: %s", self, self.report_table, row.asDict())
         return self.result(store)
 
 
 def scratch_store(job: Job, spark: SparkSession, period_s: int = ALL_TIME) -> Store:
     """A new store in the shared folder. Tables that are written only once need no partitions."""
-    return Store(spark, scratch_folder(spark, type(job).__name__), period_s)
+    folder = scratch_folder(spark, type(job).__name__)
+    logger.info("%s writes its tables to %s", job, folder)
+    return Store(spark, folder, period_s)
 
 
 def run_once(job: Job, spark: SparkSession, data_dir: str) -> DataFrame:

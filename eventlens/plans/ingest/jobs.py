@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import floor_div
 from eventlens.job import Job
 from eventlens.operators.rows import having, union_all
-from eventlens.sinks.quarantine import REJECTS, parse_and_set_aside
+from eventlens.sinks.quarantine import REJECTS, parse_and_set_aside, quarantine
 from eventlens.sinks.store import Commit, Store
 from eventlens.sources import feeds, kafka
 from eventlens.sources.feeds import FEEDS
@@ -47,10 +47,11 @@ class QuarantineLines(Job):
 
     inputs = (LOG_LINES,)
     result_table = REJECTS
+    report_table = "feed_counts"
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         unusable = commit.cached(feeds.unusable_lines(rows))
-        commit.table(REJECTS).insert_new(unusable, ["seq"])
+        quarantine(unusable, commit, once_per=["seq"])
         n_lines, n_rejected = F.count_if(F.isnull("reason")), F.count("reason")
         commit.table("feed_counts").replace(
             union_all([rows.select("feed"), unusable.select("feed", "reason")])
@@ -116,7 +117,7 @@ class PublishBehavior(Job):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         lines = feeds.format_lines(rows, FEEDS["behavior"])
-        commit.table(REJECTS).insert_new(having(lines, "reason").drop("line"), ["seq"])
+        quarantine(having(lines, "reason").drop("line"), commit, once_per=["seq"])
         messages = lines.where(F.isnull("reason")).withColumn("topic", F.lit(self.topic))
         sent = commit.table("messages", "epoch_s")
         unsent = sent.unseen(messages.select("seq", "topic", "line", "epoch_s"), ["seq", "topic"])

@@ -12,7 +12,7 @@ from eventlens.operators.rows import having, sums
 from eventlens.operators.windows import Windows, count_spans
 from eventlens.plans.behavior import ACTIONS, action_counts
 from eventlens.plans.items.reports import LAST_HOUR, TOP_ITEMS, item_views, rank_in_sql
-from eventlens.sinks.quarantine import REJECTS
+from eventlens.sinks.quarantine import quarantine
 from eventlens.sinks.store import Commit, Periods, Store
 from eventlens.sources.feeds import FEEDS, accepted, parse, rejected
 from eventlens.sources.logs import BEHAVIOR, BEHAVIOR_TOPIC
@@ -69,7 +69,7 @@ class HotItems(_ItemRanking):
         messages = commit.cached(messages.withColumn("reason", F.coalesce("reason", has_no_window)))
 
         delivered.append(messages.select("shard", "msg_offset", "appended_ms"))
-        commit.table(REJECTS).append(rejected(messages, feed))
+        quarantine(rejected(messages, feed), commit)
         periods = self.count(item_views(accepted(messages)), commit)
         replace_rankings(commit, periods, "item_id", self.windows, self.n)
         replace_leaderboards(commit, periods, "item_id", ITEM_LABEL)

@@ -37,6 +37,11 @@ def hot_items_table_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rank_in_sql(item_window_counts(spark, data_dir))
 
 
+def hot_items_hopping_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most viewed items per sliding hour, with both count and ranking in Spark SQL."""
+    return reports.rank_in_sql(reports.count_in_sql(BEHAVIOR.load(spark, data_dir)))
+
+
 def topn_report(spark: SparkSession, data_dir: str, console_label: str | None = None) -> DataFrame:
     """One printable item leaderboard per window. With a label, the latest are also printed."""
     leaderboards = reports.item_leaderboards(BEHAVIOR.load(spark, data_dir))

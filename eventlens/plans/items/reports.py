@@ -14,6 +14,13 @@ from eventlens.plans.behavior import did
 LAST_HOUR = Windows(HOUR, 5 * MINUTE)
 TOP_ITEMS = 5
 
+HOPPING_COUNTS_SQL = """
+SELECT item_id, unix_seconds(window.end) AS window_end, count(*) AS cnt
+FROM {behavior}
+WHERE behavior = 'pv' AND item_id IS NOT NULL
+GROUP BY item_id, window(timestamp_seconds(epoch_s), {size}, {slide})
+"""
+
 RANKING_SQL = """
 SELECT item_id, cnt, window_end, CAST(row_num AS BIGINT) AS row_num
 FROM (
@@ -34,6 +41,12 @@ def view_counts(behavior: DataFrame, windows: Windows = LAST_HOUR) -> DataFrame:
     return window_counts(item_views(behavior), ["item_id"], windows)
 
 
+def count_in_sql(behavior: DataFrame, windows: Windows = LAST_HOUR) -> DataFrame:
+    """``view_counts`` as SQL for analysts to adapt. Its cost grows with the overlap of windows."""
+    size, slide = f"{windows.size_s} seconds", f"{windows.slide_s} seconds"
+    return behavior.sparkSession.sql(HOPPING_COUNTS_SQL, behavior=behavior, size=size, slide=slide)
+
+
 def rank_in_sql(counts: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
     """The top ``n`` of each window, from counts per item and window."""
     return counts.sparkSession.sql(RANKING_SQL, counts=counts, n=n)

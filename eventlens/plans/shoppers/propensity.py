@@ -79,6 +79,7 @@ class PurchasePropensity(Job):
 
     inputs = (BEHAVIOR,)
     result_table = "scores"
+    report_table = "quality"
 
     training_days: int = 3
 

@@ -99,6 +99,7 @@ class ItemRecommendations(Job):
 
     inputs = (BEHAVIOR,)
     result_table = "recommendations"
+    report_table = "quality"
 
     n: int = 10
 

@@ -69,6 +69,7 @@ class TrafficForecast(Job):
 
     inputs = (BEHAVIOR,)
     result_table = "forecasts"
+    report_table = "quality"
 
     history_days: int = 14
 

@@ -1,9 +1,12 @@
 """The ``rejects`` table, in which a job keeps the rows that it can't use."""
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.rows import having
+from eventlens.operators.rows import having, without_keys
 from eventlens.sinks.store import Commit
 from eventlens.sources.feeds import Feed, accepted, parse, rejected
 
@@ -14,10 +17,20 @@ class BadLineError(ValueError):
     """A line couldn't be used, and the job was told not to go on without it."""
 
 
+def quarantine(
+    rows: DataFrame, commit: Commit, once_per: Sequence[str] = (), table_name: str = REJECTS
+) -> None:
+    """Keep unusable rows. Having no event time to trust, they are filed by when they were found."""
+    table = commit.table(table_name, F.lit(int(time.time())))
+    if once_per and table.periods:
+        rows = without_keys(rows, table.read(), once_per)
+    table.append(rows)
+
+
 def set_aside(rows: DataFrame, commit: Commit, *required: str) -> DataFrame:
     """Quarantine the rows that lack a ``required`` value, with a reason, and return the others."""
     reason = F.coalesce(*(F.when(F.isnull(name), f"missing {name}") for name in required))
-    commit.table(REJECTS).append(having(rows.withColumn("reason", reason), "reason"))
+    quarantine(having(rows.withColumn("reason", reason), "reason"), commit)
     return having(rows, *required)
 
 
@@ -29,5 +42,5 @@ def parse_and_set_aside(
     bad_lines = rejected(parsed, feed)
     if strict and (bad := bad_lines.first()):
         raise BadLineError(f"{bad.reason} in {feed.name} line {bad.seq}: {bad.line!r}")
-    commit.table(REJECTS).insert_new(bad_lines, ["seq"])
+    quarantine(bad_lines, commit, once_per=["seq"])
     return accepted(parsed)

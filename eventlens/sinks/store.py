@@ -32,7 +32,7 @@ ALL_TIME = DAY << 16
 
 # Times before 1970 or after 2106 come from broken clocks and share the two outermost periods.
 _LATEST_FILED_S = 1 << 32
-_MOST_FOLDERS_PER_PERIOD = 64
+_MOST_FOLDERS_PER_PERIOD = 16
 _COMMITS_KEPT_FOR_READERS = 100
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.job import Job
 from eventlens.operators.rows import union_all
+from eventlens.sinks.quarantine import quarantine
 from eventlens.sinks.store import Commit, Store
 from eventlens.sources.feeds import feed_of, typed_rows, unusable_lines
 from eventlens.sources.logs import LOG_LINES
@@ -44,5 +45,5 @@ class FromText(LiveJob):
     def _logs(self, lines: DataFrame, commit: Commit) -> Sequence[DataFrame]:
         if self.job.inputs == (LOG_LINES,):
             return [lines]
-        commit.table("bad_lines").append(unusable_lines(lines))
+        quarantine(unusable_lines(lines), commit, table_name="bad_lines")
         return [typed_rows(lines, feed_of(log)) for log in self.job.inputs]

@@ -47,7 +47,10 @@ def test_log_times_must_be_real_and_have_their_offset_applied(spark):
 
 @pytest.mark.parametrize(
     "word, equal, different",
-    [("pv", ["pv", "Pv", "PV"], ["pv ", "p"]), ("CLICK", ["cLick"], ["CLICK", "click\n"])],
+    [
+        ("pv", ["pv", "Pv", "PV"], ["pv ", "p"]),
+        ("CLICK", ["cLick"], ["CLIC\N{KELVIN SIGN}", "click\n"]),
+    ],
 )
 def test_case_is_ignored_for_ascii_letters_only(spark, word, equal, different):
     result = evaluated(spark, equals_any_case("x", word), "string", equal + different)
