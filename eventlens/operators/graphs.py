@@ -1,4 +1,4 @@
-"""Iterative graph computations as joins and aggregations. Each pass ends in a checkpoint."""
+"""Iterative graph computations as joins and aggregations, with checkpoints to cut their lineage."""
 
 from functools import partial
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventlens.session import checkpointed
 
 _PASSES_BY_ID = 4
+_PASSES_PER_CHECKPOINT = 4
+_EQUAL_PART = -1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,27 +68,28 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    flows = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source")
+    shares = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source")
     for end in ("source", "target"):
-        flows = flows.join(nodes.toDF(end, f"{end}_id"), end)
-    # An empty flow from each node to itself keeps the nodes that receive nothing.
-    flows = checkpointed(
-        flows.select("source_id", "target_id", damping * F.col("weight") / F.col("outgoing"))
-        .union(nodes.select("id", "id", F.lit(0.0)))
-        .toDF("id", "target_id", "share")
-    )
-
-    # A score is what the node received along edges, plus an equal part of everything else.
-    received, equal_part = nodes.select("id", F.lit(0.0).alias("received")), 1 / n_nodes
-    for _ in range(iterations):
-        received = checkpointed(
-            flows.join(received, "id")
-            .groupBy(F.col("target_id").alias("id"))
-            .agg(F.sum((F.col("received") + equal_part) * F.col("share")).alias("received"))
-        )
-        equal_part = (1 - received.agg(F.sum("received")).first()[0]) / n_nodes
-    score = (F.col("received") + equal_part).alias("score")
-    return nodes.join(received, "id").select("node", score)
+        shares = shares.join(nodes.toDF(end, f"{end}_id"), end)
+    share = F.sum(damping * F.col("weight") / F.col("outgoing")).alias("share")
+
+    # A score is what the node received along edges, plus an equal part of what none received.
+    # That part is carried as one more node, so a pass needs no separate total. It flows along every
+    # edge and is fed by every edge, which makes its own edges the subtotals of a cube.
+    flows = shares.cube("source_id", "target_id").agg(share).fillna(_EQUAL_PART, "source_id")
+    flows = checkpointed(flows.withColumnRenamed("source_id", "id"))
+    received = F.sum(F.col("value") * F.col("share"))
+    value = F.when(F.isnull("target_id"), (1 - received) / n_nodes).otherwise(received)
+    values = nodes.sparkSession.range(_EQUAL_PART, 0).withColumn("value", F.lit(1 / n_nodes))
+    for passes_left in reversed(range(iterations)):
+        values = flows.join(values, "id").groupBy("target_id").agg(value)
+        values = values.toDF("id", "value").fillna(_EQUAL_PART, "id")
+        if passes_left % _PASSES_PER_CHECKPOINT == 0:
+            values = checkpointed(values)
+
+    all_received = values.where(F.col("id") != _EQUAL_PART).agg(F.sum("value")).scalar()
+    score = F.zeroifnull("value") + (1 - F.zeroifnull(all_received)) / n_nodes
+    return nodes.join(values, "id", "left").select("node", score.alias("score"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

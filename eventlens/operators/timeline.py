@@ -167,6 +167,7 @@ def _cut_into_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     if n_rows <= part_rows:
         return None
 
+    # A fixed number of probes per part places the cuts. It decides nothing else: all rows are kept.
     key_hash = F.xxhash64(F.lit(0), *keys)
     position = F.struct(key_hash.alias("key_hash"), *order)
     stride = min(_PROBES_PER_PART, part_rows)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from eventlens.files import Location
 from eventlens.functions.time import DAY, HOUR, floor_div
 from eventlens.operators.rows import without_keys
+from eventlens.session import persisted
 
 Periods = set[int]
 
@@ -132,7 +133,7 @@ class Commit:
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Persist rows that feed several tables, until this commit ends."""
-        self._cached.append(rows.persist())
+        self._cached.append(persisted(rows))
         return rows
 
     def entry(self, name: str) -> dict:

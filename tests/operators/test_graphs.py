@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 
 from eventlens.operators.baskets import top_partners
-from eventlens.operators.graphs import bipartite_core, connected_components
+from eventlens.operators.graphs import bipartite_core, connected_components, page_rank
 from tests.support import frame, rows_of
 
 
@@ -44,3 +44,9 @@ def test_partners_are_exact_wherever_large_baskets_begin(spark, largest_small_ba
     rows = frame(spark, "basket bigint, item bigint", entries + entries[:50])
     result = top_partners(rows, 3, largest_small_basket)
     assert rows_of(result, "item", "row_num", "other_item", "baskets") == expected
+
+
+def test_without_edges_all_scores_stay_equal(spark):
+    nodes = frame(spark, "node string", [("a",), ("b",)])
+    edges = frame(spark, "source string, target string, weight bigint", [])
+    assert rows_of(page_rank(nodes, edges, damping=0.85, iterations=2)) == [("a", 0.5), ("b", 0.5)]
