@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import top_n
+from eventlens.operators.skew import salted_join, with_group_total
 from eventlens.session import checkpointed
 
 _BLOCK_ITEMS = 256
@@ -46,7 +47,7 @@ def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, n: int) -> Data
         [F.desc("large_baskets"), "other_item"],
         n + 1,
     )
-    from_large = kinds.join(best, "kind").select("item", "other_item", "large_baskets")
+    from_large = salted_join(kinds, best, ["kind"], "item")
     from_both = (
         small_pairs.join(kinds, "item")
         .join(other_kinds, "other_item")
@@ -54,7 +55,7 @@ def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, n: int) -> Data
         .select("item", "other_item", F.col("baskets") + F.col("large_baskets"))
     )
     return (
-        small_pairs.union(from_large)
+        small_pairs.union(from_large.select("item", "other_item", "large_baskets"))
         .union(from_both)
         .groupBy("item", "other_item")
         .agg(F.max("baskets").alias("baskets"))
@@ -62,7 +63,7 @@ def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, n: int) -> Data
 
 
 def _with_sizes(entries: DataFrame) -> DataFrame:
-    return entries.join(entries.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+    return with_group_total(checkpointed(entries), "basket", F.count("*").alias("size"), "item")
 
 
 def _shared_baskets(entries: DataFrame) -> DataFrame:

@@ -1,10 +1,17 @@
-"""Iterative graph computations as joins and aggregations, with checkpoints to cut their lineage."""
+"""Iterative graph computations as joins and aggregations, with checkpoints to cut their lineage.
+
+Within a pass, both sides of every join are freshly shuffled. That is the form in which adaptive
+execution splits the partition of a hub, and hubs change from pass to pass.
+"""
 
 from functools import partial
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.rows import with_keys
+from eventlens.operators.skew import salted_join, with_group_total
 from eventlens.session import checkpointed
 
 _PASSES_BY_ID = 4
@@ -45,6 +52,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def with_degrees(links: DataFrame, names: dict[str, str]) -> DataFrame:
+    """For each of the two columns in ``names``, add how many distinct ``links`` share a value."""
+    counted = links
+    for side, other_side in permutations(names):
+        degrees = links.groupBy(side).agg(F.count("*").alias(names[side]))
+        shared = degrees.where(F.col(names[side]) > 1)
+        counted = salted_join(counted, shared, [side], other_side, "left", probe=links)
+    return counted.fillna(1, list(names.values())).select(*links.columns, *names.values())
+
+
 def bipartite_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
     """The largest set of distinct ``links`` in which each value of a column has ``min_links``."""
     links = checkpointed(links)
@@ -52,7 +69,7 @@ def bipartite_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
     while n_links and n_links != n_before:
         for side, needed in min_links.items():
             strong = links.groupBy(side).count().where(F.col("count") >= needed)
-            links = links.join(strong, side, "left_semi")
+            links = with_keys(links, strong, [side])
         links = checkpointed(links)
         n_before, n_links = n_links, links.count()
     return links
@@ -68,8 +85,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     if not n_nodes:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    shares = edges.join(edges.groupBy("source").agg(F.sum("weight").alias("outgoing")), "source")
-    for end in ("source", "target"):
+    shares = with_group_total(edges, "source", F.sum("weight").alias("outgoing"), "target")
+    for end in ("target", "source"):
         shares = shares.join(nodes.toDF(end, f"{end}_id"), end)
     share = F.sum(damping * F.col("weight") / F.col("outgoing")).alias("share")
 

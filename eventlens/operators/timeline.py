@@ -6,7 +6,6 @@ runs within each part, and one summary row per part carries the result from part
 cuts fall affects only the balance of tasks, never a result. Other keys take the plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,16 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import top_n
-from eventlens.session import shuffle_partitions
+from eventlens.operators.skew import find_hot_keys
 
 EVENT_ORDER = ("epoch_s", "seq")
 
-# The session setting for the size below which no key is cut.
-MIN_PART_ROWS = "spark.eventlens.minPartRows"
-
-_DEFAULT_MIN_PART_ROWS = 20_000
-_PARTS_PER_SHUFFLE_PARTITION = 4
-_PROBES_PER_PART = 32
 _HOT, _PART = "_hot", "_part"
 
 
@@ -85,9 +78,11 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
     ) -> "Timeline":
-        """Look for oversized keys. This reads ``rows`` now, so they should be cheap to read."""
-        parts = _cut_into_parts(rows, keys, order)
-        return cls(rows if parts is None else parts, keys, order, parts is not None)
+        """Cut the hot keys. This reads ``rows`` now, so they should be cheap to read."""
+        hot = find_hot_keys(rows, keys, order)
+        if hot is not None:
+            rows = hot.with_part(rows.withColumn(_HOT, hot.is_hot), _PART)
+        return cls(rows, keys, order, is_cut=hot is not None)
 
     @property
     def rows(self) -> DataFrame:
@@ -159,42 +154,6 @@ class Timeline:
         )
 
 
-def _cut_into_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Mark the rows of oversized keys and give them a part; None if no key is oversized."""
-    n_rows, n_parts = rows.count(), _PARTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
-    min_part_rows = int(rows.sparkSession.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
-    part_rows = max(min_part_rows if keys else 1, math.ceil(n_rows / n_parts))
-    if n_rows <= part_rows:
-        return None
-
-    # A fixed number of probes per part places the cuts. It decides nothing else: all rows are kept.
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(key_hash.alias("key_hash"), *order)
-    stride = min(_PROBES_PER_PART, part_rows)
-    probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    n_cuts, cuts_json, hot_hashes = (
-        rows.select(*keys, *order)
-        .sample(stride / part_rows, seed=0)
-        .withColumn("_is_cut", probe_no % stride == 0)
-        .where("_is_cut")
-        .agg(
-            F.count("*"), F.to_json(F.sort_array(F.collect_list(position))), F.collect_set(key_hash)
-        )
-        .first()
-    )
-    if not n_cuts:
-        return None
-
-    # A row's part is the number of cuts at or before it, found by an unrolled binary search.
-    cuts = F.from_json(F.lit(cuts_json), rows.select(F.array(position)).schema[0].dataType)
-    is_hot = key_hash.isin(hot_hashes)
-    rows = rows.withColumns({_HOT: is_hot, _PART: F.lit(0), "_position": F.when(is_hot, position)})
-    for step in (1 << bit for bit in reversed(range(n_cuts.bit_length()))):
-        is_past = F.col("_position") >= F.get(cuts, F.col(_PART) + (step - 1))
-        rows = rows.withColumn(_PART, F.col(_PART) + F.when(is_past, step).otherwise(0))
-    return rows.drop("_position")
-
-
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

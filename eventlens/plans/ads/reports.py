@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import HOUR, SHOP_ZONE, local_day
 from eventlens.operators.joins import as_of_join
 from eventlens.operators.rows import having, top_n
+from eventlens.operators.skew import salted_join
 from eventlens.operators.timeline import EVENT_ORDER, Timeline
 from eventlens.plans.behavior import did
 
@@ -80,8 +81,7 @@ def clicks_with_users_blocked(
     )
     is_blocked = F.coalesce(position >= F.col("block"), F.lit(False))
     return (
-        dated(clicks, zone)
-        .join(blocks, ["user_id", "day"], "left")
+        salted_join(dated(clicks, zone), blocks, ["user_id", "day"], "seq", "left")
         .groupBy("day", "province")
         .agg(F.count_if(~is_blocked).alias("passed"), F.count_if(is_blocked).alias("blocked"))
     )

@@ -9,6 +9,7 @@ from eventlens.functions.time import HOUR, MINUTE
 from eventlens.operators.graphs import connected_components
 from eventlens.operators.rows import having, union_all
 from eventlens.operators.sequences import consecutive, streak_members, waits
+from eventlens.operators.skew import salted_join
 from eventlens.operators.timeline import EVENT_ORDER
 from eventlens.operators.windows import Windows, window_distinct_counts
 from eventlens.session import checkpointed
@@ -89,15 +90,11 @@ def takeover_suspects(logins: DataFrame, min_fails: int = 3, within_s: int = 5)
         .drop("last_fail_s")
     )
     position = F.struct(*EVENT_ORDER)
-    first_successes = (
-        logins.where(F.col("login_state") == "success")
-        .groupBy("user_id", "ip")
-        .agg(F.min(position).alias("first_success"))
-    )
+    successes = logins.where(F.col("login_state") == "success")
+    firsts = successes.groupBy("user_id", "ip").agg(F.min(position).alias("first_success"))
     known_ip = F.coalesce(F.col("first_success") < position, F.lit(False)).alias("known_ip")
-    return suspects.join(first_successes, ["user_id", "ip"], "left").select(
-        *suspects.columns, known_ip
-    )
+    checked = salted_join(suspects, firsts, ["user_id", "ip"], "seq", "left", probe=successes)
+    return checked.select(*suspects.columns, known_ip)
 
 
 def ip_spray(logins: DataFrame, windows: Windows = LAST_HOUR, min_users: int = 10) -> DataFrame:
@@ -117,8 +114,8 @@ def attack_rings(logins: DataFrame) -> DataFrame:
     failures = having(logins, "user_id").where(is_failure() & (F.col("ip") != ""))
     tried = checkpointed(failures.select("ip", "user_id").distinct())
     anchors = tried.groupBy("ip").agg(F.min("user_id").alias("node"))
-    links = tried.join(anchors, "ip").select(F.col("user_id").alias("a"), F.col("node").alias("b"))
-    members = checkpointed(connected_components(links))
+    links = salted_join(tried, anchors, ["ip"], "user_id").select("user_id", "node")
+    members = checkpointed(connected_components(links.toDF("a", "b")))
     rings = (
         union_all([members, anchors.join(members, "node")])
         .groupBy("component")
@@ -128,6 +125,6 @@ def attack_rings(logins: DataFrame) -> DataFrame:
             F.count("ip").alias("n_ips"),
         )
     )
-    return members.join(rings, "component").select(
+    return salted_join(members, rings, ["component"], "node").select(
         F.col("node").alias("user_id"), "ring_id", "n_users", "n_ips"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import equals_any_case
 from eventlens.functions.time import floor_div
 from eventlens.operators.rows import having
+from eventlens.operators.skew import salted_join
 from eventlens.plans.behavior import did
 
 # The name of each funnel figure and the promotion step that it counts.
@@ -41,21 +42,15 @@ def channel_buyers(marketing: DataFrame, behavior: DataFrame) -> DataFrame:
     first_installs = installs.groupBy("user_id").agg(
         F.min(F.struct("epoch_ms", F.isnull("channel"), "channel")).alias("install")
     )
-    buys = behavior.where(did("buy")).select("user_id", "epoch_s")
+    buys = salted_join(behavior.where(did("buy")), first_installs, ["user_id"], "seq")
     is_after_install = F.col("epoch_s") > floor_div(F.col("install.epoch_ms") - 1, 1000)
+    buyers = buys.where(is_after_install).groupBy("user_id").count()
     return (
-        first_installs.select("user_id", "install.channel", F.lit(0).alias("buys"))
-        .unionByName(
-            buys.join(first_installs, "user_id")
-            .where(is_after_install)
-            .select("user_id", "install.channel", F.lit(1).alias("buys"))
-        )
-        .groupBy("channel", "user_id")
-        .agg(F.sum("buys").alias("buys"))
-        .groupBy("channel")
+        first_installs.join(buyers, "user_id", "left")
+        .groupBy("install.channel")
         .agg(
             F.count("*").alias("installers"),
-            F.count_if(F.col("buys") > 0).alias("buyers"),
-            F.sum("buys").alias("buys"),
+            F.count("count").alias("buyers"),
+            F.zeroifnull(F.sum("count")).alias("buys"),
         )
     )

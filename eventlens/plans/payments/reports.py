@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import empty_to_null
 from eventlens.operators import joins
+from eventlens.operators.graphs import with_degrees
 from eventlens.operators.joins import Tolerance
 from eventlens.operators.rows import having, union_all
 from eventlens.plans.orders.reports import PAY_LIMIT_S, creates_and_pays, is_create, is_pay
@@ -188,9 +189,5 @@ def duplicate_payments(orders: DataFrame) -> DataFrame:
         .groupBy("order_id", "tx_id")
         .agg(F.min("epoch_s").alias("first_pay_s"))
     )
-    found = charges
-    for key, figure in (("order_id", "txs_of_order"), ("tx_id", "orders_of_tx")):
-        repeated = charges.groupBy(key).agg(F.count("*").alias(figure)).where(F.col(figure) > 1)
-        found = found.join(repeated, key, "left").fillna(1, figure)
-    found = found.where((F.col("txs_of_order") > 1) | (F.col("orders_of_tx") > 1))
-    return found.select(*charges.columns, "txs_of_order", "orders_of_tx")
+    counted = with_degrees(charges, {"order_id": "txs_of_order", "tx_id": "orders_of_tx"})
+    return counted.where((F.col("txs_of_order") > 1) | (F.col("orders_of_tx") > 1))

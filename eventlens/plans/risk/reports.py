@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import local_day
-from eventlens.operators.graphs import bipartite_core
+from eventlens.operators.graphs import bipartite_core, with_degrees
 from eventlens.operators.rows import having, union_all
+from eventlens.operators.skew import salted_join
 from eventlens.plans.ads.reports import DAILY_CAP, daily_click_counts
 from eventlens.plans.behavior import did
 from eventlens.plans.logins.reports import fail_pairs
@@ -17,8 +18,7 @@ def fake_order_suspects(behavior: DataFrame, min_buys: int = 3) -> DataFrame:
     events = having(behavior, *pair, "epoch_s")
     first_views = events.where(did("pv")).groupBy(*pair).agg(F.min("epoch_s").alias("viewed_s"))
     return (
-        events.where(did("buy"))
-        .join(first_views, pair, "left")
+        salted_join(events.where(did("buy")), first_views, pair, "seq", "left")
         .where(F.isnull("viewed_s") | (F.col("epoch_s") < F.col("viewed_s")))
         .groupBy(*pair, local_day())
         .agg(
@@ -40,11 +40,7 @@ def fake_order_core(behavior: DataFrame, min_items: int = 3, min_users: int = 3)
         .drop("is_blind")
     )
     core = bipartite_core(links, {"user_id": min_items, "item_id": min_users})
-    return (
-        core.join(core.groupBy("user_id").agg(F.count("*").alias("items_of_user")), "user_id")
-        .join(core.groupBy("item_id").agg(F.count("*").alias("users_of_item")), "item_id")
-        .select("user_id", "item_id", "items_of_user", "users_of_item")
-    )
+    return with_degrees(core, {"user_id": "items_of_user", "item_id": "users_of_item"})
 
 
 def daily_user_risk(clicks: DataFrame, logins: DataFrame, behavior: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from eventlens.functions.time import DAY, local_day
 from eventlens.operators.baskets import top_partners
 from eventlens.operators.rows import having, sums
 from eventlens.operators.sequences import followed_by
+from eventlens.operators.skew import salted_join
 from eventlens.operators.timeline import EVENT_ORDER
 from eventlens.plans.behavior import ACTIONS, action_counts, did
 
@@ -24,7 +25,7 @@ def purchase_funnel(behavior: DataFrame) -> DataFrame:
 
     buys = per_journey(events.where(did("buy")), last_buy=F.max("at"))
     marks = per_journey(
-        events.where(did("cart", "fav")).join(buys, journey, "left"),
+        salted_join(events.where(did("cart", "fav")), buys, journey, "seq", "left"),
         last_mark=F.max("at"),
         last_mark_before_buy=F.max(F.when(F.col("at") < F.col("last_buy"), F.col("at"))),
     )

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from eventlens.operators.timeline import MIN_PART_ROWS
+from eventlens.operators.skew import MIN_PART_ROWS
 from eventlens.session import TUNING
 from eventlens.sinks.store import Store
 from tests.support import write_logs
@@ -47,7 +47,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def small_parts(spark) -> Iterator[None]:
-    """Make even the keys of small test logs count as oversized, so that they are cut."""
+    """Make even the keys of small test logs count as hot, so that they are cut."""
     spark.conf.set(MIN_PART_ROWS, "1")
     yield
     spark.conf.unset(MIN_PART_ROWS)
