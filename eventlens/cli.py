@@ -16,7 +16,7 @@ from eventlens.sinks import console
 from eventlens.sinks.store import Store
 from eventlens.sources import kafka, text
 from eventlens.sources.feeds import FEEDS
-from eventlens.sources.logs import BEHAVIOR_TOPIC, Log
+from eventlens.sources.logs import BEHAVIOR_TOPIC, LOG_LINES, Log
 from eventlens.streaming.live import LiveJob
 from eventlens.streaming.text import FromText
 from eventlens.streaming.watermarks import WatermarkedJob
@@ -51,6 +51,10 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("folder", help="the job's output folder")
     show.add_argument("tables", nargs="*", help="the tables to print; by default all")
     show.set_defaults(command=_show_tables)
+
+    unused = commands.add_parser("unused", help="list the folders that a job no longer needs")
+    unused.add_argument("folder", help="the job's output folder")
+    unused.set_defaults(command=_list_unused)
     return parser
 
 
@@ -63,7 +67,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job_class: type[Job]) -> N
         metavar=tuple(log.name.upper() for log in job_class.inputs),
         help=f"a Parquet file or folder per log; for messages also {kafka.SCHEME}host:port/topic",
     )
-    if not issubclass(job_class, WatermarkedJob):
+    with_lines = {LOG_LINES, *(feed.log for feed in FEEDS.values())}
+    if with_lines.issuperset(job_class.inputs) and not issubclass(job_class, WatermarkedJob):
         source.add_argument(
             "--text",
             nargs="+",
@@ -139,5 +144,10 @@ def _show_tables(spark: SparkSession, args: argparse.Namespace) -> None:
         _print(store.read(name), name)
 
 
+def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Store(spark, args.folder).unused_folders():
+        print(folder)
+
+
 def _print(rows: DataFrame, label: str) -> None:
     (console.show_leaderboards if "report" in rows.columns else console.show)(rows, label)

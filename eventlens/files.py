@@ -29,6 +29,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The entry of this folder that matches a glob ``pattern`` and sorts last, if any."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

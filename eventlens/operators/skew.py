@@ -17,6 +17,7 @@ MIN_PART_ROWS = "spark.eventlens.minPartRows"
 
 _DEFAULT_MIN_PART_ROWS = 20_000
 _PARTS_PER_SHUFFLE_PARTITION = 4
+_MOST_PARTS = 1 << 16
 _PROBES_PER_PART = 32
 
 
@@ -24,27 +25,31 @@ _PROBES_PER_PART = 32
 class HotKeys:
     """Where to cut the hot keys into parts that fit a task.
 
-    ``cuts`` is a sorted array of ``n_cuts`` values of a row's ``position``. There are a few of them
-    per shuffle partition, whatever the size of the data.
+    ``cuts`` are sorted values of a row's ``position``, in JSON. There are a few of them per shuffle
+    partition, whatever the size of the data.
     """
 
     is_hot: Column
     position: Column
-    cuts: Column
-    n_cuts: int
+    cuts: Sequence[str]
 
     def with_part(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a number that rises at each cut of a hot key, by an unrolled binary search."""
-        rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_hot, self.position)})
-        for step in (1 << bit for bit in reversed(range(self.n_cuts.bit_length()))):
-            is_past = F.col("_position") >= F.get(self.cuts, F.col(name) + (step - 1))
-            rows = rows.withColumn(name, F.col(name) + F.when(is_past, step).otherwise(0))
+        """Add the number of cuts up to each hot row. A binary search finds it bit by bit."""
+        position_type = rows.select(self.position).dtypes[0][1]
+        position = F.when(self.is_hot, self.position.cast(position_type))
+        rows = rows.withColumns({name: F.lit(0), "_position": position})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[(1 << bit) - 1 :: 2 << bit])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), f"array<{position_type}>"), name)
+            is_past = F.when(F.col("_position") >= midpoint, 1).otherwise(0)
+            rows = rows.withColumn(name, F.shiftleft(name, 1).bitwiseOR(is_past))
         return rows.drop("_position")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
     """Count ``rows`` and probe a fixed number of them per part. None if no key is hot."""
-    n_rows, n_parts = rows.count(), _PARTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
+    n_rows = rows.count()
+    n_parts = min(_PARTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), _MOST_PARTS)
     min_part_rows = int(rows.sparkSession.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
     part_rows = max(min_part_rows if keys else 1, math.ceil(n_rows / n_parts))
     if n_rows <= part_rows:
@@ -54,20 +59,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     position = F.struct(key_hash.alias("key_hash"), *order)
     stride = min(_PROBES_PER_PART, part_rows)
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    n_cuts, cuts_json, hot_hashes = (
+    all_cuts = F.transform(F.sort_array(F.collect_list(position)), lambda cut: F.to_json(cut))
+    cuts, hot_hashes = (
         rows.select(*keys, *order)
         .sample(stride / part_rows, seed=0)
         .withColumn("_is_cut", probe_no % stride == 0)
         .where("_is_cut")
-        .agg(
-            F.count("*"), F.to_json(F.sort_array(F.collect_list(position))), F.collect_set(key_hash)
-        )
+        .agg(all_cuts, F.collect_set(key_hash))
         .first()
     )
-    if not n_cuts:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), rows.select(F.array(position)).schema[0].dataType)
-    return HotKeys(key_hash.isin(hot_hashes), position, cuts, n_cuts)
+    return HotKeys(key_hash.isin(hot_hashes), position, cuts) if cuts else None
 
 
 def salted_join(
@@ -87,7 +88,7 @@ def salted_join(
     hot = find_hot_keys(rows if probe is None else probe, keys, [spread_by])
     if hot is None:
         return rows.join(lookup, [*keys], how)
-    n_parts = F.when(hot.is_hot, hot.n_cuts + 1).otherwise(1)
+    n_parts = F.when(hot.is_hot, len(hot.cuts) + 1).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_parts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -146,7 +146,7 @@ class Timeline:
         return carry.where("_opens_part")
 
     def _join_carry(self, frame: DataFrame, carry: DataFrame) -> DataFrame:
-        # The carry has one row per part: a few per shuffle partition, whatever the data size.
+        # The carry has one row per part, and the number of parts doesn't grow with the data.
         part = F.struct(*self.keys, _PART)
         carry = F.broadcast(carry.select(part.alias("_carry_for"), "_carry"))
         return frame.join(carry, F.when(F.col(_HOT), part) == F.col("_carry_for"), "left").drop(

@@ -30,6 +30,10 @@ class IngestLines(LiveJob):
     feed: str = "behavior"
     strict: bool = False
 
+    def __post_init__(self):
+        if self.feed not in FEEDS:
+            raise ValueError(f"the feed must be one of {', '.join(FEEDS)}")
+
     def prepare(self, log_lines: DataFrame) -> DataFrame:
         return log_lines.where(F.col("feed") == self.feed)
 

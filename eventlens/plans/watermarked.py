@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR
+from eventlens.functions.time import HOUR, MINUTE
 from eventlens.operators.joins import Tolerance
 from eventlens.operators.windows import Windows
 from eventlens.plans.behavior import visits
@@ -85,11 +85,14 @@ class WatermarkedLoginRuns(WatermarkedJob):
     delay_s: int = 3
     within_s: int = 5
     n: int = 3
+    slice_s: int = 10
+    n_buckets: int = 256
 
     def prepare(self, log: DataFrame) -> DataFrame:
         attempts = with_watermark(logins.attempts(log), self.delay_s)
         steps = [logins.is_failure()] * self.n
-        runs = stateful.consecutive(attempts, "user_id", steps, self.within_s)
+        slices = stateful.Slices(self.slice_s, self.n_buckets)
+        runs = stateful.consecutive(attempts, "user_id", steps, self.within_s, slices)
         return logins.as_warnings(runs, F.lit(logins.RUN_WARNING.format(n=self.n)))
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
@@ -107,11 +110,14 @@ class WatermarkedPayChecks(WatermarkedJob):
     result_table = "checks"
 
     limit_s: int = orders.PAY_LIMIT_S
+    slice_s: int = 3 * MINUTE
+    n_buckets: int = 256
 
     def prepare(self, log: DataFrame) -> DataFrame:
         events = with_watermark(orders.creates_and_pays(log), self.delay_s)
+        slices = stateful.Slices(self.slice_s, self.n_buckets)
         creates = stateful.followed_by(
-            events, "order_id", orders.is_create(), orders.is_pay(), self.limit_s
+            events, "order_id", orders.is_create(), orders.is_pay(), self.limit_s, slices
         )
         return orders.as_pay_checks(creates, self.limit_s)
 

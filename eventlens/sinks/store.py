@@ -66,6 +66,17 @@ class Store:
             raise KeyError(f"no table {name!r} in {self.root.path}")
         return _read(self.root, tables[name])
 
+    def unused_folders(self) -> list[str]:
+        """The folders of past commits and failed attempts that no table needs any more."""
+        manifest = self._latest()
+        listed = _listed_folders(manifest)
+        return [
+            f"{self.root.path}/{table}/{name}"
+            for table in sorted(manifest["tables"])
+            for name in (self.root / table).names()
+            if name < f"{manifest['version'] + 1:012d}" and f"{table}/{name}" not in listed
+        ]
+
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Make all changes inside the block visible at once, or none if it raises."""
@@ -77,15 +88,14 @@ class Store:
         file_name = f"_commits/{manifest['version']:012d}.json"
         (self.root / file_name).create(json.dumps(manifest))
         self._made_here |= commit.written | {file_name}
-        self._recently_listed.append(commit.listed | {file_name})
+        self._recently_listed.append(_listed_folders(manifest) | {file_name})
         self._remove_superseded()
 
     def _latest(self) -> dict:
-        commits = self.root / "_commits"
-        names = [name for name in commits.names() if name.endswith(".json")]
-        if not names:
+        latest = (self.root / "_commits").last_match("*.json")
+        if latest is None:
             return {"version": 0, "period_s": self._period_s, "notes": {}, "tables": {}}
-        return json.loads((commits / names[-1]).read_text())
+        return json.loads(latest.read_text())
 
     def _remove_superseded(self) -> None:
         """Remove what this object wrote itself and no recent commit lists any more."""
@@ -113,16 +123,6 @@ class Commit:
         self._writes: dict[str, Future] = {}
         self._cached: list[DataFrame] = []
 
-    @property
-    def listed(self) -> set[str]:
-        """The folders of which some period still belongs to a table."""
-        return {
-            folder
-            for entry in self._entries.values()
-            for folders in entry["periods"].values()
-            for folder in folders
-        }
-
     def table(self, name: str, time: Column | str | None = None) -> "Table":
         """A table to read, or to write partitioned by ``time`` (epoch seconds), if given."""
         return Table(self, name, time)
@@ -284,6 +284,15 @@ class Table:
         self.commit.write(self.name, rows, self.period(self.time), replacing)
 
 
+def _listed_folders(manifest: dict) -> set[str]:
+    return {
+        folder
+        for entry in manifest["tables"].values()
+        for folders in entry["periods"].values()
+        for folder in folders
+    }
+
+
 def _read(root: Location, entry: dict, periods: Periods | None = None) -> DataFrame:
     schema = StructType.fromJson(entry["schema"])
     paths = [

@@ -1,11 +1,12 @@
 """Time-bounded patterns on a watermarked stream, with keyed state and event-time timers.
 
-State is kept per key and short slice of time, not per key. So a key that is busy all the time is
-spread over tasks, and none of its groups holds more than a slice. Events near the edge of a slice
-are copied to the neighbour that needs them.
+State is kept per bucket of keys and short slice of time, not per key. So one call matches many keys
+at once, a key that is busy all the time is spread over tasks, and no group outlives its slice.
+Events near the edge of a slice are copied to the neighbours that need them. Keys are whole numbers.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,42 +15,52 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.time import floor_div
 
-SLICE_S = 10
-
 Matcher = Callable[[pd.DataFrame], pd.DataFrame]
 
+_EVENT = ["key", "epoch_s", "seq", "meets"]
+
+
+@dataclass(frozen=True)
+class Slices:
+    """How state is divided. A result waits for the end of its slice; buckets keep groups small."""
+
+    slice_s: int
+    n_buckets: int
+
 
 def consecutive(
-    stream: DataFrame, key: str, steps: Sequence[Column], within_s: int, inclusive: bool = False
+    stream: DataFrame, key: str, steps: Sequence[Column], within_s: int, slices: Slices
 ) -> DataFrame:
     """``sequences.consecutive`` for a stream."""
-    n_steps, longest_s = len(steps), within_s if inclusive else within_s - 1
+    n_steps = len(steps)
 
     def match(events: pd.DataFrame) -> pd.DataFrame:
-        first_s = events["epoch_s"].shift(n_steps - 1, fill_value=0)
-        is_match = events["epoch_s"] - first_s <= longest_s
+        by_key = events.groupby("key")
+        first_s = by_key["epoch_s"].shift(n_steps - 1, fill_value=0)
+        is_match = events["epoch_s"] - first_s < within_s
         for step in range(n_steps):
-            is_match &= events["meets"].shift(n_steps - 1 - step, fill_value=0) & (1 << step) > 0
+            meets = by_key["meets"].shift(n_steps - 1 - step, fill_value=0)
+            is_match &= (meets & (1 << step)) > 0
         return events.assign(found=first_s)[is_match]
 
-    matches = _per_slice(stream, key, steps, match, SLICE_S, back_s=within_s)
-    return matches.select("seq", key, "found", "epoch_s").toDF("seq", key, "first_s", "last_s")
+    matches = _per_slice(stream, key, steps, match, slices, back_s=within_s)
+    return matches.select("seq", "key", "found", "epoch_s").toDF("seq", key, "first_s", "last_s")
 
 
 def followed_by(
-    stream: DataFrame, key: str, first: Column, then: Column, within_s: int
+    stream: DataFrame, key: str, first: Column, then: Column, within_s: int, slices: Slices
 ) -> DataFrame:
     """``sequences.followed_by`` for a stream. Each verdict comes once its time limit is over."""
 
     def match(events: pd.DataFrame) -> pd.DataFrame:
-        next_s = events["epoch_s"].where(events["meets"] & 2 > 0).shift(-1).bfill()
-        is_followed = next_s - events["epoch_s"] < within_s
-        return events.assign(found=is_followed.astype("int64"))[events["meets"] & 1 > 0]
+        is_first, is_then = ((events["meets"] & bit) > 0 for bit in (1, 2))
+        then_s = events["epoch_s"].where(is_then).groupby(events["key"]).shift(-1)
+        is_followed = then_s.groupby(events["key"]).bfill() - events["epoch_s"] < within_s
+        return events.assign(found=is_followed.astype("int64"))[is_first]
 
-    slice_s = max(SLICE_S, within_s // 10)
-    relevant = stream.where(first | then)
-    verdicts = _per_slice(relevant, key, [first, then], match, slice_s, ahead_s=within_s)
-    return verdicts.select("seq", key, "epoch_s", (F.col("found") > 0).alias("is_followed"))
+    verdicts = _per_slice(stream, key, [first, then], match, slices, ahead_s=within_s)
+    is_followed = (F.col("found") > 0).alias("is_followed")
+    return verdicts.select("seq", F.col("key").alias(key), "epoch_s", is_followed)
 
 
 def _per_slice(
@@ -57,7 +68,7 @@ def _per_slice(
     key: str,
     conditions: Sequence[Column],
     match: Matcher,
-    slice_s: int,
+    slices: Slices,
     back_s: int = 0,
     ahead_s: int = 0,
 ) -> DataFrame:
@@ -66,37 +77,37 @@ def _per_slice(
     ``match`` gets the sorted events, in which bit i of ``meets`` stands for condition i. It
     returns some of them with a number ``found``. Of these, each slice reports only its own.
     """
-    columns = ["epoch_s", "seq", "meets"]
+    slice_s = slices.slice_s
 
     def on_slice(
         group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        key_value, slice_no = group
-        buffered = [pd.DataFrame(dict(zip(columns, state.get)))] if state.exists else []
+        slice_no = int(group[0])
+        buffered = [pd.DataFrame(dict(zip(_EVENT, state.get)))] if state.exists else []
         if state.hasTimedOut:
             state.remove()
             found = match(buffered[0].sort_values(["epoch_s", "seq"], ignore_index=True))
-            yield found[found["epoch_s"] // slice_s == slice_no].assign(**{key: key_value})
+            yield found[found["epoch_s"] // slice_s == slice_no]
         else:
-            events = pd.concat([*buffered, *arrivals])
-            state.update(tuple(events[name].tolist() for name in columns))
-            complete_ms = ((int(slice_no) + 1) * slice_s + ahead_s - 1) * 1000
+            events = pd.concat([*buffered, *(rows[_EVENT] for rows in arrivals)])
+            state.update(tuple(events[name].tolist() for name in _EVENT))
+            complete_ms = ((slice_no + 1) * slice_s + ahead_s - 1) * 1000
             state.setTimeoutTimestamp(max(complete_ms, state.getCurrentWatermarkMs() + 1))
 
     meets = sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
-    slices = F.sequence(
+    needed_in = F.sequence(
         floor_div(F.col("epoch_s") - ahead_s, slice_s),
         floor_div(F.col("epoch_s") + back_s, slice_s),
     )
-    key_type = dict(stream.dtypes)[key]
     return (
-        stream.select(key, "ts", "epoch_s", "seq", meets.alias("meets"))
-        .withColumn("slice_no", F.explode(slices))
-        .groupBy(key, "slice_no")
+        stream.withColumns({"key": F.col(key), "meets": meets})
+        .select(*_EVENT, "ts", F.explode(needed_in).alias("slice_no"))
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(slices.n_buckets)))
+        .groupBy("slice_no", "bucket")
         .applyInPandasWithState(
             on_slice,
-            f"epoch_s bigint, seq bigint, meets bigint, found bigint, {key} {key_type}",
-            ", ".join(f"{name} array<bigint>" for name in columns),
+            ", ".join(f"{name} bigint" for name in [*_EVENT, "found"]),
+            ", ".join(f"{name} array<bigint>" for name in _EVENT),
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

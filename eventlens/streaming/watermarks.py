@@ -45,7 +45,8 @@ def outer_interval_join(
 ) -> DataFrame:
     """Pairs that fit, at once, and rows without a partner when none can come any more.
 
-    Gives ``key`` and the structs ``left`` and ``right``, one of which may be null.
+    Gives ``key`` and the structs ``left`` and ``right``, one of which may be null. All waiting
+    rows of a key are compared in one task, so keys that repeat very often need ``interval_join``.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:

@@ -105,6 +105,15 @@ class Deliveries:
         streams = [log.stream(self.spark, log.path_in(self.data_dir)) for log in self.job.inputs]
         self.job.catch_up(self.store, streams, final)
 
+    def deliver_in_pieces(self, logs: Sequence[Sequence[tuple]], n_pieces: int) -> None:
+        """Deliver whole logs as consecutive pieces, of which the last is final."""
+        for piece in range(n_pieces):
+            pieces = (
+                rows[len(rows) * piece // n_pieces : len(rows) * (piece + 1) // n_pieces]
+                for rows in logs
+            )
+            self.deliver(*pieces, final=piece == n_pieces - 1)
+
     def table(self, name: str, *columns: str) -> list[tuple]:
         return rows_of(self.store.read(name), *columns)
 

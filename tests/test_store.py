@@ -78,6 +78,7 @@ def test_only_superseded_files_of_the_same_run_are_removed(spark, store, monkeyp
     merge(next_run, ("a", 0, 1))
 
     assert from_earlier_run.exists() and len(list(folders.iterdir())) == 2
+    assert next_run.unused_folders() == [str(from_earlier_run)]
     assert rows_of(next_run.read("counts")) == [("a", 0, 3)]
 
 
