@@ -78,6 +78,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job_class: type[Job]) -> N
         )
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
     parser.add_argument("--period-s", type=int, default=HOUR, help="the width of their partitions")
+    parser.add_argument("--export", help="a new folder for a plain Parquet copy of the result")
     if issubclass(job_class, LiveJob):
         mode = parser.add_mutually_exclusive_group()
         mode.add_argument("--trigger-s", type=int, help="keep running, with a batch this often")
@@ -108,7 +109,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         runner.catch_up(store, _streams(spark, job, args), args.final)
     if store.table_names:
-        console.show(job.result(store), type(job).__name__)
+        _deliver(job.result(store), type(job).__name__, args.export)
 
 
 def _tables(spark: SparkSession, job: Job, args: argparse.Namespace) -> list[DataFrame]:
@@ -131,17 +132,13 @@ def _streams(spark: SparkSession, job: Job, args: argparse.Namespace) -> list[Da
 
 
 def _answer_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = catalog.queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _print(result, args.name)
+    _deliver(catalog.queries()[args.name](spark, args.data), args.name, args.output)
 
 
 def _show_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.folder)
     for name in args.tables or store.table_names:
-        _print(store.read(name), name)
+        _deliver(store.read(name), name)
 
 
 def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,5 +146,10 @@ def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
-def _print(rows: DataFrame, label: str) -> None:
-    (console.show_leaderboards if "report" in rows.columns else console.show)(rows, label)
+def _deliver(rows: DataFrame, label: str, folder: str | None = None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    elif "report" in rows.columns:
+        console.show_leaderboards(rows, label)
+    else:
+        console.show(rows, label)

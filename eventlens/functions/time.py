@@ -11,6 +11,7 @@ DAY = 86400
 
 SHOP_ZONE = "+08:00"
 
+_FARTHEST_TIMESTAMP_S = 9 * 10**12
 _FIXED_OFFSET = re.compile(r"([+-])(\d\d):(\d\d)")
 
 
@@ -58,7 +59,9 @@ def day_seconds(day: Column | str = "day") -> Column:
 
 
 def local_time_text(epoch_s: Column | str, zone: str = SHOP_ZONE) -> Column:
-    """``epoch_s`` as ``yyyy-MM-dd HH:mm:ss`` in ``zone``."""
+    """``epoch_s`` as ``yyyy-MM-dd HH:mm:ss`` in ``zone``; the number if no timestamp holds it."""
+    epoch_s = as_column(epoch_s)
     origin = F.lit("1970-01-01").cast("timestamp_ntz")
     wall_clock = F.timestamp_add("SECOND", local_seconds(epoch_s, zone), origin)
-    return wall_clock.cast("string")
+    has_timestamp = epoch_s.between(-_FARTHEST_TIMESTAMP_S, _FARTHEST_TIMESTAMP_S)
+    return F.when(has_timestamp, wall_clock.cast("string")).otherwise(epoch_s.cast("string"))

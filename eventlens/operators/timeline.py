@@ -49,7 +49,7 @@ def latest(value: Column) -> Running:
 def upcoming(value: Column) -> Running:
     """The nearest non-null ``value`` after a row."""
     return Running(
-        value, _last_known, lambda v, at: F.min_by(v, _if_known(v, at)), F.coalesce, True
+        value, _last_known, lambda v, at: F.min_by(v, _if_known(v, at)), F.coalesce, looks_ahead=True
     )
 
 
@@ -149,9 +149,8 @@ class Timeline:
         # The carry has one row per part, and the number of parts doesn't grow with the data.
         part = F.struct(*self.keys, _PART)
         carry = F.broadcast(carry.select(part.alias("_carry_for"), "_carry"))
-        return frame.join(carry, F.when(F.col(_HOT), part) == F.col("_carry_for"), "left").drop(
-            "_carry_for"
-        )
+        is_own_part = F.when(F.col(_HOT), part) == F.col("_carry_for")
+        return frame.join(carry, is_own_part, "left").drop("_carry_for")
 
 
 def _last_known(value: Column) -> Column:

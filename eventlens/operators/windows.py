@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY, floor_div, floor_to
+from eventlens.functions.time import DAY, HOUR, MINUTE, floor_div, floor_to
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,9 @@ class Windows:
         return floor_to(epoch_s, self.slide_s) + self.size_s
 
 
+LAST_HOUR = Windows(HOUR, 5 * MINUTE)
+
+
 def window_counts(
     events: DataFrame, keys: Sequence[str], windows: Windows, weight: Column | None = None
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR, MINUTE, SHOP_ZONE, day_seconds
+from eventlens.functions.time import SHOP_ZONE, day_seconds
 from eventlens.job import Job
 from eventlens.operators.rows import top_n, union_all, with_keys
 from eventlens.operators.timeline import EVENT_ORDER
-from eventlens.operators.windows import Windows
+from eventlens.operators.windows import LAST_HOUR, Windows
 from eventlens.plans.ads.reports import CAP_KEY, DAILY_CAP, as_warnings, blacklist, dated
 from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit, Table
@@ -28,8 +28,8 @@ class AdClicksByProvince(LiveJob):
     inputs = (AD_CLICKS,)
     result_table = COUNTS
 
-    window_s: int = HOUR
-    slide_s: int = 5 * MINUTE
+    window_s: int = LAST_HOUR.size_s
+    slide_s: int = LAST_HOUR.slide_s
 
     @property
     def windows(self) -> Windows:

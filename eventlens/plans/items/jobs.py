@@ -9,9 +9,9 @@ from eventlens.functions.time import day_seconds, floor_div, local_day
 from eventlens.job import Job
 from eventlens.operators.ranking import ITEM_LABEL, changelog, contenders, ranking_changes
 from eventlens.operators.rows import having, sums
-from eventlens.operators.windows import Windows, count_spans
+from eventlens.operators.windows import LAST_HOUR, Windows, count_spans
 from eventlens.plans.behavior import ACTIONS, action_counts
-from eventlens.plans.items.reports import LAST_HOUR, TOP_ITEMS, item_views, rank_in_sql
+from eventlens.plans.items.reports import TOP_ITEMS, item_views, rank_in_sql
 from eventlens.sinks.quarantine import quarantine
 from eventlens.sinks.store import Commit, Periods, Store
 from eventlens.sources.feeds import FEEDS, accepted, parse, rejected

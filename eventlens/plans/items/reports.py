@@ -5,13 +5,12 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR, MINUTE, local_day, window_end
+from eventlens.functions.time import HOUR, local_day, window_end
 from eventlens.operators.ranking import ITEM_LABEL, leaderboards, window_top_n
 from eventlens.operators.rows import having, top_n
-from eventlens.operators.windows import Windows, count_runs, count_spans, window_counts
+from eventlens.operators.windows import LAST_HOUR, Windows, count_runs, count_spans, window_counts
 from eventlens.plans.behavior import did
 
-LAST_HOUR = Windows(HOUR, 5 * MINUTE)
 TOP_ITEMS = 5
 
 HOPPING_COUNTS_SQL = """

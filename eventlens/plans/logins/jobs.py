@@ -12,7 +12,7 @@ from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit
 from eventlens.sources.logs import LOGINS
 from eventlens.streaming.live import LiveJob, advance_clock, passed_between
-from eventlens.streaming.revision import Revision
+from eventlens.streaming.revision import Revision, release_waiting
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,9 @@ class LoginFailRuns(_ConsecutiveFailures):
 class LoginFailBursts(_LoginMonitor):
     """Warn once per watch, opened by a failure, that sees n failures and no other outcome.
 
-    A late login takes its true place, and may shift all of the user's later watches.
-    Tables: warnings, watches, history, rejects.
+    A warning comes when the log's clock has passed the end of its watch. A late login takes its
+    true place, and may shift all of the user's later watches.
+    Tables: warnings, warnings_waiting, watches, history, rejects.
     """
 
     n: int = 2
@@ -85,9 +86,17 @@ class LoginFailBursts(_LoginMonitor):
             end_s=F.coalesce("ended_s", F.col("start_s") + self.within_s),
             first_event={"epoch_s": F.col("start_s"), "login_state": F.lit("fail")},
         )
-        revision.publish(watches, reports.fail_watches(events, self.within_s))
-        warnings = reports.fail_bursts(watches.read(revision.periods), self.n, self.within_s)
-        commit.table("warnings", "first_fail_s").replace(warnings, revision.periods)
+        revised = commit.cached(reports.fail_watches(events, self.within_s))
+        revision.publish(watches, revised)
+        _, clock = advance_clock(rows, commit)
+        revision.publish_when_due(
+            commit.table("warnings", "first_fail_s"),
+            reports.fail_bursts(revised, self.n, self.within_s),
+            is_due=F.col("first_fail_s") + self.within_s < clock,
+        )
+
+    def flush(self, commit: Commit) -> None:
+        release_waiting(commit.table("warnings", "first_fail_s"))
 
 
 @dataclass(frozen=True)

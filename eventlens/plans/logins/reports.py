@@ -5,17 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR, MINUTE
 from eventlens.operators.graphs import connected_components
 from eventlens.operators.rows import having, union_all
 from eventlens.operators.sequences import consecutive, streak_members, waits
 from eventlens.operators.skew import salted_join
 from eventlens.operators.timeline import EVENT_ORDER
-from eventlens.operators.windows import Windows, window_distinct_counts
+from eventlens.operators.windows import LAST_HOUR, Windows, window_distinct_counts
 from eventlens.session import checkpointed
 
-LAST_HOUR = Windows(HOUR, 5 * MINUTE)
-
 # The texts of the login warnings.
 PAIR_WARNING = "login fail 2 times in {within_s}s"
 RUN_WARNING = "login fail {n} times"

@@ -11,7 +11,7 @@ from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit, Store
 from eventlens.sources.logs import ORDERS
 from eventlens.streaming.live import LiveJob, advance_clock
-from eventlens.streaming.revision import Revision, release
+from eventlens.streaming.revision import Revision, release_waiting
 
 
 @dataclass(frozen=True)
@@ -30,28 +30,22 @@ class OrderPayChecks(_OrderMonitor):
 
     An unpaid order waits until its deadline and is then a timeout. A pay that arrives late but was
     made in time moves it to the paid orders.
-    Tables: paid, timeouts, waiting, history, rejects.
+    Tables: paid, timeouts, timeouts_waiting, history, rejects.
     """
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        _, clock = advance_clock(rows, commit)
-        is_due = F.col("deadline_s") <= F.lit(clock)
-        paid, timeouts, waiting = (
-            commit.table(name, "deadline_s") for name in ("paid", "timeouts", "waiting")
-        )
-        release(waiting, timeouts, is_due)
-
         events = reports.creates_and_pays(set_aside(rows, commit, "order_id", "epoch_s"))
         history = commit.table("history", "epoch_s")
         revision = Revision(history, events, ["order_id"], back_s=self.limit_s)
         checks = commit.cached(reports.pay_checks(revision.events, self.limit_s))
         is_paid = F.col("result_state") == reports.PAID
+        paid, timeouts = commit.table("paid", "deadline_s"), commit.table("timeouts", "deadline_s")
         revision.publish(paid, checks.where(is_paid))
-        revision.publish(timeouts, checks.where(~is_paid & is_due))
-        revision.publish(waiting, checks.where(~is_paid & ~is_due))
+        _, clock = advance_clock(rows, commit)
+        revision.publish_when_due(timeouts, checks.where(~is_paid), F.col("deadline_s") <= clock)
 
     def flush(self, commit: Commit) -> None:
-        release(commit.table("waiting"), commit.table("timeouts", "deadline_s"))
+        release_waiting(commit.table("timeouts", "deadline_s"))
 
     def result(self, store: Store) -> DataFrame:
         return store.read("paid").unionByName(store.read("timeouts")).drop("deadline_s")
@@ -61,6 +55,7 @@ class OrderPayChecks(_OrderMonitor):
 class OrderStatus(_OrderMonitor):
     """One current row per order: paid in time, paid late, not paid, or paid without a create.
 
+    An order shows as a timeout from its create until a pay arrives.
     Tables: status, and the same rows split into successes and problems; rejects.
     """
 

@@ -10,11 +10,11 @@ from eventlens.operators.joins import Tolerance
 from eventlens.operators.rows import union_all
 from eventlens.plans.payments import reports
 from eventlens.sinks.quarantine import parse_and_set_aside, set_aside
-from eventlens.sinks.store import Commit, Store
+from eventlens.sinks.store import Commit, Store, Table
 from eventlens.sources.feeds import FEEDS
 from eventlens.sources.logs import LOG_LINES, ORDERS, RECEIPTS
-from eventlens.streaming.live import LiveJob
-from eventlens.streaming.revision import Revision
+from eventlens.streaming.live import LiveJob, advance_clock
+from eventlens.streaming.revision import Revision, release_waiting
 
 _TABLE_OF_STATUS = {
     reports.MATCHED: "matches",
@@ -67,14 +67,13 @@ class PaymentPairs(_LiveMatching):
 class ReconcilePayments(_LiveMatching):
     """Match payments and receipts one to one.
 
-    A row is unmatched until its partner arrives. A late row takes its true place and may change
-    who is matched with whom.
-    Tables: matches, unmatched_pays, unmatched_receipts, history, rejects.
+    A row without a partner waits until the other log's clock has passed its time limit. A late row
+    takes its true place and may change who is matched with whom.
+    Tables: matches, unmatched_pays and unmatched_receipts (each with _waiting), history, rejects.
     """
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        first_s = F.least("pay_s", "receipt_s")
-        tables = {status: commit.table(name, first_s) for status, name in _TABLE_OF_STATUS.items()}
+        matches = _table_of(reports.MATCHED, commit)
         revision = Revision(
             commit.table("history", "epoch_s"),
             set_aside(rows, commit, "epoch_s"),
@@ -84,19 +83,29 @@ class ReconcilePayments(_LiveMatching):
         )
         is_pay_first = F.col("pay_s") <= F.col("receipt_s")
         events = revision.events_resuming(
-            tables[reports.MATCHED],
+            matches,
             end_s=F.greatest("pay_s", "receipt_s"),
             first_event={
                 "log": F.when(is_pay_first, ORDERS.name).otherwise(RECEIPTS.name),
                 "seq": F.when(is_pay_first, F.col("pay_seq")).otherwise(F.col("receipt_seq")),
-                "epoch_s": first_s,
+                "epoch_s": F.least("pay_s", "receipt_s"),
             },
         )
         results = commit.cached(
             reports.reconcile(ORDERS.among(events), RECEIPTS.among(events), self.tolerance)
         )
-        for status, table in tables.items():
-            revision.publish(table, results.where(F.col("status") == status))
+        revision.publish(matches, results.where(F.col("status") == reports.MATCHED))
+        for status, other_log, waits_until in (
+            (reports.UNMATCHED_PAY, RECEIPTS, F.col("pay_s") + self.after_s),
+            (reports.UNMATCHED_RECEIPT, ORDERS, F.col("receipt_s") + self.before_s),
+        ):
+            _, clock = advance_clock(other_log.among(rows), commit, f"{other_log.name}_clock")
+            unmatched = results.where(F.col("status") == status)
+            revision.publish_when_due(_table_of(status, commit), unmatched, waits_until < clock)
+
+    def flush(self, commit: Commit) -> None:
+        release_waiting(_table_of(reports.UNMATCHED_PAY, commit))
+        release_waiting(_table_of(reports.UNMATCHED_RECEIPT, commit))
 
     def result(self, store: Store) -> DataFrame:
         return union_all(map(store.read, _TABLE_OF_STATUS.values()))
@@ -117,3 +126,7 @@ class MatchPaymentLines(_Matching):
         receipts = parse_and_set_aside(rows, commit, FEEDS["receipts"])
         pairs = reports.close_pairs(orders, receipts, self.tolerance).drop("event_type")
         commit.table("pairs", "pay_s").insert_new(pairs, ["pay_seq", "receipt_seq"])
+
+
+def _table_of(status: str, commit: Commit) -> Table:
+    return commit.table(_TABLE_OF_STATUS[status], F.least("pay_s", "receipt_s"))

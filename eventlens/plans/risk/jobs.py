@@ -13,7 +13,7 @@ from eventlens.plans.orders.reports import PAID, PAY_LIMIT_S, creates_and_pays,
 from eventlens.sinks.store import Commit
 from eventlens.sources.logs import AD_CLICKS, LOGINS, ORDERS
 from eventlens.streaming.live import LiveJob, advance_clock
-from eventlens.streaming.revision import Revision, release
+from eventlens.streaming.revision import Revision, release_waiting
 
 # The kinds of alert.
 BLACKLIST = "blacklist"
@@ -27,7 +27,7 @@ class RiskAlerts(LiveJob):
 
     The three monitors share one streaming query, so they start, stop and resume together. A late
     event takes its true place, and may add an alert or withdraw one.
-    Tables: alerts, waiting (unpaid orders before their deadline) and a history per kind.
+    Tables: alerts, alerts_waiting (unpaid orders before their deadline) and a history per kind.
     """
 
     inputs = (AD_CLICKS, LOGINS, ORDERS)
@@ -53,7 +53,7 @@ class RiskAlerts(LiveJob):
         self._watch_orders(ORDERS.among(rows), commit)
 
     def flush(self, commit: Commit) -> None:
-        release(commit.table("waiting"), commit.table("alerts", "alert_s"))
+        release_waiting(commit.table("alerts", "alert_s"))
 
     def _watch_clicks(self, clicks: DataFrame, commit: Commit) -> None:
         revision = _revise(commit, BLACKLIST, clicks, "user_id", back_s=DAY)
@@ -68,15 +68,11 @@ class RiskAlerts(LiveJob):
 
     def _watch_orders(self, orders: DataFrame, commit: Commit) -> None:
         _, clock = advance_clock(orders, commit)
-        is_due = F.col("alert_s") <= F.lit(clock)
-        due, waiting = commit.table("alerts", "alert_s"), commit.table("waiting", "alert_s")
-        release(waiting, due, is_due)
-
         revision = _revise(commit, ORDER_TIMEOUT, orders, "order_id", back_s=self.pay_limit_s)
         unpaid = pay_checks(revision.events, self.pay_limit_s).where(F.col("result_state") != PAID)
         alerts = commit.cached(_as_alerts(unpaid, ORDER_TIMEOUT, "order_id", "deadline_s"))
-        revision.publish(due, alerts.where(is_due))
-        revision.publish(waiting, alerts.where(~is_due))
+        is_due = F.col("alert_s") <= clock
+        revision.publish_when_due(commit.table("alerts", "alert_s"), alerts, is_due)
 
 
 def _revise(commit: Commit, kind: str, events: DataFrame, subject: str, back_s: int) -> Revision:

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.bits import bitmap_position
-from eventlens.functions.time import HOUR, MINUTE, floor_div, local_day, window_end
+from eventlens.functions.time import floor_div, local_day, window_end
 from eventlens.operators.rows import add_counts, having, union_all
 from eventlens.operators.timeline import Timeline
-from eventlens.operators.windows import Windows, window_distinct_counts
+from eventlens.operators.windows import LAST_HOUR, Windows, window_distinct_counts
 from eventlens.plans.behavior import is_page_view, visits
 from eventlens.session import checkpointed
 
-LAST_HOUR = Windows(HOUR, 5 * MINUTE)
-
 
 def as_metric(counts: DataFrame, metric: str) -> DataFrame:
     """Counts per window under the label ``pv`` (page views) or ``uv`` (unique visitors)."""

@@ -36,6 +36,8 @@ class LiveJob(Job):
                 rows.write.format("noop").mode("append").save()
                 return
             with store.commit() as commit:
+                if commit.notes.get("is_final"):
+                    raise ValueError(f"more input came after the final run into {store.root.path}")
                 self.update(rows, commit)
                 commit.notes.update(batch_id=batch_id, settings=settings)
 
@@ -57,20 +59,24 @@ class LiveJob(Job):
                     schema = self.prepare(*streams).schema
                     self.update(store.spark.createDataFrame([], schema), commit)
                 self.flush(commit)
+                commit.notes["is_final"] = True
 
 
 def replay(job: LiveJob, spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the finished logs in ``data_dir`` through ``job`` and return its final result."""
     store = scratch_store(job, spark)
-    job.catch_up(store, [log.stream(spark, log.path_in(data_dir)) for log in job.inputs], True)
+    streams = [log.stream(spark, log.path_in(data_dir)) for log in job.inputs]
+    job.catch_up(store, streams, final=True)
     return job.result(store)
 
 
-def advance_clock(rows: DataFrame, commit: Commit) -> tuple[int | None, int | None]:
+def advance_clock(
+    rows: DataFrame, commit: Commit, name: str = "clock"
+) -> tuple[int | None, int | None]:
     """Note the highest event time so far. Returns it as it was before and after ``rows``."""
-    before = commit.notes.get("clock")
+    before = commit.notes.get(name)
     after = rows.agg(F.greatest(F.max("epoch_s"), F.lit(before))).first()[0]
-    commit.notes["clock"] = after
+    commit.notes[name] = after
     return before, after
 
 

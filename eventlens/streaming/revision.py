@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.operators.rows import union_all, with_keys, without_keys
 from eventlens.sinks.store import Periods, Table
@@ -78,15 +79,27 @@ class Revision:
             unaffected = without_keys(stored, self._changed_keys, self._key)
             table.replace(results.unionByName(unaffected), self.periods)
 
+    def publish_when_due(self, table: Table, results: DataFrame, is_due: Column) -> None:
+        """Publish results that rest on something not happening, such as timeouts.
 
-def release(waiting: Table, due: Table, is_due: Column | None = None) -> None:
-    """Move the results whose time has come from ``waiting`` to ``due``, or all of them."""
-    if not waiting.periods:
-        return
-    rows = waiting.read()
-    if is_due is None:
-        due.append(rows)
+        Until they are due, they stay in a table of the same name that ends in ``_waiting``.
+        """
+        is_due, waiting = F.coalesce(is_due, F.lit(False)), _waiting_for(table)
+        if waiting.periods:
+            earlier = waiting.read()
+            table.append(earlier.where(is_due))
+            waiting.replace(earlier.where(~is_due))
+        self.publish(table, results.where(is_due))
+        self.publish(waiting, results.where(~is_due))
+
+
+def release_waiting(table: Table) -> None:
+    """At the end of the input, publish all results that still wait for ``table``."""
+    waiting = _waiting_for(table)
+    if waiting.periods:
+        table.append(waiting.read())
         waiting.clear()
-    else:
-        due.append(rows.where(is_due))
-        waiting.replace(rows.where(~is_due))
+
+
+def _waiting_for(table: Table) -> Table:
+    return table.commit.table(f"{table.name}_waiting", table.time)

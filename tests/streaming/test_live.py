@@ -65,6 +65,13 @@ def test_a_log_without_files_gives_empty_tables(spark, store, tmp_path):
     assert rows_of(PageViews().result(store)) == []
 
 
+def test_input_after_the_final_run_is_refused(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, PageViews())
+    job.deliver([VIEW], final=True)
+    with pytest.raises(Exception, match="more input came after the final run"):
+        job.deliver([VIEW])
+
+
 def test_a_stream_can_be_printed(spark, tmp_path):
     stream = BEHAVIOR.stream(spark, BEHAVIOR.path_in(write_logs(tmp_path, {BEHAVIOR: [VIEW]})))
     writer = console.stream_writer(stream, "views").trigger(availableNow=True)
@@ -117,12 +124,13 @@ def test_a_late_success_withdraws_a_warning(spark, tmp_path):
     assert job.table("warnings", "user_id") == [(8,)]
 
 
-def test_a_late_failure_shifts_the_watches_of_later_periods(spark, tmp_path):
+def test_a_late_failure_shifts_later_watches_and_keeps_earlier_ones(spark, tmp_path):
     job = Deliveries(spark, tmp_path, LoginFailBursts(), period_s=4)
-    job.deliver(numbered([(7, "a", "fail", s) for s in range(1, 21) if s != 10]))
-    job.deliver([(99, 7, "a", "fail", 10)])
-    expected = [(start, min(start + 2, 20)) for start in range(1, 21, 3)]
-    assert job.table("warnings", "first_fail_s", "last_fail_s") == expected
+    job.deliver(numbered([(7, "a", "fail", s) for s in range(2, 22) if s != 11]))
+    job.deliver([(99, 7, "a", "fail", 11)])
+    span = ("first_fail_s", "last_fail_s")
+    assert job.table("warnings", *span) == [(start, start + 2) for start in range(2, 20, 3)]
+    assert job.table("warnings_waiting", *span) == [(20, 21)]
 
 
 def test_on_time_warnings_wait_for_disorder_and_then_stand(spark, tmp_path):
@@ -136,10 +144,10 @@ def test_on_time_warnings_wait_for_disorder_and_then_stand(spark, tmp_path):
 def test_an_order_times_out_when_other_orders_move_the_clock(spark, tmp_path):
     job = Deliveries(spark, tmp_path, OrderPayChecks())
     job.deliver([(1, 1, "create", None, 0), (2, 2, "create", None, 0)])
-    assert job.table("timeouts") == [] and job.table("waiting", "order_id") == [(1,), (2,)]
+    assert job.table("timeouts") == [] and len(job.table("timeouts_waiting")) == 2
     job.deliver([(3, 3, "modify", None, 900), (4, 2, "pay", "t", 899)])
     assert job.table("timeouts", "order_id") == [(1,)] and job.table("paid", "order_id") == [(2,)]
-    assert job.table("waiting") == []
+    assert job.table("timeouts_waiting") == []
 
 
 def test_an_announced_timeout_is_never_taken_back(spark, tmp_path):
@@ -175,6 +183,15 @@ def test_a_late_payment_rematches_later_rows_and_keeps_earlier_ones(spark, tmp_p
     }
 
 
+def test_a_payment_is_unmatched_only_when_the_receipts_have_moved_on(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, ReconcilePayments())
+    job.deliver([(1, 1, "pay", "a", 100), (2, 2, "pay", "b", 101), (3, 3, "pay", "c", 999)], [])
+    assert job.table("unmatched_pays") == []
+    job.deliver([], [(1, "other", "card", 106)])
+    assert job.table("unmatched_pays", "tx_id") == [("a",)]
+    assert job.table("unmatched_receipts", "tx_id") == [("other",)]
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = Deliveries(spark, tmp_path, UserSessions())
     job.deliver(numbered([(7, 1, 1, "pv", s) for s in (0, 3600, 5400, 7200, 9001)]))

@@ -44,8 +44,9 @@ def test_a_batch_job_reads_several_text_feeds(spark, tmp_path):
     orders.write_text("1,create,,90\n1,pay,t1,100\n")
     receipts.write_text("t1,card,103\n")
     feeds = [f"orders={orders}", f"receipts={receipts}"]
-    main(["run", "match-payment-lines", "--text", *feeds, "--output", output])
-    pairs = Store(spark, output).read("pairs")
+    export = str(tmp_path / "export")
+    main(["run", "match-payment-lines", "--text", *feeds, "--output", output, "--export", export])
+    pairs = spark.read.parquet(export)
     assert rows_of(pairs, "order_id", "pay_s", "receipt_s") == [(1, 100, 103)]
 
 

@@ -84,3 +84,8 @@ def test_the_day_turns_at_local_midnight(spark, zone, midnight):
 def test_local_time_text_is_unaffected_by_a_clock_change_in_the_session_zone(spark):
     expected = {1_741_458_600: "2025-03-09 02:30:00"}
     assert evaluated(spark, local_time_text("x"), "bigint", expected) == expected
+
+
+def test_a_time_that_was_logged_in_microseconds_is_shown_as_a_number(spark):
+    expected = {MIDNIGHT * 10**6: "1748620800000000"}
+    assert evaluated(spark, local_time_text("x"), "bigint", expected) == expected
