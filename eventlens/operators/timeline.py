@@ -43,14 +43,12 @@ class Running:
 
 def latest(value: Column) -> Running:
     """The nearest non-null ``value`` before a row."""
-    return Running(value, _last_known, lambda v, at: F.max_by(v, _if_known(v, at)), F.coalesce)
+    return Running(value, _last_known, _latest_known, F.coalesce)
 
 
 def upcoming(value: Column) -> Running:
     """The nearest non-null ``value`` after a row."""
-    return Running(
-        value, _last_known, lambda v, at: F.min_by(v, _if_known(v, at)), F.coalesce, looks_ahead=True
-    )
+    return Running(value, _last_known, _earliest_known, F.coalesce, looks_ahead=True)
 
 
 def highest(value: Column) -> Running:
@@ -157,5 +155,9 @@ def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _if_known(value: Column, position: Column) -> Column:
-    return F.when(value.isNotNull(), position)
+def _latest_known(value: Column, position: Column) -> Column:
+    return F.max_by(value, F.when(value.isNotNull(), position))
+
+
+def _earliest_known(value: Column, position: Column) -> Column:
+    return F.min_by(value, F.when(value.isNotNull(), position))

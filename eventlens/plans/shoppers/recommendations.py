@@ -116,14 +116,17 @@ class ItemRecommendations(Job):
         recommendations = commit.table("recommendations")
         recommendations.replace(recommend(tastes.read(), shelves.read(), user_items, self.n))
 
+        tested = rows.where(F.col("day") == test_day).select("user_id", "item_id").distinct()
+        tested = commit.cached(tested)
         no_taste = tastes.read().where(F.col("shelf") == WHOLE_SHOP)
+        no_taste = no_taste.join(tested.select("user_id").distinct(), "user_id")
         by_method = {
             "hits": recommendations.read(),
             "baseline_hits": recommend(no_taste, shelves.read(), user_items, self.n),
         }
         taken_up = union_all(
             items.withColumn("method", F.lit(method)) for method, items in by_method.items()
-        ).join(rows.where(F.col("day") == test_day), ["user_id", "item_id"], "left_semi")
+        ).join(tested, ["user_id", "item_id"])
         commit.table("quality").replace(
             taken_up.select("method", "user_id")
             .distinct()

@@ -5,8 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on this. It halves the time that a live job spends on building its plans.
-TUNING = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# No result depends on these. They shorten the planning and compiling that each batch repeats.
+TUNING = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
