@@ -1,17 +1,13 @@
-"""Iterative graph computations as joins and aggregations, with checkpoints to cut their lineage.
-
-Within a pass, both sides of every join are freshly shuffled. That is the form in which adaptive
-execution splits the partition of a hub, and hubs change from pass to pass.
-"""
+"""Iterative graph computations as salted joins and aggregations, with regular checkpoints."""
 
+from collections.abc import Iterable
 from functools import partial
 from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.rows import with_keys
-from eventlens.operators.skew import salted_join, with_group_total
+from eventlens.operators.skew import Salting, salted_join, with_group_total
 from eventlens.session import checkpointed
 
 _PASSES_BY_ID = 4
@@ -38,15 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("component", rank("component")).alias("component"))
         )
         merges.append(merged)
-        for end, other_end in (("a", "b"), ("b", "a")):
-            edges = edges.join(merged.withColumnRenamed("node", end), end).select(
-                F.col("component").alias(end), other_end
-            )
-        edges = checkpointed(_simple(edges))
+        contracted = edges
+        for end, salting in _salt_both_sides(edges, ["a", "b"]).items():
+            contracted = salting.join(contracted, merged.toDF(end, f"new_{end}"))
+        edges = checkpointed(_simple(contracted.select("new_a", "new_b").toDF("a", "b")))
 
     components = merges.pop()
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "last"), "component", "left").select(
+        later = components.toDF("component", "last")
+        components = salted_join(merged, later, ["component"], "node", "left").select(
             "node", F.coalesce("last", "component").alias("component")
         )
     return components
@@ -55,21 +51,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def with_degrees(links: DataFrame, names: dict[str, str]) -> DataFrame:
     """For each of the two columns in ``names``, add how many distinct ``links`` share a value."""
     counted = links
-    for side, other_side in permutations(names):
+    for side, salting in _salt_both_sides(links, names).items():
         degrees = links.groupBy(side).agg(F.count("*").alias(names[side]))
-        shared = degrees.where(F.col(names[side]) > 1)
-        counted = salted_join(counted, shared, [side], other_side, "left", probe=links)
+        counted = salting.join(counted, degrees.where(F.col(names[side]) > 1), "left")
     return counted.fillna(1, list(names.values())).select(*links.columns, *names.values())
 
 
 def bipartite_core(links: DataFrame, min_links: dict[str, int]) -> DataFrame:
     """The largest set of distinct ``links`` in which each value of a column has ``min_links``."""
     links = checkpointed(links)
+    saltings = _salt_both_sides(links, min_links)
     n_before, n_links = None, links.count()
     while n_links and n_links != n_before:
         for side, needed in min_links.items():
             strong = links.groupBy(side).count().where(F.col("count") >= needed)
-            links = with_keys(links, strong, [side])
+            links = saltings[side].join(links, strong, "left_semi").select(*links.columns)
         links = checkpointed(links)
         n_before, n_links = n_links, links.count()
     return links
@@ -95,11 +91,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     # edge and is fed by every edge, which makes its own edges the subtotals of a cube.
     flows = shares.cube("source_id", "target_id").agg(share).fillna(_EQUAL_PART, "source_id")
     flows = checkpointed(flows.withColumnRenamed("source_id", "id"))
+    salting = Salting(flows, ["id"], "target_id")
     received = F.sum(F.col("value") * F.col("share"))
     value = F.when(F.isnull("target_id"), (1 - received) / n_nodes).otherwise(received)
     values = nodes.sparkSession.range(_EQUAL_PART, 0).withColumn("value", F.lit(1 / n_nodes))
     for passes_left in reversed(range(iterations)):
-        values = flows.join(values, "id").groupBy("target_id").agg(value)
+        values = salting.join(flows, values).groupBy("target_id").agg(value)
         values = values.toDF("id", "value").fillna(_EQUAL_PART, "id")
         if passes_left % _PASSES_PER_CHECKPOINT == 0:
             values = checkpointed(values)
@@ -109,6 +106,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     return nodes.join(values, "id", "left").select("node", score.alias("score"))
 
 
+def _salt_both_sides(links: DataFrame, sides: Iterable[str]) -> dict[str, Salting]:
+    return {side: Salting(links, [side], other_side) for side, other_side in permutations(sides)}
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ends.where(F.col("a") != F.col("b")).distinct()

@@ -19,6 +19,7 @@ _DEFAULT_MIN_PART_ROWS = 20_000
 _PARTS_PER_SHUFFLE_PARTITION = 4
 _MOST_PARTS = 1 << 16
 _PROBES_PER_PART = 32
+_SALTS_PER_CUT = 4
 
 
 @dataclass(frozen=True)
@@ -26,12 +27,13 @@ class HotKeys:
     """Where to cut the hot keys into parts that fit a task.
 
     ``cuts`` are sorted values of a row's ``position``, in JSON. There are a few of them per shuffle
-    partition, whatever the size of the data.
+    partition, whatever the size of the data. The hottest key has ``most_cuts`` of them.
     """
 
     is_hot: Column
     position: Column
     cuts: Sequence[str]
+    most_cuts: int
 
     def with_part(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of cuts up to each hot row. A binary search finds it bit by bit."""
@@ -60,38 +62,46 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     stride = min(_PROBES_PER_PART, part_rows)
     probe_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     all_cuts = F.transform(F.sort_array(F.collect_list(position)), lambda cut: F.to_json(cut))
-    cuts, hot_hashes = (
+    cuts, hot_hashes, most_probes = (
         rows.select(*keys, *order)
         .sample(stride / part_rows, seed=0)
-        .withColumn("_is_cut", probe_no % stride == 0)
-        .where("_is_cut")
-        .agg(all_cuts, F.collect_set(key_hash))
+        .withColumn("_probe_no", probe_no)
+        .where(F.col("_probe_no") % stride == 0)
+        .agg(all_cuts, F.collect_set(key_hash), F.max("_probe_no"))
         .first()
     )
-    return HotKeys(key_hash.isin(hot_hashes), position, cuts) if cuts else None
+    if not cuts:
+        return None
+    return HotKeys(key_hash.isin(hot_hashes), position, cuts, most_probes // stride)
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    probe: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key, as an inner or any left join.
+class Salting:
+    """Joins in which the rows of a hot key are spread by their column ``spread_by``.
 
-    The rows of a hot key are spread by their column ``spread_by``, and its lookup rows are copied
-    to each part. Spark's own handling of skew doesn't apply when the lookup is an aggregate by the
-    same keys. This reads ``rows`` now, or ``probe`` if that is a cheaper frame with their keys.
+    The hot keys are found once, by reading ``rows`` now. They then serve any frame with about the
+    same keys. Spark's own handling of skew doesn't apply to a join with an aggregate by those keys.
     """
-    hot = find_hot_keys(rows if probe is None else probe, keys, [spread_by])
-    if hot is None:
-        return rows.join(lookup, [*keys], how)
-    n_parts = F.when(hot.is_hot, len(hot.cuts) + 1).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_parts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str):
+        self._keys = [*keys]
+        self._spread_by = spread_by
+        self._hot = find_hot_keys(rows, keys, [spread_by])
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or any left join. The few ``lookup`` rows of a hot key go to all its parts."""
+        if self._hot is None:
+            return rows.join(lookup, self._keys, how)
+        n_parts = F.when(self._hot.is_hot, _SALTS_PER_CUT * self._hot.most_cuts).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), n_parts))
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """A single join with ``Salting``."""
+    return Salting(rows, keys, spread_by).join(rows, lookup, how)
 
 
 def with_group_total(rows: DataFrame, key: str, total: Column, spread_by: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import DAY, HOUR, MINUTE, floor_div, floor_to
 
+_WINDOWS_PER_BLOCK = 2880
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -79,13 +81,14 @@ def count_runs(
     keys: Sequence[str],
     windows: Windows,
     measures: Sequence[str] = ("cnt",),
-    block_s: int = DAY,
+    block_s: int | None = None,
 ) -> DataFrame:
     """Add overlapping spans up into runs, by a running sum over their starts and ends.
 
     The sum restarts in every block of ``block_s``, so even a count without keys is spread over
     many tasks, and no run crosses the edge of a block.
     """
+    block_s = block_s or max(windows.size_s, min(DAY, _WINDOWS_PER_BLOCK * windows.slide_s))
     sign = F.col("_sign")
     edge = F.when(sign > 0, F.col("first_end")).otherwise(F.col("last_end") + windows.slide_s)
     edges = (

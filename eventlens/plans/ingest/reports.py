@@ -16,16 +16,18 @@ LAG_FIGURES = {"n_behind": 0, "n_over_1s": 1, "n_over_3s": 3, "n_over_61s": 61}
 def disorder_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named log, how many rows arrive how far behind the highest event time before them."""
     rows = union_all(
-        having(log, "epoch_s").select(F.lit(name).alias("log_name"), "seq", "epoch_s")
-        for name, log in logs.items()
+        having(log, "epoch_s").select(F.lit(log_no).alias("log_no"), "seq", "epoch_s")
+        for log_no, log in enumerate(logs.values())
     )
     lag_s = F.greatest(F.col("clock") - F.col("epoch_s"), F.lit(0))
     return (
-        with_clock(rows, keys=["log_name"])
-        .groupBy("log_name")
+        with_clock(rows, keys=["log_no"])
+        .groupBy("log_no")
         .agg(
+            F.get(F.lit(list(logs)), "log_no").alias("log_name"),
             F.count("*").alias("n_rows"),
             *(F.count_if(lag_s > wait_s).alias(name) for name, wait_s in LAG_FIGURES.items()),
             F.max(lag_s).alias("max_lag_s"),
         )
+        .drop("log_no")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.graphs import connected_components
 from eventlens.operators.rows import having, union_all
 from eventlens.operators.sequences import consecutive, streak_members, waits
-from eventlens.operators.skew import salted_join
+from eventlens.operators.skew import Salting, salted_join
 from eventlens.operators.timeline import EVENT_ORDER
 from eventlens.operators.windows import LAST_HOUR, Windows, window_distinct_counts
 from eventlens.session import checkpointed
@@ -90,7 +90,7 @@ def takeover_suspects(logins: DataFrame, min_fails: int = 3, within_s: int = 5)
     successes = logins.where(F.col("login_state") == "success")
     firsts = successes.groupBy("user_id", "ip").agg(F.min(position).alias("first_success"))
     known_ip = F.coalesce(F.col("first_success") < position, F.lit(False)).alias("known_ip")
-    checked = salted_join(suspects, firsts, ["user_id", "ip"], "seq", "left", probe=successes)
+    checked = Salting(successes, ["user_id", "ip"], "seq").join(suspects, firsts, "left")
     return checked.select(*suspects.columns, known_ip)
 
 

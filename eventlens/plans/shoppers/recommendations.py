@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import local_day
 from eventlens.job import Job
 from eventlens.operators.rows import having, top_n, union_all
+from eventlens.operators.skew import Salting, salted_join
 from eventlens.operators.timeline import Timeline
 from eventlens.plans.behavior import did
 from eventlens.session import shuffle_partitions
@@ -50,7 +51,8 @@ def arrange_shelves(audiences: DataFrame) -> DataFrame:
     placed = Timeline.of(ranked, ["shelf"], ["minus_users", "item_id"]).numbered("place").rows
     totals = audiences.groupBy("shelf").agg(F.sum("users").alias("total"))
     appeal = (F.col("users") / F.col("total")).alias("appeal")
-    return placed.join(totals, "shelf").select("shelf", "place", "item_id", appeal)
+    with_totals = Salting(audiences, ["shelf"], "item_id").join(placed, totals)
+    return with_totals.select("shelf", "place", "item_id", appeal)
 
 
 def learn_tastes(user_items: DataFrame) -> DataFrame:
@@ -77,11 +79,13 @@ def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) ->
     depth = F.col("n_seen") + n
     from_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     places = F.sequence("from_place", F.least(F.col("from_place") + (_PLACES_PER_ROW - 1), depth))
-    scores = (
+    looks = (
         tastes.withColumn("from_place", F.explode(from_places))
         .repartition(shuffle_partitions(tastes), "user_id", "from_place")
         .withColumn("place", F.explode(places))
-        .join(shelves, ["shelf", "place"])
+    )
+    scores = (
+        salted_join(looks, shelves, ["shelf", "place"], "user_id")
         .groupBy("user_id", "item_id")
         .agg(F.sum(F.col("taste") * F.col("appeal")).alias("score"))
         .join(seen, ["user_id", "item_id"], "left_anti")

@@ -1,6 +1,5 @@
 """Windowed counts and rankings that a row of any age can still revise."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +39,7 @@ def upsert_count_runs(
 
     The counts are stored as runs, so a key takes a row per change and not a row per window.
     """
-    block_s = math.gcd(commit.period_s, DAY)
+    block_s = commit.period_s if commit.period_s % DAY else DAY
     runs = commit.table(COUNT_RUNS, "first_end")
     runs.merge(
         cut_at(spans, windows, block_s),
