@@ -59,7 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job_class: type[Job]) -> None:
-    parser.set_defaults(command=_run_job, job_class=job_class, text=None)
+    parser.set_defaults(command=_run_job, job_class=job_class)
+    parser.set_defaults(text=None, trigger_s=None, final=False, files_per_batch=None)
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument(
         "--input",
@@ -74,7 +75,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job_class: type[Job]) -> N
             nargs="+",
             type=_feed_and_path,
             metavar="FEED=PATH",
-            help=f"raw text files or folders; the feeds are {', '.join(FEEDS)}",
+            help=f"raw text files or folders, each file taken once; feeds: {', '.join(FEEDS)}",
         )
     parser.add_argument("--output", required=True, help="the folder for the job's tables")
     parser.add_argument("--period-s", type=int, default=HOUR, help="the width of their partitions")
@@ -102,8 +103,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = args.job_class(**{field.name: getattr(args, field.name) for field in fields})
     runner = FromText(job) if args.text else job
     store = Store(spark, args.output, args.period_s)
-    if not isinstance(job, LiveJob):
-        runner.run(store, *_tables(spark, job, args))
+    if not isinstance(runner, LiveJob):
+        runner.run(store, *(log.read(spark, path) for log, path in zip(job.inputs, args.input)))
     elif args.trigger_s:
         runner.start(store, _streams(spark, job, args), args.trigger_s).awaitTermination()
     else:
@@ -112,12 +113,6 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         _deliver(job.result(store), type(job).__name__, args.export)
 
 
-def _tables(spark: SparkSession, job: Job, args: argparse.Namespace) -> list[DataFrame]:
-    if args.text:
-        return [text.read_lines(spark, path, feed) for feed, path in args.text]
-    return [log.read(spark, path) for log, path in zip(job.inputs, args.input)]
-
-
 def _streams(spark: SparkSession, job: Job, args: argparse.Namespace) -> list[DataFrame]:
     def stream(log: Log, path: str) -> DataFrame:
         if log == BEHAVIOR_TOPIC and path.startswith(kafka.SCHEME):

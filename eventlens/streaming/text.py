@@ -21,7 +21,7 @@ class FromText(LiveJob):
     """Feeds ``job`` from ``text.read_lines`` or ``text.stream_lines``, one frame per feed.
 
     Lines are numbered in order of arrival. For a job over typed logs they are also parsed, and the
-    unusable ones go to the table ``bad_lines``.
+    unusable ones go to the table ``bad_lines``. Streams take each file only once, also across runs.
     """
 
     job: Job

@@ -38,14 +38,16 @@ def test_a_live_job_follows_raw_text_files_across_runs(spark, tmp_path):
     assert rows_of(store.read("bad_lines"), "line", "reason") == [("user,ip", "too few fields")]
 
 
-def test_a_batch_job_reads_several_text_feeds(spark, tmp_path):
+def test_a_batch_job_takes_each_file_of_several_text_feeds_once(spark, tmp_path):
     orders, receipts, output = tmp_path / "o.csv", tmp_path / "r.csv", str(tmp_path / "out")
     # Order and receipt lines made up for the test.
     orders.write_text("1,create,,90\n1,pay,t1,100\n")
     receipts.write_text("t1,card,103\n")
     feeds = [f"orders={orders}", f"receipts={receipts}"]
     export = str(tmp_path / "export")
-    main(["run", "match-payment-lines", "--text", *feeds, "--output", output, "--export", export])
+    command = ["run", "match-payment-lines", "--text", *feeds, "--output", output]
+    main(command)
+    main([*command, "--export", export])
     pairs = spark.read.parquet(export)
     assert rows_of(pairs, "order_id", "pay_s", "receipt_s") == [(1, 100, 103)]
 
