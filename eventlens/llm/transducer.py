@@ -15,7 +15,8 @@ from eventlens.llm import storage
 from eventlens.llm.arrays import bytes_of, joined, offsets_of
 from eventlens.llm.vocabulary import IDS
 
-_END = 256
+# A label is the end of the word, which sorts first, or a byte plus one.
+_END = 0
 _N_LABELS = 257
 _ARCS = pa.schema({"state_and_label": pa.int64(), "target": pa.int64(), "output": IDS})
 
@@ -39,7 +40,7 @@ class Transducer:
                 below = list(group)
                 agreed = below[0][1] if len(below) == 1 else commonprefix([ids for _, ids in below])
                 target = state_of(below, n_read + 1, len(agreed)) if byte else 0
-                arcs.append((ord(byte) if byte else _END, target, agreed[n_emitted:]))
+                arcs.append((ord(byte) + 1 if byte else _END, target, agreed[n_emitted:]))
             return states.setdefault(tuple(arcs), len(states))
 
         # The empty word keeps the table from being empty.
@@ -64,7 +65,7 @@ class Transducer:
         """Which ``words`` are accepted, and the ids of those. All words take a step together."""
         keys, targets = self.arcs["state_and_label"].to_numpy(), self.arcs["target"].to_numpy()
         data, offsets = bytes_of(words)
-        labels = np.insert(data.astype(np.int16), offsets[1:], _END)
+        labels = np.insert(data.astype(np.int16) + 1, offsets[1:], _END)
         offsets = offsets + np.arange(len(offsets))
 
         arc_taken = np.full(len(labels), -1)
