@@ -72,9 +72,9 @@ class Forest:
 
 
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component_id``: the smallest ``first_id`` of any ``node`` that a node reaches.
+    """Add each ``node``'s ``component``, and the smallest ``first_id`` in it as ``component_id``.
 
-    ``edges`` lead from a ``node`` to a ``root``.
+    ``edges`` lead from a ``node`` to a ``root``. Components differ even where ids repeat.
     """
     components = connected_components(edges.select("node", "root").toDF("a", "b"))
     members = nodes.join(components, "node", "left")
@@ -82,4 +82,4 @@ def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     smallest, size = F.min("first_id").alias("smallest"), F.count("*").alias("size")
     names = members.groupBy("component").agg(smallest, size).where(F.col("size") > 1).drop("size")
     named = lookup_join(members, saved(names, "components"), "component", "left")
-    return named.select(*nodes.columns, F.coalesce("smallest", "first_id").alias("component_id"))
+    return named.withColumn("component_id", F.coalesce("smallest", "first_id")).drop("smallest")

@@ -41,7 +41,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, shard_rows: int = 4096
 ) -> DataFrame:
-    """The ``doc_id``, ``row_key``, ``fingerprint`` and ``component_id`` of each row of ``docs``.
+    """Each row's ``doc_id``, ``fingerprint``, ``component_id``, ``component`` and ``row_key``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and a component is named by
     the smallest id that links reach. A null ``text`` counts as empty, and its fingerprint of zero
@@ -62,7 +62,7 @@ def near_duplicates(
     edges = hamming_forest(nodes, max_distance, shard_rows)
     classes = saved(with_component_ids(nodes, edges).drop("first_id"), "classes")
     return lookup_join(rows, classes, "node").select(
-        "row_key.doc_id", "row_key", F.col("node").alias("fingerprint"), "component_id"
+        "row_key.doc_id", F.col("node").alias("fingerprint"), "component_id", "component", "row_key"
     )
 
 
@@ -71,7 +71,7 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``near_duplicates``, the one row of ``docs`` with the smallest id."""
     members = near_duplicates(docs, shingle_words, max_distance)
-    return first_of_each_group(docs, members, "component_id")
+    return first_of_each_group(docs, members, "component")
 
 
 def hamming_forest(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
