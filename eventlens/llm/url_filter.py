@@ -101,12 +101,13 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     has too little weight for that, the bound errs towards zero.
     """
     z = NormalDist().inv_cdf(confidence)
-    beta = F.greatest(beta, F.lit(max(1.0, z * z / 4)))
+    beta = F.greatest(beta, F.lit(0.1))
     variance_a, variance_b = 1 / (9 * alpha), 1 / (9 * beta)
     mean_a, mean_b = 1 - variance_a, 1 - variance_b
-    scale = mean_b * mean_b - z * z * variance_b
-    root = (mean_a * mean_b - z * F.sqrt(variance_a * scale + variance_b * mean_a * mean_a)) / scale
-    return 1 - 1 / (1 + alpha / beta * F.pow(F.greatest(root, F.lit(0.0)), 3))
+    margin = mean_a * mean_a - z * z * variance_a
+    spread = F.sqrt(variance_a * mean_b * mean_b + variance_b * margin)
+    odds = alpha / beta * F.pow(margin / (mean_a * mean_b + z * spread), 3)
+    return F.when(mean_a > z * F.sqrt(variance_a), odds / (1 + odds)).otherwise(0.0)
 
 
 def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
@@ -135,14 +136,23 @@ def _posteriors(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def _sibling_correlation(nodes: DataFrame, parent: str) -> float:
-    """By how much siblings' shares scatter more than chance explains (Kleinman, 1973)."""
-    bad, n = F.col("bad"), F.col("n")
-    share, freedom = F.sum(bad) / F.sum(n), F.count("*") - 1
-    variance = share * (1 - share)
+    """By how much siblings' shares scatter more than chance explains (Kleinman, 1973).
+
+    A sibling's weight levels off with its pages, so that one huge host doesn't decide for all.
+    """
+    n = F.col("n")
+    own, weight = F.col("bad") / n, n / (1 + (n - 1) * _USUAL_CORRELATION)
+    share = F.sum(weight * own) / F.sum(weight)
+    scatter = F.sum(weight * own * own) - share * F.sum(weight * own)
+
+    def expected_scatter(part: Column) -> Column:
+        freedom = F.sum(weight * part) - F.sum(weight * weight * part) / F.sum(weight)
+        return share * (1 - share) * freedom
+
     families = nodes.where(n > 0).groupBy(parent)
     moments = families.agg(
-        (F.sum(bad * bad / n) - share * F.sum(bad) - variance * freedom).alias("excess"),
-        (variance * (F.sum(n) - F.sum(n * n) / F.sum(n) - freedom)).alias("room"),
+        (scatter - expected_scatter(1 / n)).alias("excess"),
+        expected_scatter(1 - 1 / n).alias("room"),
     )
     excess, room = moments.agg(F.sum("excess"), F.sum("room")).first()
     if (room or 0) < 1:
