@@ -12,11 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.tables import fits_broadcast, lookup_join, row_key, saved
+from eventlens.llm.tables import lookup_join, row_key, saved
+from eventlens.operators.rows import union_all
 
 _WINDOW, _PIECE = 4, 2
 _STRIDE = _WINDOW - _PIECE + 1
 _ROWS_PER_BAND = 2
+_BANDS_PER_PASS = 1_000_000
 _MATCH = "struct<license: string, containment: double, first_word: int, last_word: int>"
 
 
@@ -28,13 +30,13 @@ def n_bands(miss_chance: float) -> int:
 def scan_licenses(
     docs: DataFrame, templates: DataFrame, min_containment: float = 0.85, miss_chance: float = 0.001
 ) -> DataFrame:
-    """Each row's ``doc_id``, the sorted ``licenses`` found in its whole ``text``, and the ``matches``.
+    """Each row's ``doc_id``, the sorted ``licenses`` in its whole ``text``, and the ``matches``.
 
     ``templates`` have a ``license`` and a ``text`` of at least three words; shorter ones are left
     out. Words are runs of letters and digits in any case. A template matches a passage that holds
-    ``min_containment`` of its shingles. A match has its ``license``, ``containment``, ``first_word``
-    and ``last_word``, counted from 0. Of matches in the same place, only that with the most shingles
-    found less those missing is kept, and those that tie with it.
+    ``min_containment`` of its shingles. A match has its ``license``, ``containment``,
+    ``first_word`` and ``last_word``, counted from 0. Of matches in the same place, only that with
+    the most shingles found less those missing is kept, and other licenses that tie with it.
 
     A null or empty text has no match. Repeated rows and null ids pass through.
     """
@@ -42,95 +44,85 @@ def scan_licenses(
         raise ValueError("only a containment above two thirds is sure to leave a piece whole")
     seeds = F.array(*(F.xxhash64(F.lit(band)) for band in range(n_bands(miss_chance))))
     templates = templates.select("license", _let(_words(), _shingles).alias("shingles")).distinct()
-    templates = templates.withColumn("template", F.xxhash64("license", "shingles"))
     templates = saved(templates, "templates").where(F.size("shingles") >= _PIECE)
 
+    # Templates are broadcast, so more than fit take several passes. Texts are never shuffled.
+    n_shingles = templates.agg(F.sum(F.size("shingles"))).first()[0] or 1
+    n_passes = math.ceil(n_shingles * n_bands(miss_chance) / _BANDS_PER_PASS)
+    turn = F.pmod(F.xxhash64("shingles"), F.lit(n_passes))
     texts = docs.select(row_key("text"), "text")
-    candidates = saved(_retrieve(texts, templates, seeds, min_containment), "candidates")
-    verified = _let(_let(_words(), _shingles), lambda own: _verify(own, min_containment))
-    no_match = F.array().cast(f"array<{_MATCH}>")
-    matches = F.when(F.isnotnull("passages"), _let(verified, _best_in_place)).otherwise(no_match)
-    found = lookup_join(texts, candidates, "row_key", "left").withColumn("matches", matches)
-    licenses = F.array_sort(F.array_distinct("matches.license")).alias("licenses")
-    return found.select("row_key.doc_id", licenses, "matches")
+    hits = union_all(_retrieve(texts, templates.where(turn == no), seeds) for no in range(n_passes))
 
+    match = _let(_shingles(F.col("passage")), lambda present: _verify(present, min_containment))
+    verified = hits.select("row_key", F.explode(match).alias("match"))
+    best = _let(F.col("matches"), _best_in_place).alias("matches")
+    by_text = verified.groupBy("row_key").agg(F.collect_set("match").alias("matches"))
+    found = lookup_join(texts, saved(by_text.select("row_key", best), "matches"), "row_key", "left")
 
-def _retrieve(
-    texts: DataFrame, templates: DataFrame, seeds: Column, min_containment: float
-) -> DataFrame:
-    """For each ``row_key``, the ``passages`` that may hold a template. Texts aren't shuffled."""
+    matches = F.coalesce("matches", F.array().cast(f"array<{_MATCH}>")).alias("matches")
+    licenses = F.sort_array(F.array_distinct(matches["license"])).alias("licenses")
+    return found.select("row_key.doc_id", licenses, matches)
+
+
+def _retrieve(texts: DataFrame, templates: DataFrame, seeds: Column) -> DataFrame:
+    """Each template that a band finds, with the ``passage`` from ``start`` where it would lie."""
     shingles, offset = F.col("shingles"), F.col("offset")
+    templates = templates.withColumn("template", F.xxhash64("license", shingles))
     pieces = templates.withColumn("offset", F.explode(_positions(F.size(shingles) - _PIECE)))
-    pieces = pieces.withColumn("seed", F.explode(seeds))
     piece = [shingles[offset + place] for place in range(_PIECE)]
-    bands = saved(pieces.select("template", "offset", _band_key(piece)), "bands")
-    if fits_broadcast(bands):
-        bands, templates = F.broadcast(bands), F.broadcast(templates)
+    bands = pieces.withColumn("seed", F.explode(seeds)).select(
+        "template", offset, _band_key(piece), F.xxhash64(*piece).alias("piece")
+    )
 
     words, at = F.col("words"), F.col("at")
     window = {f"shingle_{place}": _shingle(words, at + place) for place in range(_WINDOW)}
-    hits = (
+    own = [*map(F.col, window)]
+    own_pieces = [F.xxhash64(*own[place : place + _PIECE]) for place in range(_STRIDE)]
+
+    # A passage is longer than its template on both sides, to make room for inserted words.
+    slack = (F.size(shingles) / 4).cast("int")
+    start = F.greatest(at - offset - slack, F.lit(0)).alias("start")
+    passage = F.slice(words, start + 1, F.size(shingles) + 2 * slack + _STRIDE)
+    return (
         texts.select("row_key", _words().alias("words"))
         .withColumn("at", F.explode(_positions(F.size(words) - 1 - _PIECE, _STRIDE)))
         .withColumns(window)
         .withColumn("seed", F.explode(seeds))
-        .select("row_key", "at", _band_key([*map(F.col, window)]))
-        .join(bands, "band_key")
+        .withColumn("band_key", _band_key(own))
+        .join(F.broadcast(bands), "band_key")
+        .where(F.col("piece").isin(own_pieces))
+        .join(F.broadcast(templates), "template")
+        # Exploding makes Spark cut the passage here, and not copy all words to the verification.
+        .select("row_key", "license", shingles, start, F.explode(F.array(passage)).alias("passage"))
     )
 
-    # Each hit tells where the template would start. Each missing shingle breaks two pieces at most,
-    # and half of the rest must be hit, which spares verifying the chance hits of common phrases.
-    hits = hits.groupBy("row_key", "template").agg(
-        F.size(F.collect_set(offset)).alias("n_hit"), F.collect_set(at - offset).alias("starts")
-    )
-    size, n_distinct = F.size(shingles), F.size(F.array_distinct(shingles))
-    n_missing = F.floor((1 - min_containment) * n_distinct) + size - n_distinct
-    likely = hits.join(templates, "template").where(2 * F.col("n_hit") >= size - 1 - 2 * n_missing)
 
-    # A passage is longer than its template on both sides, to make room for inserted words.
-    slack = (size / 4).cast("int") + _STRIDE
-    starts = F.transform("starts", lambda start: start - F.pmod(start, slack) - slack)
-    start = F.greatest("start", F.lit(0)).alias("start")
-    passage = F.struct("license", shingles, start, (size + 3 * slack).alias("length"))
-    located = likely.withColumn("start", F.explode(F.array_distinct(starts)))
-    return located.groupBy("row_key").agg(F.collect_set(passage).alias("passages"))
-
-
-def _verify(shingles: Column, min_containment: float) -> Column:
-    """The ``passages`` of a text with these ``shingles`` that contain enough of their template."""
-
-    def measure(passage: Column) -> Column:
-        wanted, start = passage["shingles"], passage["start"]
-        present = F.slice(shingles, start + 1, passage["length"])
-        n_wanted, n_found = F.size(F.array_distinct(wanted)), F.size(F.array_intersect(wanted, present))
-        places = F.transform(present, lambda own, at: F.when(F.array_contains(wanted, own), at))
-        return F.when(
-            n_found / n_wanted >= min_containment,
-            F.struct(
-                passage["license"].alias("license"),
-                (n_found / n_wanted).alias("containment"),
-                (start + F.array_min(places)).alias("first_word"),
-                (start + F.array_max(places) + 1).alias("last_word"),
-                (2 * n_found - n_wanted).alias("merit"),
-            ),
-        )
-
-    return F.array_distinct(F.array_compact(F.transform("passages", measure)))
+def _verify(present: Column, min_containment: float) -> Column:
+    """One match if the shingles ``present`` in a passage hold enough of its template, or null."""
+    wanted, start = F.col("shingles"), F.col("start")
+    n_wanted, n_found = F.size(F.array_distinct(wanted)), F.size(F.array_intersect(wanted, present))
+    places = F.transform(present, lambda own, at: F.when(F.array_contains(wanted, own), at))
+    match = F.struct(
+        "license",
+        (n_found / n_wanted).alias("containment"),
+        (start + F.array_min(places)).alias("first_word"),
+        (start + F.array_max(places) + 1).alias("last_word"),
+        (2 * n_found - n_wanted).alias("merit"),
+    )
+    return F.when(n_found / n_wanted >= min_containment, F.array(match))
 
 
 def _best_in_place(matches: Column) -> Column:
     """Drop each match whose middle lies in a better one."""
 
-    def is_best(match: Column) -> Column:
+    def outdoes(other: Column, match: Column) -> Column:
         middle = (match["first_word"] + match["last_word"]) / 2
-        return ~F.exists(
-            matches,
-            lambda other: (other["merit"] > match["merit"])
-            & middle.between(other["first_word"], other["last_word"]),
-        )
+        lead = other["merit"] - match["merit"]
+        is_echo = (lead == 0) & (other["license"] == match["license"]) & (other < match)
+        return middle.between(other["first_word"], other["last_word"]) & ((lead > 0) | is_echo)
 
-    best = F.transform(F.filter(matches, is_best), lambda match: match.dropFields("merit"))
-    return F.array_sort(F.array_distinct(best))
+    best = F.filter(matches, lambda match: ~F.exists(matches, lambda other: outdoes(other, match)))
+    return F.sort_array(F.transform(best, lambda match: match.dropFields("merit")))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -155,7 +147,7 @@ def _shingles(words: Column) -> Column:
 
 
 def _band_key(shingles: Sequence[Column]) -> Column:
-    """The MinHash values of ``shingles`` for the rows of the band with this ``seed``, as one key."""
+    """The MinHash values of ``shingles`` in the band with this ``seed``, as one key."""
     rows = (F.col("seed").bitwiseXOR(row) for row in range(_ROWS_PER_BAND))
     minima = (F.least(*(F.xxhash64(own.bitwiseXOR(row)) for own in shingles)) for row in rows)
     return F.xxhash64(*minima).alias("band_key")

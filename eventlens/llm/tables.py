@@ -49,7 +49,7 @@ def shared_with_workers(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows``, which should be cheap to compute, against the bounds for a broadcast."""
     if rows.count() > _BROADCAST_ROWS:
         return False
@@ -62,7 +62,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     A small table is broadcast. With a larger one, hot keys of ``rows`` are salted.
     """
-    if fits_broadcast(lookup):
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     rows = rows.withColumn("_origin", F.spark_partition_id())
     return salted_join(rows, lookup, [key], "_origin", how).drop("_origin")
