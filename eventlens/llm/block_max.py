@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of sparse vectors in a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest sparse vectors from a block-max inverted index (Ding and Suel, 2011)."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -37,7 +37,7 @@ class BlockMaxIndex:
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
 
     def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and positive dot products of the ``k`` best vectors, the lower one on ties."""
+        """The numbers and positive dot products of the ``k`` best vectors, lower on ties."""
         first, end = (np.searchsorted(self._terms, query.terms, side) for side in ("left", "right"))
         pieces, factors = ranges(first, end - first), np.repeat(query.weights, end - first)
         bounds = np.bincount(self._blocks[pieces], factors * self._maxima[pieces])

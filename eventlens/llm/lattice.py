@@ -32,9 +32,9 @@ class LatticeHash:
     """Each table projects a unit vector to ``n_blocks`` random 8-dimensional spaces.
 
     Its home cell is the nearest lattice point in all of them. It also probes the ``n_probes`` cells
-    behind the nearest walls. Projections are scaled so that vectors at ``min_cosine`` lie ``spread``
-    apart in a block. With the defaults such a pair meets in about 99 of 100 cases, and closer pairs
-    more surely. For billions of vectors in one group, add a block and some tables.
+    behind the nearest walls. Projections are scaled so that vectors at ``min_cosine`` lie
+    ``spread`` apart in a block. With the defaults such a pair meets in about 99 of 100 cases, and
+    closer pairs more surely. For billions of vectors in one group, add a block and some tables.
     """
 
     min_cosine: float

@@ -122,8 +122,8 @@ def repeated(rows: DataFrame, times: str, step: int = 4096) -> DataFrame:
     """Each row a positive number of ``times``, without a list as long as that number."""
     total, first = F.col(times), F.col("_first")
     runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(step))))
-    copies = runs.withColumn("_copy", F.explode(F.sequence(first, F.least(first + step - 1, total))))
-    return copies.drop("_first", "_copy")
+    run = F.sequence(first, F.least(first + step - 1, total))
+    return runs.withColumn("_copy", F.explode(run)).drop("_first", "_copy")
 
 
 def duel(held: np.ndarray, whole: np.ndarray, tickets: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -137,7 +137,8 @@ def duel(held: np.ndarray, whole: np.ndarray, tickets: np.ndarray, nodes: np.nda
         if not len(second):
             return held
         a, b = rows[second - 1], rows[second]
-        gain, loss = np.minimum(whole[a] - held[a], held[b]), np.minimum(whole[b] - held[b], held[a])
+        gain = np.minimum(whole[a] - held[a], held[b])
+        loss = np.minimum(whole[b] - held[b], held[a])
         moved = np.where(_draw(tickets[a], tickets[b]) * (gain + loss) < loss, gain, -loss)
         held[a] += moved
         held[b] -= moved

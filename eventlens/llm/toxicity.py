@@ -40,7 +40,7 @@ _VERDICT = pa.struct(
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a vote to a probability (Platt, 1999). Unfitted, a half stays a half."""
+    """A logistic curve from a vote to a probability (Platt, 1999)."""
 
     intercept: float = -4.0
     slope: float = 8.0
@@ -108,7 +108,7 @@ def train(
     max_terms: int = 10_000,
     n_neighbours: int = 15,
 ) -> ToxicityModel:
-    """Learn from the ``text`` of the ``docs`` whose ``doc_id`` the ``labels`` mark ``toxic`` or not.
+    """Learn from the ``docs`` whose ``doc_id`` the ``labels`` mark as ``toxic`` or not.
 
     The model holds a sample of at most ``max_examples`` labelled texts, in which copies count once,
     and ``max_terms`` terms. Document frequencies are counted over all ``docs``. Null labels and ids
@@ -204,7 +204,8 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> pa.
         for batch in text_batches(batches, _BYTES_FOR_ALL_TERMS):
             terms, rows, term_nos, _ = _occurrences(batch["text"])
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-            n, n_toxic = (np.bincount(nos, None, len(terms)) for nos in (term_nos, term_nos[is_toxic]))
+            n = np.bincount(term_nos, minlength=len(terms))
+            n_toxic = np.bincount(term_nos[is_toxic], minlength=len(terms))
             yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
 
     partial_counts = examples.mapInArrow(count, "term string, n bigint, n_toxic bigint")

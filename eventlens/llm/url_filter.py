@@ -54,7 +54,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, that with the longer host, and then a
     block. Without one, a page is blocked if its host's share of bad pages exceeds ``max_bad_share``
     with that ``confidence``. ``bad_share`` is that share's posterior mean, ``bad_share_bound`` its
-    lower bound. They are learnt from ``outcomes``: a ``url`` and whether it ``is_bad``, unless null.
+    lower bound. Both come from ``outcomes``: a ``url`` and whether it ``is_bad``, unless null.
 
     A URL that is null or lacks ``://`` has an empty host and path, and the empty host has a
     reputation like any other. Repeated rows all count. Without outcomes, no host is blocked.
@@ -87,9 +87,10 @@ def judge_urls(
 
 
 def site_posteriors(evidence: DataFrame, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
-    """``alpha`` and ``beta`` of the bad share of each ``site``, from pages that may be ``is_bad``."""
+    """``alpha`` and ``beta`` of each ``site``'s bad share, from its pages' ``is_bad``."""
     counts = evidence.groupBy("site").agg(
-        F.count_if("is_bad").cast("double").alias("bad"), F.count("is_bad").cast("double").alias("n")
+        F.count_if("is_bad").cast("double").alias("bad"),
+        F.count("is_bad").cast("double").alias("n"),
     )
     return _posteriors(_with_ancestors(counts, suffixes), _LEVELS)
 

@@ -101,7 +101,8 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
 
     addresses = selected.select("file", "offset", "length")
     spread = addresses.repartitionByRange(shuffle_partitions(selected), "file", "offset")
-    return spread.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_CONTENT))
+    in_order = spread.sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(read, from_arrow_schema(_CONTENT))
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
@@ -173,7 +174,9 @@ def _info(file: str, date: str) -> bytes:
     return _member(fields, b"software: eventlens\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _page_record(page: dict, payload: bytes, original: dict | None, date: str) -> tuple[dict, bytes]:
+def _page_record(
+    page: dict, payload: bytes, original: dict | None, date: str
+) -> tuple[dict, bytes]:
     """A page's index entry and its gzip member."""
     sha1 = hashlib.sha1(payload).digest()
     is_revisit = original not in (None, page)

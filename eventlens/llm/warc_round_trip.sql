@@ -1,4 +1,4 @@
--- Each page's record: of equal payloads of 1,000 bytes or more, all revisit the one with the last id.
+-- Each page's record: of equal payloads of 1,000 bytes or more, all revisit the largest id.
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload FROM pages
 ), planned AS (

@@ -74,7 +74,8 @@ def test_the_lexicon_holds_the_most_frequent_words(spark, tmp_path, vocabulary):
 def test_broken_ids_decode_as_in_the_library(spark, vocabulary, library):
     # Deliberately corrupted: half of a character, and an id beyond the vocabulary.
     ids = [*library.encode("a🙂").ids[:-1], 99_999, 50_256]
-    decoded = bpe.decode(table(spark, "doc_id int, ids array<int>", [(1, ids), (2, None)]), vocabulary)
+    encoded = table(spark, "doc_id int, ids array<int>", [(1, ids), (2, None)])
+    decoded = bpe.decode(encoded, vocabulary)
     expected = library.decode(ids, skip_special_tokens=False)
     assert set(bag(decoded, "doc_id", "text")) == {(1, expected), (2, "")}
 

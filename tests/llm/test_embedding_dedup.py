@@ -55,7 +55,8 @@ def test_links_are_those_of_brute_force(spark, no_broadcasts):
     units = np.vstack([singles, borderline, crowd, *chain, crowd[[0] * 100]])
     ids, labels = rng.permutation(len(units)).tolist(), rng.random(len(units)) < 0.1
 
-    is_similar = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
+    is_similar = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(is_similar, False)
     cells = HASHING.cells(units)
     is_found = is_similar & meet(cells[:, None], cells)
     assert is_found.sum() > 0.99 * is_similar.sum()

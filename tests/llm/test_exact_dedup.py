@@ -23,13 +23,18 @@ def brute_force(rows: list[tuple]) -> Counter:
     for (doc_id, _), text in zip(rows, texts):
         group = [other for (other, _), other_text in zip(rows, texts) if other_text == text]
         keep_id = min(set(group) - {None}, default=None)
-        expected[doc_id, keep_id, len(group), doc_id == keep_id, hashlib.sha256(text).hexdigest()] += 1
+        digest = hashlib.sha256(text).hexdigest()
+        expected[doc_id, keep_id, len(group), doc_id == keep_id, digest] += 1
     return expected
 
 
 @pytest.mark.parametrize(
     "capacity, hash_of",
-    [(4096, xxhash.xxh64_intdigest), (7, xxhash.xxh64_intdigest), (7, lambda text: len(text) % 3 << 62)],
+    [
+        (4096, xxhash.xxh64_intdigest),
+        (7, xxhash.xxh64_intdigest),
+        (7, lambda text: len(text) % 3 << 62),
+    ],
     ids=["one bucket", "split buckets and a crowded key", "colliding keys"],
 )
 def test_groups_are_those_of_brute_force(spark, tmp_path, capacity, hash_of):

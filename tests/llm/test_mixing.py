@@ -35,14 +35,17 @@ def test_sources_take_weights_in_order_of_code_points(spark, many_tasks):
 )
 def test_what_exceeds_a_limit_is_shared_anew(spark, share, expected):
     sources = {"a": 10, None: 40, "c": 100, "unweighted": 50, "wordless": 0}
-    sizes = table(spark, "source string, size bigint, n_rows bigint", [(*s, 1) for s in sources.items()])
+    rows = [(source, size, 1) for source, size in sources.items()]
+    sizes = table(spark, "source string, size bigint, n_rows bigint", rows)
     given = [("a", 2.0), (None, 1.0), ("c", 1.0), ("wordless", 5.0), ("absent", 5.0)]
-    targets = mixing.source_targets(sizes, table(spark, "source string, weight double", given), share, 2)
-    assert dict(targets["source", "target"].collect()) == pytest.approx(dict(zip(sources, expected)))
+    weights = table(spark, "source string, weight double", given)
+    targets = mixing.source_targets(sizes, weights, share, 2).select("source", "target")
+    assert dict(targets.collect()) == pytest.approx(dict(zip(sources, expected)))
 
 
 def test_each_source_meets_its_target_whatever_the_partitioning(spark, many_tasks):
-    rows = [(no, prose(no, 1 + no % 23), ("hot", "hot", None, f"s{no % 3}")[no % 4]) for no in range(900)]
+    sources = [("hot", "hot", None, f"s{no % 3}")[no % 4] for no in range(900)]
+    rows = [(no, prose(no, 1 + no % 23), source) for no, source in enumerate(sources)]
     sizes = mixing.document_sizes(documents(spark, rows))
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (3, 1, 2)), 1.1, 2)
     plan = mixing.plan_mix(sizes, targets, fan_in=8).collect()

@@ -1,11 +1,11 @@
 """The queries and the pipeline over a sample corpus."""
 
-import hashlib
 import os
 import re
 import struct
 import zlib
 from collections import Counter
+from hashlib import sha256
 from itertools import accumulate
 
 import pyarrow.parquet as pq
@@ -50,7 +50,7 @@ def test_token_file_checksums(spark, corpus_dir, packed_ids):
 
 def test_bpe_round_trip(spark, corpus_dir, texts, packed_ids):
     assert bag(queries.bpe_round_trip(spark, corpus_dir), "*") == Counter(
-        (no, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, texts[no].encode())))
+        (no, len(ids) // 4, sha256(ids).hexdigest(), sha256(texts[no].encode()).hexdigest())
         for no, ids in packed_ids.items()
     )
 

@@ -63,7 +63,8 @@ def test_components_are_those_of_brute_force(spark):
     assert len(set(components)) < len(set(prints))
 
     found = simhash.near_duplicates(documents(spark, rows), shard_rows=8)
-    assert bag(found, "doc_id", "fingerprint", "component_id") == Counter(zip(ids, prints, components))
+    expected = Counter(zip(ids, prints, components))
+    assert bag(found, "doc_id", "fingerprint", "component_id") == expected
 
 
 @pytest.mark.parametrize("rows, kept", [(ODD_DOCS, [3, -7, None, 8, 8, 10, 11, 12]), ([], [])])

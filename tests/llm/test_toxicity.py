@@ -44,10 +44,12 @@ def test_calibration_recovers_a_curve():
 
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
-    rows = [(no, prose(no, 80) + f" {('grumb', 'snarf')[no % 2]}{no}!" * (no < 60)) for no in range(500)]
+    insults = [f" {('grumb', 'snarf')[no % 2]}{no}!" for no in range(60)] + [""] * 440
+    rows = [(no, prose(no, 80) + insult) for no, insult in enumerate(insults)]
     # Many copies of one toxic text must not make its other words look toxic.
     rows += [(no, "grumble at the peaceful meadow") for no in range(500, 700)]
-    labels = [(no, int(not 60 <= no < 500)) for no, _ in rows] + [(0, 0), (61, None), (None, 1), (999, 1)]
+    labels = [(no, int(not 60 <= no < 500)) for no, _ in rows]
+    labels += [(0, 0), (61, None), (None, 1), (999, 1)]
     return toxicity.train(documents(spark, rows), table(spark, LABELS, labels))
 
 
@@ -56,7 +58,7 @@ def test_unseen_forms_of_an_insult_are_caught_anywhere_in_a_text(spark, model):
     toxic, clean = sorted(toxicity.scores(documents(spark, rows), model).collect())
     assert toxic.score > 0.9 and clean.score < 0.05
     assert toxic.terms == ["snar"] and clean.terms == clean.neighbours == []
-    assert [tuple(neighbour) for neighbour in toxic.neighbours] == [(no, True, 1.0) for no in (1, 3, 5)]
+    assert toxic.neighbours == [(no, True, 1.0) for no in (1, 3, 5)]
 
 
 def test_odd_texts_score_alike_and_stay(spark, model):

@@ -14,7 +14,7 @@ PAGES, OUTCOMES = "page_id bigint, url string", "url string, is_bad boolean"
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "HTTP://A.Example.COM/en/X?q#f": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com/en": ("example.com", "/en", "com/", "allow"),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
@@ -30,7 +30,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     ties = [Rule("allow", "tie.org", "/ab"), Rule("block", "a.tie.org"), Rule("allow", "a.tie.org")]
     pages = [(no or None, url) for no, url in enumerate(cases)]
-    judged = judge_urls(table(spark, PAGES, pages * 2), table(spark, OUTCOMES, []), [*URL_RULES, *ties])
+    rules = [*URL_RULES, *ties]
+    judged = judge_urls(table(spark, PAGES, pages * 2), table(spark, OUTCOMES, []), rules)
     expected = {(no, *cases[url]): 2 for no, url in pages}
     assert bag(judged, "page_id", "host", "path", "rule", "verdict") == expected
 
@@ -72,8 +73,11 @@ def test_shrunk_shares_are_nearer_to_the_truth_than_observed_ones(spark):
             rows += [(site, bool(is_bad)) for is_bad in pages]
     posteriors = site_posteriors(table(spark, "site string, is_bad boolean", rows)).collect()
     shrunk = {site: alpha / (alpha + beta) for site, alpha, beta in posteriors}
-    errors = [sum((shares[site] - truth[site]) ** 2 for site in truth) for shares in (shrunk, observed)]
-    assert errors[0] < 0.4 * errors[1]
+
+    def error(shares: dict[str, float]) -> float:
+        return sum((shares[site] - truth[site]) ** 2 for site in truth)
+
+    assert error(shrunk) < 0.4 * error(observed)
 
 
 def test_the_bound_is_near_the_quantile_of_the_posterior(spark):

@@ -45,7 +45,8 @@ def test_every_page_comes_back_with_its_payload(spark, folder):
 
 
 def test_a_selected_revisit_finds_its_unselected_response(spark, folder, small_parts):
-    selected = warc.read_index(spark, folder).where("url = 'http://b.example/' OR page_id IN (4, 6)")
+    index = warc.read_index(spark, folder)
+    selected = index.where("url = 'http://b.example/' OR page_id IN (4, 6)")
     assert set(bag(warc.read_pages(selected, folder), "url", "payload")) == {
         ("http://b.example/", LARGE.encode()),
         ("about:invalid", b""),
@@ -71,7 +72,7 @@ def test_the_files_can_be_read_in_sequence_without_the_index(folder):
 
 
 def test_close_ranges_of_a_file_are_read_together():
-    ranges = [("a", 0, 10), ("a", 15, 10), ("a", 31, 10), ("a", 41, 40), ("a", 81, 1), ("b", 82, 99)]
+    ranges = [("a", 0, 10), ("a", 15, 10), ("a", 31, 10), ("a", 41, 40), ("a", 81, 1), ("b", 82, 1)]
     entries = [dict(zip(("file", "offset", "length"), values)) for values in ranges]
     runs = warc.coalesced(entries, max_gap=5, max_bytes=50)
     assert [[entry["offset"] for entry in run] for run in runs] == [[0, 15], [31, 41], [81], [82]]

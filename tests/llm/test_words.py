@@ -53,5 +53,6 @@ def test_batches_are_cut_between_texts():
 
 
 def test_no_group_is_split_between_batches():
-    batches = [pa.record_batch({"key": pa.array(keys, "int64")}) for keys in ([1, 2], [], [2], [2, 3])]
+    parts = ([1, 2], [], [2], [2, 3])
+    batches = [pa.record_batch({"key": pa.array(keys, "int64")}) for keys in parts]
     assert [batch["key"].tolist() for batch in whole_groups(batches, "key")] == [[1], [2] * 3, [3]]
