@@ -18,21 +18,19 @@ from eventlens.sources.logs import BEHAVIOR
 
 FEATURES = (*(f"past_{action}" for action in ACTIONS), "active_days", "days_away", "days_known")
 
-_LONGEST_REMEMBERED_DAYS = 28
+# With fewer examples of either outcome, whole days don't teach enough.
+_ENOUGH_EXAMPLES = 30
 
 
-def daily_activity(behavior: DataFrame) -> DataFrame:
-    """The action counts of each user and local ``day_no``."""
-    events = having(behavior, "user_id", "epoch_s")
-    return events.groupBy("user_id", F.unix_date(local_day()).alias("day_no")).agg(*action_counts())
+def daily_activity(events: DataFrame) -> DataFrame:
+    """The action counts of each user and ``day_no``."""
+    return events.groupBy("user_id", "day_no").agg(*action_counts())
 
 
 def examples(activity: DataFrame, target_days: Sequence[int]) -> DataFrame:
     """Per ``target_day`` and user known by then: ``features`` of earlier days, and ``bought``."""
     is_past = F.col("day_no") < F.col("target_day")
-    days_ago = F.when(
-        is_past, F.least(F.col("target_day") - F.col("day_no"), F.lit(_LONGEST_REMEMBERED_DAYS))
-    )
+    days_ago = F.when(is_past, F.col("target_day").cast("bigint") - F.col("day_no"))
     return (
         activity.withColumn("target_day", F.explode(F.lit(list(target_days))))
         .where(F.col("day_no") <= F.col("target_day"))
@@ -49,17 +47,28 @@ def examples(activity: DataFrame, target_days: Sequence[int]) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit the model. A blank example of each outcome keeps it defined if the data lack one."""
-    blanks = labelled.sparkSession.range(2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES))), F.col("id").cast("double")
-    )
+def examples_by_halves(history: DataFrame) -> DataFrame:
+    """Examples in which the later half of the events stands for the day to predict."""
+    middle_s = history.agg(F.percentile_approx("epoch_s", 0.5)).first()[0]
+    halves = history.withColumn("day_no", (F.col("epoch_s") > middle_s).cast("int"))
+    return examples(daily_activity(halves), [1])
+
+
+def train(labelled: DataFrame) -> LogisticRegressionModel | None:
+    """Fit the model. There is none unless both outcomes occur."""
+    if not _n_of_rarer_outcome(labelled):
+        return None
     training = labelled.select("features", F.col("bought").cast("double").alias("label"))
-    return LogisticRegression(regParam=1e-3, tol=1e-5).fit(training.union(blanks))
+    return LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
+
 
+def score(model: LogisticRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """Add ``score``, the chance of a purchase, to rows made by ``examples``.
 
-def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Add ``score``, the chance of a purchase, to rows made by ``examples``."""
+    Without a model, users are taken to go on buying at their own daily rate.
+    """
+    if model is None:
+        return rows.withColumn("score", 1 - F.exp(-F.col("past_buys") / F.col("days_known")))
     weights = zip(FEATURES, model.coefficients.toArray().tolist())
     log_odds = model.intercept + sum(F.log1p(feature) * weight for feature, weight in weights)
     return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
@@ -74,6 +83,9 @@ def load_model(store: Store) -> LogisticRegressionModel:
 class PurchasePropensity(Job):
     """Score each known shopper for the log's last day, with a model of the days before it.
 
+    Each of the last training_days before it gives one labelled example per user known by then. That
+    bounds the size of the training set only: the features of an example cover all of its history.
+    Where those days give too few examples, as a single day does, the history is also cut in half.
     Tables: scores, quality (against ranking by past buys). The model is saved beside them.
     """
 
@@ -83,21 +95,33 @@ class PurchasePropensity(Job):
 
     training_days: int = 3
 
+    def prepare(self, behavior: DataFrame) -> DataFrame:
+        events = having(behavior, "user_id", "epoch_s")
+        return having(events.withColumn("day_no", F.unix_date(local_day())), "day_no")
+
     def update(self, rows: DataFrame, commit: Commit) -> None:
         activity = commit.cached(daily_activity(rows))
         days = sorted(activity.agg(F.collect_set("day_no")).first()[0]) or [0]
         labelled = commit.cached(examples(activity, days[-self.training_days - 1 :]))
         is_test = F.col("target_day") == days[-1]
 
-        model = train(labelled.where(~is_test))
-        commit.notes["model"] = commit.new_folder("model")
-        model.save((commit.root / commit.notes["model"]).path)
+        training = labelled.where(~is_test)
+        if _n_of_rarer_outcome(training) < _ENOUGH_EXAMPLES:
+            history = rows.where(F.col("day_no") < days[-1])
+            training = commit.cached(training.unionByName(examples_by_halves(history)))
+        if model := train(training):
+            commit.notes["model"] = commit.new_folder("model")
+            model.save((commit.root / commit.notes["model"]).path)
         scores = commit.table("scores")
         scored = score(model, labelled.where(is_test))
         scores.replace(scored.select("user_id", "past_buys", "score", "bought"))
         commit.table("quality").replace(_quality(scores.read()))
 
 
+def _n_of_rarer_outcome(labelled: DataFrame) -> int:
+    return min(labelled.agg(F.count_if("bought"), F.count_if(~F.col("bought"))).first())
+
+
 def _quality(scores: DataFrame) -> DataFrame:
     numeric = scores.select(*(F.col(name).cast("double") for name in scores.columns))
 

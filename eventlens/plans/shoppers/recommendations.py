@@ -1,9 +1,12 @@
 """Item recommendations from a mixture of shelves.
 
 A shelf is the items of one category, or of the whole shop, each with its ``appeal``: its share of
-the shelf's distinct users. A user has a ``taste`` for their few favourite shelves, and an item's
-score is taste times appeal, summed over the shelves on which it comes up. Only the front of a
-user's own shelves is looked at, so the work grows with the history and not with users times items.
+the shelf's distinct users. A user has a ``taste`` for the shop and for every category that they
+have looked at. An item's score is taste times appeal, summed over the shop and the item's category.
+
+Both shelves order their items by users, so an item is beaten by every unseen one before it on
+either. The exact best items therefore lie at the front of the user's own shelves, and the work
+grows with the history and not with users times items.
 """
 
 from dataclasses import dataclass
@@ -28,7 +31,6 @@ INTEREST = {"pv": 1, "cart": 3, "fav": 3, "buy": 5}
 WHOLE_SHOP = 1 << 32
 
 _WHOLE_SHOP_INTEREST = 5.0
-_FAVOURITE_SHELVES = 4
 _PLACES_PER_ROW = 1000
 
 
@@ -40,34 +42,43 @@ def interests(history: DataFrame) -> DataFrame:
     )
 
 
-def shelf_audiences(user_items: DataFrame) -> DataFrame:
-    """The number of ``users`` of each item on each shelf."""
-    return _on_shelves(user_items).groupBy("shelf", "item_id").agg(F.count("*").alias("users"))
+def catalogue(user_items: DataFrame) -> DataFrame:
+    """Each item's number of ``users``, and the ``category_id`` under which most of them met it."""
+    known = F.when(F.isnotnull("category_id"), F.struct(-F.col("count"), "category_id"))
+    return (
+        user_items.groupBy("item_id", "category_id")
+        .count()
+        .groupBy("item_id")
+        .agg(F.min(known)["category_id"].alias("category_id"), F.sum("count").alias("users"))
+    )
 
 
-def arrange_shelves(audiences: DataFrame) -> DataFrame:
-    """Give each item its ``appeal`` and its ``place`` on the shelf, the most appealing first."""
-    ranked = audiences.withColumn("minus_users", -F.col("users"))
-    placed = Timeline.of(ranked, ["shelf"], ["minus_users", "item_id"]).numbered("place").rows
+def arrange_shelves(items: DataFrame) -> DataFrame:
+    """Each item's ``place`` on its shelves, with its ``appeal`` there and its ``shop_appeal``."""
+    audiences = _on_shelves(items).withColumn("minus_users", -F.col("users"))
+    placed = Timeline.of(audiences, ["shelf"], ["minus_users", "item_id"]).numbered("place").rows
     totals = audiences.groupBy("shelf").agg(F.sum("users").alias("total"))
     appeal = (F.col("users") / F.col("total")).alias("appeal")
+    shop_appeal = (F.col("users") / items.agg(F.sum("users")).scalar()).alias("shop_appeal")
     with_totals = Salting(audiences, ["shelf"], "item_id").join(placed, totals)
-    return with_totals.select("shelf", "place", "item_id", appeal)
-
-
-def learn_tastes(user_items: DataFrame) -> DataFrame:
-    """Each user's ``taste`` for the whole shop and their favourite shelves, with ``n_seen``."""
-    is_whole_shop = F.col("shelf") == WHOLE_SHOP
-    interest = F.when(is_whole_shop, _WHOLE_SHOP_INTEREST).otherwise(F.round(F.sum("interest"), 6))
-    shelves = (
-        _on_shelves(user_items)
+    return with_totals.select("shelf", "place", "item_id", appeal, shop_appeal)
+
+
+def learn_tastes(user_items: DataFrame, items: DataFrame) -> DataFrame:
+    """Each user's ``taste`` and ``n_seen`` for each of their shelves, and ``shop_taste``."""
+    categories = items.select("item_id", "category_id")
+    shelved = salted_join(user_items.drop("category_id"), categories, ["item_id"], "user_id")
+    own_interest = F.round(F.sum("interest"), 6)
+    interest = F.when(F.col("shelf") == WHOLE_SHOP, _WHOLE_SHOP_INTEREST).otherwise(own_interest)
+    total = F.round(F.sum("interest").over(Window.partitionBy("user_id")), 6)
+    return (
+        _on_shelves(shelved)
         .groupBy("user_id", "shelf")
         .agg(interest.alias("interest"), F.count("*").alias("n_seen"))
+        .withColumn("taste", F.col("interest") / total)
+        .withColumn("shop_taste", _WHOLE_SHOP_INTEREST / total)
+        .drop("interest")
     )
-    order = [is_whole_shop.desc(), F.desc("interest"), "shelf"]
-    taste = F.col("interest") / F.sum("interest").over(Window.partitionBy("user_id"))
-    favourites = top_n(shelves, ["user_id"], order, 1 + _FAVOURITE_SHELVES)
-    return favourites.select("user_id", "shelf", taste.alias("taste"), "n_seen")
 
 
 def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) -> DataFrame:
@@ -84,10 +95,13 @@ def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) ->
         .repartition(shuffle_partitions(tastes), "user_id", "from_place")
         .withColumn("place", F.explode(places))
     )
+    # An item that comes up only on the shop's shelf either has no more to score, or can't rank.
+    in_category = F.when(F.col("shelf") != WHOLE_SHOP, F.col("taste") * F.col("appeal"))
+    score = F.col("shop_taste") * F.col("shop_appeal") + F.zeroifnull(in_category)
     scores = (
         salted_join(looks, shelves, ["shelf", "place"], "user_id")
         .groupBy("user_id", "item_id")
-        .agg(F.sum(F.col("taste") * F.col("appeal")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(seen, ["user_id", "item_id"], "left_anti")
     )
     best = top_n(scores, ["user_id"], [F.desc("score"), "item_id"], n)
@@ -112,11 +126,12 @@ class ItemRecommendations(Job):
         return events.select("*", local_day())
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        test_day = F.lit(rows.agg(F.max("day")).first()[0])
+        test_day = F.date_from_unix_date(F.lit(rows.agg(F.unix_date(F.max("day"))).first()[0]))
         user_items = commit.cached(interests(rows.where(F.col("day") < test_day)))
         tastes, shelves = commit.table("tastes"), commit.table("shelves")
-        tastes.replace(learn_tastes(user_items))
-        shelves.replace(arrange_shelves(commit.cached(shelf_audiences(user_items))))
+        items = commit.cached(catalogue(user_items))
+        tastes.replace(learn_tastes(user_items, items))
+        shelves.replace(arrange_shelves(items))
         recommendations = commit.table("recommendations")
         recommendations.replace(recommend(tastes.read(), shelves.read(), user_items, self.n))
 

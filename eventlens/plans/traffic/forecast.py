@@ -2,7 +2,7 @@
 
 It blends the category's own typical count for an hour with its typical daily total spread by the
 rhythm of the whole shop. The busier a category, the more its own hours weigh. Typical means the
-median of the recent days, so that a flash sale isn't forecast again.
+median of all earlier days, so that a flash sale isn't forecast again. Recent days weigh more in it.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY, HOUR, floor_div, local_seconds
+from eventlens.functions.time import DAY, HOUR, floor_div, local_day, local_seconds
 from eventlens.job import Job
 from eventlens.operators.rows import having
 from eventlens.plans.behavior import is_page_view
@@ -21,20 +21,23 @@ _HOURS = range(24)
 
 # At this many views a day, a category's own hours weigh as much as the shop's rhythm.
 _EVEN_BLEND_VIEWS = 5000
+_NEWEST_DAY_WEIGHT = 1000
 
 
 def hourly_views(behavior: DataFrame) -> DataFrame:
     """The ``views`` per category, local ``day_no`` and ``hour`` of the day."""
     local_s = local_seconds("epoch_s")
     hour = floor_div(F.pmod(local_s, F.lit(DAY)), HOUR).cast("int").alias("hour")
-    views = having(behavior.where(is_page_view()), "category_id", "epoch_s")
+    views = having(behavior.where(is_page_view() & local_day().isNotNull()), "category_id")
     return views.groupBy("category_id", floor_div(local_s, DAY).alias("day_no"), hour).agg(
         F.count("*").alias("views")
     )
 
 
-def learn_rhythms(history: DataFrame, day_nos: list[int]) -> DataFrame:
-    """The ``forecast`` for each category in ``history`` and hour, learned from the given days."""
+def learn_rhythms(history: DataFrame, day_nos: list[int], half_weight_days: int) -> DataFrame:
+    """The ``forecast`` for each category in ``history`` and hour, learned from its ``day_nos``."""
+    age = max(day_nos, default=0) - F.col("day_no")
+    weight = F.ceil(_NEWEST_DAY_WEIGHT * half_weight_days / (half_weight_days + age))
     grid = (
         history.select("category_id")
         .distinct()
@@ -46,7 +49,7 @@ def learn_rhythms(history: DataFrame, day_nos: list[int]) -> DataFrame:
 
     def typical(name: str, *keys: str) -> DataFrame:
         daily = grid.groupBy(*keys, "day_no").agg(F.sum("views").alias("views"))
-        return daily.groupBy(*keys).agg(F.median("views").alias(name))
+        return daily.groupBy(*keys).agg(F.percentile("views", 0.5, weight).alias(name))
 
     shop = dict(typical("views", "hour").collect())
     rhythm = F.lit([shop.get(hour, 0.0) / (sum(shop.values()) or 1) for hour in _HOURS])
@@ -64,6 +67,7 @@ def learn_rhythms(history: DataFrame, day_nos: list[int]) -> DataFrame:
 class TrafficForecast(Job):
     """Forecast the log's last day from the days before it, and measure the error.
 
+    Every earlier day counts. One that is half_weight_days old weighs half as much as the newest.
     Tables: forecasts, rhythms (the model), quality (against repeating the day before).
     """
 
@@ -71,14 +75,14 @@ class TrafficForecast(Job):
     result_table = "forecasts"
     report_table = "quality"
 
-    history_days: int = 14
+    half_weight_days: int = 14
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         hourly = commit.cached(hourly_views(rows))
         *earlier, test_day = sorted(hourly.agg(F.collect_set("day_no")).first()[0]) or [0]
-        recent = [day_no for day_no in earlier if day_no > earlier[-1] - self.history_days]
+        history = hourly.where(F.col("day_no") < test_day)
         rhythms = commit.table("rhythms")
-        rhythms.replace(learn_rhythms(hourly.where(F.col("day_no") < test_day), recent))
+        rhythms.replace(learn_rhythms(history, earlier, self.half_weight_days))
 
         compared = rhythms.read()
         for name, day_no in (("actual", test_day), ("day_before", test_day - 1)):

@@ -1,5 +1,7 @@
 """The learned models against simple baselines, on a day that they haven't seen."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -64,6 +66,30 @@ def test_recommendations_are_new_and_beat_popularity(store, behavior, shop_dir):
     assert count(f"FROM recommended QUALIFY {in_order}") == count("FROM popular")
 
 
+def test_recommendations_are_the_best_of_all_items_by_the_saved_model(store, behavior, shop_dir):
+    job, db = ItemRecommendations(), database(shop_dir)
+    recommended = rows_of(job.run(store, behavior))
+    events = job.prepare(behavior)
+    db.register("seen", events.where(F.col("day") < events.agg(F.max("day")).scalar()).toArrow())
+    for name in ("tastes", "shelves"):
+        db.register(name, store.read(name).toArrow())
+    best = db.sql(
+        """
+        WITH scores AS (
+            SELECT user_id, item_id, sum(taste * appeal) AS score
+            FROM tastes JOIN shelves USING (shelf) ANTI JOIN seen USING (user_id, item_id)
+            GROUP BY ALL
+        )
+        SELECT user_id, row_number() OVER in_order AS row_num, item_id, score FROM scores
+        WINDOW in_order AS (PARTITION BY user_id ORDER BY score DESC, item_id)
+        QUALIFY row_num <= 10
+        """
+    )
+    assert recommended == sorted(best.fetchall())
+    looked_at = "SELECT user_id, shelf FROM seen JOIN shelves USING (item_id)"
+    assert not db.sql(f"{looked_at} EXCEPT SELECT user_id, shelf FROM tastes").fetchall()
+
+
 def test_a_user_who_has_seen_nearly_everything_gets_the_rest(spark, store):
     history = [(1, item, None, "pv", 0) for item in range(1500)]
     history += [(2, item, 9, "buy", 0) for item in (0, 2000, 2001)]
@@ -86,6 +112,23 @@ def test_propensity_beats_past_buys_without_seeing_the_day(store, behavior, with
     )
 
 
+def test_propensity_is_learnt_from_a_single_day(spark, store):
+    behavior = BEHAVIOR.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    two_days = behavior.where(local_day() >= behavior.agg(F.max(local_day()) - 1).first()[0])
+    scores = propensity.PurchasePropensity().run(store, two_days).toPandas()
+    auc, baseline = (area_under_curve(by, scores.bought) for by in (scores.score, scores.past_buys))
+    assert auc >= baseline - 0.01 and 0.5 <= scores.score.mean() / scores.bought.mean() <= 2
+
+
+def test_days_of_any_age_shape_the_forecast(spark, store):
+    def forecast(old_views: int) -> float:
+        days = [*range(6)] * old_views + [40] + [41] * 9 + [42]
+        log = log_frame(spark, BEHAVIOR, [(7, 1, 1, "pv", MIDNIGHT + day * DAY) for day in days])
+        return max(rows_of(TrafficForecast().run(store, log), "forecast"))[0]
+
+    assert (forecast(old_views=3), forecast(old_views=7)) == pytest.approx((3, 7))
+
+
 def test_the_forecast_beats_the_day_before_without_seeing_the_day(
     store, behavior, with_other_last_day, shop_dir
 ):
