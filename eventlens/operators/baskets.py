@@ -4,13 +4,15 @@ Listing the pairs within a basket is fine for small baskets and hopeless for a h
 large baskets, all items that lie in the same ones of them are alike: they are one *kind*. So large
 baskets count pairs of kinds, of which a single huge basket has one, and only the lowest items of a
 kind can win a place without help from a small basket.
+
+Within small baskets, a partner is passed over if it lies in too few baskets to reach a place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import top_n
-from eventlens.operators.skew import salted_join, with_group_total
+from eventlens.operators.skew import Salting, salted_join, with_group_total
 from eventlens.session import checkpointed
 
 _BLOCK_ITEMS = 256
@@ -22,38 +24,66 @@ def top_partners(entries: DataFrame, n: int, largest_small_basket: int = 256) ->
     They are numbered as ``row_num`` by ``baskets`` descending, then ``other_item``.
     """
     entries = checkpointed(_with_sizes(entries.distinct()))
+    support = F.count("*").alias("support")
+    entries = checkpointed(with_group_total(entries, "item", support, "basket"))
     large = entries.where(F.col("size") > largest_small_basket)
-    pairs = _shared_baskets(entries.where(F.col("size") <= largest_small_basket))
+    pairs = _contending_pairs(entries.where(F.col("size") <= largest_small_basket), n)
     if not large.isEmpty():
         pairs = _add_large_baskets(pairs, large, n)
     others = pairs.where(F.col("item") != F.col("other_item"))
     return top_n(others, ["item"], [F.desc("baskets"), "other_item"], n)
 
 
+def _contending_pairs(entries: DataFrame, n: int) -> DataFrame:
+    """``item``, ``other_item`` and their ``baskets``, which is exact for every pair that can rank.
+
+    Pairing items with the most popular of each basket gives a ``bar`` that ``n`` partners reach.
+    A partner with less ``support`` can't. If either lies in one basket only, the pair ties with all
+    of that basket, and only its lowest items can win.
+    """
+    member = F.struct("support", "item")
+    baskets = entries.groupBy("basket").agg(
+        F.sort_array(F.collect_list(member), asc=False).alias("members"),
+        F.slice(F.sort_array(F.collect_list("item")), 1, n + 1).alias("lowest"),
+    )
+
+    def counted(rows: DataFrame, partners: Column) -> DataFrame:
+        others = F.explode(F.array_remove(partners, F.col("item"))).alias("other_item")
+        pairs = rows.join(baskets, "basket").select("item", others)
+        return pairs.groupBy("item", "other_item").agg(F.count("*").alias("baskets"))
+
+    is_shared = F.col("support") > 1
+    with_popular = counted(entries.where(is_shared), F.slice("members.item", 1, n + 1))
+    last_places = top_n(with_popular, ["item"], [F.desc("baskets")], n).where(F.col("row_num") == n)
+    bars = last_places.select("item", F.col("baskets").alias("bar"))
+    able = F.filter("members", lambda other: other["support"] >= F.greatest("bar", F.lit(2)))
+    partners = F.when(is_shared, F.array_union(able["item"], "lowest")).otherwise(F.col("lowest"))
+    return counted(salted_join(entries, bars, ["item"], "basket", "left"), partners)
+
+
 def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, n: int) -> DataFrame:
     # A kind is named by a 128-bit fingerprint of its set of baskets.
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
     kinds = checkpointed(large.groupBy("item").agg(F.struct(*halves).alias("kind")))
     other_kinds = kinds.toDF("other_item", "other_kind")
-    kind_entries = large.join(kinds, "item").select("basket", F.col("kind").alias("item"))
-    kind_pairs = _shared_baskets(_with_sizes(kind_entries.distinct()))
+    kind_entries = salted_join(large, kinds, ["item"], "basket").select("basket", "kind")
+    kind_pairs = _shared_baskets(_with_sizes(kind_entries.toDF("basket", "item").distinct()))
     kind_pairs = checkpointed(kind_pairs.toDF("kind", "other_kind", "large_baskets"))
 
     # One more than n is kept because an item may find itself among the best of its kind.
     lowest = top_n(other_kinds, ["other_kind"], ["other_item"], n + 1).drop("row_num")
     best = top_n(
-        kind_pairs.join(lowest, "other_kind"),
+        salted_join(kind_pairs, lowest, ["other_kind"], "kind"),
         ["kind"],
         [F.desc("large_baskets"), "other_item"],
         n + 1,
     )
     from_large = salted_join(kinds, best, ["kind"], "item")
-    from_both = (
-        small_pairs.join(kinds, "item")
-        .join(other_kinds, "other_item")
-        .join(kind_pairs, ["kind", "other_kind"])
-        .select("item", "other_item", F.col("baskets") + F.col("large_baskets"))
-    )
+    small_pairs = checkpointed(small_pairs)
+    of_kinds = salted_join(small_pairs, kinds, ["item"], "other_item")
+    of_kinds = Salting(small_pairs, ["other_item"], "item").join(of_kinds, other_kinds)
+    from_both = salted_join(checkpointed(of_kinds), kind_pairs, ["kind", "other_kind"], "item")
+    from_both = from_both.select("item", "other_item", F.col("baskets") + F.col("large_baskets"))
     return (
         small_pairs.union(from_large.select("item", "other_item", "large_baskets"))
         .union(from_both)

@@ -82,8 +82,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     shares = with_group_total(edges, "source", F.sum("weight").alias("outgoing"), "target")
-    for end in ("target", "source"):
-        shares = shares.join(nodes.toDF(end, f"{end}_id"), end)
+    for end, salting in _salt_both_sides(edges, ["target", "source"]).items():
+        shares = salting.join(shares, nodes.toDF(end, f"{end}_id"))
     share = F.sum(damping * F.col("weight") / F.col("outgoing")).alias("share")
 
     # A score is what the node received along edges, plus an equal part of what none received.
