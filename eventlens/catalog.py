@@ -36,8 +36,8 @@ def jobs() -> dict[str, type[Job]]:
 def plain_sql(query: Query) -> str | None:
     """The DuckDB SQL that states the result of ``query``, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    file = package and resources.files(package) / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file and file.is_file() else None
 
 
 def _public_members() -> Iterator[tuple[str, Any]]:

@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from eventlens.sources import kafka, text
 from eventlens.sources.feeds import FEEDS
 from eventlens.sources.logs import BEHAVIOR_TOPIC, LOG_LINES, Log
 from eventlens.streaming.live import LiveJob
-from eventlens.streaming.text import FromText
+from eventlens.streaming.text import FromText, run_on_text
 from eventlens.streaming.watermarks import WatermarkedJob
 
 
@@ -82,9 +83,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job_class: type[Job]) -> N
     parser.add_argument("--export", help="a new folder for a plain Parquet copy of the result")
     if issubclass(job_class, LiveJob):
         mode = parser.add_mutually_exclusive_group()
-        mode.add_argument("--trigger-s", type=int, help="keep running, with a batch this often")
+        mode.add_argument("--trigger-s", type=int, help="run and print a batch this often")
         mode.add_argument("--final", action="store_true", help="no more input will ever come")
         parser.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+    if BEHAVIOR_TOPIC in job_class.inputs:
+        about = "the most Kafka messages in one batch"
+        default = kafka.MESSAGES_PER_BATCH
+        parser.add_argument("--messages-per-batch", type=int, default=default, help=about)
     for field in dataclasses.fields(job_class):
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
         option = f"--{field.name.replace('_', '-')}"
@@ -101,14 +106,18 @@ def _feed_and_path(argument: str) -> tuple[str, str]:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     fields = dataclasses.fields(args.job_class)
     job = args.job_class(**{field.name: getattr(args, field.name) for field in fields})
-    runner = FromText(job) if args.text else job
-    store = Store(spark, args.output, args.period_s)
-    if not isinstance(runner, LiveJob):
-        runner.run(store, *(log.read(spark, path) for log, path in zip(job.inputs, args.input)))
-    elif args.trigger_s:
-        runner.start(store, _streams(spark, job, args), args.trigger_s).awaitTermination()
+    watcher = partial(console.show_changes, tables=job.shown_tables) if args.trigger_s else None
+    store = Store(spark, args.output, args.period_s, watcher)
+    if isinstance(job, LiveJob):
+        runner = FromText(job) if args.text else job
+        if args.trigger_s:
+            runner.wait_for(runner.start(store, _streams(spark, job, args), args.trigger_s))
+        else:
+            runner.catch_up(store, _streams(spark, job, args), args.final)
+    elif args.text:
+        run_on_text(job, store, _streams(spark, job, args))
     else:
-        runner.catch_up(store, _streams(spark, job, args), args.final)
+        job.run(store, *(log.read(spark, path) for log, path in zip(job.inputs, args.input)))
     if store.table_names:
         _deliver(job.result(store), type(job).__name__, args.export)
 
@@ -116,7 +125,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 def _streams(spark: SparkSession, job: Job, args: argparse.Namespace) -> list[DataFrame]:
     def stream(log: Log, path: str) -> DataFrame:
         if log == BEHAVIOR_TOPIC and path.startswith(kafka.SCHEME):
-            return kafka.Topic.from_address(path).stream(spark)
+            return kafka.Topic.from_address(path).stream(spark, args.messages_per_batch)
         return log.stream(spark, path, args.files_per_batch)
 
     if args.text:

@@ -11,6 +11,10 @@ DAY = 86400
 
 SHOP_ZONE = "+08:00"
 
+# The ends of the bigint range, at which sums and differences of broken clocks stop.
+LATEST_S = 2**63 - 1
+EARLIEST_S = -LATEST_S - 1
+
 _FARTHEST_TIMESTAMP_S = 9 * 10**12
 _FIXED_OFFSET = re.compile(r"([+-])(\d\d):(\d\d)")
 
@@ -31,9 +35,23 @@ def floor_div(value: Column | str, step: int) -> Column:
     return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("bigint")
 
 
+def shifted(time: Column | str, seconds: int) -> Column:
+    """``time`` plus ``seconds``, or the end of the bigint range if it would lie beyond."""
+    time = as_column(time).cast("bigint")
+    limit = F.when(time.isNotNull(), LATEST_S if seconds > 0 else EARLIEST_S)
+    return F.coalesce(F.try_add(time, F.lit(seconds)), limit)
+
+
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The seconds from ``start`` to ``end``, or as many as a bigint holds."""
+    start, end = as_column(start), as_column(end)
+    too_many = F.when(end > start, LATEST_S).when(end < start, -LATEST_S)
+    return F.coalesce(F.try_subtract(end, start), too_many)
+
+
 def window_end(epoch_s: Column | str = "epoch_s", size_s: int = HOUR) -> Column:
-    """The exclusive end of the tumbling window that holds ``epoch_s``."""
-    return (floor_to(epoch_s, size_s) + size_s).alias("window_end")
+    """The exclusive end of the tumbling window that holds ``epoch_s``; null if no bigint does."""
+    return F.try_add(epoch_s, size_s - F.pmod(epoch_s, F.lit(size_s))).alias("window_end")
 
 
 def local_seconds(epoch_s: Column | str, zone: str = SHOP_ZONE) -> Column:
@@ -43,12 +61,19 @@ def local_seconds(epoch_s: Column | str, zone: str = SHOP_ZONE) -> Column:
     """
     if fixed := _FIXED_OFFSET.fullmatch(zone):
         sign, hours, minutes = fixed.groups()
-        return as_column(epoch_s) + int(sign + "1") * (int(hours) * HOUR + int(minutes) * MINUTE)
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_s), zone))
+        offset_s = int(sign + "1") * (int(hours) * HOUR + int(minutes) * MINUTE)
+        return shifted(epoch_s, offset_s)
+    return F.unix_seconds(F.from_utc_timestamp(try_timestamp(epoch_s), zone))
+
+
+def try_timestamp(epoch_s: Column | str) -> Column:
+    """``epoch_s`` as a timestamp; null if none holds it."""
+    fits = as_column(epoch_s).between(-_FARTHEST_TIMESTAMP_S, _FARTHEST_TIMESTAMP_S)
+    return F.timestamp_seconds(F.when(fits, as_column(epoch_s)))
 
 
 def local_day(epoch_s: Column | str = "epoch_s", zone: str = SHOP_ZONE) -> Column:
-    """The calendar date of ``epoch_s`` in ``zone``."""
+    """The calendar date of ``epoch_s`` in ``zone``; null if no date holds it."""
     days = floor_div(local_seconds(epoch_s, zone), DAY)
     return F.date_from_unix_date(days.try_cast("int")).alias("day")
 

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import scratch_folder
+from eventlens.sinks.changelog import append_changes
 from eventlens.sinks.store import ALL_TIME, Commit, Store
 from eventlens.sources.logs import Log
 
@@ -21,11 +22,19 @@ class Job(ABC):
     """Turns rows of the logs ``inputs`` into changes to the tables of a store.
 
     ``report_table`` names a small table that says how a run went. It is logged after each run.
+    For each of the ``alert_tables``, the table ``<name>_changes`` lists every row that a commit
+    added or withdrew, so that alerts can be followed without comparing snapshots.
     """
 
     inputs: ClassVar[tuple[Log, ...]]
     result_table: ClassVar[str]
     report_table: ClassVar[str | None] = None
+    alert_tables: ClassVar[tuple[str, ...]] = ()
+
+    @property
+    def shown_tables(self) -> tuple[str, ...]:
+        """The tables whose changes are worth watching."""
+        return self.alert_tables or (self.result_table,)
 
     def prepare(self, *logs: DataFrame) -> DataFrame:
         """Reduce the inputs to one frame with the rows and columns that ``update`` needs."""
@@ -39,6 +48,12 @@ class Job(ABC):
     def flush(self, commit: Commit) -> None:
         """Write what was held back in case more rows would come. Most jobs hold nothing back."""
 
+    def announce(self, commit: Commit) -> None:
+        """Log how ``update`` and ``flush`` have changed the alert tables."""
+        for name in self.alert_tables:
+            if (changes := commit.changes(name)) is not None:
+                append_changes(changes, commit, f"{name}_changes")
+
     def result(self, store: Store) -> DataFrame:
         """The job's main output."""
         return store.read(self.result_table)
@@ -48,6 +63,7 @@ class Job(ABC):
         with store.commit() as commit:
             self.update(self.prepare(*logs), commit)
             self.flush(commit)
+            self.announce(commit)
         if self.report_table and logger.isEnabledFor(logging.INFO):
             for row in store.read(self.report_table).take(_LOGGED_ROWS):
                 logger.info("%s %s: %s", self, self.report_table, row.asDict())

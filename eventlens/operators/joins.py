@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_div
+from eventlens.functions.time import floor_div, shifted
 from eventlens.operators.rows import having, union_all
 from eventlens.operators.timeline import Timeline, highest, latest, total, upcoming
 
@@ -45,7 +45,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, tolerance: Tolera
     width_s = _BUCKET_WIDTH_IN_RANGES * (tolerance.before_s + tolerance.after_s + 1)
 
     def bucket(shift_s: int) -> Column:
-        return floor_div(F.coalesce(F.try_add("epoch_s", F.lit(shift_s)), "epoch_s"), width_s)
+        return floor_div(shifted("epoch_s", shift_s), width_s)
 
     in_reach = F.explode(F.sequence(bucket(-tolerance.before_s), bucket(tolerance.after_s)))
     lefts = left.select(key, in_reach.alias("_bucket"), _packed(left, key, "left"))
@@ -76,7 +76,7 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, at: Column) -> DataF
 
 def with_first_fit(left: DataFrame, right: DataFrame, key: str, tolerance: Tolerance) -> DataFrame:
     """Add to each left row the first right row that fits it, as the struct ``fit``, or null."""
-    rows = as_of_join(left, right, key, F.col("epoch_s") - (tolerance.before_s + 1))
+    rows = as_of_join(left, right, key, shifted("epoch_s", -tolerance.before_s - 1))
     fit = F.when(tolerance.fits(F.col("epoch_s"), F.col("after.epoch_s")), F.col("after"))
     return rows.select(*left.columns, fit.alias("fit"))
 

@@ -6,17 +6,22 @@ A row's ``clock`` is the highest event time among all rows that arrived before i
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_to
+from eventlens.functions.time import elapsed, floor_div, shifted
 from eventlens.operators.ranking import window_top_n
-from eventlens.operators.rows import top_n
+from eventlens.operators.rows import having, top_n
 from eventlens.operators.timeline import Timeline, highest
 from eventlens.operators.windows import Windows, count_runs, per_window
 
 COUNTS = ("on_time_cnt", "cnt")
 
+_MOST_BROADCAST_SECONDS = 1 << 20
+_SEQ_RANGES = 64
+
 
 def with_clock(rows: DataFrame, start: int | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``clock``, going on from ``start``. Rows of different keys don't interact."""
@@ -24,6 +29,40 @@ def with_clock(rows: DataFrame, start: int | None = None, keys: Sequence[str] =
     return clocked.withColumn("clock", F.greatest("clock", F.lit(start).cast("bigint")))
 
 
+def with_log_clock(rows: DataFrame, start: int | None = None) -> DataFrame:
+    """``with_clock`` for a whole log, as a rule without a shuffle of its rows.
+
+    The clock steps at most once per second of event time. Unless the rows cover weeks, those steps
+    are broadcast by ranges of ``seq``, and each row finds the last one before it by binary search.
+    """
+    arrivals = having(rows, "epoch_s").groupBy("epoch_s").agg(F.min("seq").alias("seq"))
+    arrivals = arrivals.limit(_MOST_BROADCAST_SECONDS + 1).toArrow().sort_by("seq")
+    if not 0 < len(arrivals) <= _MOST_BROADCAST_SECONDS:
+        return with_clock(rows, start)
+    times, seqs = (column.to_numpy() for column in arrivals.columns)
+    is_step = times == np.maximum.accumulate(times)
+    times, seqs = times[is_step], seqs[is_step]
+
+    # Each range also lists the last step before it.
+    first, last = int(seqs[0]), int(seqs[-1])
+    width = (last - first) // _SEQ_RANGES + 1
+    numbers = np.arange(first // width, last // width + 1)
+    ends = np.searchsorted(seqs // width, numbers, "right")
+    pieces = [slice(max(begin - 1, 0), end) for begin, end in zip([0, *ends], ends)]
+    columns = {"_seqs": [seqs[piece] for piece in pieces], "_times": [times[p] for p in pieces]}
+    steps = rows.sparkSession.createDataFrame(pa.table({"_range": numbers, **columns}))
+
+    own_range = floor_div(F.least("seq", F.lit(last)), width)
+    found = rows.withColumns({"_range": own_range, "_n_steps": F.lit(0)})
+    found = found.join(F.broadcast(steps), "_range", "left")
+    for bit in reversed(range(max(map(len, columns["_seqs"])).bit_length())):
+        n_steps = F.col("_n_steps")
+        is_past = F.get("_seqs", n_steps + ((1 << bit) - 1)) < F.col("seq")
+        found = found.withColumn("_n_steps", n_steps + F.when(is_past, 1 << bit).otherwise(0))
+    clock = F.greatest(F.get("_times", F.col("_n_steps") - 1), F.lit(start).cast("bigint"))
+    return found.select(*rows.columns, clock.alias("clock"))
+
+
 @dataclass(frozen=True)
 class LateWindows:
     """Windows that close ``disorder_s`` after their end and take stragglers ``lateness_s`` more."""
@@ -37,10 +76,10 @@ class LateWindows:
         """How far the clock must be past the end of a window for it to take no more rows."""
         return self.disorder_s + self.lateness_s
 
-    def is_too_late(self) -> Column:
-        """Whether a row misses every one of its windows."""
-        expiry = self.windows.last_end("epoch_s") + self.patience_s
-        return F.coalesce(F.col("clock") >= expiry, F.lit(False))
+    def is_too_late(self, clock: Column | str = "clock") -> Column:
+        """Whether all of a row's windows have stopped taking rows at ``clock``."""
+        overdue_s = elapsed(self.windows.last_end("epoch_s"), clock)
+        return F.coalesce(overdue_s >= self.patience_s, F.lit(False))
 
     def spans(self, clocked: DataFrame, key: str) -> DataFrame:
         """Spans of ``cnt``, all rows a window takes, and ``on_time_cnt``, those while open."""
@@ -50,7 +89,7 @@ class LateWindows:
             _range(first_open, last_end, is_on_time=True),
             _range(
                 self._first_end_within(self.patience_s),
-                F.least(last_end, first_open - self.windows.slide_s),
+                F.least(last_end, shifted(first_open, -self.windows.slide_s)),
                 is_on_time=False,
             ),
         )
@@ -71,7 +110,7 @@ class LateWindows:
         runs = count_runs(self.spans(clocked, key), [key], self.windows, COUNTS)
         on_time = runs.withColumn("cnt", F.col("on_time_cnt")).where(F.col("cnt") > 0)
         at_close = window_top_n(on_time, key, self.windows, n).withColumn(
-            "as_of_s", F.col("window_end") + (self.disorder_s - 1)
+            "as_of_s", shifted("window_end", self.disorder_s - 1)
         )
         raised = per_window(runs.where(F.col("cnt") > F.col("on_time_cnt")), self.windows)
         so_far = Window.partitionBy(key, "window_end").orderBy("as_of_s")
@@ -86,11 +125,11 @@ class LateWindows:
 
     def _first_end_within(self, wait_s: int) -> Column:
         """The first of a row's windows that ended less than ``wait_s`` before its clock."""
-        return self.windows.first_end(F.greatest("epoch_s", F.col("clock") - wait_s))
+        return self.windows.first_end(F.greatest("epoch_s", shifted("clock", -wait_s)))
 
     def _stragglers(self, clocked: DataFrame, key: str) -> DataFrame:
         """Rows that a closed window still takes, counted per window and second of the clock."""
-        last_closed = floor_to(F.col("clock") - self.disorder_s, self.windows.slide_s)
+        last_closed = self.windows.latest_end_by(shifted("clock", -self.disorder_s))
         ranges = clocked.where(F.isnotnull("clock")).select(
             key,
             F.col("clock").alias("as_of_s"),

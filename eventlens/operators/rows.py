@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.skew import salted_join
+
 
 def having(rows: DataFrame, *required: str) -> DataFrame:
     """The rows in which no ``required`` value is null. Unlike ``dropna`` this reaches the scan."""
@@ -18,14 +20,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``. Nulls equal each other."""
-    return _join_keys(rows, others, key, "left_semi")
+def with_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], salted: bool = False
+) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``. Nulls equal each other.
 
+    Where one key may hold many rows, ``salted`` reads ``rows`` now to find and spread it.
+    """
+    return _join_keys(rows, others, key, "left_semi", salted)
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose ``key`` doesn't occur in ``others``. Nulls equal each other."""
-    return _join_keys(rows, others, key, "left_anti")
+
+def without_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], salted: bool = False
+) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _join_keys(rows, others, key, "left_anti", salted)
 
 
 def sums(*measures: str) -> list[Column]:
@@ -39,6 +48,19 @@ def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*keys).agg(*sums("cnt")).where(F.col("cnt") != 0)
 
 
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Of two sets of rows, those only in ``new`` (``is_add`` true) and only in ``old`` (false)."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    return net_changes(signed)
+
+
+def net_changes(signed: DataFrame) -> DataFrame:
+    """The rows whose ``_sign`` doesn't cancel out, and whether each ``is_add``."""
+    entry = signed.drop("_sign").columns
+    net = signed.groupBy(*entry).agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0)
+    return net.select(*entry, (F.col("_sign") > 0).alias("is_add"))
+
+
 def top_n(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
@@ -52,6 +74,12 @@ def top_n(
     return best.withColumn("row_num", F.col("row_num").cast("bigint"))
 
 
-def _join_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(F.struct(*key).alias("_other_key"))
-    return rows.join(other_keys, F.struct(*key) == F.col("_other_key"), how)
+def _join_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, salted: bool
+) -> DataFrame:
+    packed = F.struct(*key).alias("_key")
+    keyed, keys = rows.select("*", packed), others.select(packed)
+    if not salted:
+        return keyed.join(keys, "_key", how).drop("_key")
+    keyed = keyed.withColumn("_row", F.xxhash64(*rows.columns))
+    return salted_join(keyed, keys, ["_key"], "_row", how).drop("_key", "_row")

@@ -4,17 +4,18 @@ A condition that is null for an event counts as false.
 """
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import floor_div
+from eventlens.functions.time import elapsed, floor_div
 from eventlens.operators.rows import sums
 from eventlens.operators.timeline import EVENT_ORDER, Timeline, upcoming
 
+_WAITS_PER_BLOCK = 512
+
 
 def consecutive(
     events: DataFrame, key: str, steps: Sequence[Column], within_s: int, inclusive: bool = False
@@ -36,7 +37,7 @@ def consecutive(
         Timeline.of(marked, [key])
         .lagged(event, earlier)
         .rows.where(reduce(operator.and_, (member[step] for member, step in zip(match, meets))))
-        .where(F.col("epoch_s") - first_s <= (within_s if inclusive else within_s - 1))
+        .where(elapsed(first_s, "epoch_s") <= (within_s if inclusive else within_s - 1))
         .select("seq", key, first_s.alias("first_s"), F.col("epoch_s").alias("last_s"))
     )
 
@@ -51,7 +52,7 @@ def followed_by(
     """
     timeline = Timeline.of(events.where(first | then), keys)
     rows = timeline.scan(_next_s=upcoming(F.when(then, F.col("epoch_s")))).rows
-    is_followed = F.coalesce(F.col("_next_s") - F.col("epoch_s") < within_s, F.lit(False))
+    is_followed = F.coalesce(elapsed("epoch_s", "_next_s") < within_s, F.lit(False))
     return rows.where(first).withColumn("is_followed", is_followed).drop("_next_s")
 
 
@@ -84,43 +85,104 @@ def waits(
     ``ended_s`` and ``ended_seq`` of the ending event, which are null if the wait ran out.
     """
     # One row per second is enough, which bounds a streak by its duration and not by its traffic.
-    streak = [key, "ended_s", "ended_seq"]
     seconds = (
         streak_members(events, key, opens, order=order)
-        .withColumns({"ended_s": F.col("breaker.epoch_s"), "ended_seq": F.col("breaker.seq")})
-        .groupBy(*streak, "epoch_s")
+        .groupBy(F.struct(key, "breaker").alias("streak"), "epoch_s")
         .agg(F.min("seq").alias("seq"), F.count("*").alias("n_events"))
     )
-    is_in_time = F.col("ended_s") <= F.col("start_s") + length_s
+    breaker = F.col("streak.breaker")
+    ending = F.when(elapsed("start_s", breaker["epoch_s"]) <= length_s, breaker)
     return (
-        _with_wait_starts(seconds, [key, "ended_seq"], length_s)
-        .groupBy(*streak, "start_s")
+        _with_wait_starts(seconds, length_s)
+        .groupBy("streak", "start_s")
         .agg(
             F.min_by("seq", "epoch_s").alias("seq"),
             F.max("epoch_s").alias("last_s"),
             *sums("n_events"),
         )
-        .withColumns({name: F.when(is_in_time, F.col(name)) for name in ("ended_s", "ended_seq")})
+        .select(
+            f"streak.{key}",
+            ending["epoch_s"].alias("ended_s"),
+            ending["seq"].alias("ended_seq"),
+            "*",
+        )
+        .drop("streak")
     )
 
 
-def _with_wait_starts(seconds: DataFrame, streak: Sequence[str], length_s: int) -> DataFrame:
-    """Add ``start_s``. Each start depends on the one before, which no window function can say."""
+def _with_wait_starts(seconds: DataFrame, length_s: int) -> DataFrame:
+    """Add ``start_s``. Each start depends on the one before, which no window function can say.
+
+    A streak is cut into blocks of time, in which each second points to the first one past its wait.
+    Following the pointers tells how a block ends for each way in which it can begin. Only those
+    summaries are folded from block to block.
+    """
+    block_s = _WAITS_PER_BLOCK * (length_s + 1)
+    in_block = Window.partitionBy("streak", "block").orderBy("offset_s")
+    n_covered = F.count("*").over(in_block.rangeBetween(Window.unboundedPreceding, length_s))
+    second = F.struct("epoch_s", "seq", "n_events", "next")
+    blocks = (
+        seconds.withColumn("block", floor_div("epoch_s", block_s))
+        .withColumn("offset_s", F.pmod("epoch_s", F.lit(block_s)))
+        .withColumn("next", n_covered.cast("int"))
+        .groupBy("streak", "block")
+        .agg(
+            F.sort_array(F.collect_list(second)).alias("seconds"),
+            F.count_if(F.col("offset_s") < length_s).cast("int").alias("n_early"),
+            (F.max("offset_s") >= block_s - length_s).alias("reaches_out"),
+        )
+    )
+    own = F.col("seconds")
+    beginnings = F.sequence(F.lit(0), F.least("n_early", F.size(own) - 1))
+
+    def is_free(epoch_s: Column, last_start_s: Column) -> Column:
+        return F.coalesce(elapsed(last_start_s, epoch_s) > length_s, F.lit(True))
+
+    def starts_from(first: Column) -> Column:
+        def follow(starts: Column, _: Column) -> Column:
+            following = F.get(own, F.element_at(starts, -1))["next"]
+            goes_on = following < F.size(own)
+            return F.when(goes_on, F.array_append(starts, following)).otherwise(starts)
+
+        return F.aggregate(F.slice(own, 2, _WAITS_PER_BLOCK), F.array(first), follow)
+
+    def summary(first: Column) -> Column:
+        last_start_s = own[F.array_max(starts_from(first))]["epoch_s"]
+        return F.struct(own[first]["epoch_s"].alias("first_s"), last_start_s.alias("last_start_s"))
+
+    def carry_on(carried: Column, block: Column) -> Column:
+        last_start_s = F.element_at(carried, -1)
+        way = F.get(F.filter(block["ways"], lambda way: is_free(way["first_s"], last_start_s)), 0)
+        return F.array_append(carried, F.coalesce(way["last_start_s"], last_start_s))
+
+    # A block with a gap at both of its edges is independent of the others.
+    bordering = blocks.where((F.col("n_early") > 0) | F.col("reaches_out"))
+    ways = F.struct("block", F.transform(beginnings, summary).alias("ways"))
+    nothing_yet = F.array(F.lit(None).cast("bigint"))
+    carries = (
+        bordering.select("streak", ways.alias("ways"))
+        .groupBy("streak")
+        .agg(F.sort_array(F.collect_list("ways")).alias("blocks"))
+        .withColumn("carried_s", F.aggregate("blocks", nothing_yet, carry_on))
+        .select("streak", F.inline(F.arrays_zip("blocks.block", "carried_s")))
+    )
+
+    carried_s = F.col("carried_s")
+    first = F.get(F.filter(beginnings, lambda at: is_free(own[at]["epoch_s"], carried_s)), 0)
+    continued = _wait(carried_s, F.slice(own, 1, F.coalesce(first, F.size(own))))
+    started = F.transform(
+        F.array_compact(starts_from(first)),
+        lambda at: _wait(own[at]["epoch_s"], F.slice(own, at + 1, own[at]["next"] - at)),
+    )
+    return (
+        blocks.join(carries, ["streak", "block"], "left")
+        .select("streak", F.inline(F.array_append(started, continued)))
+        .select("streak", "start_s", F.inline("seconds"))
+    )
 
-    def stamp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_streak, start_s = None, 0
-        for batch in batches:
-            starts = []
-            columns = (batch[name].to_pylist() for name in ("epoch_s", *streak))
-            for epoch_s, *row_streak in zip(*columns):
-                if row_streak != current_streak or epoch_s > start_s + length_s:
-                    current_streak, start_s = row_streak, epoch_s
-                starts.append(start_s)
-            yield batch.append_column("start_s", pa.array(starts, pa.int64()))
 
-    schema = seconds.withColumn("start_s", F.lit(None).cast("bigint")).schema
-    in_order = seconds.repartition(*streak).sortWithinPartitions(*streak, "epoch_s")
-    return in_order.mapInArrow(stamp, schema)
+def _wait(start_s: Column, seconds: Column) -> Column:
+    return F.struct(start_s.alias("start_s"), seconds.alias("seconds"))
 
 
 def merge_sessions(pieces: DataFrame, key: str, gap_s: int, measures: Sequence[str]) -> DataFrame:
@@ -135,7 +197,7 @@ def merge_sessions(pieces: DataFrame, key: str, gap_s: int, measures: Sequence[s
     return (
         pieces.groupBy(key, floor_div("start_s", gap_s + 1).alias("_stretch"))
         .agg(*whole)
-        .withColumn("_follows_gap", F.col("start_s") - active_until > gap_s)
+        .withColumn("_follows_gap", elapsed(active_until, "start_s") > gap_s)
         .withColumn("_session", F.count_if("_follows_gap").over(in_order))
         .groupBy(key, "_session")
         .agg(*whole)

@@ -15,29 +15,45 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY, HOUR, MINUTE, floor_div, floor_to
+from eventlens.functions.time import DAY, HOUR, MINUTE, floor_div
 
 _WINDOWS_PER_BLOCK = 2880
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows ``window_end - size_s <= time < window_end``, one ending every ``slide_s``."""
+    """Windows ``window_end - size_s <= time < window_end``, one starting every ``slide_s``.
+
+    An end that no bigint holds is null.
+    """
 
     size_s: int
     slide_s: int
 
     def __post_init__(self):
-        if not 0 < self.slide_s <= self.size_s or self.size_s % self.slide_s:
-            raise ValueError("the window size must be a positive multiple of the slide")
+        if not 0 < self.slide_s <= self.size_s:
+            raise ValueError("the slide must be positive and no longer than the window")
+
+    @property
+    def offset_s(self) -> int:
+        """How far each end lies past a multiple of the slide."""
+        return self.size_s % self.slide_s
 
     def first_end(self, epoch_s: Column | str) -> Column:
         """The end of the first window that holds ``epoch_s``."""
-        return floor_to(epoch_s, self.slide_s) + self.slide_s
+        return F.try_add(epoch_s, self.slide_s - self._since_end(epoch_s))
 
     def last_end(self, epoch_s: Column | str) -> Column:
         """The end of the last window that holds ``epoch_s``."""
-        return floor_to(epoch_s, self.slide_s) + self.size_s
+        return F.try_add(epoch_s, self.size_s - F.pmod(epoch_s, F.lit(self.slide_s)))
+
+    def latest_end_by(self, epoch_s: Column | str) -> Column:
+        """The end of the last window that has ended at ``epoch_s``."""
+        return F.try_subtract(epoch_s, self._since_end(epoch_s))
+
+    def _since_end(self, epoch_s: Column | str) -> Column:
+        in_slide = F.pmod(epoch_s, F.lit(self.slide_s))
+        return F.pmod(in_slide - self.offset_s, F.lit(self.slide_s)) if self.offset_s else in_slide
 
 
 LAST_HOUR = Windows(HOUR, 5 * MINUTE)
@@ -54,26 +70,29 @@ def window_counts(
 def count_spans(
     events: DataFrame, keys: Sequence[str], windows: Windows, weight: Column | None = None
 ) -> DataFrame:
-    """One span per key and slide that has events. An event adds its ``weight``, by default 1."""
+    """One span per key and range of windows. An event adds its ``weight``, by default 1.
+
+    An event whose last window has no end counts nowhere.
+    """
     cnt = F.count("*") if weight is None else F.sum(weight)
-    return (
-        events.groupBy(*keys, windows.first_end("epoch_s").alias("first_end"))
-        .agg(cnt.alias("cnt"))
-        .withColumn("last_end", F.col("first_end") + (windows.size_s - windows.slide_s))
-    )
+    ends = {"first_end": windows.first_end("epoch_s"), "last_end": windows.last_end("epoch_s")}
+    return events.withColumns(ends).groupBy(*keys, *ends).agg(cnt.alias("cnt"))
 
 
 def cut_at(ranges: DataFrame, windows: Windows, block_s: int) -> DataFrame:
     """Cut spans or runs so that none has window ends on both sides of a multiple of ``block_s``."""
-    starts = F.sequence(floor_to("first_end", block_s), "last_end", F.lit(block_s))
-    first_end = F.greatest("first_end", windows.first_end(F.col("_block") - 1))
-    last_end = F.least("last_end", floor_to(F.col("_block") + (block_s - 1), windows.slide_s))
-    return (
-        ranges.withColumn("_block", F.explode(starts))
-        .withColumns({"first_end": first_end, "last_end": last_end})
-        .where(F.col("first_end") <= F.col("last_end"))
-        .drop("_block")
-    )
+    block, first, last = F.col("_block"), F.col("first_end"), F.col("last_end")
+    first_block, last_block = floor_div(first, block_s), floor_div(last, block_s)
+    ends = {
+        "first_end": F.when(block == first_block, first).otherwise(
+            windows.first_end(block * block_s - 1)
+        ),
+        "last_end": F.when(block == last_block, last).otherwise(
+            windows.latest_end_by((block + 1) * block_s - 1)
+        ),
+    }
+    blocks = ranges.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+    return blocks.withColumns(ends).where(first <= last).drop("_block")
 
 
 def count_runs(
@@ -90,24 +109,27 @@ def count_runs(
     """
     block_s = block_s or max(windows.size_s, min(DAY, _WINDOWS_PER_BLOCK * windows.slide_s))
     sign = F.col("_sign")
-    edge = F.when(sign > 0, F.col("first_end")).otherwise(F.col("last_end") + windows.slide_s)
+    edge = F.when(sign > 0, F.col("first_end") - 1).otherwise(F.col("last_end"))
     edges = (
         cut_at(spans, windows, block_s)
         .withColumn("_sign", F.explode(F.lit([1, -1])))
         .select(
             *keys,
             floor_div("first_end", block_s).alias("_block"),
-            edge.alias("first_end"),
+            edge.alias("_after"),
             *((sign * F.col(measure)).alias(measure) for measure in measures),
         )
     )
-    in_order = Window.partitionBy(*keys, "_block").orderBy("first_end")
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_after")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = edges.select(
+    sums = edges.withColumns(
+        {"_until": F.lead("_after").over(in_order), **{m: F.sum(m).over(so_far) for m in measures}}
+    )
+    runs = sums.select(
         *keys,
-        "first_end",
-        (F.lead("first_end").over(in_order) - windows.slide_s).alias("last_end"),
-        *(F.sum(measure).over(so_far).alias(measure) for measure in measures),
+        windows.first_end("_after").alias("first_end"),
+        windows.latest_end_by("_until").alias("last_end"),
+        *measures,
     )
     is_counted = sum(F.abs(measure) for measure in measures) > 0
     return runs.where((F.col("first_end") <= F.col("last_end")) & is_counted)

@@ -27,6 +27,7 @@ class AdClicksByProvince(LiveJob):
 
     inputs = (AD_CLICKS,)
     result_table = COUNTS
+    rereads_batch = False
 
     window_s: int = LAST_HOUR.size_s
     slide_s: int = LAST_HOUR.slide_s
@@ -39,7 +40,10 @@ class AdClicksByProvince(LiveJob):
         return clicks.select("seq", "province", "epoch_s")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        upsert_window_counts(commit, set_aside(rows, commit, "epoch_s"), ["province"], self.windows)
+        upsert_window_counts(commit, self.usable(rows, commit), ["province"], self.windows)
+
+    def usable(self, clicks: DataFrame, commit: Commit) -> DataFrame:
+        return set_aside(clicks, commit, "epoch_s", until=self.windows.last_end("epoch_s"))
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,8 @@ class CappedAdClicks(AdClicksByProvince):
     Tables: counts, blacklist, leading_clicks, rejects.
     """
 
+    rereads_batch = True
+
     cap: int = DAILY_CAP
     zone: str = SHOP_ZONE
 
@@ -58,7 +64,7 @@ class CappedAdClicks(AdClicksByProvince):
         return clicks.drop("city")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        clicks = dated(set_aside(rows, commit, "epoch_s"), self.zone)
+        clicks = dated(self.usable(rows, commit), self.zone)
         is_attributed = F.isnotnull("user_id") & F.isnotnull("ad_id")
         leading = commit.table("leading_clicks", day_seconds())
         placed = commit.cached(self._place_among(leading, clicks.where(is_attributed)))

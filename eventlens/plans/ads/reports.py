@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR, SHOP_ZONE, local_day
+from eventlens.functions.time import HOUR, SHOP_ZONE, elapsed, local_day
 from eventlens.operators.joins import as_of_join
 from eventlens.operators.rows import having, top_n
 from eventlens.operators.skew import salted_join
@@ -109,7 +109,7 @@ def purchase_attribution(
     buys = having(behavior.where(did("buy")), "user_id", "epoch_s")
     buys = buys.select("seq", "user_id", "item_id", "epoch_s")
     ad_clicks = having(clicks, "ad_id").select("user_id", "seq", "epoch_s", "ad_id")
-    delay_s = F.col("epoch_s") - F.col("before.epoch_s")
+    delay_s = elapsed("before.epoch_s", "epoch_s")
     credit = {"click_seq": F.col("before.seq"), "ad_id": F.col("before.ad_id"), "delay_s": delay_s}
     return as_of_join(buys, ad_clicks, "user_id", F.col("epoch_s")).select(
         *buys.columns,

@@ -55,7 +55,7 @@ class QuarantineLines(Job):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         unusable = commit.cached(feeds.unusable_lines(rows))
-        quarantine(unusable, commit, once_per=["seq"])
+        quarantine(unusable, commit, once_per="seq")
         n_lines, n_rejected = F.count_if(F.isnull("reason")), F.count("reason")
         commit.table("feed_counts").replace(
             union_all([rows.select("feed"), unusable.select("feed", "reason")])
@@ -121,7 +121,7 @@ class PublishBehavior(Job):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         lines = feeds.format_lines(rows, FEEDS["behavior"])
-        quarantine(having(lines, "reason").drop("line"), commit, once_per=["seq"])
+        quarantine(having(lines, "reason").drop("line"), commit, once_per="seq")
         messages = lines.where(F.isnull("reason")).withColumn("topic", F.lit(self.topic))
         sent = commit.table("messages", "epoch_s")
         unsent = sent.unseen(messages.select("seq", "topic", "line", "epoch_s"), ["seq", "topic"])

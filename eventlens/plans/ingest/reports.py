@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import elapsed
 from eventlens.operators.lateness import with_clock
 from eventlens.operators.rows import having, union_all
 
@@ -19,7 +20,7 @@ def disorder_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
         having(log, "epoch_s").select(F.lit(log_no).alias("log_no"), "seq", "epoch_s")
         for log_no, log in enumerate(logs.values())
     )
-    lag_s = F.greatest(F.col("clock") - F.col("epoch_s"), F.lit(0))
+    lag_s = F.greatest(elapsed("epoch_s", "clock"), F.lit(0))
     return (
         with_clock(rows, keys=["log_no"])
         .groupBy("log_no")

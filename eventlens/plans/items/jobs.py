@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import day_seconds, floor_div, local_day
 from eventlens.job import Job
-from eventlens.operators.ranking import ITEM_LABEL, changelog, contenders, ranking_changes
+from eventlens.operators.ranking import ITEM_LABEL, changelog, contenders
 from eventlens.operators.rows import having, sums
 from eventlens.operators.windows import LAST_HOUR, Windows, count_spans
 from eventlens.plans.behavior import ACTIONS, action_counts
 from eventlens.plans.items.reports import TOP_ITEMS, item_views, rank_in_sql
-from eventlens.sinks.quarantine import quarantine
+from eventlens.sinks.changelog import append_changes
+from eventlens.sinks.quarantine import BAD_TIME, quarantine
 from eventlens.sinks.store import Commit, Periods, Store
 from eventlens.sources.feeds import FEEDS, accepted, parse, rejected
 from eventlens.sources.logs import BEHAVIOR, BEHAVIOR_TOPIC
-from eventlens.streaming.counts import (
-    COUNT_RUNS,
-    RANKINGS,
-    replace_leaderboards,
-    replace_rankings,
-    upsert_count_runs,
-)
+from eventlens.streaming.counts import RANKINGS, CountRuns, replace_leaderboards, replace_rankings
 from eventlens.streaming.live import LiveJob
 
 VIEWS_SQL = """
@@ -31,11 +26,11 @@ FROM behavior_stream
 WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
 """
 
-_LARGEST_BIGINT = 2**63 - 1
-
 
 @dataclass(frozen=True)
 class _ItemRanking(LiveJob):
+    rereads_batch = False
+
     window_s: int = LAST_HOUR.size_s
     slide_s: int = LAST_HOUR.slide_s
     n: int = TOP_ITEMS
@@ -44,9 +39,12 @@ class _ItemRanking(LiveJob):
     def windows(self) -> Windows:
         return Windows(self.window_s, self.slide_s)
 
+    @property
+    def counts(self) -> CountRuns:
+        return CountRuns(["item_id"], self.windows)
+
     def count(self, views: DataFrame, commit: Commit) -> Periods:
-        spans = count_spans(views, ["item_id"], self.windows)
-        return upsert_count_runs(commit, spans, "item_id", self.windows)
+        return self.counts.add(count_spans(views, ["item_id"], self.windows), commit)
 
 
 @dataclass(frozen=True)
@@ -64,14 +62,13 @@ class HotItems(_ItemRanking):
         feed = FEEDS["behavior"]
         delivered = commit.table("delivered", floor_div("appended_ms", 1000))
         messages = parse(delivered.unseen(rows.distinct(), ["shard", "msg_offset"]), feed)
-        farthest_s = _LARGEST_BIGINT - 2 * (self.window_s + commit.period_s)
-        has_no_window = F.when(~F.col("epoch_s").between(-farthest_s, farthest_s), "bad time")
+        has_no_window = F.when(self.windows.last_end("epoch_s").isNull(), BAD_TIME)
         messages = commit.cached(messages.withColumn("reason", F.coalesce("reason", has_no_window)))
 
         delivered.append(messages.select("shard", "msg_offset", "appended_ms"))
         quarantine(rejected(messages, feed), commit)
         periods = self.count(item_views(accepted(messages)), commit)
-        replace_rankings(commit, periods, "item_id", self.windows, self.n)
+        replace_rankings(commit, periods, self.counts, self.n)
         replace_leaderboards(commit, periods, "item_id", ITEM_LABEL)
 
 
@@ -91,15 +88,13 @@ class HotItemsSql(_ItemRanking):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         periods = self.count(rows, commit)
-        runs = commit.table(COUNT_RUNS).read(periods)
+        runs = self.counts.of_periods(commit, periods)
         ranked = rank_in_sql(contenders(runs, "item_id", self.windows, self.n), self.n)
-        rankings = commit.table(RANKINGS, "window_end")
-        replaced = rankings.read(periods, like=ranked)
-        rankings.replace(ranked, periods)
-        changes = ranking_changes(replaced, rankings.read(periods))
-        commit.table("changes", "window_end").append(
-            changes.withColumn("version", F.lit(commit.version))
-        )
+        commit.table(RANKINGS, "window_end").replace(ranked, periods)
+
+    def announce(self, commit: Commit) -> None:
+        if (changes := commit.changes(RANKINGS)) is not None:
+            append_changes(changes, commit, "changes")
 
 
 @dataclass(frozen=True)
@@ -117,7 +112,7 @@ class ItemChangelog(_ItemRanking):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         reranked = self.count(rows, commit)
-        replace_rankings(commit, reranked, "item_id", self.windows, self.n)
+        replace_rankings(commit, reranked, self.counts, self.n)
         log = commit.table("changelog", "window_end")
         periods = log.around(reranked, after_s=self.slide_s)
         rankings = commit.table(RANKINGS).read(log.around(periods, before_s=self.slide_s))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import HOUR, local_day, window_end
+from eventlens.functions.time import HOUR, elapsed, local_day, window_end
 from eventlens.operators.ranking import ITEM_LABEL, leaderboards, window_top_n
 from eventlens.operators.rows import having, top_n
 from eventlens.operators.windows import LAST_HOUR, Windows, count_runs, count_spans, window_counts
@@ -14,10 +14,19 @@ from eventlens.plans.behavior import did
 TOP_ITEMS = 5
 
 HOPPING_COUNTS_SQL = """
-SELECT item_id, unix_seconds(window.end) AS window_end, count(*) AS cnt
-FROM {behavior}
-WHERE behavior = 'pv' AND item_id IS NOT NULL
-GROUP BY item_id, window(timestamp_seconds(epoch_s), {size}, {slide})
+WITH spans AS (
+    SELECT
+        item_id,
+        try_add(epoch_s, {slide} - pmod(pmod(epoch_s, {slide}) - {size}, {slide})) AS first_end,
+        try_add(epoch_s, {size} - pmod(epoch_s, {slide})) AS last_end,
+        count(*) AS cnt
+    FROM {behavior}
+    WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+    GROUP BY ALL
+)
+SELECT item_id, window_end, sum(cnt) AS cnt
+FROM spans LATERAL VIEW explode(sequence(first_end, last_end, {slide})) AS window_end
+GROUP BY item_id, window_end
 """
 
 RANKING_SQL = """
@@ -41,8 +50,8 @@ def view_counts(behavior: DataFrame, windows: Windows = LAST_HOUR) -> DataFrame:
 
 
 def count_in_sql(behavior: DataFrame, windows: Windows = LAST_HOUR) -> DataFrame:
-    """``view_counts`` as SQL for analysts to adapt. Its cost grows with the overlap of windows."""
-    size, slide = f"{windows.size_s} seconds", f"{windows.slide_s} seconds"
+    """``view_counts`` as SQL for analysts to adapt. It counts per slide before it spreads."""
+    size, slide = windows.size_s, windows.slide_s
     return behavior.sparkSession.sql(HOPPING_COUNTS_SQL, behavior=behavior, size=size, slide=slide)
 
 
@@ -75,7 +84,7 @@ def trending_items(behavior: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
     """Per hour, the ``n`` items whose views rose most against the hour before."""
     hourly = item_views(behavior).groupBy("item_id", window_end()).agg(F.count("*").alias("cnt"))
     by_hour = Window.partitionBy("item_id").orderBy("window_end")
-    was_viewed = F.lag("window_end").over(by_hour) == F.col("window_end") - HOUR
+    was_viewed = elapsed(F.lag("window_end").over(by_hour), "window_end") == HOUR
     prev_cnt = F.when(was_viewed, F.lag("cnt").over(by_hour)).otherwise(0)
     rise = F.col("cnt") - F.col("prev_cnt")
     rising = hourly.withColumn("prev_cnt", prev_cnt).where(rise > 0)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.lateness import with_clock
+from eventlens.functions.time import elapsed, shifted
+from eventlens.operators.lateness import with_log_clock
 from eventlens.plans.logins import reports
 from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit
@@ -28,6 +29,8 @@ class _LoginMonitor(LiveJob):
 
 @dataclass(frozen=True)
 class _ConsecutiveFailures(_LoginMonitor):
+    alert_tables = ("warnings",)
+
     @abstractmethod
     def warnings(self, logins: DataFrame) -> DataFrame:
         """The warnings that ``logins`` give."""
@@ -44,7 +47,7 @@ class LoginFailPairs(_ConsecutiveFailures):
     """Warn when a user fails twice in a row within the time limit.
 
     A late login takes its true place, and may add a warning or withdraw one.
-    Tables: warnings, history, rejects.
+    Tables: warnings, warnings_changes, history, rejects.
     """
 
     def warnings(self, logins: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ class LoginFailRuns(_ConsecutiveFailures):
     """Warn when a user fails n times in a row in less than the time limit.
 
     A late login takes its true place, and may add a warning or withdraw one.
-    Tables: warnings, history, rejects.
+    Tables: warnings, warnings_changes, history, rejects.
     """
 
     within_s: int = 5
@@ -71,10 +74,12 @@ class LoginFailBursts(_LoginMonitor):
     """Warn once per watch, opened by a failure, that sees n failures and no other outcome.
 
     A warning comes when the log's clock has passed the end of its watch. A late login takes its
-    true place, and may shift all of the user's later watches.
-    Tables: warnings, warnings_waiting, watches, history, rejects.
+    true place, and may shift the user's watches up to their next pause.
+    Tables: warnings, warnings_changes, warnings_waiting, watches, history, rejects.
     """
 
+    alert_tables = ("warnings",)
+
     n: int = 2
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
@@ -83,7 +88,7 @@ class LoginFailBursts(_LoginMonitor):
         revision = Revision(history, logins, ["user_id"], ahead_s=self.within_s, chained=True)
         events = revision.events_resuming(
             watches,
-            end_s=F.coalesce("ended_s", F.col("start_s") + self.within_s),
+            end_s=F.coalesce("ended_s", shifted("start_s", self.within_s)),
             first_event={"epoch_s": F.col("start_s"), "login_state": F.lit("fail")},
         )
         revised = commit.cached(reports.fail_watches(events, self.within_s))
@@ -92,7 +97,7 @@ class LoginFailBursts(_LoginMonitor):
         revision.publish_when_due(
             commit.table("warnings", "first_fail_s"),
             reports.fail_bursts(revised, self.n, self.within_s),
-            is_due=F.col("first_fail_s") + self.within_s < clock,
+            is_due=shifted("first_fail_s", self.within_s) < clock,
         )
 
     def flush(self, commit: Commit) -> None:
@@ -113,15 +118,15 @@ class LoginFailRunsOnTime(_LoginMonitor):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         clock, new_clock = advance_clock(rows, commit)
-        is_late = F.coalesce(F.col("clock") - F.col("epoch_s") > self.wait_s, F.lit(False))
-        clocked = commit.cached(with_clock(rows, clock))
+        is_late = F.coalesce(elapsed("epoch_s", "clock") > self.wait_s, F.lit(False))
+        clocked = commit.cached(with_log_clock(rows, clock))
         commit.table("late", "epoch_s").append(clocked.where(is_late))
         on_time = set_aside(clocked.where(~is_late).drop("clock"), commit, "user_id", "epoch_s")
 
         recent = commit.table("recent")
         logins = on_time.unionByName(recent.read(like=on_time))
         self._append_warnings(logins, commit, clock, new_clock)
-        needed_until = F.col("epoch_s") + (self.within_s + self.wait_s)
+        needed_until = shifted("epoch_s", self.within_s + self.wait_s)
         recent.replace(logins.where(needed_until >= F.lit(new_clock)))
 
     def flush(self, commit: Commit) -> None:
@@ -132,6 +137,6 @@ class LoginFailRunsOnTime(_LoginMonitor):
     def _append_warnings(
         self, logins: DataFrame, commit: Commit, clock: int | None, new_clock: int | None
     ) -> None:
-        is_final = passed_between(F.col("last_fail_s") + self.wait_s, clock, new_clock)
+        is_final = passed_between(shifted("last_fail_s", self.wait_s), clock, new_clock)
         warnings = reports.fail_runs(logins, self.n, self.within_s).where(is_final)
         commit.table("warnings", "last_fail_s").append(warnings)

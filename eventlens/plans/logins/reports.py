@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import elapsed
 from eventlens.operators.graphs import connected_components
 from eventlens.operators.rows import having, union_all
 from eventlens.operators.sequences import consecutive, streak_members, waits
@@ -83,7 +84,7 @@ def takeover_suspects(logins: DataFrame, min_fails: int = 3, within_s: int = 5)
             F.max("fail_s").alias("last_fail_s"),
         )
         .where(F.col("n_fails") >= min_fails)
-        .where(F.col("epoch_s") - F.col("last_fail_s") < within_s)
+        .where(elapsed("last_fail_s", "epoch_s") < within_s)
         .drop("last_fail_s")
     )
     position = F.struct(*EVENT_ORDER)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import equals_any_case
 from eventlens.functions.time import HOUR, floor_div
-from eventlens.operators.windows import Windows
+from eventlens.operators.windows import Windows, count_spans
 from eventlens.plans.marketing.reports import TOTAL
 from eventlens.sinks.quarantine import set_aside
-from eventlens.sinks.store import Commit
+from eventlens.sinks.store import Commit, Store
 from eventlens.sources.logs import MARKETING
-from eventlens.streaming.counts import COUNTS, upsert_window_counts
+from eventlens.streaming.counts import COUNT_RUNS, CountRuns
 from eventlens.streaming.live import LiveJob
 
 
@@ -20,23 +20,27 @@ from eventlens.streaming.live import LiveJob
 class MarketingByChannel(LiveJob):
     """Promotion events per channel, behavior and sliding window, without uninstalls in any case.
 
-    Tables: counts, rejects.
+    Tables: count_runs, in which a row adds its count to the windows first_end to last_end; rejects.
     """
 
     inputs = (MARKETING,)
-    result_table = COUNTS
+    result_table = COUNT_RUNS
+    rereads_batch = False
 
     window_s: int = HOUR
     slide_s: int = 5
 
+    @property
+    def counts(self) -> CountRuns:
+        return CountRuns(["channel", "behavior"], Windows(self.window_s, self.slide_s))
+
     def update(self, rows: DataFrame, commit: Commit) -> None:
         events = self.promotions(set_aside(rows, commit, "epoch_ms"))
-        upsert_window_counts(
-            commit,
-            events.withColumn("epoch_s", floor_div("epoch_ms", 1000)),
-            ["channel", "behavior"],
-            Windows(self.window_s, self.slide_s),
-        )
+        events = events.withColumn("epoch_s", floor_div("epoch_ms", 1000))
+        self.counts.add(count_spans(events, self.counts.keys, self.counts.windows), commit)
+
+    def result(self, store: Store) -> DataFrame:
+        return self.counts.per_window(store)
 
     def promotions(self, events: DataFrame) -> DataFrame:
         """The events to count, with the channel and behavior to count them under."""
@@ -47,7 +51,7 @@ class MarketingByChannel(LiveJob):
 class MarketingTotal(MarketingByChannel):
     """Promotion events of all channels per sliding window, without those spelt UNINSTALL.
 
-    Tables: counts, rejects.
+    Tables: count_runs, in which a row adds its count to the windows first_end to last_end; rejects.
     """
 
     def promotions(self, events: DataFrame) -> DataFrame:

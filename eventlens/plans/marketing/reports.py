@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import equals_any_case
-from eventlens.functions.time import floor_div
+from eventlens.functions.time import floor_div, shifted
 from eventlens.operators.rows import having
 from eventlens.operators.skew import salted_join
 from eventlens.plans.behavior import did
@@ -43,7 +43,7 @@ def channel_buyers(marketing: DataFrame, behavior: DataFrame) -> DataFrame:
         F.min(F.struct("epoch_ms", F.isnull("channel"), "channel")).alias("install")
     )
     buys = salted_join(behavior.where(did("buy")), first_installs, ["user_id"], "seq")
-    is_after_install = F.col("epoch_s") > floor_div(F.col("install.epoch_ms") - 1, 1000)
+    is_after_install = F.col("epoch_s") > floor_div(shifted("install.epoch_ms", -1), 1000)
     buyers = buys.where(is_after_install).groupBy("user_id").count()
     return (
         first_installs.join(buyers, "user_id", "left")

@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import MINUTE
+from eventlens.functions.time import MINUTE, floor_div, shifted
 from eventlens.plans.orders import reports
+from eventlens.sinks.changelog import append_changes, netted
 from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit, Store
 from eventlens.sources.logs import ORDERS
 from eventlens.streaming.live import LiveJob, advance_clock
 from eventlens.streaming.revision import Revision, release_waiting
 
+_N_PARTS = 4096
+
 
 @dataclass(frozen=True)
 class _OrderMonitor(LiveJob):
@@ -30,9 +33,12 @@ class OrderPayChecks(_OrderMonitor):
 
     An unpaid order waits until its deadline and is then a timeout. A pay that arrives late but was
     made in time moves it to the paid orders.
-    Tables: paid, timeouts, timeouts_waiting, history, rejects.
+    Tables: paid, timeouts, timeouts_changes, timeouts_waiting, history, rejects.
     """
 
+    alert_tables = ("timeouts",)
+    shown_tables = ("paid", "timeouts")
+
     def update(self, rows: DataFrame, commit: Commit) -> None:
         events = reports.creates_and_pays(set_aside(rows, commit, "order_id", "epoch_s"))
         history = commit.table("history", "epoch_s")
@@ -55,69 +61,73 @@ class OrderPayChecks(_OrderMonitor):
 class OrderStatus(_OrderMonitor):
     """One current row per order: paid in time, paid late, not paid, or paid without a create.
 
-    An order shows as a timeout from its create until a pay arrives.
+    An order shows as a timeout from its create until a pay arrives. Rows are filed by ranges of
+    ids_per_part order ids. Where ids rise with time, a batch thus reads and rewrites few ranges.
     Tables: status, and the same rows split into successes and problems; rejects.
     """
 
     result_table = "status"
+    rereads_batch = False
+
+    ids_per_part: int = 100_000
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         def combine(both: DataFrame) -> DataFrame:
             earliest = (F.min(name).alias(name) for name in ("create_s", "pay_s"))
             return reports.with_status(both.groupBy("order_id").agg(*earliest), self.limit_s)
 
-        first_event_s = F.least("create_s", "pay_s")
-        status = commit.table("status", first_event_s)
+        place = F.pmod(floor_div("order_id", self.ids_per_part), F.lit(_N_PARTS)) * commit.period_s
+        status = commit.table("status", place)
         arrived = reports.milestones(set_aside(rows, commit, "order_id", "epoch_s"))
-        arrived = reports.with_status(arrived, self.limit_s)
-        known = status.periods_with(lambda stored: stored.join(arrived, "order_id", "left_semi"))
-        status.merge(arrived, combine, also=known)
-        periods = status.changed
-        for name, outcomes in _by_success(status.read(periods)).items():
-            commit.table(name, first_event_s).replace(outcomes, periods)
+        status.merge(reports.with_status(arrived, self.limit_s), combine)
+        parts = status.changed
+        for name, outcomes in _by_success(status.read(parts)).items():
+            commit.table(name, place).replace(outcomes, parts)
 
 
 @dataclass(frozen=True)
 class OrderOutcomes(_OrderMonitor):
-    """Announce each outcome once the clock is wait_s past it, and never take it back.
+    """Announce each outcome as event time passes, and append corrections for late rows.
 
-    The result is exact if no event is further out of order than that. One that is still gets its
-    outcome, from what is known by then, and is also copied to the table late for review.
-    Tables: successes, problems, pending, late, rejects.
+    A pay is announced at once, and a timeout when the clock is wait_s past its deadline. The wait
+    only saves corrections: the outcomes that stand in the end are exact however late rows come.
+    Tables: successes and problems, which only grow, with is_add false for a withdrawal; outcomes,
+    those that stand; outcomes_waiting, history, rejects.
     """
 
+    result_table = "outcomes"
+
     wait_s: int = MINUTE
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        old_horizon, horizon = (F.lit(clock) - self.wait_s for clock in advance_clock(rows, commit))
-        arrived = reports.creates_and_pays(set_aside(rows, commit, "order_id", "epoch_s"))
-        commit.table("late", "epoch_s").append(arrived.where(F.col("epoch_s") < old_horizon))
-
-        pending = commit.table("pending")
-        events = commit.cached(arrived.unionByName(pending.read(like=arrived)))
-        is_settled = F.col("epoch_s") < horizon
-        outcomes = commit.cached(reports.outcomes(events.where(is_settled), self.limit_s))
-        is_decided = F.col("decided_s") < horizon
-        self._announce(outcomes.where(is_decided), commit)
-
-        # Of a wait that is still under way, only the create that started it is needed again.
-        open_waits = outcomes.where(~is_decided).withColumns(
-            {"event_type": F.lit("create"), "epoch_s": F.col("decided_s") - self.limit_s}
+        deadline_s = F.try_add("epoch_s", F.when(reports.is_create(), self.limit_s).otherwise(0))
+        usable = set_aside(rows, commit, "order_id", "epoch_s", until=deadline_s)
+        history, standing = commit.table("history", "epoch_s"), commit.table("outcomes", "first_s")
+        revision = Revision(
+            history, reports.creates_and_pays(usable), ["order_id"], 0, self.limit_s, chained=True
         )
-        pending.replace(events.where(~is_settled).unionByName(open_waits.select(*events.columns)))
+        events = revision.events_resuming(
+            standing,
+            end_s=F.col("decided_s"),
+            first_event={"event_type": F.lit("create"), "epoch_s": F.col("first_s")},
+        )
+        outcomes = commit.cached(reports.outcomes(events, self.limit_s))
+        _, clock = advance_clock(rows, commit)
+        is_timeout = F.col("result_state") == reports.TIMEOUT
+        is_due = ~is_timeout | (shifted("decided_s", self.wait_s) < clock)
+        revision.publish_when_due(standing, outcomes, is_due)
 
     def flush(self, commit: Commit) -> None:
-        pending = commit.table("pending")
-        self._announce(commit.cached(reports.outcomes(pending.read(), self.limit_s)), commit)
-        pending.clear()
+        release_waiting(commit.table("outcomes", "first_s"))
 
-    def result(self, store: Store) -> DataFrame:
-        return store.read("successes").unionByName(store.read("problems"))
+    def announce(self, commit: Commit) -> None:
+        if (changes := commit.changes("outcomes")) is not None:
+            # An earlier create that leaves the outcome as it was is no news.
+            for name, rows in _by_success(netted(changes.drop("first_s"))).items():
+                append_changes(rows, commit, name)
 
-    @staticmethod
-    def _announce(outcomes: DataFrame, commit: Commit) -> None:
-        for name, rows in _by_success(outcomes).items():
-            commit.table(name, "decided_s").append(rows)
+    def result(self, store: Store) -> DataFrame:
+        return super().result(store).drop("first_s")
 
 
 def _by_success(outcomes: DataFrame) -> dict[str, DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import MINUTE, floor_to, local_day, window_end
+from eventlens.functions.time import MINUTE, elapsed, local_day, shifted, window_end
 from eventlens.operators.rows import add_counts, having
 from eventlens.operators.sequences import followed_by, waits
 from eventlens.operators.windows import Windows, per_window
@@ -42,8 +42,9 @@ def pay_checks(orders: DataFrame, limit_s: int = PAY_LIMIT_S) -> DataFrame:
 
 def as_pay_checks(creates: DataFrame, limit_s: int) -> DataFrame:
     """Put into words whether each create ``is_followed`` by a pay."""
-    deadline_s = F.col("epoch_s") + limit_s
-    timeout = F.concat(F.lit(TIMEOUT_AT), (deadline_s.cast("decimal(19)") * 1000).cast("string"))
+    deadline_s = shifted("epoch_s", limit_s)
+    deadline_ms = (F.col("epoch_s").cast("decimal(19)") + limit_s) * 1000
+    timeout = F.concat(F.lit(TIMEOUT_AT), deadline_ms.cast("string"))
     state = F.when(F.col("is_followed"), PAID).otherwise(timeout)
     return creates.select(
         "seq", "order_id", state.alias("result_state"), deadline_s.alias("deadline_s")
@@ -67,7 +68,7 @@ def with_status(order_milestones: DataFrame, limit_s: int = PAY_LIMIT_S) -> Data
     state = (
         F.when(F.isnull("pay_s"), TIMEOUT)
         .when(F.isnull("create_s"), PAID_WITHOUT_CREATE)
-        .when(F.col("pay_s") < F.col("create_s") + limit_s, PAID_IN_TIME)
+        .when(elapsed("create_s", "pay_s") < limit_s, PAID_IN_TIME)
         .otherwise(PAID_LATE)
     )
     return order_milestones.withColumn("result_state", state)
@@ -78,28 +79,30 @@ def outcomes(orders: DataFrame, limit_s: int = PAY_LIMIT_S) -> DataFrame:
 
     A create starts a wait unless one is under way. A pay ends the wait, and otherwise its deadline
     does. So an order that is paid too late gives a timeout and then a pay without a create.
+    ``first_s`` is the time of the create that started the wait, or else that of the pay.
     """
     events = creates_and_pays(orders).select("seq", "order_id", "event_type", "epoch_s")
     creates_first = ["epoch_s", "event_type", "seq"]
     deadlines = waits(events, "order_id", is_create(), limit_s, creates_first).select(
         F.coalesce("ended_seq", "seq").alias("seq"),
         "order_id",
-        (F.col("start_s") + limit_s).alias("deadline_s"),
+        "start_s",
+        shifted("start_s", limit_s).alias("deadline_s"),
     )
     pays = events.where(is_pay()).select("seq", "order_id", F.col("epoch_s").alias("pay_s"))
-    return as_outcomes(deadlines.join(pays, ["seq", "order_id"], "full"))
-
-
-def as_outcomes(decisions: DataFrame) -> DataFrame:
-    """Put into words what came of a ``deadline_s`` and a ``pay_s``, one of which may be null."""
     state = (
         F.when(F.isnull("pay_s"), TIMEOUT)
         .when(F.isnull("deadline_s"), PAID_WITHOUT_CREATE)
         .when(F.col("pay_s") < F.col("deadline_s"), PAID_IN_TIME)
         .otherwise(PAID_LATE)
     )
-    decided_s = F.coalesce("pay_s", "deadline_s").alias("decided_s")
-    return decisions.select("seq", "order_id", decided_s, state.alias("result_state"))
+    return deadlines.join(pays, ["seq", "order_id"], "full").select(
+        "seq",
+        "order_id",
+        F.coalesce("pay_s", "deadline_s").alias("decided_s"),
+        state.alias("result_state"),
+        F.coalesce("start_s", "pay_s").alias("first_s"),
+    )
 
 
 def hourly_outcomes(orders: DataFrame, limit_s: int = PAY_LIMIT_S) -> DataFrame:
@@ -119,12 +122,12 @@ def hourly_outcomes(orders: DataFrame, limit_s: int = PAY_LIMIT_S) -> DataFrame:
 def open_orders_by_minute(orders: DataFrame, limit_s: int = PAY_LIMIT_S) -> DataFrame:
     """The number of orders that are created, unpaid and not yet timed out at each full minute."""
     minutes = Windows(MINUTE, MINUTE)
-    closed_s = F.least("pay_s", F.col("create_s") + limit_s)
+    closed_s = F.least("pay_s", shifted("create_s", limit_s))
     spans = (
         having(milestones(orders), "create_s")
         .groupBy(
-            minutes.first_end(F.col("create_s") - 1).alias("first_end"),
-            floor_to(closed_s - 1, MINUTE).alias("last_end"),
+            minutes.first_end(shifted("create_s", -1)).alias("first_end"),
+            minutes.latest_end_by(shifted(closed_s, -1)).alias("last_end"),
         )
         .agg(F.count("*").alias("cnt"))
         .where(F.col("first_end") <= F.col("last_end"))
@@ -135,7 +138,7 @@ def open_orders_by_minute(orders: DataFrame, limit_s: int = PAY_LIMIT_S) -> Data
 def pay_delay_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Daily percentiles of the time from create to pay, to within ``1 / accuracy`` in rank."""
     quantiles = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
-    delay_s = F.col("pay_s") - F.col("create_s")
+    delay_s = elapsed("create_s", "pay_s")
     estimates = F.percentile_approx(delay_s, list(quantiles.values()), accuracy)
     return (
         milestones(orders)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import shifted
 from eventlens.job import Job
 from eventlens.operators.joins import Tolerance
 from eventlens.operators.rows import union_all
@@ -69,11 +70,14 @@ class ReconcilePayments(_LiveMatching):
 
     A row without a partner waits until the other log's clock has passed its time limit. A late row
     takes its true place and may change who is matched with whom.
-    Tables: matches, unmatched_pays and unmatched_receipts (each with _waiting), history, rejects.
+    Tables: matches; unmatched_pays and unmatched_receipts, each with _changes and _waiting;
+    history, rejects.
     """
 
+    alert_tables = ("unmatched_pays", "unmatched_receipts")
+    shown_tables = ("matches", *alert_tables)
+
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        rows = commit.cached(rows)
         matches = _table_of(reports.MATCHED, commit)
         revision = Revision(
             commit.table("history", "epoch_s"),
@@ -97,8 +101,8 @@ class ReconcilePayments(_LiveMatching):
         )
         revision.publish(matches, results.where(F.col("status") == reports.MATCHED))
         for status, other_log, waits_until in (
-            (reports.UNMATCHED_PAY, RECEIPTS, F.col("pay_s") + self.after_s),
-            (reports.UNMATCHED_RECEIPT, ORDERS, F.col("receipt_s") + self.before_s),
+            (reports.UNMATCHED_PAY, RECEIPTS, shifted("pay_s", self.after_s)),
+            (reports.UNMATCHED_RECEIPT, ORDERS, shifted("receipt_s", self.before_s)),
         ):
             _, clock = advance_clock(other_log.among(rows), commit, f"{other_log.name}_clock")
             unmatched = results.where(F.col("status") == status)

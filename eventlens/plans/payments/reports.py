@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import empty_to_null
+from eventlens.functions.time import elapsed
 from eventlens.operators import joins
 from eventlens.operators.graphs import with_degrees
 from eventlens.operators.joins import Tolerance
@@ -130,7 +131,7 @@ def settlement(
     status = (
         F.when(F.isnull("epoch_s"), "unpaid")
         .when(F.isnull("fit"), "no receipt")
-        .when(F.col("epoch_s") >= F.col("create_s") + limit_s, "settled late")
+        .when(elapsed("create_s", "epoch_s") >= limit_s, "settled late")
         .otherwise("settled")
     )
     created = checkpointed(created.withColumn("seq", F.col("order_id")))
@@ -154,7 +155,7 @@ def receipt_lags(
     """
     pay_times = payments(orders).select("tx_id", "seq", "epoch_s")
     nearby = joins.as_of_join(having(receipts, "epoch_s"), pay_times, "tx_id", F.col("epoch_s"))
-    behind, ahead = (F.col("epoch_s") - F.col(f"{side}.epoch_s") for side in ("before", "after"))
+    behind, ahead = (elapsed(f"{side}.epoch_s", "epoch_s") for side in ("before", "after"))
     nearest = F.when(-ahead < behind, ahead).otherwise(F.coalesce(behind, ahead))
     histogram = nearby.groupBy("pay_channel", nearest.alias("lag_s")).count()
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY
-from eventlens.operators.rows import having, union_all
-from eventlens.plans.ads.reports import DAILY_CAP, blacklist
+from eventlens.functions.time import DAY, day_seconds
+from eventlens.operators.rows import add_counts, having, union_all, with_keys
+from eventlens.plans.ads.reports import CAP_KEY, DAILY_CAP, blacklist, dated
 from eventlens.plans.logins.reports import attempts, fail_pairs
 from eventlens.plans.orders.reports import PAID, PAY_LIMIT_S, creates_and_pays, pay_checks
 from eventlens.sinks.store import Commit
@@ -27,11 +27,13 @@ class RiskAlerts(LiveJob):
 
     The three monitors share one streaming query, so they start, stop and resume together. A late
     event takes its true place, and may add an alert or withdraw one.
-    Tables: alerts, alerts_waiting (unpaid orders before their deadline) and a history per kind.
+    Tables: alerts, alerts_changes, alerts_waiting (unpaid orders before their deadline),
+    click_counts, and a history per kind.
     """
 
     inputs = (AD_CLICKS, LOGINS, ORDERS)
     result_table = "alerts"
+    alert_tables = ("alerts",)
 
     cap: int = DAILY_CAP
     fail_within_s: int = 2
@@ -48,7 +50,6 @@ class RiskAlerts(LiveJob):
         )
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        rows = commit.cached(rows)
         self._watch_clicks(AD_CLICKS.among(rows), commit)
         self._watch_logins(LOGINS.among(rows), commit)
         self._watch_orders(ORDERS.among(rows), commit)
@@ -57,7 +58,14 @@ class RiskAlerts(LiveJob):
         release_waiting(commit.table("alerts", "alert_s"))
 
     def _watch_clicks(self, clicks: DataFrame, commit: Commit) -> None:
-        revision = _revise(commit, BLACKLIST, clicks, "user_id", back_s=DAY)
+        # Earlier clicks are read again only for those who are over the cap with this batch.
+        counts = commit.table("click_counts", day_seconds())
+        figures = F.count("*").alias("cnt"), F.min("epoch_s").alias("epoch_s")
+        arrived = commit.cached(dated(clicks).groupBy(*CAP_KEY).agg(*figures))
+        counts.append(arrived.drop("epoch_s"), add_counts)
+        totals = add_counts(with_keys(counts.read(counts.changed), arrived, CAP_KEY))
+        over_cap = with_keys(arrived, totals.where(F.col("cnt") > self.cap), CAP_KEY)
+        revision = _revise(commit, BLACKLIST, clicks, "user_id", DAY, commit.cached(over_cap))
         alerts = _as_alerts(blacklist(revision.events, self.cap), BLACKLIST, "user_id", "epoch_s")
         revision.publish(commit.table("alerts", "alert_s"), alerts)
 
@@ -76,10 +84,18 @@ class RiskAlerts(LiveJob):
         revision.publish_when_due(commit.table("alerts", "alert_s"), alerts, is_due)
 
 
-def _revise(commit: Commit, kind: str, events: DataFrame, subject: str, back_s: int) -> Revision:
-    keyed = events.withColumns({"kind": F.lit(kind), "subject_id": F.col(subject)})
+def _revise(
+    commit: Commit,
+    kind: str,
+    events: DataFrame,
+    subject: str,
+    back_s: int,
+    deciding: DataFrame | None = None,
+) -> Revision:
+    key = {"kind": F.lit(kind), "subject_id": F.col(subject)}
     history = commit.table(f"{kind}-history", "epoch_s")
-    return Revision(history, keyed, ["kind", "subject_id"], back_s)
+    deciding = None if deciding is None else deciding.withColumns(key)
+    return Revision(history, events.withColumns(key), list(key), back_s, deciding=deciding)
 
 
 def _as_alerts(findings: DataFrame, kind: str, subject: str, time: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """The live job that cuts shoppers' activity into visits."""
 
+import math
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import MINUTE
-from eventlens.operators.rows import having
+from eventlens.functions.time import DAY, MINUTE, floor_div, shifted
+from eventlens.operators.rows import having, without_keys
 from eventlens.operators.sequences import merge_sessions
 from eventlens.plans.behavior import did
-from eventlens.sinks.store import Commit
+from eventlens.sinks.store import Commit, Table
 from eventlens.sources.logs import BEHAVIOR
 from eventlens.streaming.live import LiveJob
 
@@ -25,6 +28,7 @@ class UserSessions(LiveJob):
 
     inputs = (BEHAVIOR,)
     result_table = "sessions"
+    rereads_batch = False
 
     gap_s: int = 30 * MINUTE
 
@@ -39,15 +43,37 @@ class UserSessions(LiveJob):
         )
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        def within_reach(stored: DataFrame) -> DataFrame:
-            reach = rows.groupBy("user_id").agg((F.min("start_s") - self.gap_s).alias("from_s"))
-            reach = commit.cached(reach)
-            recent = stored.where(F.col("end_s") >= F.lit(reach.agg(F.min("from_s")).first()[0]))
-            return recent.join(reach, "user_id").where(F.col("end_s") >= F.col("from_s"))
-
         sessions = commit.table("sessions", "end_s")
-        sessions.merge(
-            rows,
-            lambda both: merge_sessions(both, "user_id", self.gap_s, ["n_events", "views", "buys"]),
-            also=sessions.periods_with(within_reach),
+        arrived = self._merged(rows)
+        if not sessions.periods:
+            sessions.append(arrived)
+            return
+
+        # Only the sessions that a new row touches are merged again. The others are copied.
+        touched = commit.cached(self._touched(sessions, commit.cached(arrived)))
+        merged = commit.cached(self._merged(touched.unionByName(arrived)))
+        periods = sessions.periods_of(touched)
+        untouched = without_keys(sessions.read(periods), touched, ["user_id", "start_s"])
+        sessions.replace(untouched, periods)
+        sessions.append(merged)
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
+        return merge_sessions(pieces, "user_id", self.gap_s, ["n_events", "views", "buys"])
+
+    def _touched(self, sessions: Table, arrived: DataFrame) -> DataFrame:
+        def overlaps(from_s: Column | int, to_s: Column | int) -> Column:
+            return (F.col("end_s") >= from_s) & (F.col("start_s") <= to_s)
+
+        reach = arrived.select(
+            "user_id",
+            shifted("start_s", -self.gap_s).alias("from_s"),
+            shifted("end_s", self.gap_s).alias("to_s"),
         )
+
+        # One range of time per day of the batch lets the scan skip the files of all other times.
+        day = floor_div(sessions.period("from_s"), math.ceil(DAY / sessions.commit.period_s))
+        ranges = reach.groupBy(day).agg(F.min("from_s"), F.max("to_s")).collect()
+        in_any = reduce(operator.or_, (overlaps(*span) for _, *span in ranges), F.lit(False))
+        near = sessions.read().where(in_any)
+        pairs = near.join(reach, "user_id").where(overlaps(F.col("from_s"), F.col("to_s")))
+        return pairs.select(*near.columns).distinct()

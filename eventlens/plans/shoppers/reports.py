@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import DAY, local_day
+from eventlens.functions.time import DAY, local_day, shifted
 from eventlens.operators.baskets import top_partners
 from eventlens.operators.rows import having, sums
 from eventlens.operators.sequences import followed_by
@@ -44,7 +44,7 @@ def purchase_funnel(behavior: DataFrame) -> DataFrame:
 def abandoned_carts(behavior: DataFrame, within_s: int = DAY) -> DataFrame:
     """Cart additions that no buy of the item follows in time, and whether that time is over."""
     events = having(behavior, "user_id", "item_id", "epoch_s").drop("category_id")
-    expired = F.col("epoch_s") + within_s <= events.agg(F.max("epoch_s")).scalar()
+    expired = F.col("epoch_s") <= events.agg(shifted(F.max("epoch_s"), -within_s)).scalar()
     return (
         followed_by(events, ["user_id", "item_id"], did("cart"), did("buy"), within_s)
         .where(~F.col("is_followed"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.job import Job
 from eventlens.operators.rows import having
 from eventlens.plans.behavior import ACTIONS, action_counts
+from eventlens.session import shuffle_partitions
 from eventlens.sinks.store import Commit
 from eventlens.sources.logs import BEHAVIOR
 
@@ -24,10 +25,14 @@ def learn_centres(points: DataFrame, k: int) -> DataFrame:
     """The ``centre`` of each ``segment``, numbered from the least to the most active.
 
     Many users share a point, so each distinct point is clustered once, with their number as weight.
+    The points are put in a fixed order, so the seed picks the same ones however the log is stored.
     """
     centres = []
     if not points.isEmpty():
-        weighted = points.groupBy("point").count().withColumn("features", array_to_vector("point"))
+        distinct = points.groupBy("point").count().repartition(shuffle_partitions(points), "point")
+        weighted = distinct.sortWithinPartitions("point").withColumn(
+            "features", array_to_vector("point")
+        )
         model = KMeans(k=k, weightCol="count", seed=1, maxIter=50, tol=5e-3).fit(weighted)
         centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     listed = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("segment", "centre")

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _SMALLEST_FILTER_WORDS = 1 << 14
 class _LiveTraffic(LiveJob):
     inputs = (BEHAVIOR,)
     result_table = "counts"
+    rereads_batch = False
 
     window_s: int = HOUR
 
@@ -32,8 +34,8 @@ class _LiveTraffic(LiveJob):
         return behavior.where(is_page_view()).select("seq", "user_id", "epoch_s")
 
     def window_visits(self, rows: DataFrame, commit: Commit) -> DataFrame:
-        usable = set_aside(rows, commit, "user_id", "epoch_s")
-        return usable.select(window_end(size_s=self.window_s), "user_id")
+        end = window_end(size_s=self.window_s)
+        return set_aside(rows, commit, "user_id", "epoch_s", until=end).select(end, "user_id")
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,9 @@ class PageViews(_LiveTraffic):
         return super().prepare(behavior).drop("user_id")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        views = set_aside(rows, commit, "epoch_s")
-        counts = views.groupBy(window_end(size_s=self.window_s)).agg(F.count("*").alias("cnt"))
+        end = window_end(size_s=self.window_s)
+        views = set_aside(rows, commit, "epoch_s", until=end)
+        counts = views.groupBy(end).agg(F.count("*").alias("cnt"))
         commit.table("counts", "window_end").merge(as_metric(counts, "pv"), add_counts)
 
 
@@ -139,35 +142,44 @@ class CategoryReach(Job):
 class NewVisitors(Job):
     """Visitors and first-time visitors per day, remembering past visitors only in Bloom filters.
 
-    Run it on whole days. A day is reported once; late views only add to the filters. A new visitor
-    may be taken for a returning one, never the reverse.
-    Tables: days, filters.
+    A day stays open, and further runs add to it, until a run names it or a later day (yyyy-mm-dd)
+    as close_through. Its ids then give way to the filters, and views that come later still only add
+    to those. A new visitor may be taken for a returning one, never the reverse.
+    Tables: days, filters, open_visits.
     """
 
     inputs = (BEHAVIOR,)
     result_table = "days"
 
+    close_through: str = ""
+
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        day_no = F.unix_date(local_day()).alias("day_no")
-        user_days = commit.cached(visits(rows).select("user_id", day_no).distinct())
-        reported = commit.notes.get("last_day_no")
-        n_users, commit.notes["last_day_no"] = user_days.agg(
-            F.approx_count_distinct("user_id"), F.greatest(F.max("day_no"), F.lit(reported))
-        ).first()
+        days, filters, still_open = map(commit.table, ("days", "filters", "open_visits"))
+        arrived = having(visits(rows).select("user_id", local_day()), "day")
+        user_days = commit.cached(arrived.unionByName(still_open.read(like=arrived)).distinct())
+        closed_before = commit.notes.get("closed_days", [])
+        was_closed = F.unix_date("day").isin(closed_before)
+        is_closed = was_closed
+        if self.close_through:
+            is_closed |= F.col("day") <= date.fromisoformat(self.close_through)
+        n_users, closed = (
+            user_days.where(is_closed)
+            .agg(F.approx_count_distinct("user_id"), F.collect_set(F.unix_date("day")))
+            .first()
+        )
+        commit.notes["closed_days"] = sorted({*closed_before, *closed})
 
         sizes = self._make_room(commit.notes, n_users)
         probes = distinct.bloom_probes(user_days, "user_id", sizes)
-        words = probes.where(F.col("n_words") == sizes[-1]).select("n_words", "word", "bits")
-        filters = commit.table("filters")
+        words = probes.where(is_closed & (F.col("n_words") == sizes[-1]))["n_words", "word", "bits"]
+        probes = probes.withColumn("day_no", F.unix_date("day"))
         seen = distinct.seen_before(probes, filters.read(like=words), "user_id", "day_no")
-        if reported is not None:
-            seen = seen.where(F.col("day_no") > reported)
-        commit.table("days").append(
-            seen.groupBy(F.date_from_unix_date("day_no").alias("day")).agg(
-                F.count("*").alias("visitors"), F.count_if(~F.col("is_seen")).alias("new_visitors")
-            )
+        figures = seen.groupBy(F.date_from_unix_date("day_no").alias("day")).agg(
+            F.count("*").alias("visitors"), F.count_if(~F.col("is_seen")).alias("new_visitors")
         )
+        days.upsert(figures.where(~was_closed), ["day"])
         filters.merge(words, distinct.merge_words)
+        still_open.replace(user_days.where(~is_closed))
 
     @staticmethod
     def _make_room(notes: dict, n_users: int) -> list[int]:

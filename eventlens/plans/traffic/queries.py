@@ -1,5 +1,7 @@
 """The traffic analyses, each run over the logs in a folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.job import run_once
@@ -66,7 +68,7 @@ def category_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors and estimated first-time visitors per day, without keeping past ids."""
-    return run_once(jobs.NewVisitors(), spark, data_dir)
+    return run_once(jobs.NewVisitors(close_through=date.max.isoformat()), spark, data_dir)
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Labelled console output for people who watch a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+
+from eventlens.sinks.store import Commit
 
 
 def show(rows: DataFrame, label: str, n_rows: int = 20) -> None:
     """Print the first rows of a table, each under ``label``."""
-    _labelled(rows, label).show(n_rows, truncate=False)
+    rows.select(F.lit(label).alias("label"), "*").show(n_rows, truncate=False)
 
 
 def show_leaderboards(leaderboards: DataFrame, label: str, n_windows: int = 20) -> None:
@@ -17,10 +20,8 @@ def show_leaderboards(leaderboards: DataFrame, label: str, n_windows: int = 20)
         print(f"{label}> {leaderboard.report}", end="")
 
 
-def stream_writer(stream: DataFrame, label: str) -> DataStreamWriter:
-    """A writer that prints each micro-batch of ``stream`` under ``label`` once it is started."""
-    return _labelled(stream, label).writeStream.format("console").option("truncate", False)
-
-
-def _labelled(rows: DataFrame, label: str) -> DataFrame:
-    return rows.select(F.lit(label).alias("label"), "*")
+def show_changes(commit: Commit, tables: Sequence[str]) -> None:
+    """Print the first rows that ``commit`` added to or withdrew from each of ``tables``."""
+    for name in tables:
+        if (changes := commit.changes(name)) is not None:
+            show(changes, f"{name} #{commit.version}")

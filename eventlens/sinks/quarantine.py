@@ -1,9 +1,8 @@
 """The ``rejects`` table, in which a job keeps the rows that it can't use."""
 
 import time
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import having, without_keys
@@ -11,6 +10,7 @@ from eventlens.sinks.store import Commit
 from eventlens.sources.feeds import Feed, accepted, parse, rejected
 
 REJECTS = "rejects"
+BAD_TIME = "bad time"
 
 
 class BadLineError(ValueError):
@@ -18,20 +18,30 @@ class BadLineError(ValueError):
 
 
 def quarantine(
-    rows: DataFrame, commit: Commit, once_per: Sequence[str] = (), table_name: str = REJECTS
+    rows: DataFrame, commit: Commit, once_per: str | None = None, table_name: str = REJECTS
 ) -> None:
     """Keep unusable rows. Having no event time to trust, they are filed by when they were found."""
     table = commit.table(table_name, F.lit(int(time.time())))
     if once_per and table.periods:
-        rows = without_keys(rows, table.read(), once_per)
+        # Positions rise, so as a rule the statistics of the stored files rule them all out.
+        lowest = commit.cached(rows).agg(F.min(once_per)).first()[0]
+        rows = without_keys(rows, table.read().where(F.col(once_per) >= lowest), [once_per])
     table.append(rows)
 
 
-def set_aside(rows: DataFrame, commit: Commit, *required: str) -> DataFrame:
-    """Quarantine the rows that lack a ``required`` value, with a reason, and return the others."""
-    reason = F.coalesce(*(F.when(F.isnull(name), f"missing {name}") for name in required))
+def set_aside(
+    rows: DataFrame, commit: Commit, *required: str, until: Column | None = None
+) -> DataFrame:
+    """Quarantine the rows that lack a ``required`` value, with a reason, and return the others.
+
+    ``until`` is a row's last window end or its deadline. If that has no bigint, the row can have no
+    result, and is quarantined for its bad time.
+    """
+    has_end = F.lit(True) if until is None else until.isNotNull()
+    missing = (F.when(F.isnull(name), f"missing {name}") for name in required)
+    reason = F.coalesce(*missing, F.when(~has_end, BAD_TIME))
     quarantine(having(rows.withColumn("reason", reason), "reason"), commit)
-    return having(rows, *required)
+    return having(rows, *required).where(has_end)
 
 
 def parse_and_set_aside(
@@ -42,5 +52,5 @@ def parse_and_set_aside(
     bad_lines = rejected(parsed, feed)
     if strict and (bad := bad_lines.first()):
         raise BadLineError(f"{bad.reason} in {feed.name} line {bad.seq}: {bad.line!r}")
-    quarantine(bad_lines, commit, once_per=["seq"])
+    quarantine(bad_lines, commit, once_per="seq")
     return accepted(parsed)

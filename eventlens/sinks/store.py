@@ -8,11 +8,12 @@ in the tables.
 Tables are partitioned into periods of event time. A change rewrites only the periods it touches.
 """
 
+import copy
 import json
 import math
 import uuid
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.files import Location
 from eventlens.functions.time import DAY, HOUR, floor_div
-from eventlens.operators.rows import without_keys
+from eventlens.operators.rows import changes, without_keys
 from eventlens.session import persisted
 
 Periods = set[int]
@@ -40,13 +41,21 @@ _COMMITS_KEPT_FOR_READERS = 100
 class Store:
     """The tables under ``root``. One job writes them; anyone may read them at any time.
 
-    ``period_s`` is the width of a partition and is fixed by the first commit.
+    ``period_s`` is the width of a partition and is fixed by the first commit. ``on_commit`` is
+    called with each commit once readers can see it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period_s: int = HOUR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period_s: int = HOUR,
+        on_commit: Callable[["Commit"], None] | None = None,
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self._period_s = period_s
+        self._on_commit = on_commit
         self._made_here: set[str] = set()
         self._recently_listed: deque[set[str]] = deque(maxlen=_COMMITS_KEPT_FOR_READERS)
 
@@ -70,12 +79,18 @@ class Store:
         """The folders of past commits and failed attempts that no table needs any more."""
         manifest = self._latest()
         listed = _listed_folders(manifest)
-        return [
-            f"{self.root.path}/{table}/{name}"
-            for table in sorted(manifest["tables"])
+        writes = [
+            f"{table}/{name}"
+            for table in manifest["tables"]
             for name in (self.root / table).names()
-            if name < f"{manifest['version'] + 1:012d}" and f"{table}/{name}" not in listed
+            if name < f"{manifest['version'] + 1:012d}"
+        ]
+        periods = [
+            f"{folder}/period={period}"
+            for folder in listed.intersection(writes)
+            for period in _periods_in(self.root / folder)
         ]
+        return [f"{self.root.path}/{folder}" for folder in sorted({*writes, *periods} - listed)]
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -90,6 +105,8 @@ class Store:
         self._made_here |= commit.written | {file_name}
         self._recently_listed.append(_listed_folders(manifest) | {file_name})
         self._remove_superseded()
+        if self._on_commit:
+            self._on_commit(commit)
 
     def _latest(self) -> dict:
         latest = (self.root / "_commits").last_match("*.json")
@@ -118,6 +135,7 @@ class Commit:
         self.notes: dict = manifest["notes"]
         self.written: set[str] = set()
         self._entries: dict[str, dict] = manifest["tables"]
+        self._entries_before = copy.deepcopy(self._entries)
         self._changed: dict[str, Periods] = defaultdict(set)
         self._writers = ThreadPoolExecutor()
         self._writes: dict[str, Future] = {}
@@ -147,16 +165,35 @@ class Commit:
         self.entry(name)
         return set(self._changed[name])
 
-    def write(self, name: str, rows: DataFrame, period: Column, replacing: Periods) -> None:
+    def changes(self, name: str) -> DataFrame | None:
+        """The rows that this commit has added to a table (``is_add``) or withdrawn from it.
+
+        Only the folders that came or went are read. None if there are no such folders.
+        """
+        entry = self.entry(name)
+        before, after = _paths(self._entries_before.get(name, {"periods": {}})), _paths(entry)
+        if before == after and (name in self._entries_before or "schema" not in entry):
+            return None
+        added = _read_paths(self.root, entry, after - before)
+        if before <= after:
+            return added.withColumn("is_add", F.lit(True))
+        return changes(_read_paths(self.root, entry, before - after), added)
+
+    def write(self, name: str, rows: DataFrame, period: Column | None, replacing: Periods) -> None:
         """Start adding ``rows`` to a table, in place of what it holds in some periods."""
         stored = self.entry(name)["periods"]
         folders = {p: kept for p, kept in stored.items() if int(p) not in replacing}
         folder = self.new_folder(name)
         target = self.root / folder
+        if period is None:
+            filed = rows.withColumn("period", F.lit(0))
+        else:
+            filed = rows.withColumn("period", period).hint("rebalance", "period")
 
         def write_and_list() -> None:
-            rows.withColumn("period", period).write.parquet(target.path, partitionBy="period")
-            found = [n.removeprefix("period=") for n in target.names() if n.startswith("period=")]
+            filed.write.parquet(target.path, partitionBy="period")
+            found = _periods_in(target)
+            self.written.update(f"{folder}/period={p}" for p in found)
             folders.update({p: [*folders.get(p, []), folder] for p in found})
             self._entries[name] = {"schema": rows.schema.jsonValue(), "periods": folders}
             self._changed[name].update(replacing, map(int, found))
@@ -205,10 +242,6 @@ class Table:
         """The periods in which ``rows`` would be filed."""
         return set(rows.agg(F.collect_set(self.period(self.time))).first()[0])
 
-    def periods_with(self, select: Callable[[DataFrame], DataFrame]) -> Periods:
-        """The periods of the stored rows that ``select`` picks."""
-        return self.periods_of(select(self.read())) if self.periods else set()
-
     def around(self, periods: Periods, before_s: int = 0, after_s: int = 0) -> Periods:
         """``periods`` and those within the given distances of them."""
         before, after = (math.ceil(reach / self.commit.period_s) for reach in (before_s, after_s))
@@ -232,10 +265,12 @@ class Table:
         rows = self.commit.cached(rows)
         return without_keys(rows, self.near(rows), key)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Periods that have had many appends are compacted along the way."""
+    def append(
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> None:
+        """Add rows. Periods that have had many appends are compacted, and their rows ``fold``."""
         crowded = {int(p) for p, f in self._folders.items() if len(f) >= _MOST_FOLDERS_PER_PERIOD}
-        self._write(rows.unionByName(self.read(crowded)) if crowded else rows, replacing=crowded)
+        self._write(rows.unionByName(fold(self.read(crowded))) if crowded else rows, crowded)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the ``unseen`` rows, so that adding the same rows again changes nothing."""
@@ -248,21 +283,16 @@ class Table:
         else:
             self._write(rows.where(self.period(self.time).isin(periods)), replacing=periods)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        also: Iterable[int] = (),
-    ) -> None:
-        """Rewrite the periods of ``changes``, and ``also`` these.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the periods of ``rows``.
 
-        ``combine`` gets their stored rows together with the changes and gives the new rows.
+        ``combine`` gets their stored rows together with the new ones and gives the result.
         """
         touched = set()
         if self.periods:
-            touched = self.periods_of(self.commit.cached(changes)).union(also)
-            changes = self.read(touched).unionByName(changes)
-        self._write(combine(changes), replacing=touched)
+            touched = self.periods_of(self.commit.cached(rows))
+            rows = self.read(touched).unionByName(rows)
+        self._write(combine(rows), replacing=touched)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put ``rows`` in place of the stored rows with their ``key``, which fixes the time."""
@@ -281,26 +311,38 @@ class Table:
         return self.commit.entry(self.name)["periods"]
 
     def _write(self, rows: DataFrame, replacing: Periods) -> None:
-        self.commit.write(self.name, rows, self.period(self.time), replacing)
+        is_partitioned = self.time is not None and self.commit.period_s < ALL_TIME
+        self.commit.write(
+            self.name, rows, self.period(self.time) if is_partitioned else None, replacing
+        )
 
 
-def _listed_folders(manifest: dict) -> set[str]:
+def _periods_in(folder: Location) -> list[str]:
+    return [name.removeprefix("period=") for name in folder.names() if name.startswith("period=")]
+
+
+def _paths(entry: dict, periods: Periods | None = None) -> set[str]:
     return {
-        folder
-        for entry in manifest["tables"].values()
-        for folders in entry["periods"].values()
+        f"{folder}/period={period}"
+        for period, folders in entry["periods"].items()
+        if periods is None or int(period) in periods
         for folder in folders
     }
 
 
+def _listed_folders(manifest: dict) -> set[str]:
+    """The folders of all periods in use, and those of the writes that hold them."""
+    paths = {path for entry in manifest["tables"].values() for path in _paths(entry)}
+    return paths | {path.rpartition("/")[0] for path in paths}
+
+
 def _read(root: Location, entry: dict, periods: Periods | None = None) -> DataFrame:
+    return _read_paths(root, entry, _paths(entry, periods))
+
+
+def _read_paths(root: Location, entry: dict, paths: set[str]) -> DataFrame:
     schema = StructType.fromJson(entry["schema"])
-    paths = [
-        f"{root.path}/{folder}/period={period}"
-        for period, folders in entry["periods"].items()
-        if periods is None or int(period) in periods
-        for folder in folders
-    ]
     if not paths:
         return root.spark.createDataFrame([], schema).where(F.lit(False))
-    return root.spark.read.schema(schema).parquet(*paths)
+    folders = [f"{root.path}/{path}" for path in sorted(paths)]
+    return root.spark.read.schema(schema).parquet(*folders)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
+MESSAGES_PER_BATCH = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -23,21 +24,24 @@ class Topic:
             raise ValueError(f"expected {SCHEME}host:port/topic, got {address!r}")
         return cls(servers, name)
 
-    @property
-    def read_options(self) -> dict[str, str]:
+    def read_options(self, messages_per_batch: int) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(messages_per_batch),
         }
 
     @property
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All messages from the earliest offset on."""
-        return decode(spark.readStream.format("kafka").options(**self.read_options).load())
+    def stream(
+        self, spark: SparkSession, messages_per_batch: int = MESSAGES_PER_BATCH
+    ) -> DataFrame:
+        """All messages from the earliest offset on, so that a backlog comes in bounded batches."""
+        options = self.read_options(messages_per_batch)
+        return decode(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the ``line`` of each row, at least once."""

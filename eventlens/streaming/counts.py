@@ -1,20 +1,24 @@
 """Windowed counts and rankings that a row of any age can still revise."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from eventlens.functions.time import DAY
 from eventlens.operators.ranking import leaderboards, window_top_n
 from eventlens.operators.rows import add_counts
-from eventlens.operators.windows import Windows, count_runs, cut_at, window_counts
-from eventlens.sinks.store import Commit, Periods
+from eventlens.operators.windows import Windows, count_runs, per_window, window_counts
+from eventlens.sinks.store import Commit, Periods, Store
 
 COUNTS = "counts"
 COUNT_RUNS = "count_runs"
 RANKINGS = "rankings"
 LEADERBOARDS = "leaderboards"
 
+_RUNS_OVERLAP = "runs_overlap"
+
 
 def upsert_window_counts(
     commit: Commit,
@@ -28,30 +32,45 @@ def upsert_window_counts(
     commit.table(COUNTS, "window_end").merge(counts, add_counts)
 
 
-def upsert_count_runs(
-    commit: Commit,
-    spans: DataFrame,
-    key: str,
-    windows: Windows,
-    measures: Sequence[str] = ("cnt",),
-) -> Periods:
-    """Add new spans to the stored counts per key and window, and return the changed periods.
+@dataclass(frozen=True)
+class CountRuns:
+    """The table of counts per key and window, in which a key takes a row per change of its count.
 
-    The counts are stored as runs, so a key takes a row per change and not a row per window.
+    Each batch appends only its own runs. They are added up on reading and at compaction.
     """
-    block_s = commit.period_s if commit.period_s % DAY else DAY
-    runs = commit.table(COUNT_RUNS, "first_end")
-    runs.merge(
-        cut_at(spans, windows, block_s),
-        lambda rows: count_runs(rows, [key], windows, measures, block_s),
-    )
-    return runs.changed
-
-
-def replace_rankings(commit: Commit, periods: Periods, key: str, windows: Windows, n: int) -> None:
-    """Rank the windows of ``periods`` anew from the stored counts."""
-    runs = commit.table(COUNT_RUNS).read(periods)
-    commit.table(RANKINGS, "window_end").replace(window_top_n(runs, key, windows, n), periods)
+
+    keys: Sequence[str]
+    windows: Windows
+    measures: Sequence[str] = ("cnt",)
+
+    def add(self, spans: DataFrame, commit: Commit) -> Periods:
+        """Count new ``spans`` in, and return the changed periods."""
+        table = commit.table(COUNT_RUNS, "first_end")
+        commit.notes[_RUNS_OVERLAP] = bool(table.periods)
+        fold = partial(self._fold, period_s=commit.period_s)
+        table.append(fold(spans), fold)
+        return table.changed
+
+    def of_periods(self, commit: Commit, periods: Periods) -> DataFrame:
+        """The whole counts of the windows that end in ``periods``, as runs."""
+        runs = commit.table(COUNT_RUNS).read(periods)
+        return self._fold(runs, commit.period_s) if commit.notes[_RUNS_OVERLAP] else runs
+
+    def per_window(self, store: Store) -> DataFrame:
+        """One row for each key and ``window_end``."""
+        runs = store.read(COUNT_RUNS)
+        runs = self._fold(runs, DAY) if store.notes.get(_RUNS_OVERLAP) else runs
+        return per_window(runs, self.windows).select(*self.keys, "window_end", *self.measures)
+
+    def _fold(self, spans: DataFrame, period_s: int) -> DataFrame:
+        block_s = period_s if period_s % DAY else DAY
+        return count_runs(spans, self.keys, self.windows, self.measures, block_s)
+
+
+def replace_rankings(commit: Commit, periods: Periods, counts: CountRuns, n: int) -> None:
+    """Rank the windows of ``periods`` anew from the stored ``counts`` of a single key."""
+    ranked = window_top_n(counts.of_periods(commit, periods), *counts.keys, counts.windows, n)
+    commit.table(RANKINGS, "window_end").replace(ranked, periods)
 
 
 def replace_leaderboards(commit: Commit, periods: Periods, key: str, label: str) -> None:

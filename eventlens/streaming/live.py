@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ class LiveJob(Job):
     """A job that follows its logs as streams.
 
     ``prepare`` becomes the streaming plan, so its filters and projections reach the scan, and
-    ``update`` is called for each micro-batch.
+    ``update`` is called for each micro-batch. That is read from the source once and kept, unless
+    the job passes over it twice at most and says so with ``rereads_batch``.
     """
 
+    rereads_batch: ClassVar[bool] = True
+
     def start(
         self, store: Store, streams: Sequence[DataFrame], trigger_s: int | None = None
     ) -> StreamingQuery:
@@ -38,7 +42,8 @@ class LiveJob(Job):
             with store.commit() as commit:
                 if commit.notes.get("is_final"):
                     raise ValueError(f"more input came after the final run into {store.root.path}")
-                self.update(rows, commit)
+                self.update(commit.cached(rows) if self.rereads_batch else rows, commit)
+                self.announce(commit)
                 commit.notes.update(batch_id=batch_id, settings=settings)
 
         pace = {"processingTime": f"{trigger_s} seconds"} if trigger_s else {"availableNow": True}
@@ -50,15 +55,20 @@ class LiveJob(Job):
             .start()
         )
 
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Return when ``query`` ends, or raise the error that stopped it."""
+        query.awaitTermination()
+
     def catch_up(self, store: Store, streams: Sequence[DataFrame], final: bool = False) -> None:
         """Process all rows that have arrived, then stop. ``final`` says that no more will come."""
-        self.start(store, streams).awaitTermination()
+        self.wait_for(self.start(store, streams))
         if final:
             with store.commit() as commit:
                 if "batch_id" not in commit.notes:
                     schema = self.prepare(*streams).schema
                     self.update(store.spark.createDataFrame([], schema), commit)
                 self.flush(commit)
+                self.announce(commit)
                 commit.notes["is_final"] = True
 
 

@@ -5,12 +5,13 @@ for each batch works the results out anew for only the keys and periods that the
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.rows import union_all, with_keys, without_keys
+from eventlens.operators.rows import having, union_all, with_keys, without_keys
+from eventlens.operators.sequences import merge_sessions
 from eventlens.sinks.store import Periods, Table
 
 
@@ -18,7 +19,9 @@ class Revision:
     """Adds ``rows`` to ``history`` and finds the ``periods`` and ``events`` to look at again.
 
     A result that is filed under a time may depend on the events of its key from ``back_s`` before
-    that time to ``ahead_s`` after it. If results are ``chained``, each may also change the next.
+    that time to ``ahead_s`` after it. If results are ``chained``, each may also change the next, as
+    long as the key's events lie at most ``ahead_s`` apart. If only some of the rows can change a
+    result, ``deciding`` names them.
     """
 
     def __init__(
@@ -29,31 +32,47 @@ class Revision:
         back_s: int = 0,
         ahead_s: int = 0,
         chained: bool = False,
+        deciding: DataFrame | None = None,
     ):
         self._history = history
         self._key = key
-        self._back_s = back_s
         self._ahead_s = ahead_s
-        self._chained = chained
         self._is_first_batch = not history.periods
-        self._changed_keys = rows.select(*key).distinct()
         self.events = rows
+        self.periods: Periods = set()
 
         history.append(rows)
-        if not self._is_first_batch:
-            stored = history.read(history.around(self.periods, before_s=back_s, after_s=ahead_s))
-            self.events = with_keys(stored, history.commit.cached(self._changed_keys), key)
-
-    @cached_property
-    def periods(self) -> Periods:
-        """The periods in which results can change."""
-        history = self._history
-        periods = history.around(history.changed, before_s=self._ahead_s, after_s=self._back_s)
-        reached = periods if self._chained else set()
-        while reached:
-            reached = (history.around(reached, after_s=self._ahead_s) & history.periods) - periods
-            periods |= reached
-        return periods
+        if self._is_first_batch:
+            return
+        touched = history.changed if deciding is None else history.periods_of(deciding)
+        deciding = rows if deciding is None else deciding
+        self._changed_keys = history.commit.cached(deciding.select(*key).distinct())
+        self.periods = history.around(touched, before_s=ahead_s, after_s=back_s)
+        if chained:
+            self._follow_chains(deciding)
+        self.events = self._own(history.around(self.periods, before_s=back_s, after_s=ahead_s))
+
+    def _own(self, periods: Periods) -> DataFrame:
+        return with_keys(self._history.read(periods), self._changed_keys, self._key, salted=True)
+
+    def _follow_chains(self, new: DataFrame) -> None:
+        """Add the periods into which unbroken chains of events lead from the ``new`` ones."""
+        history, (key,) = self._history, self._key
+        known, look_s = set(self.periods), self._ahead_s
+        while (history.around(self.periods, after_s=self._ahead_s) & history.periods) - known:
+            known = history.around(self.periods, after_s=look_s)
+            events = union_all([self._own(known), new.withColumn("n_new", F.lit(1))])
+            pieces = events.withColumns(dict.fromkeys(["start_s", "end_s"], F.col("epoch_s")))
+            chains = having(merge_sessions(pieces, key, self._ahead_s, ["n_new"]), "n_new")
+            extents = chains.select(history.period("start_s"), history.period("end_s")).distinct()
+            for first, last in extents.collect():
+                self.periods.update(range(first, last + 1))
+            look_s = 2 * max(look_s, history.commit.period_s)
+
+        # A hole too narrow to hold both a look ahead and a fresh start is revised as well.
+        for earlier, later in pairwise(sorted(self.periods)):
+            if (later - earlier - 1) * history.commit.period_s < 2 * self._ahead_s:
+                self.periods.update(range(earlier, later))
 
     def events_resuming(
         self, results: Table, end_s: Column, first_event: dict[str, Column]
@@ -63,10 +82,12 @@ class Revision:
         A settled result that lasts until ``end_s`` may have used up events of the affected periods.
         Putting its ``first_event`` in front makes it use them up again.
         """
-        if not results.periods:
+        tables = [table for table in (results, _waiting_for(results)) if table.periods]
+        if self._is_first_batch or not tables:
             return self.events
         settled = results.around(self.periods, before_s=self._ahead_s) - self.periods
-        lasting = results.read(settled).where(results.period(end_s).isin(self.periods))
+        stored = union_all(table.read(settled) for table in tables)
+        lasting = stored.where(results.period(end_s).isin(self.periods))
         lead_in = with_keys(lasting, self._changed_keys, self._key).withColumns(first_event)
         return union_all([self.events, lead_in]).select(*self.events.columns)
 
@@ -76,7 +97,7 @@ class Revision:
             table.append(results)
         else:
             stored = table.read(self.periods, like=results)
-            unaffected = without_keys(stored, self._changed_keys, self._key)
+            unaffected = without_keys(stored, self._changed_keys, self._key, salted=True)
             table.replace(results.unionByName(unaffected), self.periods)
 
     def publish_when_due(self, table: Table, results: DataFrame, is_due: Column) -> None:

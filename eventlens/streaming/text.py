@@ -1,5 +1,6 @@
 """Running a job straight from raw text logs."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,35 +16,77 @@ from eventlens.sources.logs import LOG_LINES
 from eventlens.sources.text import number_lines
 from eventlens.streaming.live import LiveJob
 
+_LINES = "lines"
+
 
 @dataclass(frozen=True)
 class FromText(LiveJob):
-    """Feeds ``job`` from ``text.read_lines`` or ``text.stream_lines``, one frame per feed.
+    """Feeds a live ``job`` from ``text.read_lines`` or ``text.stream_lines``, one frame per feed.
 
     Lines are numbered in order of arrival. For a job over typed logs they are also parsed, and the
     unusable ones go to the table ``bad_lines``. Streams take each file only once, also across runs.
     """
 
-    job: Job
+    rereads_batch = False
+
+    job: LiveJob
 
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         return union_all(feeds)
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        last_seq = commit.notes.get("last_line_seq", -1)
-        lines = commit.cached(number_lines(rows, last_seq))
-        highest_seq = F.greatest(F.max("seq"), F.lit(last_seq))
-        commit.notes["last_line_seq"] = lines.agg(highest_seq).first()[0]
-        self.job.update(self.job.prepare(*self._logs(lines, commit)), commit)
+        lines = _numbered(rows, commit, _needs_parsing(self.job))
+        self.job.update(self.job.prepare(*_logs_of(self.job, lines)), commit)
 
     def flush(self, commit: Commit) -> None:
         self.job.flush(commit)
 
+    def announce(self, commit: Commit) -> None:
+        self.job.announce(commit)
+
     def result(self, store: Store) -> DataFrame:
         return self.job.result(store)
 
-    def _logs(self, lines: DataFrame, commit: Commit) -> Sequence[DataFrame]:
-        if self.job.inputs == (LOG_LINES,):
-            return [lines]
+
+def run_on_text(job: Job, store: Store, feeds: Sequence[DataFrame]) -> None:
+    """Run a batch ``job`` over all lines that the streams ``feeds`` have ever delivered.
+
+    Such a job needs the whole log, so new files are first added to the table ``lines``. There each
+    line keeps its ``seq``, however the folder grows and even when old files are rotated away.
+    """
+    _KeepLines(_needs_parsing(job)).catch_up(store, feeds)
+    if _LINES in store.table_names:
+        job.run(store, *_logs_of(job, store.read(_LINES)))
+
+
+@dataclass(frozen=True)
+class _KeepLines(LiveJob):
+    rereads_batch = False
+
+    checked: bool
+
+    def prepare(self, *feeds: DataFrame) -> DataFrame:
+        return union_all(feeds)
+
+    def update(self, rows: DataFrame, commit: Commit) -> None:
+        commit.table(_LINES, F.lit(int(time.time()))).append(_numbered(rows, commit, self.checked))
+
+
+def _needs_parsing(job: Job) -> bool:
+    return job.inputs != (LOG_LINES,)
+
+
+def _numbered(located: DataFrame, commit: Commit, checked: bool) -> DataFrame:
+    last_seq = commit.notes.get("last_line_seq", -1)
+    lines = commit.cached(number_lines(located, last_seq))
+    highest_seq = F.greatest(F.max("seq"), F.lit(last_seq))
+    commit.notes["last_line_seq"] = lines.agg(highest_seq).first()[0]
+    if checked:
         quarantine(unusable_lines(lines), commit, table_name="bad_lines")
-        return [typed_rows(lines, feed_of(log)) for log in self.job.inputs]
+    return lines
+
+
+def _logs_of(job: Job, lines: DataFrame) -> list[DataFrame]:
+    if not _needs_parsing(job):
+        return [lines]
+    return [typed_rows(lines, feed_of(log)) for log in job.inputs]

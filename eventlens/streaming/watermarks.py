@@ -5,17 +5,25 @@ is emitted once. The price is that Spark drops rows that arrive behind the water
 at 1970.
 """
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.time import try_timestamp
 from eventlens.operators.joins import Tolerance
 from eventlens.operators.rows import having
 from eventlens.operators.windows import Windows
 from eventlens.streaming.live import LiveJob
 
+logger = logging.getLogger(__name__)
+
+_REPORT_EVERY_S = 30
+
 
 def with_watermark(stream: DataFrame, delay_s: int = 0) -> DataFrame:
     """Add the event time ``ts`` and wait ``delay_s`` for rows that are out of order.
@@ -23,17 +31,18 @@ def with_watermark(stream: DataFrame, delay_s: int = 0) -> DataFrame:
     One more millisecond is allowed, so that rows which tie with the watermark aren't late. A delay
     of 0 therefore suits a log that is sorted by time.
     """
-    timed = having(stream, "epoch_s").withColumn("ts", F.timestamp_seconds("epoch_s"))
+    timed = having(stream.withColumn("ts", try_timestamp("epoch_s")), "ts")
     return timed.withWatermark("ts", f"{delay_s * 1000 + 1} milliseconds")
 
 
 def closed_window_counts(stream: DataFrame, keys: Sequence[str], windows: Windows) -> DataFrame:
     """``cnt`` per key and ``window_end``. All rows of a window come in the batch that closes it.
 
-    Events are counted per slide first, so only those counts are copied into overlapping windows.
+    Events are counted per pane first, so only those counts are copied into overlapping windows.
     """
     size, slide = f"{windows.size_s} seconds", f"{windows.slide_s} seconds"
-    counts = stream.groupBy(F.window("ts", slide), *keys).agg(F.count("*").alias("cnt"))
+    pane = f"{math.gcd(windows.size_s, windows.slide_s)} seconds"
+    counts = stream.groupBy(F.window("ts", pane), *keys).agg(F.count("*").alias("cnt"))
     if windows.size_s > windows.slide_s:
         overlapping = F.window("window", size, slide)
         counts = counts.groupBy(overlapping, *keys).agg(F.sum("cnt").alias("cnt"))
@@ -67,6 +76,20 @@ class WatermarkedJob(LiveJob):
     """A live job whose ``prepare`` keeps state and waits ``delay_s`` for disorder.
 
     It is meant for streams that don't end: results that the watermark hasn't reached stay open.
+    Each batch in which Spark drops late rows logs a warning with their number. Rows that a task
+    has already counted together are dropped as one.
     """
 
+    rereads_batch = False
+
     delay_s: int = 0
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        has_ended, reported = False, -1
+        while not has_ended:
+            has_ended = query.awaitTermination(_REPORT_EVERY_S)
+            for batch in query.recentProgress:
+                n_dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if n_dropped and batch.batchId > reported:
+                    reported = batch.batchId
+                    logger.warning("%s dropped %s late rows in batch %s", self, n_dropped, reported)

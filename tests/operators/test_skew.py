@@ -1,7 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators.skew import salted_join, with_group_total
+from eventlens.operators import baskets, graphs
+from eventlens.operators.rows import with_keys
+from eventlens.operators.skew import Salting, salted_join, with_group_total
+from eventlens.session import checkpointed
 from tests.support import frame, rows_of
 
 
@@ -15,12 +18,51 @@ def test_a_salted_join_equals_the_plain_one(spark, small_parts, how):
     assert rows_of(salted) == rows_of(left.join(lookup, "key", how))
 
 
-def test_a_group_total_reaches_a_hot_key_in_several_tasks(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have one key, in a session that doesn't handle skew by itself."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = session.range(300_000).selectExpr("id", "greatest(id, 99999) AS key")
-    counted = with_group_total(rows, "key", F.count("*").alias("size"), "id")
+    return session.range(300_000).selectExpr("id", "greatest(id, 99999) AS key")
+
+
+def rows_per_task(rows) -> list[int]:
+    return [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+def test_a_group_total_reaches_a_hot_key_in_several_tasks(skewed):
+    counted = with_group_total(skewed, "key", F.count("*").alias("size"), "id")
     per_task = counted.withColumn("task", F.spark_partition_id()).where("size = 100000")
     sizes = [size for (size,) in rows_of(per_task.groupBy("task").count(), "count")]
     assert sum(sizes) == 100_000 and len(sizes) >= 3
+
+
+def test_the_stored_rows_of_a_hot_key_are_picked_in_several_tasks(skewed):
+    sizes = rows_per_task(with_keys(skewed, skewed.select("key").distinct(), ["key"], salted=True))
+    assert sum(sizes) == 300_000 and max(sizes) < 90_000
+
+
+@pytest.fixture
+def unevenness_of_joins(monkeypatch) -> list[float]:
+    """For each salted join, the rows of its largest task over those of its average one."""
+
+    def measured(*args, join=Salting.join):
+        sizes = rows_per_task(joined := checkpointed(join(*args)))
+        found.append(max(sizes) * len(sizes) / sum(sizes))
+        return joined
+
+    found = []
+    monkeypatch.setattr(Salting, "join", measured)
+    return found
+
+
+def test_page_rank_spreads_a_page_that_all_link_to(skewed, unevenness_of_joins):
+    edges = skewed.toDF("source", "target").withColumn("weight", F.lit(1))
+    graphs.page_rank(skewed.select("id").toDF("node"), edges, 0.85, iterations=1)
+    assert len(unevenness_of_joins) == 4 and max(unevenness_of_joins) < 2.2
+
+
+def test_partners_spread_an_item_that_is_in_every_basket(skewed, unevenness_of_joins):
+    baskets.top_partners(skewed.selectExpr("id % 100000 AS basket", "key AS item"), 1)
+    assert len(unevenness_of_joins) == 3 and max(unevenness_of_joins) < 2.2

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import EARLIEST_S, LATEST_S
 from eventlens.operators.ranking import window_top_n
 from eventlens.operators.windows import Windows, count_runs, count_spans, window_counts
 from tests.support import frame, rows_of
@@ -23,19 +24,27 @@ def test_a_window_excludes_its_end(spark):
     assert rows_of(counts) == [(3600, 1), (7200, 1)]
 
 
-@pytest.mark.parametrize("size_s, slide_s", [(10, 3), (5, 10), (5, 0)])
-def test_the_slide_must_divide_the_size(size_s, slide_s):
+def test_an_event_counts_if_a_bigint_holds_its_last_window_end(spark):
+    top, bottom = LATEST_S - LATEST_S % 5, EARLIEST_S - EARLIEST_S % 5
+    events = frame(spark, SCHEMA, [(1, EARLIEST_S), (2, top - 6), (3, top - 5)])
+    counts = rows_of(window_counts(events, ["key"], Windows(10, 5)), "key", "window_end")
+    assert counts == [(1, bottom + 5), (1, bottom + 10), (2, top - 5), (2, top)]
+
+
+@pytest.mark.parametrize("size_s, slide_s", [(10, -5), (5, 10), (5, 0)])
+def test_the_slide_must_fit_the_size(size_s, slide_s):
     with pytest.raises(ValueError):
         Windows(size_s, slide_s)
 
 
+@pytest.mark.parametrize("size_s", [35, 38])
 @given(events=EVENTS)
-def test_counts_equal_those_of_the_built_in_window(spark, events):
+def test_counts_equal_those_of_the_built_in_window(spark, size_s, events):
     rows = frame(spark, SCHEMA, events)
-    window = F.window(F.timestamp_seconds("epoch_s"), "35 seconds", "7 seconds")
+    window = F.window(F.timestamp_seconds("epoch_s"), f"{size_s} seconds", "7 seconds")
     built_in = rows.groupBy("key", window)
     expected = built_in.count().select("key", F.unix_seconds("window.end"), "count")
-    assert rows_of(window_counts(rows, ["key"], Windows(35, 7))) == rows_of(expected)
+    assert rows_of(window_counts(rows, ["key"], Windows(size_s, 7))) == rows_of(expected)
 
 
 @given(events=EVENTS)

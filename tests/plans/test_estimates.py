@@ -66,15 +66,25 @@ def test_new_visitors(spark, shop_dir):
 
 
 def test_visitors_are_remembered_from_run_to_run_as_the_filters_grow(spark, store):
-    NewVisitors().run(store, views(spark, 0, 30_000))
-    NewVisitors().run(store, views(spark, 20_000, 110_000, DAY))
-    days = NewVisitors().run(store, views(spark, 0, 9, DAY).union(views(spark, 0, 40_000, 2 * DAY)))
+    NewVisitors("1970-01-01").run(store, views(spark, 0, 30_000))
+    NewVisitors("1970-01-02").run(store, views(spark, 20_000, 110_000, DAY))
+    stragglers = views(spark, 0, 9, DAY)
+    days = NewVisitors("1970-01-03").run(store, stragglers.union(views(spark, 0, 40_000, 2 * DAY)))
     _, visitors, new = zip(*rows_of(days))
     assert len(store.notes["filter_sizes"]) == 2
     assert visitors == (30_000, 110_000, 40_000)
     assert new[0] == 30_000 and 98_000 <= new[1] <= 100_000 and new[2] == 0
 
 
+def test_a_day_stays_open_until_it_is_closed(spark, store):
+    first_run = views(spark, 0, 100).union(views(spark, 50, 1, DAY))
+    NewVisitors("1970-01-01").run(store, first_run.union(views(spark, 7, 1, 99 * DAY)))
+    NewVisitors().run(store, views(spark, 51, 499, DAY))
+    days = NewVisitors("1970-01-02").run(store, views(spark, 500, 550, DAY))
+    assert [row[1:] for row in rows_of(days)] == [(100, 100), (1000, 950), (1, 0)]
+    assert rows_of(store.read("open_visits"), "user_id") == [(7,)]
+
+
 def test_dominant_items(spark, shop_dir):
     exact = database(shop_dir).sql(
         f"""

@@ -1,12 +1,21 @@
 """Properties of the physical plans that decide whether a query scales."""
 
+import re
+from itertools import repeat
+
 import pytest
 
 from eventlens import catalog
+from eventlens.functions.time import EARLIEST_S, LATEST_S
 from eventlens.plans.ads.reports import blacklist
 from eventlens.plans.items.reports import hot_items
 from eventlens.sources.feeds import FEEDS, typed_rows
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOG_LINES
+from tests.support import MIDNIGHT, write_logs
+from tests.tangled import tangled_logs
+
+# Times in milliseconds and microseconds, and at both ends of the range.
+BROKEN_TIMES = (MIDNIGHT * 10**3, MIDNIGHT * 10**6, LATEST_S, LATEST_S - 4000, EARLIEST_S)
 
 
 @pytest.fixture
@@ -18,6 +27,42 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of_steps(spark, monkeypatch) -> list[str]:
+    """The plans of all that is written or checkpointed, also inside the batches of a stream."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def noting(step):
+        def note_and_do(rows, *args):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return step(rows, *args)
+
+        return note_and_do
+
+    monkeypatch.setattr(frame_class, "write", property(noting(frame_class.write.fget)))
+    monkeypatch.setattr(frame_class, "checkpoint", noting(frame_class.checkpoint))
+    return plans
+
+
+@pytest.fixture(scope="module")
+def broken_clocks_dir(tmp_path_factory) -> str:
+    """The tangled logs with every fourth time deliberately corrupted, also in raw lines."""
+
+    def corrupted(column: str, value, time: int):
+        if column == "line" and value:
+            return re.sub(r",\d{10}$", f",{time}", value)
+        return time if column.startswith("epoch_") else value
+
+    logs = {
+        log: [
+            row if no % 4 else tuple(map(corrupted, log.types, row, repeat(BROKEN_TIMES[no % 5])))
+            for no, row in enumerate(dict.fromkeys(rows))
+        ]
+        for log, rows in tangled_logs().items()
+    }
+    return write_logs(tmp_path_factory.mktemp("broken-clocks"), logs)
+
+
 def test_filters_and_columns_reach_the_scan(spark, shop_dir, plan_of):
     plan = plan_of(hot_items(BEHAVIOR.load(spark, shop_dir)))
     assert "EqualTo(behavior,pv)" in plan
@@ -33,18 +78,10 @@ def test_a_line_is_split_only_once(spark, shop_dir, plan_of):
     assert plan_of(orders).count("split(") == 1
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "ad_preference_by_province",
-        "ad_purchase_attribution",
-        "arrival_disorder_profile",
-        "cart_abandonment",
-        "login_takeover_suspects",
-        "receipt_lag_by_channel",
-        "tx_unmatched_pays",
-    ],
-)
-def test_no_cross_joins_or_python(spark, small_parts, tangled_dir, plan_of, name):
-    plan = plan_of(catalog.queries()[name](spark, tangled_dir))
-    assert not [node for node in ("Cartesian", "NestedLoop", "Python") if node in plan]
+@pytest.mark.parametrize("name", catalog.queries())
+def test_broken_clocks_stop_no_query_and_no_step_needs_a_cross_join_or_python(
+    spark, small_parts, broken_clocks_dir, plans_of_steps, name
+):
+    catalog.queries()[name](spark, broken_clocks_dir).write.format("noop").mode("append").save()
+    plans = "".join(plans_of_steps)
+    assert plans and not re.findall("Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plans)

@@ -14,9 +14,8 @@ from eventlens.plans.pages.jobs import HotPages
 from eventlens.plans.payments.jobs import ReconcilePayments
 from eventlens.plans.shoppers.jobs import UserSessions
 from eventlens.plans.traffic.jobs import PageViews
-from eventlens.sinks import console
 from eventlens.sources.logs import BEHAVIOR
-from tests.support import Deliveries, numbered, rows_of, write_logs
+from tests.support import MIDNIGHT, Deliveries, numbered, rows_of, write_logs
 
 VIEW = (1, 7, 1, 1, "pv", 0)
 
@@ -72,14 +71,6 @@ def test_input_after_the_final_run_is_refused(spark, tmp_path):
         job.deliver([VIEW])
 
 
-def test_a_stream_can_be_printed(spark, tmp_path):
-    stream = BEHAVIOR.stream(spark, BEHAVIOR.path_in(write_logs(tmp_path, {BEHAVIOR: [VIEW]})))
-    writer = console.stream_writer(stream, "views").trigger(availableNow=True)
-    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert query.lastProgress.sink.numOutputRows == 1
-
-
 def test_a_bad_message_is_quarantined_once_and_stops_nothing(spark, tmp_path):
     lines = ["1,2,3,pv,0", "1,2,3,pv", f"1,2,3,pv,{2**63 - 1}"]
     messages = [(offset, 0, line, 0) for offset, line in enumerate(lines)]
@@ -150,18 +141,26 @@ def test_an_order_times_out_when_other_orders_move_the_clock(spark, tmp_path):
     assert job.table("timeouts_waiting") == []
 
 
-def test_an_announced_timeout_is_never_taken_back(spark, tmp_path):
+def test_a_late_pay_appends_the_withdrawal_of_an_announced_timeout(spark, tmp_path):
     job = Deliveries(spark, tmp_path, OrderOutcomes(wait_s=10))
     job.deliver(numbered([(order, "create", None, s) for order, s in [(1, 0), (1, 50), (2, 500)]]))
     assert job.table("problems") == []
     job.deliver([(4, 2, "pay", "t", 600), (5, 3, "modify", None, 911)])
-    assert job.table("problems") == [(1, 1, 900, "timeout")]
-    job.deliver([(6, 1, "pay", "t", 100)], final=True)
-    assert job.table("problems", "seq", "result_state") == [
-        (1, "timeout"),
-        (6, "payed but not found created log"),
+    assert job.table("problems") == [(1, 1, 900, "timeout", True, 2)]
+    job.deliver([(6, 1, "pay", "t", 100), (7, 2, "create", None, 400)], final=True)
+    assert job.table("problems") == [
+        (1, 1, 900, "timeout", False, 3),
+        (1, 1, 900, "timeout", True, 2),
     ]
-    assert job.table("successes", "seq") == [(4,)] and job.table("late", "seq") == [(6,)]
+    assert job.table("successes", "seq", "is_add", "version") == [(4, True, 2), (6, True, 3)]
+    assert rows_of(job.result(), "seq") == [(4,), (6,)]
+
+
+def test_a_row_from_the_far_future_turns_no_paid_order_into_a_timeout(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, OrderOutcomes())
+    job.deliver([(1, 9, "modify", None, MIDNIGHT * 1000), (2, 1, "create", None, MIDNIGHT - 1)])
+    job.deliver([(3, 1, "pay", "t", MIDNIGHT + 4)], final=True)
+    assert rows_of(job.result()) == [(3, 1, MIDNIGHT + 4, "payed successfully")]
 
 
 def test_an_order_moves_from_the_problems_to_the_successes(spark, tmp_path):

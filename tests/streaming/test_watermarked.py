@@ -1,5 +1,7 @@
 """The low-latency jobs equal the exact ones as long as no row is later than their delay."""
 
+import re
+
 import pytest
 
 from eventlens.functions.time import DAY
@@ -54,8 +56,11 @@ def test_the_join_reports_pairs_and_rows_without_a_partner(spark, tmp_path):
     ]
 
 
-def test_a_row_that_ties_with_the_watermark_counts_and_an_older_one_does_not(spark, tmp_path):
+def test_a_row_that_ties_with_the_watermark_counts_and_an_older_one_does_not(
+    spark, tmp_path, caplog
+):
     job = Deliveries(spark, tmp_path, watermarked.WatermarkedLoginRuns(delay_s=0, n=2), ALL_TIME)
     job.deliver([(1, 7, "a", "fail", 100), (2, 8, "a", "fail", 100)])
     job.deliver([(3, 7, "a", "fail", 100), (4, 8, "a", "fail", 99), LAST_ROWS[LOGINS]])
     assert job.table("warnings", "user_id") == [(7,)]
+    assert re.search(r"dropped [1-9] late rows in batch", caplog.text)

@@ -1,8 +1,16 @@
+import pytest
+from pyspark.sql.streaming import StreamingQuery
+
 from eventlens import catalog
 from eventlens.cli import build_parser, main
 from eventlens.sinks.store import Store
-from eventlens.sources.logs import AD_CLICKS, BEHAVIOR
+from eventlens.sources.feeds import FEEDS
+from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOG_LINES, LOGINS
+from eventlens.streaming.live import LiveJob
 from tests.support import MIDNIGHT, numbered, rows_of, write_logs
+from tests.tangled import tangled_logs
+
+BATCH_JOBS = {name: job for name, job in catalog.jobs().items() if not issubclass(job, LiveJob)}
 
 
 def test_every_job_has_a_command():
@@ -52,6 +60,51 @@ def test_a_batch_job_takes_each_file_of_several_text_feeds_once(spark, tmp_path)
     assert rows_of(pairs, "order_id", "pay_s", "receipt_s") == [(1, 100, 103)]
 
 
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_two_runs_over_a_growing_folder_equal_one_fresh_run(spark, tmp_path, name):
+    inputs = BATCH_JOBS[name].inputs
+    feeds = [feed.name for feed in FEEDS.values() if feed.log in inputs or LOG_LINES in inputs]
+
+    def add_half(half: int) -> None:
+        for feed in feeds:
+            lines = [f"{line or ''}\n" for _, of, line in tangled_logs()[LOG_LINES] if of == feed]
+            own = (lines[: len(lines) // 2], lines[len(lines) // 2 :])[half]
+            (tmp_path / feed).mkdir(exist_ok=True)
+            (tmp_path / feed / f"{half}.log").write_text("".join(own), encoding="utf-8")
+
+    def run(output: str) -> list[tuple]:
+        sources = [f"{feed}={tmp_path / feed}" for feed in feeds]
+        main(["run", name, "--text", *sources, "--output", str(tmp_path / output)])
+        result = BATCH_JOBS[name]().result(Store(spark, str(tmp_path / output)))
+        # Positions tell in which order the files of several feeds came.
+        positions = [column for column in result.columns if "seq" in column and len(feeds) > 1]
+        return rows_of(result.drop(*positions))
+
+    add_half(0)
+    run("grown")
+    add_half(1)
+    fresh = run("fresh")
+    assert fresh and run("grown") == [pytest.approx(row, abs=1e-4) for row in fresh]
+
+
+def test_a_running_job_prints_what_each_commit_changes(spark, tmp_path, capsys, monkeypatch):
+    def two_batches(query: StreamingQuery) -> None:
+        query.processAllAvailable()
+        write_logs(tmp_path, {LOGINS: [(3, 7, "a", "success", 11)]})
+        query.processAllAvailable()
+        query.stop()
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", two_batches)
+    failures = numbered([(7, "a", "fail", 10), (7, "a", "fail", 12)])
+    source, output = LOGINS.path_in(write_logs(tmp_path, {LOGINS: failures})), tmp_path / "out"
+    main(["run", "login-fail-pairs", "--input", source, "--output", str(output), "--trigger-s=1"])
+    printed = [line for line in capsys.readouterr().out.splitlines() if "|warnings #" in line]
+    assert [line.replace(" ", "").split("|")[1::6] for line in printed] == [
+        ["warnings#1", "true"],
+        ["warnings#2", "false"],
+    ]
+
+
 def test_a_query_prints_leaderboards_under_its_name(spark, tmp_path, capsys):
     data_dir = write_logs(tmp_path, {BEHAVIOR: numbered([(7, 42, 1, "pv", MIDNIGHT - 1)])})
     main(["query", "topn_report", "--data", data_dir])

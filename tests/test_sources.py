@@ -49,7 +49,8 @@ def test_a_topic_is_read_from_its_earliest_offset():
     # The broker names are made up for the test.
     topic = kafka.Topic.from_address("kafka://one:9092,two:9092/hotitems")
     servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
-    assert topic.read_options == {**servers, "subscribe": "hotitems", "startingOffsets": "earliest"}
+    position = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    assert topic.read_options(500) == {**servers, "subscribe": "hotitems", **position}
     assert topic.write_options == {**servers, "topic": "hotitems"}
     with pytest.raises(ValueError):
         kafka.Topic.from_address("kafka://one:9092")

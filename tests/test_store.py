@@ -82,6 +82,25 @@ def test_only_superseded_files_of_the_same_run_are_removed(spark, store, monkeyp
     assert rows_of(next_run.read("counts")) == [("a", 0, 3)]
 
 
+def test_a_period_in_use_does_not_pin_its_superseded_neighbours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "_COMMITS_KEPT_FOR_READERS", 1)
+    store = Store(spark, str(tmp_path))
+    merge(store, ("a", 0, 1), ("a", 3600, 1), ("a", 7200, 1))
+    merge(store, ("a", 0, 1))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+    merge(Store(spark, str(tmp_path)), ("a", 3600, 1))
+    assert [Path(folder).name for folder in store.unused_folders()] == ["period=1"]
+
+
+def test_appended_counts_are_folded_when_they_are_compacted(store, monkeypatch):
+    monkeypatch.setattr(store_module, "_MOST_FOLDERS_PER_PERIOD", 2)
+    with store.commit() as commit:
+        for cnt in (1, 2, 4):
+            commit.table("log").append(frame(store.spark, SCHEMA, [("a", 0, cnt)]), add_counts)
+    assert rows_of(store.read("log"), "cnt") == [(3,), (4,)]
+
+
 def test_reading_an_unknown_table_says_so(store):
     with pytest.raises(KeyError, match="no table 'nothing'"):
         store.read("nothing")
