@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-_SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 22
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -59,13 +59,13 @@ def spans(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise(run_offsets(offsets[:-1] // size).tolist()))
 
 
-def text_spans(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+def text_spans(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Spans of about ``n_bytes`` of whole texts, which bound the memory of work on them."""
     return spans(bytes_of(texts)[1], n_bytes)
 
 
 def text_batches(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut ``batches`` into the spans of their column ``text``."""
     return (batch[span] for batch in batches for span in text_spans(batch["text"], n_bytes))

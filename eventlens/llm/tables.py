@@ -1,17 +1,24 @@
 """Steps on DataFrames that the corpus operators share."""
 
 import pickle
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from eventlens.llm.arrays import SLICE_BYTES
 from eventlens.operators.skew import salted_join
 from eventlens.session import scratch_folder
 
 _BROADCAST_ROWS = 500_000
 _BROADCAST_BYTES = 48 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +46,25 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def map_wide_rows(
+    rows: DataFrame, work: Callable[[_Batches], _Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    A batch is held several times over outside the executor's heap. So a session that has chosen no
+    size for batches gets a small one, and a worker returns its buffers before it goes idle.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def work_and_release(batches: _Batches) -> _Batches:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
+
+
 def shared_with_workers(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a ``model`` of bounded size with its code. Each worker loads it once."""
 

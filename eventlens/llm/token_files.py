@@ -28,7 +28,14 @@ from tokenizers import Tokenizer
 from eventlens.llm import range_coder
 from eventlens.llm.arrays import cut_list, joined, offsets_of, text_batches
 from eventlens.llm.storage import ADDRESS, ADDRESS_TYPE, Appender, RangeReader, folder_uri
-from eventlens.llm.tables import doc_id, saved, shared_with_workers, valid_text, with_total_before
+from eventlens.llm.tables import (
+    doc_id,
+    map_wide_rows,
+    saved,
+    shared_with_workers,
+    valid_text,
+    with_total_before,
+)
 from eventlens.llm.vocabulary import (
     LONGEST_COMMON_WORD,
     Vocabulary,
@@ -97,7 +104,7 @@ def unpack_block(block: bytes) -> tuple[pa.Array, pa.ListArray]:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 21
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_ids: int = 1 << 20
 ) -> None:
     """Write the ids of each whole ``text``, each followed by ``end_id``, in order of ``doc_id``.
 
@@ -127,10 +134,8 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.select(doc_id(), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    written = ordered.select("doc_id", valid_text()).mapInArrow(
-        write, f"position bigint, address {ADDRESS}, n_ids bigint"
-    )
-    blocks = saved(written, "blocks")
+    schema = f"position bigint, address {ADDRESS}, n_ids bigint"
+    blocks = saved(map_wide_rows(ordered.select("doc_id", valid_text()), write, schema), "blocks")
     blocks = with_total_before(blocks, [F.col("position")], F.col("n_ids"), "start")
     blocks.select("start", "n_ids", "address").write.parquet(f"{folder}/blocks")
 
@@ -153,7 +158,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     blocks = spark.read.parquet(f"{folder}/blocks")
     spread = blocks.repartitionByRange(shuffle_partitions(blocks), "start")
     schema = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
-    return spread.sortWithinPartitions("start").mapInArrow(read, schema)
+    return map_wide_rows(spread.sortWithinPartitions("start"), read, schema)
 
 
 def _checksum(ids: np.ndarray) -> int:
