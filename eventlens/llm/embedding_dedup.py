@@ -1,5 +1,10 @@
-"""Near-duplicate embeddings: candidates from E8 lattice cells, verified by their exact cosine."""
+"""Near-duplicate embeddings: candidates from E8 lattice cells, verified by their exact cosine.
 
+Equal vectors are compared as one. A large crowd of near copies isn't compared with itself either:
+vectors within half the linking angle of one centre form a clique, whose links are only counted.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +17,8 @@ from eventlens.llm.lattice import LatticeHash
 from eventlens.llm.linking import Forest, into_tiles, n_shards, tile_batches, with_component_ids
 from eventlens.llm.tables import lookup_join, saved
 
+_MOST_CLIQUES = 256
+_ROUNDING_MARGIN = 1e-12
 _PAIRS_PER_STEP = 1 << 16
 _NUMBERS_PER_STEP = 1 << 17
 
@@ -25,7 +32,8 @@ def near_duplicates(
 
     Two rows link if they have the same value, not null, in the column ``within``, if one probes the
     other's cell, and if the cosine of their ``embedding`` reaches ``hashing.min_cosine``. Equal
-    vectors always link. A component is named by its smallest id, and that row is ``kept``.
+    vectors always link, as do those of a clique. A component is named by its smallest id, and
+    that row is ``kept``.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Nor do vectors of different lengths link. A repeated row counts as one more vector. A null id
@@ -48,8 +56,9 @@ def near_duplicates(
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
     )
     nodes = _with_cells(distinct, hashing).withColumn("node", F.monotonically_increasing_id())
-    nodes = saved(nodes, "cells")
-    links = saved(_links(nodes, hashing, shard_rows), "links")
+    nodes = _with_cliques(saved(nodes, "cells"), hashing.min_cosine, shard_rows)
+    links = _cell_links(nodes, hashing, shard_rows).unionByName(_clique_links(nodes))
+    links = saved(links, "links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = with_component_ids(nodes.select("node", "digest", "weight", "first_id"), links)
     classes = classes.join(degrees, "node", "left").select(
@@ -82,6 +91,10 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield has_length, np.ldexp(matrix, -exponents)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
 def _with_cells(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
     n_cells = hashing.n_tables * (1 + hashing.n_probes)
 
@@ -89,23 +102,87 @@ def _with_cells(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
     def cells_of(vectors: pa.Array, groups: pa.Array) -> pa.Array:
         cells = np.repeat(groups.to_numpy()[:, None], n_cells, axis=1)
         for rows, matrix in _by_length(vectors):
-            units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-            cells[rows] += hashing.cells(units).reshape(-1, n_cells)
+            cells[rows] += hashing.cells(_units(matrix)).reshape(-1, n_cells)
         return cut_list(cells.ravel(), n_cells * np.arange(len(cells) + 1))
 
     return distinct.withColumn("cells", cells_of("embedding", "group"))
 
 
-def _links(nodes: DataFrame, hashing: LatticeHash, shard_rows: int) -> DataFrame:
+def _with_cliques(nodes: DataFrame, min_cosine: float, min_rows: int) -> DataFrame:
+    """Add the ``clique`` of each node, or null. Other crowds are still compared in tiles."""
+    reach = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    centres: list[tuple[int, np.ndarray]] = []
+
+    def cliques(groups: np.ndarray, units: np.ndarray) -> np.ndarray:
+        found = np.full(len(units), -1)
+        for no, (group, centre) in reversed([*enumerate(centres)]):
+            if len(centre) == units.shape[1]:
+                found[(groups == group) & (units @ centre >= reach)] = no
+        return found
+
+    for group, centre in _centres_of_crowded_cells(nodes, min_rows):
+        if cliques(np.array([group]), centre[None])[0] < 0:
+            centres.append((group, centre))
+    if not centres:
+        return nodes.withColumn("clique", F.lit(None).cast("bigint"))
+
+    @F.arrow_udf("bigint")
+    def clique_of(vectors: pa.Array, groups: pa.Array) -> pa.Array:
+        found = np.full(len(vectors), -1)
+        for rows, matrix in _by_length(vectors):
+            found[rows] = cliques(groups.to_numpy()[rows], _units(matrix))
+        return pa.array(found, mask=found < 0)
+
+    return saved(nodes.withColumn("clique", clique_of("embedding", "group")), "cliques")
+
+
+def _centres_of_crowded_cells(nodes: DataFrame, min_rows: int) -> list[tuple[int, np.ndarray]]:
+    """The group and mean direction of the fullest home cells of the first table, fullest first."""
+    home = F.col("cells")[0]
+    sizes = nodes.groupBy(home.alias("home")).count().where(F.col("count") > min_rows)
+    fullest = [row.home for row in sizes.orderBy(F.desc("count"), "home").take(_MOST_CLIQUES)]
+    axes = (
+        nodes.where(home.isin(fullest))
+        .select(home.alias("home"), "group", F.posexplode("embedding").alias("axis", "value"))
+        .groupBy("home", "group", "axis")
+        .agg(F.avg("value").alias("value"))
+    )
+    mean = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean")
+    cells = axes.groupBy("home", "group").agg(mean).where(_has_direction(F.col("mean"))).collect()
+    cells.sort(key=lambda cell: fullest.index(cell.home))
+    return [(cell.group, _units(cell.mean / np.abs(cell.mean).max())) for cell in cells]
+
+
+def _clique_links(nodes: DataFrame) -> DataFrame:
+    members = nodes.where(F.isnotnull("clique"))
+    totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("n"))
+    return members.join(F.broadcast(totals), "clique").select(
+        "node", "root", (F.col("n") - F.col("weight")).alias("n_links")
+    )
+
+
+def _cell_links(nodes: DataFrame, hashing: LatticeHash, shard_rows: int) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that it reaches, and a part of its ``n_links``."""
-    entries = nodes.select("node", F.posexplode("cells").alias("slot", "bucket"))
+    entries = nodes.select("node", "clique", F.posexplode("cells").alias("slot", "bucket"))
     is_home = F.col("slot") % (1 + hashing.n_probes) == 0
-    is_meeting = (F.bool_or(is_home) & (F.count("*") > 1)).alias("is_meeting")
-    meetings = entries.groupBy("bucket").agg(n_shards(shard_rows), is_meeting).where("is_meeting")
+    singles = entries.select("bucket", "clique", F.lit(1).alias("n"), is_home.alias("has_host"))
+    crowds = singles.where(F.isnotnull("clique")).groupBy("bucket", "clique")
+    parts = singles.where(F.isnull("clique")).union(crowds.agg(F.sum("n"), F.bool_or("has_host")))
+    n_in_clique = F.when(F.isnotnull("clique"), F.col("n"))
+    n_main = F.zeroifnull(F.max(n_in_clique))
+    meetings = parts.groupBy("bucket").agg(
+        F.max_by("clique", n_in_clique).alias("main_clique"),
+        n_shards(F.sum("n") - n_main, shard_rows),
+        n_shards(n_main, shard_rows).alias("n_clique_shards"),
+        (F.bool_or("has_host") & (F.sum("n") > F.greatest(n_main, F.lit(1)))).alias("is_meeting"),
+    )
+    meetings = saved(meetings.where("is_meeting").drop("is_meeting"), "meetings")
 
     # Vectors travel only to the cells in which they meet another.
-    visits = lookup_join(entries, saved(meetings.drop("is_meeting"), "meetings"), "bucket")
+    visits = lookup_join(entries, meetings, "bucket")
     visits = visits.join(nodes.select("node", "weight", "embedding", "cells"), "node")
+    in_clique = F.coalesce(F.col("clique") == F.col("main_clique"), F.lit(False))
+    visits = visits.withColumn("in_clique", in_clique).drop("main_clique").fillna(-1, "clique")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets, shard_pairs in tile_batches(batches):
@@ -138,9 +215,9 @@ def _first_meetings(batch: pa.RecordBatch, pairs: _Pairs, hashing: LatticeHash)
     """Keep a pair only where it first meets, so that it counts once without a list of pairs.
 
     A pair meets where one is at home. If each probes the other's home in the first table in which
-    they meet, the home of the smaller node counts.
+    they meet, the home of the smaller node counts. Pairs within a clique are counted apart.
     """
-    node, slot = columns_of(batch, "node", "slot")
+    node, slot, clique = columns_of(batch, "node", "slot", "clique")
     table, probe = np.divmod(slot, 1 + hashing.n_probes)
     cells = batch["cells"].flatten().to_numpy().reshape(len(batch), hashing.n_tables, -1)
     cells = np.ascontiguousarray(cells.transpose(1, 2, 0))
@@ -151,7 +228,7 @@ def _first_meetings(batch: pa.RecordBatch, pairs: _Pairs, hashing: LatticeHash)
     for a, b in pairs:
         is_a_host = (probe[a] < probe[b]) | ((probe[a] == probe[b]) & (node[a] < node[b]))
         host, guest = np.where(is_a_host, a, b), np.where(is_a_host, b, a)
-        is_open = probe[host] == 0
+        is_open = (probe[host] == 0) & ((clique[a] != clique[b]) | (clique[a] < 0))
         for table_no, keys in enumerate(cells):
             host, guest = host[is_open], guest[is_open]
             is_here, host_visits = table[host] == table_no, visits(keys, host, guest)

@@ -19,18 +19,28 @@ from eventlens.session import shuffle_partitions
 _TILE = ("bucket", "low_shard", "high_shard")
 
 
-def n_shards(shard_rows: int) -> Column:
-    """The aggregate that tells ``into_tiles`` how to cut a bucket."""
-    return F.ceil(F.count("*") / shard_rows).alias("n_shards")
+def n_shards(n_rows: Column, shard_rows: int) -> Column:
+    return F.ceil(n_rows / shard_rows).alias("n_shards")
 
 
 def into_tiles(entries: DataFrame) -> DataFrame:
-    """Copy each entry of a ``node`` in a ``bucket`` of ``n_shards`` to its tiles, and sort them."""
-    sharded = entries.withColumn("shard", F.pmod(F.xxhash64("node"), "n_shards")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+    """Copy each entry of a ``node`` in a ``bucket`` of ``n_shards`` to its tiles, and sort them.
+
+    Entries that are known to link with each other may be marked ``in_clique``. They take up
+    ``n_clique_shards`` more, which form tiles only with the other shards.
+    """
+    if "in_clique" not in entries.columns:
+        entries = entries.withColumns({"in_clique": F.lit(False), "n_clique_shards": F.lit(0)})
+    draw, n_plain, n_clique = F.xxhash64("node"), F.col("n_shards"), F.col("n_clique_shards")
+    shard = F.when(F.col("in_clique"), n_plain + F.pmod(draw, n_clique))
+    n_others = F.when(F.col("in_clique"), n_plain).otherwise(n_plain + n_clique)
+    sharded = (
+        entries.where(n_plain > 0)
+        .withColumn("shard", shard.otherwise(F.pmod(draw, n_plain)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
     )
     ends = {"low_shard": F.least("shard", "other"), "high_shard": F.greatest("shard", "other")}
-    tiles = sharded.withColumns(ends).drop("other", "n_shards")
+    tiles = sharded.withColumns(ends).drop("other", "n_shards", "in_clique", "n_clique_shards")
     spread = tiles.repartition(shuffle_partitions(tiles), *_TILE)
     return spread.sortWithinPartitions(*_TILE, "shard", "node")
 

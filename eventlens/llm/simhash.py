@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.arrays import text_batches
 from eventlens.llm.hamming_trie import Tries
 from eventlens.llm.linking import Forest, into_tiles, n_shards, tile_batches, with_component_ids
-from eventlens.llm.tables import first_of_each_group, lookup_join, row_key, saved
+from eventlens.llm.tables import first_of_each_group, lookup_join, map_wide_rows, row_key, saved
 
 _SEED = 42
 _USUAL_SUBTRIE_ROWS = 256
@@ -57,7 +57,7 @@ def near_duplicates(
 
     texts = docs.select(row_key("text"), F.col("text").cast("binary"))
     schema = f"row_key {texts.dtypes[0][1]}, node bigint"
-    rows = saved(texts.mapInArrow(fingerprints, schema), "fingerprints")
+    rows = saved(map_wide_rows(texts, fingerprints, schema), "fingerprints")
     nodes = saved(rows.groupBy("node").agg(F.min("row_key.doc_id").alias("first_id")), "distinct")
     edges = hamming_forest(nodes, max_distance, shard_rows)
     classes = saved(with_component_ids(nodes, edges).drop("first_id"), "classes")
@@ -81,7 +81,7 @@ def hamming_forest(nodes: DataFrame, max_distance: int, shard_rows: int) -> Data
     entries = nodes.select("node", F.explode(masks).alias("mask")).select(
         "node", F.xxhash64(mask, mask.bitwiseAND(F.col("node"))).alias("bucket")
     )
-    large = entries.groupBy("bucket").agg(n_shards(shard_rows)).where(F.col("n_shards") > 1)
+    large = entries.groupBy("bucket").agg(n_shards(F.count("*"), shard_rows)).where("n_shards > 1")
     entries = lookup_join(entries, saved(large, "large-subtries"), "bucket", "left")
 
     def join_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

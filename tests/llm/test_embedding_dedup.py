@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from eventlens.llm import embedding_dedup
 from eventlens.llm.embedding_dedup import near_duplicates
 from eventlens.llm.lattice import LatticeHash, nearest_points, neighbour_steps
 from tests.llm.corpus import bag, smallest_reachable, table
@@ -44,7 +45,8 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not(dimension):
     assert meet(cells[1:], cells[:-1]).mean() < 0.02
 
 
-def test_links_are_those_of_brute_force(spark, no_broadcasts):
+def test_links_are_those_of_brute_force(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_MOST_CLIQUES", 0)
     rng = np.random.default_rng(0)
     singles = unit(rng.normal(size=(300, 64)))
     borderline = turned(rng, singles[:200], rng.uniform(0.975, 0.99, (200, 1)))
@@ -68,6 +70,26 @@ def test_links_are_those_of_brute_force(spark, no_broadcasts):
     assert bag(found, *RESULT) == Counter(expected)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_it_with_itself(spark, monkeypatch):
+    def counting(entries, into_tiles=embedding_dedup.into_tiles):
+        n_copies.append((tiles := into_tiles(entries)).count())
+        return tiles
+
+    n_copies, rng = [], np.random.default_rng(1)
+    monkeypatch.setattr(embedding_dedup, "into_tiles", counting)
+    centres = unit(rng.normal(size=(500, 64)))
+    crowds = turned(rng, centres[[0] * 4000 + [1] * 500], 0.999)
+    units = np.vstack([centres, crowds, turned(rng, centres[[0] * 10], 0.994)])
+    is_similar = (units @ units.T >= 0.98) & ~np.eye(len(units), dtype=bool)
+
+    rows = [(no, vector, 0) for no, vector in enumerate(units.tolist())]
+    found = near_duplicates(table(spark, VECTORS, rows), HASHING, shard_rows=32)
+    components = [*range(500), *[0] * 4000, *[1] * 500, *[0] * 10]
+    expected = zip(range(len(units)), is_similar.sum(axis=1).tolist(), components)
+    assert bag(found, "vec_id", "n_links", "component_id") == Counter(expected)
+    assert n_copies[0] < 40 * len(units)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(no, vector, 1) for no, vector in enumerate(odd * 2, start=100)]
