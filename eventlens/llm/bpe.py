@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import joined, spans, text_batches
 from eventlens.llm.storage import folder_uri
-from eventlens.llm.tables import doc_id, saved, shared_with_workers, valid_text
+from eventlens.llm.tables import doc_id, map_wide_rows, saved, shared_with_workers, valid_text
 from eventlens.llm.transducer import Transducer
 from eventlens.llm.vocabulary import LONGEST_COMMON_WORD, Vocabulary, pack_ids, unpack_ids
 from eventlens.llm.words import bpe_words
@@ -26,7 +26,7 @@ def count_bpe_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             counts = bpe_words(batch["text"], special).values.value_counts()
             yield pa.record_batch(counts.flatten(), ["word", "n"])
 
-    partial_counts = docs.select(valid_text()).mapInArrow(count, "word binary, n bigint")
+    partial_counts = map_wide_rows(docs.select(valid_text()), count, "word binary, n bigint")
     return partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -58,13 +58,18 @@ def compile_lexicon(
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, lexicon_uri: str, packed: bool = False
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    lexicon_uri: str,
+    packed: bool = False,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """The ``doc_id`` and the ``ids`` of each row's whole ``text``.
 
     The ids are those of the ``tokenizers`` library without added special tokens. They come as an
     array, or ``packed`` as little-endian 32-bit integers. A null or empty text has none. A special
     token spelt out in a text gets its id. Repeated rows and null ids pass through.
+    ``with_decoded`` also does the work of ``decode``, without a second worker per task.
     """
     shared = shared_with_workers(docs.sparkSession, vocabulary)
 
@@ -72,11 +77,14 @@ def encode(
         lexicon = Transducer.open(lexicon_uri)
         for batch in text_batches(batches):
             ids = encode_texts(batch["text"], shared.value, lexicon)
-            ids = pack_ids(ids) if packed else ids
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            columns = {"doc_id": batch["doc_id"], "ids": pack_ids(ids) if packed else ids}
+            if with_decoded:
+                columns["text"] = decode_ids(ids, shared.value)
+            yield pa.record_batch(columns)
 
     schema = f"doc_id bigint, ids {'binary' if packed else 'array<int>'}"
-    return docs.select(doc_id(), valid_text()).mapInArrow(encode_batches, schema)
+    schema += ", text string" if with_decoded else ""
+    return map_wide_rows(docs.select(doc_id(), valid_text()), encode_batches, schema)
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, lexicon: Transducer) -> pa.ListArray:
@@ -103,8 +111,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             ids = unpack_ids(batch["ids"]) if ids_type == "binary" else batch["ids"]
             for span in spans(ids.offsets.to_numpy(), _IDS_PER_SLICE):
-                spelt = shared.value.spell(ids[span]).to_pylist()
-                texts = pa.array([data.decode(errors="replace") for data in spelt], pa.string())
-                yield batch[span].append_column("text", texts)
+                yield batch[span].append_column("text", decode_ids(ids[span], shared.value))
 
-    return rows.mapInArrow(decode_batches, f"doc_id bigint, ids {ids_type}, text string")
+    return map_wide_rows(rows, decode_batches, f"doc_id bigint, ids {ids_type}, text string")
+
+
+def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The texts of a batch of id lists."""
+    spelt = vocabulary.spell(ids).to_pylist()
+    return pa.array([data.decode(errors="replace") for data in spelt], pa.string())

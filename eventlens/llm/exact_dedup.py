@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import columns_of, run_offsets, text_batches, whole_groups
 from eventlens.llm.storage import ADDRESS, ADDRESS_TYPE, Appender, RangeReader, folder_uri
-from eventlens.llm.tables import first_of_each_group, lookup_join, row_key, saved
+from eventlens.llm.tables import first_of_each_group, lookup_join, map_wide_rows, row_key, saved
 from eventlens.llm.words import squeeze_spaces
 from eventlens.session import shuffle_partitions
 
 MAX_DEPTH = 16
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_MEMORY = 400
 
 
@@ -137,7 +137,7 @@ def _store_texts(docs: DataFrame, texts: str, hash_of: Callable[[bytes], int]) -
 
     rows = docs.select(row_key("text"), F.col("text").cast("binary"))
     schema = f"key bigint, text_sha256 string, address {ADDRESS}, row_key {rows.dtypes[0][1]}"
-    return rows.mapInArrow(store, schema)
+    return map_wide_rows(rows, store, schema)
 
 
 def _entries(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import columns_of, run_offsets, text_batches, whole_groups
-from eventlens.llm.tables import lookup_join, row_key, saved, with_total_before
+from eventlens.llm.tables import lookup_join, map_wide_rows, row_key, saved, with_total_before
 from eventlens.llm.words import count_words
 
 # Duels are fought over whole numbers of these parts of a word, so nothing is lost to rounding.
@@ -33,7 +33,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
             yield batch.drop_columns("text").append_column("size", sizes)
 
     rows = docs.select(_row_key(), F.col("source").cast("string"), F.col("text").cast("binary"))
-    sizes = rows.mapInArrow(measure, f"row_key {rows.dtypes[0][1]}, source string, size bigint")
+    sizes = map_wide_rows(rows, measure, f"row_key {rows.dtypes[0][1]}, source string, size bigint")
     return saved(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("n_rows")), "sizes")
 
 

@@ -137,7 +137,7 @@ def checked_bpe(docs: DataFrame) -> DataFrame:
     """Each row's packed ``ids``, their number, and the SHA-256 of them and of what they spell."""
     vocabulary = Vocabulary(tokenizer_path(TOKENIZER))
     lexicon = bpe.compile_lexicon(docs, vocabulary, scratch_folder(docs.sparkSession, "lexicon"))
-    return bpe.decode(bpe.encode(docs, vocabulary, lexicon, packed=True), vocabulary).select(
+    return bpe.encode(docs, vocabulary, lexicon, packed=True, with_decoded=True).select(
         "doc_id",
         _n_tokens(),
         F.sha2("ids", 256).alias("ids_sha256"),

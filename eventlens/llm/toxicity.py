@@ -17,9 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from eventlens.llm.arrays import cut_list, run_offsets, text_batches, text_spans
+from eventlens.llm.arrays import cut_list, run_offsets, text_batches
 from eventlens.llm.block_max import BlockMaxIndex, SparseVector
-from eventlens.llm.tables import doc_id, lookup_join, saved, shared_with_workers, valid_text
+from eventlens.llm.tables import (
+    doc_id,
+    lookup_join,
+    map_wide_rows,
+    saved,
+    shared_with_workers,
+    valid_text,
+)
 from eventlens.llm.words import lower_words
 
 _STEM_LETTERS = range(4, 9)
@@ -146,13 +153,13 @@ def scores(docs: DataFrame, model: ToxicityModel, n_evidence: int = 3) -> DataFr
     That is its heaviest ``terms`` and its nearest ``neighbours``. A text without any term, such as
     a null or empty one, gets the score of a vote of zero. Equal texts get equal results.
     """
-    verdicts = docs.select(doc_id(), _verdict(docs, model, n_evidence).alias("verdict"))
-    return verdicts.select("doc_id", "verdict.*")
+    return _with_verdicts(docs, doc_id(), model, n_evidence).select("doc_id", "verdict.*")
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score under ``threshold``."""
-    return docs.where(_verdict(docs, model, 0)["score"] < threshold)
+    judged = _with_verdicts(docs, F.struct("*").alias("doc"), model, n_evidence=0)
+    return judged.where(F.col("verdict.score") < threshold).select("doc.*")
 
 
 def _vote(is_toxic: np.ndarray, cosines: np.ndarray) -> float:
@@ -161,15 +168,18 @@ def _vote(is_toxic: np.ndarray, cosines: np.ndarray) -> float:
     return weights @ is_toxic / (weights.sum() + 1)
 
 
-def _verdict(docs: DataFrame, model: ToxicityModel, n_evidence: int) -> Column:
+def _with_verdicts(
+    docs: DataFrame, carried: Column, model: ToxicityModel, n_evidence: int
+) -> DataFrame:
     shared = shared_with_workers(docs.sparkSession, model)
 
-    @F.arrow_udf(from_arrow_type(_VERDICT))
-    def judge(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.judge(texts[span], n_evidence) for span in text_spans(texts)]
-        return pa.chunked_array(parts, _VERDICT).combine_chunks()
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            verdicts = shared.value.judge(batch["text"], n_evidence)
+            yield batch.drop_columns("text").append_column("verdict", verdicts)
 
-    return judge(valid_text())
+    schema = docs.select(carried).schema.add("verdict", from_arrow_type(_VERDICT))
+    return map_wide_rows(docs.select(carried, valid_text()), judge, schema)
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -208,7 +218,7 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> pa.
             n_toxic = np.bincount(term_nos[is_toxic], minlength=len(terms))
             yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
 
-    partial_counts = examples.mapInArrow(count, "term string, n bigint, n_toxic bigint")
+    partial_counts = map_wide_rows(examples, count, "term string, n bigint, n_toxic bigint")
     counts = partial_counts.groupBy("term").sum("n", "n_toxic").toDF("term", "n", "n_toxic")
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = sum(
@@ -233,7 +243,7 @@ def _document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
             n += np.bincount(_occurrences(batch["text"], terms).term_nos, None, len(terms))
         yield pa.record_batch({"term_no": np.arange(len(terms)), "n": n}).filter(n > 0)
 
-    partial_counts = docs.select(valid_text()).mapInArrow(count, "term_no bigint, n bigint")
+    partial_counts = map_wide_rows(docs.select(valid_text()), count, "term_no bigint, n bigint")
     term_nos, counts = partial_counts.groupBy("term_no").sum("n").toArrow().columns
     return np.bincount(term_nos.to_numpy(), counts.to_numpy(), len(terms))
 
@@ -253,7 +263,7 @@ def _counted_examples(examples: DataFrame, terms: pa.Array) -> pa.Table:
             )
 
     schema = "doc_id bigint, toxic boolean, terms array<bigint>, counts array<bigint>"
-    return examples.mapInArrow(count, schema).toArrow()
+    return map_wide_rows(examples, count, schema).toArrow()
 
 
 class _Occurrences(NamedTuple):

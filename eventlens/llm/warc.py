@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlens.llm.arrays import text_spans
 from eventlens.llm.storage import Appender, RangeReader, folder_uri
-from eventlens.llm.tables import lookup_join, saved
+from eventlens.llm.tables import lookup_join, map_wide_rows, saved
 from eventlens.operators.skew import Salting
 from eventlens.session import shuffle_partitions
 
@@ -76,7 +76,7 @@ def write_archives(
                     yield pa.RecordBatch.from_pylist(entries, _INDEX)
 
     planned = lookup_join(rows, originals, "content", "left").drop("content")
-    planned.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+    map_wide_rows(planned, write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
     addresses = selected.select("file", "offset", "length")
     spread = addresses.repartitionByRange(shuffle_partitions(selected), "file", "offset")
     in_order = spread.sortWithinPartitions("file", "offset")
-    return in_order.mapInArrow(read, from_arrow_schema(_CONTENT))
+    return map_wide_rows(in_order, read, from_arrow_schema(_CONTENT))
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
