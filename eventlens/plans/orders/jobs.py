@@ -14,7 +14,7 @@ from eventlens.sources.logs import ORDERS
 from eventlens.streaming.live import LiveJob, advance_clock
 from eventlens.streaming.revision import Revision, release_waiting
 
-_N_PARTS = 4096
+_N_PARTS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -63,13 +63,14 @@ class OrderStatus(_OrderMonitor):
 
     An order shows as a timeout from its create until a pay arrives. Rows are filed by ranges of
     ids_per_part order ids. Where ids rise with time, a batch thus reads and rewrites few ranges.
+    About as many ids as one batch brings make a good range.
     Tables: status, and the same rows split into successes and problems; rejects.
     """
 
     result_table = "status"
     rereads_batch = False
 
-    ids_per_part: int = 100_000
+    ids_per_part: int = 1000
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         def combine(both: DataFrame) -> DataFrame:
