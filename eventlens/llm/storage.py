@@ -4,6 +4,7 @@ Every attempt of a task writes under a fresh name and reports that name in its r
 only the rows that Spark committed, so a file left by a lost executor is never read.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -21,10 +22,10 @@ _OPEN_FILES = 64
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
-    """Name ``folder`` with the scheme of the file system on which Spark would look for it."""
+    """Name ``folder`` for Arrow, on the file system on which Spark would look for it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
     qualified = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
-    return qualified.toUri().toASCIIString().rstrip("/")
+    return re.sub("^s3a:", "s3:", qualified.toUri().toASCIIString()).rstrip("/")
 
 
 def create(uri: str) -> pa.NativeFile:

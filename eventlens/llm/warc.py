@@ -114,8 +114,8 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     is_revisit = F.col("record_type") == "revisit"
     revisits = selected.where(is_revisit)
     wanted = revisits.select(F.col("original_id").alias("record_id")).distinct()
-    index = read_index(selected.sparkSession, folder).dropDuplicates(["record_id"])
-    originals = read_records(index.join(wanted, "record_id"), folder).select(
+    located = read_index(selected.sparkSession, folder).join(wanted, "record_id")
+    originals = read_records(located.dropDuplicates(["record_id"]), folder).select(
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "payload"
     )
     salting = Salting(revisits, ["original_id"], "record_id")
