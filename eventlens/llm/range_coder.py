@@ -11,8 +11,8 @@ import numpy as np
 
 MAX_VOCABULARY = 1 << 18
 
-_STEPS = 500
-_RESCALING_STEPS = (1, 4, 16, 48, 160)
+_STEPS = 250
+_RESCALING_STEPS = (1, 4, 16, 64)
 _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 _NARROWEST = 1 << 31

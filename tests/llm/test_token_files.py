@@ -18,7 +18,7 @@ def bits_per_id(ids: np.ndarray, vocabulary_size: int) -> float:
 
 
 @pytest.mark.parametrize("vocabulary_size", [1, 2, 50_257, range_coder.MAX_VOCABULARY])
-@pytest.mark.parametrize("n_ids", [0, 1, 499, 500, 501, 30_011])
+@pytest.mark.parametrize("n_ids", [0, 1, 249, 250, 251, 499, 500, 501, 30_011])
 def test_any_ids_come_back(n_ids, vocabulary_size):
     rng = np.random.default_rng(n_ids)
     bits_per_id(rng.integers(vocabulary_size, size=n_ids), vocabulary_size)
