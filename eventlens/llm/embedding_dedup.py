@@ -56,8 +56,9 @@ def near_duplicates(
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
     )
     nodes = _with_cells(distinct, hashing).withColumn("node", F.monotonically_increasing_id())
-    nodes = _with_cliques(saved(nodes, "cells"), hashing.min_cosine, shard_rows)
-    links = _cell_links(nodes, hashing, shard_rows).unionByName(_clique_links(nodes))
+    nodes = saved(nodes, "cells")
+    placed = _with_cliques(nodes, hashing.min_cosine, shard_rows)
+    links = _cell_links(placed, nodes, hashing, shard_rows).unionByName(_clique_links(placed))
     links = saved(links, "links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = with_component_ids(nodes.select("node", "digest", "weight", "first_id"), links)
@@ -109,7 +110,7 @@ def _with_cells(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
 
 
 def _with_cliques(nodes: DataFrame, min_cosine: float, min_rows: int) -> DataFrame:
-    """Add the ``clique`` of each node, or null. Other crowds are still compared in tiles."""
+    """Each node's ``clique``, or null, in place of its vector. Other crowds meet in tiles."""
     reach = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
     centres: list[tuple[int, np.ndarray]] = []
 
@@ -124,7 +125,7 @@ def _with_cliques(nodes: DataFrame, min_cosine: float, min_rows: int) -> DataFra
         if cliques(np.array([group]), centre[None])[0] < 0:
             centres.append((group, centre))
     if not centres:
-        return nodes.withColumn("clique", F.lit(None).cast("bigint"))
+        return nodes.withColumn("clique", F.lit(None).cast("bigint")).drop("embedding")
 
     @F.arrow_udf("bigint")
     def clique_of(vectors: pa.Array, groups: pa.Array) -> pa.Array:
@@ -133,7 +134,8 @@ def _with_cliques(nodes: DataFrame, min_cosine: float, min_rows: int) -> DataFra
             found[rows] = cliques(groups.to_numpy()[rows], _units(matrix))
         return pa.array(found, mask=found < 0)
 
-    return saved(nodes.withColumn("clique", clique_of("embedding", "group")), "cliques")
+    placed = nodes.withColumn("clique", clique_of("embedding", "group"))
+    return saved(placed.drop("embedding"), "cliques")
 
 
 def _centres_of_crowded_cells(nodes: DataFrame, min_rows: int) -> list[tuple[int, np.ndarray]]:
@@ -161,9 +163,11 @@ def _clique_links(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _cell_links(nodes: DataFrame, hashing: LatticeHash, shard_rows: int) -> DataFrame:
+def _cell_links(
+    placed: DataFrame, nodes: DataFrame, hashing: LatticeHash, shard_rows: int
+) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that it reaches, and a part of its ``n_links``."""
-    entries = nodes.select("node", "clique", F.posexplode("cells").alias("slot", "bucket"))
+    entries = placed.select("node", "clique", F.posexplode("cells").alias("slot", "bucket"))
     is_home = F.col("slot") % (1 + hashing.n_probes) == 0
     singles = entries.select("bucket", "clique", F.lit(1).alias("n"), is_home.alias("has_host"))
     crowds = singles.where(F.isnotnull("clique")).groupBy("bucket", "clique")
