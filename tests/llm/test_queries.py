@@ -79,6 +79,41 @@ def test_toxicity_on_held_out_labels(spark):
     assert cited and all(zlib.crc32(str(no).encode()) % 4 != 2 for no in cited)
 
 
+@pytest.fixture(scope="module", params=[0, 3], ids=["no rows", "only nulls"])
+def blank_tables(spark, tmp_path_factory, request) -> tuple[str, int]:
+    schemas = {
+        "documents": "doc_id bigint, text string, source string",
+        "embeddings": "vec_id bigint, embedding array<float>, label int",
+        "labels": "doc_id bigint, quality int, toxic int",
+        "pages": "page_id bigint, url string, html string",
+    }
+    folder = tmp_path_factory.mktemp("blank")
+    for name, schema in schemas.items():
+        rows = table(spark, schema, [(1,), (None,), (None,)][: request.param])
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder), request.param
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.bpe_round_trip,
+        queries.embedding_duplicates,
+        queries.exact_duplicates,
+        queries.license_notices,
+        queries.simhash_duplicates,
+        queries.source_mix,
+        queries.token_file_checksums,
+        queries.toxicity_scores,
+        queries.url_verdicts,
+        queries.warc_round_trip,
+    ],
+)
+def test_every_blank_row_gets_a_result(spark, blank_tables, query):
+    data_dir, n_rows = blank_tables
+    assert len(query(spark, data_dir).collect()) == n_rows
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, texts, packed_ids):
     docs = source = read_table(spark, corpus_dir, "documents")
     kept = []
