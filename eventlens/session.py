@@ -1,5 +1,7 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -27,7 +29,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may fall back to a temporary folder.
+    Only a session that runs on one machine may fall back to a temporary folder, which lasts as long
+    as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    own_folder = tempfile.mkdtemp(prefix="eventlens-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
