@@ -14,6 +14,7 @@ from eventlens.llm.transducer import Transducer
 from eventlens.llm.vocabulary import LONGEST_COMMON_WORD, Vocabulary, pack_ids, unpack_ids
 from eventlens.llm.words import bpe_words
 
+_BYTES_PER_SLICE = 1 << 21
 _IDS_PER_SLICE = 1 << 20
 
 
@@ -75,7 +76,7 @@ def encode(
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Transducer.open(lexicon_uri)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _BYTES_PER_SLICE):
             ids = encode_texts(batch["text"], shared.value, lexicon)
             columns = {"doc_id": batch["doc_id"], "ids": pack_ids(ids) if packed else ids}
             if with_decoded:

@@ -32,7 +32,7 @@ from eventlens.llm.words import lower_words
 _STEM_LETTERS = range(4, 9)
 _WORD_END = "$"
 _COPY_SHINGLE_WORDS = 5
-_BYTES_FOR_ALL_TERMS = 1 << 21
+_BYTES_FOR_ALL_TERMS = 1 << 20
 _NEWTON_STEPS = 60
 
 # A term must be this telling, as a log-likelihood ratio, and this often in toxic examples.
