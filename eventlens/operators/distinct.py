@@ -47,14 +47,18 @@ def bloom_probes(rows: DataFrame, member: str, sizes: Sequence[int]) -> DataFram
     )
 
 
-def seen_before(probes: DataFrame, filters: DataFrame, member: str, time: str) -> DataFrame:
+def seen_before(
+    probes: DataFrame, filters: DataFrame, roomy_size: int, member: str, time: str
+) -> DataFrame:
     """Per member and whole-number ``time``, whether it ``is_seen`` earlier or in ``filters``.
 
-    The answer may be a wrong yes, never a wrong no.
+    The answer may be a wrong yes, never a wrong no. Earlier probes count only towards the filter of
+    ``roomy_size`` words, as they would overfill the others.
     """
     word = ["n_words", "word"]
     earlier = Window.partitionBy(*word).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
-    known = F.zeroifnull(F.bit_or("bits").over(earlier)).bitwiseOR(F.zeroifnull("stored_bits"))
+    added = F.when(F.col("n_words") == roomy_size, F.col("bits"))
+    known = F.zeroifnull(F.bit_or(added).over(earlier)).bitwiseOR(F.zeroifnull("stored_bits"))
     return (
         probes.join(filters.withColumnRenamed("bits", "stored_bits"), word, "left")
         .withColumn("is_seen", known.bitwiseAND(F.col("bits")) == F.col("bits"))

@@ -162,18 +162,20 @@ class NewVisitors(Job):
         is_closed = was_closed
         if self.close_through:
             is_closed |= F.col("day") <= date.fromisoformat(self.close_through)
-        n_users, closed = (
-            user_days.where(is_closed)
-            .agg(F.approx_count_distinct("user_id"), F.collect_set(F.unix_date("day")))
-            .first()
-        )
+        n_users, n_to_store, closed = user_days.agg(
+            F.approx_count_distinct("user_id"),
+            F.approx_count_distinct(F.when(is_closed, F.col("user_id"))),
+            F.collect_set(F.when(is_closed, F.unix_date("day"))),
+        ).first()
         commit.notes["closed_days"] = sorted({*closed_before, *closed})
 
         sizes = self._make_room(commit.notes, n_users)
+        commit.notes["filter_room"] -= n_to_store
         probes = distinct.bloom_probes(user_days, "user_id", sizes)
         words = probes.where(is_closed & (F.col("n_words") == sizes[-1]))["n_words", "word", "bits"]
         probes = probes.withColumn("day_no", F.unix_date("day"))
-        seen = distinct.seen_before(probes, filters.read(like=words), "user_id", "day_no")
+        stored = filters.read(like=words)
+        seen = distinct.seen_before(probes, stored, sizes[-1], "user_id", "day_no")
         figures = seen.groupBy(F.date_from_unix_date("day_no").alias("day")).agg(
             F.count("*").alias("visitors"), F.count_if(~F.col("is_seen")).alias("new_visitors")
         )
@@ -189,7 +191,6 @@ class NewVisitors(Job):
             twice_needed = math.ceil(2 * n_users / distinct.BLOOM_IDS_PER_WORD)
             sizes.append(max(twice_needed, 4 * sum(sizes), _SMALLEST_FILTER_WORDS))
             notes["filter_room"] = sizes[-1] * distinct.BLOOM_IDS_PER_WORD
-        notes["filter_room"] -= n_users
         return sizes
 
 

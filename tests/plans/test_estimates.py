@@ -85,6 +85,12 @@ def test_a_day_stays_open_until_it_is_closed(spark, store):
     assert rows_of(store.read("open_visits"), "user_id") == [(7,)]
 
 
+def test_many_visitors_on_open_days_do_not_overfill_a_filter(spark, store):
+    NewVisitors("1970-01-01").run(store, views(spark, 0, 10))
+    crowds = views(spark, 10, 400_000, DAY).union(views(spark, 500_000, 10_000, 2 * DAY))
+    assert 9_800 <= rows_of(NewVisitors().run(store, crowds))[2][2] <= 10_000
+
+
 def test_dominant_items(spark, shop_dir):
     exact = database(shop_dir).sql(
         f"""
