@@ -19,6 +19,7 @@ _WINDOW, _PIECE = 4, 2
 _STRIDE = _WINDOW - _PIECE + 1
 _ROWS_PER_BAND = 2
 _BANDS_PER_PASS = 1_000_000
+_STRETCH_WORDS = 64
 _MATCH = "struct<license: string, containment: double, first_word: int, last_word: int>"
 
 
@@ -55,9 +56,7 @@ def scan_licenses(
 
     match = _let(_shingles(F.col("passage")), lambda present: _verify(present, min_containment))
     verified = hits.select("row_key", F.explode(match).alias("match"))
-    best = _let(F.col("matches"), _best_in_place).alias("matches")
-    by_text = verified.groupBy("row_key").agg(F.collect_set("match").alias("matches"))
-    found = lookup_join(texts, saved(by_text.select("row_key", best), "matches"), "row_key", "left")
+    found = lookup_join(texts, saved(_best_in_place(verified), "matches"), "row_key", "left")
 
     matches = F.coalesce("matches", F.array().cast(f"array<{_MATCH}>")).alias("matches")
     licenses = F.sort_array(F.array_distinct(matches["license"])).alias("licenses")
@@ -81,8 +80,9 @@ def _retrieve(texts: DataFrame, templates: DataFrame, seeds: Column) -> DataFram
 
     # A passage is longer than its template on both sides, to make room for inserted words.
     slack = (F.size(shingles) / 4).cast("int")
-    start = F.greatest(at - offset - slack, F.lit(0)).alias("start")
-    passage = F.slice(words, start + 1, F.size(shingles) + 2 * slack + _STRIDE)
+    piece_at = at + F.array_position(F.array(*own_pieces), F.col("piece")).cast("int") - 1
+    start = F.greatest(piece_at - offset - slack, F.lit(0)).alias("start")
+    passage = F.slice(words, start + 1, F.size(shingles) + 1 + 2 * slack)
     return (
         texts.select("row_key", _words().alias("words"))
         .withColumn("at", F.explode(_positions(F.size(words) - 1 - _PIECE, _STRIDE)))
@@ -112,17 +112,34 @@ def _verify(present: Column, min_containment: float) -> Column:
     return F.when(n_found / n_wanted >= min_containment, F.array(match))
 
 
-def _best_in_place(matches: Column) -> Column:
-    """Drop each match whose middle lies in a better one."""
+def _best_in_place(verified: DataFrame) -> DataFrame:
+    """Each text's ``matches``, without those whose middle lies in a better one.
+
+    Matches meet within short stretches of words, as a long text may hold thousands of them.
+    """
+
+    def middle(match: Column) -> Column:
+        return (match["first_word"] + match["last_word"]) / 2
 
     def outdoes(other: Column, match: Column) -> Column:
-        middle = (match["first_word"] + match["last_word"]) / 2
         lead = other["merit"] - match["merit"]
         is_echo = (lead == 0) & (other["license"] == match["license"]) & (other < match)
-        return middle.between(other["first_word"], other["last_word"]) & ((lead > 0) | is_echo)
+        covers = middle(match).between(other["first_word"], other["last_word"])
+        return covers & ((lead > 0) | is_echo)
 
-    best = F.filter(matches, lambda match: ~F.exists(matches, lambda other: outdoes(other, match)))
-    return F.sort_array(F.transform(best, lambda match: match.dropFields("merit")))
+    def is_best(match: Column) -> Column:
+        is_judged_here = F.floor(middle(match) / _STRETCH_WORDS) == F.col("stretch")
+        return is_judged_here & ~F.exists("rivals", lambda other: outdoes(other, match))
+
+    ends = (F.floor(F.col(f"match.{end}") / _STRETCH_WORDS) for end in ("first_word", "last_word"))
+    return (
+        verified.withColumn("stretch", F.explode(F.sequence(*ends)))
+        .groupBy("row_key", "stretch")
+        .agg(F.collect_set("match").alias("rivals"))
+        .select("row_key", F.explode(F.filter("rivals", is_best)).alias("match"))
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_list(F.col("match").dropFields("merit"))).alias("matches"))
+    )
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -69,6 +69,12 @@ def test_notices_are_located_and_scattered_words_are_none(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_a_text_of_nothing_but_notices_has_them_all(spark):
+    docs = documents(spark, [(1, "All rights reserved.\n" * 30_000)])
+    matches = scan_licenses(docs, common_templates(spark)).first().matches
+    assert [match.first_word for match in matches] == [*range(0, 90_000, 3)]
+
+
 def test_empty_tables_give_no_matches(spark):
     templates = common_templates(spark)
     assert scan_licenses(documents(spark, []), templates).count() == 0
