@@ -2,7 +2,8 @@
 
 A few words make a long text toxic, and among all words they would hardly move a cosine. So texts
 are compared only on the terms that go with the label (Yang and Pedersen, 1997). A term is a word
-or its first letters, which lets one inflection speak for the others.
+or its first letters, which lets one inflection speak for the others. One more term matches every
+word. Without it, a text with one stray hit would point the same way as a text full of them.
 """
 
 from collections.abc import Iterator
@@ -34,10 +35,12 @@ _WORD_END = "$"
 _COPY_SHINGLE_WORDS = 5
 _BYTES_FOR_ALL_TERMS = 1 << 20
 _NEWTON_STEPS = 60
+_VOTE_POWER = 4
 
 # A term must be this telling, as a log-likelihood ratio, and this often in toxic examples.
 _MIN_EVIDENCE = 10.0
 _MIN_TOXIC_SHARE = 0.75
+_MIN_TOXIC_TEXTS = 2
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()})
 _VERDICT = pa.struct(
@@ -76,9 +79,10 @@ class TermSpace:
     terms: pa.Array
     idf: np.ndarray
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> SparseVector:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return SparseVector(terms, weights / np.sqrt(weights @ weights))
+    def vector(self, terms: np.ndarray, counts: np.ndarray, n_words: int) -> SparseVector:
+        """A unit vector. Its last term is the one that matches every word, with an IDF of 1."""
+        weights = (1 + np.log(np.append(counts, n_words))) * np.append(self.idf[terms], 1)
+        return SparseVector(np.append(terms, len(self.terms)), weights / np.sqrt(weights @ weights))
 
 
 @dataclass(frozen=True)
@@ -94,11 +98,11 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array, n_evidence: int) -> pa.Array:
         verdicts = len(texts) * [{"score": self.curve(0.0), "terms": [], "neighbours": []}]
-        _, rows, term_nos, counts = _occurrences(texts, self.space.terms)
+        _, rows, term_nos, counts, n_words = _occurrences(texts, self.space.terms)
         for start, end in pairwise(run_offsets(rows)):
-            vector = self.space.vector(term_nos[start:end], counts[start:end])
+            vector = self.space.vector(term_nos[start:end], counts[start:end], n_words[rows[start]])
             nearest, cosines = self.index.nearest(vector, self.n_neighbours)
-            heaviest = vector.terms[np.argsort(-vector.weights, kind="stable")[:n_evidence]]
+            heaviest = vector.terms[np.argsort(-vector.weights[:-1], kind="stable")[:n_evidence]]
             shown = nearest[:n_evidence]
             verdicts[rows[start]] = {
                 "score": self.curve(_vote(self.is_toxic[nearest], cosines)),
@@ -123,14 +127,15 @@ def train(
     """
     examples = _sample_examples(docs, labels, max_examples)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    terms = _telling_terms(examples, (n_toxic + 0.5) / (n_examples + 1), max_terms)
+    terms = _telling_terms(examples, max_terms)
     frequencies = _document_frequencies(docs, terms)
     space = TermSpace(terms, 1 + np.log((1 + docs.count()) / (1 + frequencies)))
 
     # Examples led by the same term share blocks, which keeps the blocks' bounds tight.
     counted = _counted_examples(examples, terms).sort_by("doc_id")
-    vectors = [*map(space.vector, counted["terms"].to_numpy(), counted["counts"].to_numpy())]
-    leads = [(vector.terms[vector.weights.argmax()], -vector.weights.max()) for vector in vectors]
+    columns = (counted[name].to_numpy() for name in ("terms", "counts", "n_words"))
+    vectors = [*map(space.vector, *columns)]
+    leads = [(own[weights[:-1].argmax()], -weights[:-1].max()) for own, weights in vectors]
     order = sorted(range(len(vectors)), key=leads.__getitem__)
     vectors = [vectors[row] for row in order]
     ids, is_toxic = (counted[name].to_numpy()[order] for name in ("doc_id", "toxic"))
@@ -163,8 +168,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
 
 
 def _vote(is_toxic: np.ndarray, cosines: np.ndarray) -> float:
-    """The toxic share of the squared cosines. One more clean vote discounts distant examples."""
-    weights = np.square(cosines)
+    """The toxic share of votes that fade with distance. One more clean vote discounts far ones."""
+    weights = cosines**_VOTE_POWER
     return weights @ is_toxic / (weights.sum() + 1)
 
 
@@ -207,25 +212,36 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     return lookup_join(examples, saved(firsts, "firsts"), "row").select("doc_id", "toxic", "text")
 
 
-def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> pa.Array:
-    """The terms that go most clearly with toxic examples, unless a shorter stem does as well."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+    """The terms that go most clearly with toxic examples, unless a shorter stem does as well.
+
+    A term counts once for each different word of a text that has it. So several inflections speak
+    for a stem, while the repeats of one word, which mostly tell a text's topic, don't.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BYTES_FOR_ALL_TERMS):
-            terms, rows, term_nos, _ = _occurrences(batch["text"])
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-            n = np.bincount(term_nos, minlength=len(terms))
-            n_toxic = np.bincount(term_nos[is_toxic], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "n": n, "n_toxic": n_toxic})
-
-    partial_counts = map_wide_rows(examples, count, "term string, n bigint, n_toxic bigint")
-    counts = partial_counts.groupBy("term").sum("n", "n_toxic").toDF("term", "n", "n_toxic")
-    n, n_toxic = F.col("n"), F.col("n_toxic")
+            terms, rows, term_nos, counts, n_words = _occurrences(batch["text"], once_each=True)
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+            tallies = (counts, counts * is_toxic[rows], is_toxic[rows])
+            sums = (np.bincount(term_nos, tally, len(terms)).astype(np.int64) for tally in tallies)
+            yield pa.record_batch([terms, *sums], names)
+            yield pa.record_batch([[""], [n_words.sum()], [n_words[is_toxic].sum()], [0]], names)
+
+    # The empty term stands for all words.
+    names = ["term", "n", "n_toxic", "n_toxic_texts"]
+    schema = "term string, n bigint, n_toxic bigint, n_toxic_texts bigint"
+    counts = map_wide_rows(examples, count, schema).groupBy("term").sum().toDF(*names)
+    n, n_toxic, is_total = F.col("n"), F.col("n_toxic"), F.col("term") == ""
+    leans_toxic = (n_toxic >= _MIN_TOXIC_SHARE * n) & (F.col("n_toxic_texts") >= _MIN_TOXIC_TEXTS)
+    counts = saved(counts.where(leans_toxic | is_total), "term-counts")
+    total = counts.where(is_total).first()
+    base_rate = (total.n_toxic + 0.5) / (total.n + 1) if total else 0.5
     evidence = sum(
         F.zeroifnull(seen * F.log(seen / (n * rate)))
         for seen, rate in ((n_toxic, base_rate), (n - n_toxic, 1 - base_rate))
     )
-    telling = counts.where((evidence >= _MIN_EVIDENCE) & (n_toxic >= _MIN_TOXIC_SHARE * n))
+    telling = counts.where((evidence >= _MIN_EVIDENCE) & (n_toxic > base_rate * n) & ~is_total)
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term", evidence)
     found = dict(best.collect())
     needed = [
@@ -249,37 +265,51 @@ def _document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
 
 
 def _counted_examples(examples: DataFrame, terms: pa.Array) -> pa.Table:
-    """The examples that have any term, with their ``terms`` and ``counts`` in place of the text."""
+    """The examples that have any term, with ``terms``, ``counts`` and ``n_words`` for a text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            _, rows, term_nos, counts = _occurrences(batch["text"], terms)
+            _, rows, term_nos, counts, n_words = _occurrences(batch["text"], terms)
             offsets = run_offsets(rows)
             yield (
                 batch.select(["doc_id", "toxic"])
+                .append_column("n_words", pa.array(n_words))
                 .take(rows[offsets[:-1]])
                 .append_column("terms", cut_list(term_nos, offsets))
                 .append_column("counts", cut_list(counts, offsets))
             )
 
-    schema = "doc_id bigint, toxic boolean, terms array<bigint>, counts array<bigint>"
-    return map_wide_rows(examples, count, schema).toArrow()
+    counted = "n_words bigint, terms array<bigint>, counts array<bigint>"
+    return map_wide_rows(examples, count, f"doc_id bigint, toxic boolean, {counted}").toArrow()
 
 
 class _Occurrences(NamedTuple):
-    """How often which of ``terms`` occurs in which row of a batch, ordered by row and term."""
+    """How often which of ``terms`` occurs in which row, by row and term, and each row's words."""
 
     terms: pa.Array
     rows: np.ndarray
     term_nos: np.ndarray
     counts: np.ndarray
+    n_words: np.ndarray
+
 
+def _occurrences(
+    texts: pa.Array, terms: pa.Array | None = None, once_each: bool = False
+) -> _Occurrences:
+    """Count the given ``terms``, or else all, in all words of a text or in its words ``once_each``.
 
-def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> _Occurrences:
-    """Count the given ``terms``, or else all. Each distinct word is cut into stems only once."""
+    Each distinct word of the batch is cut into stems only once.
+    """
     words = lower_words(texts)
     coded = words.values.dictionary_encode()
     distinct, word_nos = coded.dictionary, coded.indices.to_numpy()
+    offsets = words.offsets.to_numpy().astype(np.int64)
+    if once_each:
+        row_keys = np.arange(len(offsets)) << 32
+        uses = np.sort(np.repeat(row_keys[:-1], np.diff(offsets)) | word_nos)
+        uses = uses[run_offsets(uses)[:-1]]
+        offsets, word_nos = np.searchsorted(uses, row_keys), uses & 0xFFFFFFFF
+
     letters = pc.utf8_length(distinct).to_numpy()
     forms = [pc.binary_join_element_wise(distinct, "", _WORD_END)] + [
         pc.if_else(letters >= length, pc.utf8_slice_codeunits(distinct, 0, length), None)
@@ -290,7 +320,7 @@ def _occurrences(texts: pa.Array, terms: pa.Array | None = None) -> _Occurrences
     terms_of_word = pc.index_in(all_forms, terms).fill_null(-1).to_numpy().reshape(len(forms), -1)
 
     places = np.flatnonzero((terms_of_word >= 0).any(axis=0)[word_nos])
-    rows = np.searchsorted(words.offsets.to_numpy(), places, "right") - 1
+    rows = np.searchsorted(offsets, places, "right") - 1
     term_nos = terms_of_word[:, word_nos[places]]
     pairs, counts = np.unique((rows << 32 | term_nos)[term_nos >= 0], return_counts=True)
-    return _Occurrences(terms, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+    return _Occurrences(terms, pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(offsets))

@@ -73,7 +73,7 @@ def test_toxicity_on_held_out_labels(spark):
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
     rows = scores.join(read_table(spark, data_dir, "labels"), "doc_id").collect()
     outcomes = Counter((row.toxic, row.predicted) for row in rows)
-    assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + max(outcomes[1, 0], outcomes[0, 1]))
+    assert outcomes[1, 1] > 0.93 * (outcomes[1, 1] + max(outcomes[1, 0], outcomes[0, 1]))
     assert abs(sum(row.score - row.toxic for row in rows)) < 0.02 * len(rows)
     cited = {int(no) for row in rows for no in re.findall(r'"doc_id":(\d+)', row.neighbours)}
     assert cited and all(zlib.crc32(str(no).encode()) % 4 != 2 for no in cited)

@@ -58,7 +58,29 @@ def test_unseen_forms_of_an_insult_are_caught_anywhere_in_a_text(spark, model):
     toxic, clean = sorted(toxicity.scores(documents(spark, rows), model).collect())
     assert toxic.score > 0.9 and clean.score < 0.05
     assert toxic.terms == ["snar"] and clean.terms == clean.neighbours == []
-    assert toxic.neighbours == [(no, True, 1.0) for no in (1, 3, 5)]
+    # The stem is in 30 of 700 texts. It occurs once in 30,001 words here, and once in 81 there.
+    own, example = (np.array([1 + np.log(701 / 31), 1 + np.log(n)]) for n in (30_001, 81))
+    cosine = own @ example / np.linalg.norm(own) / np.linalg.norm(example)
+    assert toxic.neighbours == [(no, True, pytest.approx(cosine, abs=1e-12)) for no in (1, 3, 5)]
+
+
+def test_a_stray_hit_is_told_from_many_of_the_same_stem(spark):
+    rows = [
+        (no, prose(no, 80) + "".join(f" grumb{chr(0x4E00 + 4 * no + at)}" for at in range(n_hits)))
+        for no, n_hits in enumerate([4] * 40 + [1] * 20 + [0] * 240)
+    ]
+    labels = table(spark, LABELS, [(no, int(no < 40)) for no, _ in rows])
+    model = toxicity.train(documents(spark, rows), labels)
+    unseen = [(1, prose(900, 80) + " grumbo"), (2, prose(901, 80) + " grumbo grumby" * 2)]
+    stray, many = sorted(toxicity.scores(documents(spark, unseen), model).collect())
+    assert stray.score < 0.3 < many.score
+
+
+def test_inflections_in_few_examples_teach_a_stem_but_repeats_do_not(spark):
+    ending = " grumbs grumbed grumbing" + " weather" * 30
+    rows = [(no, prose(no, 80) + ending * (no < 3)) for no in range(100)]
+    labels = table(spark, LABELS, [(no, int(no < 12)) for no, _ in rows])
+    assert toxicity.train(documents(spark, rows), labels).space.terms.to_pylist() == ["grum"]
 
 
 def test_odd_texts_score_alike_and_stay(spark, model):
