@@ -1,9 +1,12 @@
 """Exact duplicates through an extendible-hash index on shared files (Fagin et al., 1979).
 
 ``<folder>/texts`` holds the compressed texts, so only keys and addresses are shuffled.
-``<folder>/directory`` gives each bucket's range of leading key bits, and ``<folder>/buckets`` holds
-the entries, one subfolder per bucket. The task that owns a bucket chains the entries of each key,
-and fetches and compares their bytes. A hash alone never makes two texts equal.
+``<folder>/<version>/directory`` gives each bucket's range of leading key bits, and ``buckets``
+beside it holds the entries, one subfolder per bucket. The task that owns a bucket chains the
+entries of each key, and fetches and compares their bytes. A hash alone never makes two texts equal.
+
+Each batch of documents makes a new version from the entries of an earlier one, which stays as it
+is. An earlier text is read again only if a new one has its key.
 """
 
 import hashlib
@@ -15,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import columns_of, run_offsets, text_batches, whole_groups
@@ -25,9 +28,14 @@ from eventlens.llm.words import squeeze_spaces
 from eventlens.session import shuffle_partitions
 
 MAX_DEPTH = 16
+FIRST_VERSION = "first"
 
 _REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_MEMORY = 400
+_INDEX = (
+    f"bucket int, key bigint, address {ADDRESS}, "
+    f"original {ADDRESS}, keep_id bigint, group_size bigint, is_known boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -70,13 +78,18 @@ def exact_duplicates(
     folder: str,
     bucket_capacity: int = 4096,
     hash_of: Callable[[bytes], int] = xxhash.xxh64_intdigest,
+    version: str = FIRST_VERSION,
+    extends: str | None = None,
 ) -> DataFrame:
-    """Index ``docs`` in a new ``folder``, and tell for each row which row of its equals stays.
+    """Index ``docs`` as a new ``version``, and tell for each row which row of its equals stays.
 
     Texts are equal if their bytes are, after each run of ASCII white space has become one space. A
     null ``text`` counts as empty. The result has ``doc_id``, ``keep_id`` (the group's smallest id,
     null only if all are), ``group_size``, ``kept``, ``text_sha256``, ``row_key`` and ``original``,
     the address of the group's text. Repeated rows all count, and are ``kept`` if they have that id.
+
+    A text of the version that this one ``extends``, with the same ``hash_of``, ``is_known``. Its
+    ``keep_id`` stands, its earlier rows count in ``group_size``, and no new row of it is ``kept``.
     """
     texts = f"{folder_uri(docs.sparkSession, folder)}/texts"
     rows = saved(_store_texts(docs, texts, hash_of), "addresses")
@@ -94,22 +107,31 @@ def exact_duplicates(
         entries = _entries(rows := saved(rows, "addresses"))
         loads = _loads(entries)
 
-    index = _write_index(entries, Directory.grown(loads, bucket_capacity), folder, texts)
-    groups = index.select("address", "original", "keep_id", "group_size")
+    if extends is not None:
+        known = _known_entries(docs.sparkSession, f"{folder}/{extends}")
+        entries, loads = entries.unionByName(known), loads + _loads(known)
+
+    directory = Directory.grown(loads, bucket_capacity)
+    index = _write_index(entries, directory, f"{folder}/{version}", texts)
+    groups = index.drop("bucket", "key")
     return lookup_join(rows, groups, "address").select(
         "row_key.doc_id",
         "keep_id",
         "group_size",
-        F.equal_null("row_key.doc_id", "keep_id").alias("kept"),
+        (F.equal_null("row_key.doc_id", "keep_id") & ~F.col("is_known")).alias("kept"),
         "text_sha256",
+        "is_known",
         "row_key",
         "original",
     )
 
 
-def without_exact_duplicates(docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of ``exact_duplicates``, the one row of ``docs`` with the smallest id."""
-    return first_of_each_group(docs, exact_duplicates(docs, folder), "original")
+def without_exact_duplicates(
+    docs: DataFrame, folder: str, version: str = FIRST_VERSION, extends: str | None = None
+) -> DataFrame:
+    """Of each new group of ``exact_duplicates``, the one row of ``docs`` with the smallest id."""
+    members = exact_duplicates(docs, folder, version=version, extends=extends)
+    return first_of_each_group(docs, members.where(~F.col("is_known")), "original")
 
 
 def _store_texts(docs: DataFrame, texts: str, hash_of: Callable[[bytes], int]) -> DataFrame:
@@ -142,7 +164,14 @@ def _store_texts(docs: DataFrame, texts: str, hash_of: Callable[[bytes], int]) -
 
 def _entries(rows: DataFrame) -> DataFrame:
     first_id, n_rows = F.min("row_key.doc_id").alias("first_id"), F.count("*").alias("n_rows")
-    return rows.groupBy("key", "address").agg(first_id, n_rows)
+    return rows.groupBy("key", "address").agg(first_id, n_rows, F.lit(False).alias("is_known"))
+
+
+def _known_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One entry for each distinct text of the version in ``folder``."""
+    originals = _read_index(spark, folder).where(F.col("address") == F.col("original"))
+    entries = originals.select("key", "address", "keep_id", "group_size", F.lit(True))
+    return entries.toDF("key", "address", "first_id", "n_rows", "is_known")
 
 
 def _prefix() -> Column:
@@ -163,7 +192,11 @@ def _write_index(entries: DataFrame, directory: Directory, folder: str, texts: s
     owned = entries.withColumn("bucket", directory.bucket_of(_prefix()))
     index = _chained(owned.repartitionById(int(buckets[-1]) + 1, "bucket"), texts)
     index.write.partitionBy("bucket").parquet(f"{folder}/buckets")
-    return spark.read.schema(index.schema).parquet(f"{folder}/buckets")
+    return _read_index(spark, folder)
+
+
+def _read_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_INDEX).parquet(f"{folder}/buckets")
 
 
 def _chained(entries: DataFrame, texts: str) -> DataFrame:
@@ -187,10 +220,10 @@ def _chained(entries: DataFrame, texts: str) -> DataFrame:
                     .append_column("original", addresses.take(originals))
                     .append_column("keep_id", batch["first_id"].take(originals))
                     .append_column("group_size", pa.array(sizes[originals]))
+                    .append_column("is_known", batch["is_known"].take(originals))
                 )
 
     ordered = entries.withColumn("bucket", F.col("bucket").cast("int")).sortWithinPartitions(
-        "bucket", "key", F.asc_nulls_last("first_id"), "address"
+        "bucket", "key", F.desc("is_known"), F.asc_nulls_last("first_id"), "address"
     )
-    group = f"original {ADDRESS}, keep_id bigint, group_size bigint"
-    return ordered.mapInArrow(compare, f"bucket int, key bigint, address {ADDRESS}, {group}")
+    return ordered.mapInArrow(compare, _INDEX)

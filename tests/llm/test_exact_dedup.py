@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from eventlens.llm.exact_dedup import (
+    FIRST_VERSION,
     MAX_DEPTH,
     Directory,
     exact_duplicates,
@@ -41,13 +42,40 @@ def test_groups_are_those_of_brute_force(spark, tmp_path, capacity, hash_of):
     found = exact_duplicates(documents(spark, ROWS), str(tmp_path), capacity, hash_of)
     assert bag(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == brute_force(ROWS)
 
-    directory = dict(spark.read.parquet(str(tmp_path / "directory")).collect())
+    directory = dict(spark.read.parquet(str(tmp_path / FIRST_VERSION / "directory")).collect())
     depth = len(directory).bit_length() - 1
-    entries = spark.read.parquet(str(tmp_path / "buckets")).collect()
+    entries = spark.read.parquet(str(tmp_path / FIRST_VERSION / "buckets")).collect()
     assert all(entry.bucket == directory[entry.key >> (63 - depth)] for entry in entries)
     assert (depth == 0) == (capacity == 4096)
 
 
+@pytest.mark.parametrize(
+    "hash_of", [xxhash.xxh64_intdigest, lambda text: len(text) % 16 << 60], ids=["plain", "weak"]
+)
+def test_later_batches_extend_the_index(spark, tmp_path, hash_of):
+    keep_ids, sizes, n_slots, extends = {}, Counter(), [], None
+    for version, rows in {"a": [], "b": ROWS[:20], "c": ROWS[5:], "d": ROWS[::7]}.items():
+        known, alone = set(keep_ids), [*brute_force(rows).elements()]
+        keep_ids = {digest: keep_id for _, keep_id, _, _, digest in alone} | keep_ids
+        sizes.update(digest for *_, digest in alone)
+        docs = documents(spark, rows)
+        found = exact_duplicates(docs, str(tmp_path), 40, hash_of, version, extends)
+        assert bag(found, "doc_id", "keep_id", "group_size", "kept", "is_known") == Counter(
+            (doc_id, keep_ids[digest], sizes[digest], kept and digest not in known, digest in known)
+            for doc_id, _, _, kept, digest in alone
+        )
+        n_slots.append(spark.read.parquet(str(tmp_path / version / "directory")).count())
+        extends = version
+    assert n_slots[1] == 1 < n_slots[2]
+
+
+def test_a_later_copy_goes_even_if_its_id_is_smaller(spark, tmp_path):
+    without_exact_duplicates(documents(spark, [(5, "an old text")]), str(tmp_path))
+    later = documents(spark, [(1, "an  old text"), (5, "an old text"), (7, "new"), (6, "new")])
+    kept = without_exact_duplicates(later, str(tmp_path), "second", extends=FIRST_VERSION)
+    assert bag(kept, "doc_id") == {(6,): 1}
+
+
 def test_only_overfull_buckets_split():
     loads = np.zeros(1 << MAX_DEPTH)
     loads[np.array([0b000, 0b100, 0b110, 0b111]) << (MAX_DEPTH - 3)] = 4, 1, 3, 2
