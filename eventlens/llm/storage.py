@@ -34,6 +34,12 @@ def create(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
+def opened(uri: str) -> pa.NativeFile:
+    """A file's bytes in sequence, as they are stored."""
+    system, path = fs.FileSystem.from_uri(uri)
+    return system.open_input_stream(path, compression=None, buffer_size=1 << 22)
+
+
 def mapped(uri: str) -> pa.NativeFile:
     """Memory-map a file on a mounted file system. A file in a remote store is read instead."""
     system, path = fs.FileSystem.from_uri(uri)

@@ -2,17 +2,19 @@
 
 ``<folder>/archives`` holds the files, each record a gzip member of its own. ``<folder>/index`` is a
 Parquet table of every record's file, offset, length, URL and digest. A reader selects rows of the
-index, and fetches only their byte ranges, in order and with close ranges as one read.
+index, and fetches only their byte ranges, in order and with close ranges as one read. The index is
+written along with the archives, or made in one pass over those that a crawler wrote.
 """
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from datetime import datetime, timezone
-from itertools import chain
+from itertools import chain, islice
 from string import punctuation
 from urllib.parse import quote
 
@@ -22,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventlens.llm.arrays import text_spans
-from eventlens.llm.storage import Appender, RangeReader, folder_uri
+from eventlens.llm.storage import Appender, RangeReader, folder_uri, opened
 from eventlens.llm.tables import lookup_join, map_wide_rows, saved
-from eventlens.operators.skew import Salting
+from eventlens.operators.skew import Salting, salted_join
 from eventlens.session import shuffle_partitions
 
 _GZIP = 31
 _COMPRESSION_LEVEL = 2
+_SCAN_BYTES = 1 << 16
+_ENTRIES_PER_BATCH = 4096
 _BLANK_LINE = b"\r\n\r\n"
 _NO_URL = "about:invalid"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -79,6 +83,34 @@ def write_archives(
     map_wide_rows(planned, write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
 
 
+def index_archives(spark: SparkSession, folder: str) -> None:
+    """Write the index of the ``.warc.gz`` files that any program left in ``<folder>/archives``.
+
+    Each record that has a URL gets a row, whatever its type. ``page_id`` is null unless a record
+    states one. A revisit that names no record refers to a response with its digest, if there is
+    one. A file that is cut short, or isn't compressed record by record, stops the job.
+    """
+    archives = f"{folder_uri(spark, folder)}/archives"
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+            with opened(f"{archives}/{quote(file)}") as stream:
+                entries = (entry for entry in _scan(stream, file) if entry["url"] is not None)
+                while some := [*islice(entries, _ENTRIES_PER_BATCH)]:
+                    yield pa.RecordBatch.from_pylist(some, _INDEX)
+
+    listing = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    files = listing.select(F.substring_index("path", "/", -1).alias("file"))
+    index = saved(files.mapInArrow(scan, from_arrow_schema(_INDEX)), "records")
+
+    is_loose = (F.col("record_type") == "revisit") & F.isnull("original_id")
+    loose = index.where(is_loose).drop("original_id")
+    responses = index.where(F.col("record_type") == "response").groupBy("digest")
+    originals = responses.agg(F.min("record_id").alias("original_id"))
+    resolved = salted_join(loose, originals, ["digest"], "record_id", "left")
+    index.where(~is_loose).unionByName(resolved).write.parquet(f"{folder}/index")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record. ``original_id`` is the ``record_id`` to which a revisit refers."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
@@ -97,9 +129,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                 start = run[0]["offset"]
                 data = files.read(run[0]["file"], start, _end(run[-1]) - start)
                 members = (data[entry["offset"] - start : _end(entry) - start] for entry in run)
-                yield pa.RecordBatch.from_pylist([*map(_parse, members)], _CONTENT)
+                yield pa.RecordBatch.from_pylist([*map(_parse, members, run)], _CONTENT)
 
-    addresses = selected.select("file", "offset", "length")
+    addresses = selected.select("file", "offset", "length", "original_id")
     spread = addresses.repartitionByRange(shuffle_partitions(selected), "file", "offset")
     in_order = spread.sortWithinPartitions("file", "offset")
     return map_wide_rows(in_order, read, from_arrow_schema(_CONTENT))
@@ -109,7 +141,7 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     """The ``page_id``, ``url``, ``record_type`` and full ``payload`` of ``selected`` index rows.
 
     A revisit gets the payload of its response, and that page's id as ``refers_to``. Each such
-    response is read once, whether or not it is selected.
+    response is read once, whether or not it is selected. If the index lacks it, both are null.
     """
     is_revisit = F.col("record_type") == "revisit"
     revisits = selected.where(is_revisit)
@@ -119,7 +151,8 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
         F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "payload"
     )
     salting = Salting(revisits, ["original_id"], "record_id")
-    resolved = salting.join(read_records(revisits, folder).drop("payload"), originals.hint("merge"))
+    stubs = read_records(revisits, folder).drop("payload")
+    resolved = salting.join(stubs, originals.hint("merge"), "left")
     responses = read_records(selected.where(~is_revisit), folder)
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "url", "record_type", "refers_to", "payload"
@@ -211,18 +244,60 @@ def _target(page: dict) -> str:
     return quote(page["url"] or _NO_URL, safe=punctuation)
 
 
-def _parse(member: bytes) -> dict:
-    head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[rest.index(_BLANK_LINE) + len(_BLANK_LINE) : int(fields["Content-Length"])]
-    digest = _labelled(hashlib.sha1(payload).digest())
-    if fields["WARC-Type"] == "response" and digest != fields["WARC-Payload-Digest"]:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't have its digest")
+def _scan(stream: pa.NativeFile, file: str) -> Iterator[dict]:
+    """The index entry of each gzip member of a file, with one record in memory at a time."""
+    offset, unread = 0, b""
+    while unread := unread or stream.read(_SCAN_BYTES):
+        unpacker, pieces, length = zlib.decompressobj(_GZIP), [], 0
+        while not unpacker.eof:
+            if not (unread := unread or stream.read(_SCAN_BYTES)):
+                raise ValueError(f"{file} ends within the record at byte {offset}")
+            pieces.append(unpacker.decompress(unread))
+            length += len(unread) - len(unpacker.unused_data)
+            unread = unpacker.unused_data
+        entry = _record(b"".join(pieces))
+        payload = entry.pop("payload")
+        if entry["record_type"] != "revisit":
+            entry["digest"] = hashlib.sha1(payload).hexdigest()
+        yield entry | {"file": file, "offset": offset, "length": length}
+        offset += length
+
+
+def _parse(member: bytes, entry: dict) -> dict:
+    """A checked record. Where a revisit names no original, its index ``entry`` may know one."""
+    record = _record(zlib.decompress(member, _GZIP))
+    digest = hashlib.sha1(record["payload"]).hexdigest()
+    if record["record_type"] == "response" and record["digest"] not in (None, digest):
+        raise ValueError(f"the payload of {record['record_id']} doesn't have its digest")
+    return record | {"original_id": record["original_id"] or entry["original_id"]}
+
+
+def _record(data: bytes) -> dict:
+    """A record's fields, its stated ``digest`` and its ``payload``, which follows any HTTP head."""
+    head, _, rest = data.partition(_BLANK_LINE)
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    fields = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
+    length = int(fields["content-length"])
+    if len(rest) < length or rest[length:].strip():
+        raise ValueError(f"{fields['warc-record-id']} doesn't fill a gzip member of its own")
+    payload, url = rest[:length], fields.get("warc-target-uri")
+    if fields.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(_BLANK_LINE)[2]
     return {
-        "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        "url": fields["WARC-Target-URI"],
-        "record_id": fields["WARC-Record-ID"],
-        "record_type": fields["WARC-Type"],
-        "original_id": fields.get("WARC-Refers-To"),
+        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+        # Version 1.0 of the format allowed angle brackets around a URL.
+        "url": url.strip("<>") if url and head.startswith(b"WARC/1.0") else url,
+        "record_id": fields["warc-record-id"],
+        "record_type": fields["warc-type"],
+        "original_id": fields.get("warc-refers-to"),
+        "digest": _stated_sha1(fields.get("warc-payload-digest", "")),
         "payload": payload,
     }
+
+
+def _stated_sha1(labelled: str) -> str | None:
+    """The hex form of a SHA-1 that is given in base 32 or 16. None for any other digest."""
+    algorithm, _, value = labelled.lower().partition(":")
+    if algorithm not in ("sha1", "sha-1"):
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value

@@ -1,7 +1,9 @@
 """All pages are made up for the tests."""
 
 import gzip
+import hashlib
 import re
+import shutil
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
@@ -93,3 +95,54 @@ def test_a_damaged_record_stops_only_a_read_that_selects_it(spark, tmp_path, no_
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     warc.write_archives(table(spark, PAGES, []), str(tmp_path))
     assert warc.read_pages(warc.read_index(spark, str(tmp_path)), str(tmp_path)).count() == 0
+
+
+def test_a_scan_of_the_archives_gives_the_index_written_with_them(spark, folder, tmp_path):
+    shutil.copytree(Path(folder, "archives"), tmp_path / "archives")
+    warc.index_archives(spark, str(tmp_path))
+    written, scanned = (warc.read_index(spark, str(own)).drop("url") for own in (folder, tmp_path))
+    assert bag(scanned, "*") == bag(written, "*")
+
+
+def crawled(no: int, kind: str, block: bytes, *fields: str) -> bytes:
+    """A record in the older version of the format, with field names in lower case."""
+    own = (f"warc-type:{kind}", f"warc-record-id: <urn:{no}>", f"content-length: {len(block)}")
+    return b"\r\n\r\n".join(["\r\n".join(["WARC/1.0", *own, *fields]).encode(), block, b""])
+
+
+def left_by_crawler(folder: Path, content: bytes) -> str:
+    (folder / "archives").mkdir()
+    (folder / "archives" / "crawl 1%.warc.gz").write_bytes(content)
+    return str(folder)
+
+
+def test_the_archives_of_a_crawler_are_indexed_and_read(spark, tmp_path):
+    http = ("warc-target-uri: <http://a.example/>", "content-type:\r\n\tapplication/http")
+    digest = f"warc-payload-digest: SHA1:{hashlib.sha1(b'<p>').hexdigest()}"
+    records = [
+        crawled(0, "warcinfo", b"software: none"),
+        crawled(1, "request", b"GET / HTTP/1.1\r\n\r\n", *http),
+        crawled(2, "response", b"HTTP/1.1 200 OK\r\n\r\n<p>", *http),
+        crawled(3, "revisit", b"", *http, digest),
+        crawled(4, "revisit", b"", *http, "warc-refers-to: <urn:elsewhere>"),
+        crawled(5, "conversion", b"plain\r\n\r\ntext", http[0]),
+    ]
+    folder = left_by_crawler(tmp_path, b"".join(map(gzip.compress, records)))
+    warc.index_archives(spark, folder)
+    selected = warc.read_index(spark, folder).where("url = 'http://a.example/'")
+    assert bag(warc.read_pages(selected, folder), "record_type", "payload") == {
+        ("request", b""): 1,
+        ("response", b"<p>"): 1,
+        ("revisit", b"<p>"): 1,
+        ("revisit", None): 1,
+        ("conversion", b"plain\r\n\r\ntext"): 1,
+    }
+
+
+@pytest.mark.parametrize(
+    "n_records, end, error", [(1, -3, "ends within the record"), (2, None, "member of its own")]
+)
+def test_a_file_without_whole_members_is_refused(spark, tmp_path, n_records, end, error):
+    content = gzip.compress(n_records * crawled(0, "warcinfo", b"software: none"))[:end]
+    with pytest.raises(Exception, match=error):
+        warc.index_archives(spark, left_by_crawler(tmp_path, content))
