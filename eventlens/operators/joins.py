@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import floor_div, shifted
 from eventlens.operators.rows import having, union_all
+from eventlens.operators.skew import grid_join
 from eventlens.operators.timeline import Timeline, highest, latest, total, upcoming
 
 _BUCKET_WIDTH_IN_RANGES = 2
@@ -40,7 +41,8 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, tolerance: Tolera
     """Every pair of rows that share ``key`` and fit in time, as structs ``left`` and ``right``.
 
     Rows meet by key and short bucket of time, so a key that is used all the time is spread over
-    all tasks, and only rows that are close in time are compared.
+    all tasks, and only rows that are close in time are compared. A burst of one key within a
+    bucket is cut further, on whichever side it comes.
     """
     width_s = _BUCKET_WIDTH_IN_RANGES * (tolerance.before_s + tolerance.after_s + 1)
 
@@ -51,7 +53,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, tolerance: Tolera
     lefts = left.select(key, in_reach.alias("_bucket"), _packed(left, key, "left"))
     rights = right.select(key, bucket(0).alias("_bucket"), _packed(right, key, "right"))
     fits = tolerance.fits(F.col("left.epoch_s"), F.col("right.epoch_s"))
-    return lefts.join(rights, [key, "_bucket"]).where(fits).drop("_bucket")
+    return grid_join(lefts, rights, [key, "_bucket"]).where(fits).drop("_bucket")
 
 
 def as_of_join(left: DataFrame, right: DataFrame, key: str, at: Column) -> DataFrame:

@@ -104,6 +104,26 @@ def salted_join(
     return Salting(rows, keys, spread_by).join(rows, lookup, how)
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both.
+
+    A hot key gets a square grid of parts. A left row goes to one line of it and a right row to one
+    column, each by the hash of all its values, so every pair meets in exactly one part.
+    """
+    sides = [side.select(*keys, F.xxhash64(*side.columns).alias("_draw")) for side in (left, right)]
+    hot = find_hot_keys(sides[0].union(sides[1]).dropna(), keys, ["_draw"])
+    if hot is None:
+        return left.join(right, [*keys])
+    width = F.when(hot.is_hot, math.isqrt(_SALTS_PER_CUT * hot.most_cuts) + 1).otherwise(1)
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), width).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), width - 1)))
+
+    lines, columns = placed(left, "_line", "_column"), placed(right, "_column", "_line")
+    return lines.join(columns, [*keys, "_line", "_column"]).drop("_line", "_column")
+
+
 def with_group_total(rows: DataFrame, key: str, total: Column, spread_by: str) -> DataFrame:
     """Add an aggregate of each key's rows to all of them, without bringing them into one task."""
     return salted_join(rows, rows.groupBy(key).agg(total), [key], spread_by)

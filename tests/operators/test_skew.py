@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import baskets, graphs
+from eventlens.operators import baskets, graphs, joins
 from eventlens.operators.rows import with_keys
-from eventlens.operators.skew import Salting, salted_join, with_group_total
+from eventlens.operators.skew import Salting, grid_join, salted_join, with_group_total
 from eventlens.session import checkpointed
 from tests.support import frame, rows_of
 
@@ -43,6 +43,23 @@ def test_the_stored_rows_of_a_hot_key_are_picked_in_several_tasks(skewed):
     assert sum(sizes) == 300_000 and max(sizes) < 90_000
 
 
+@pytest.mark.parametrize("burst_side", [0, 1], ids=["left", "right"])
+def test_an_interval_join_spreads_a_burst_of_one_key_in_one_second(skewed, burst_side):
+    burst = skewed.selectExpr("key", "id AS seq", "9L AS epoch_s")
+    sides = [burst.where("seq >= 99999")] * 2
+    sides[burst_side] = burst
+    pairs = checkpointed(joins.interval_join(*sides, "key", joins.Tolerance(3, 5)))
+    sizes = rows_per_task(pairs.where("key = 99999"))
+    assert pairs.count() == 300_000 and sum(sizes) == 100_000 and max(sizes) < 50_000
+
+
+def test_a_grid_join_equals_the_plain_one(spark, small_parts):
+    rows = [(seq % 50, key) for seq, key in enumerate(["hot", "hot", None] * 30)]
+    left = frame(spark, "seq bigint, key string", [*rows, (1, "cold"), (2, "only left")])
+    right = frame(spark, "value bigint, key string", [*rows[:20], (3, "cold"), (4, "only right")])
+    assert rows_of(grid_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
+
+
 @pytest.fixture
 def unevenness_of_joins(monkeypatch) -> list[float]:
     """For each salted join, the rows of its largest task over those of its average one."""
