@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import columns_of, run_offsets, text_batches, whole_groups
+from eventlens.llm.selection import first_of_each_group
 from eventlens.llm.storage import ADDRESS, ADDRESS_TYPE, Appender, RangeReader, folder_uri
-from eventlens.llm.tables import first_of_each_group, lookup_join, map_wide_rows, row_key, saved
+from eventlens.llm.tables import lookup_join, map_wide_rows, row_key, saved
 from eventlens.llm.words import squeeze_spaces
 from eventlens.session import shuffle_partitions
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.arrays import columns_of, run_offsets, text_batches, whole_groups
+from eventlens.llm.selection import with_copies
 from eventlens.llm.tables import lookup_join, map_wide_rows, row_key, saved, with_total_before
 from eventlens.llm.words import count_words
 
@@ -113,17 +114,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
 
 def mixed(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as the ``plan`` made for them says."""
-    copies = saved(plan.where(F.col("copies") > 0).select("row_key", "copies"), "copies")
-    taken = lookup_join(docs.select(F.struct("*").alias("doc"), _row_key()), copies, "row_key")
-    return repeated(taken, "copies").select("doc.*")
-
-
-def repeated(rows: DataFrame, times: str, step: int = 4096) -> DataFrame:
-    """Each row a positive number of ``times``, without a list as long as that number."""
-    total, first = F.col(times), F.col("_first")
-    runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(step))))
-    run = F.sequence(first, F.least(first + step - 1, total))
-    return runs.withColumn("_copy", F.explode(run)).drop("_first", "_copy")
+    return with_copies(docs, _row_key(), plan)
 
 
 def duel(held: np.ndarray, whole: np.ndarray, tickets: np.ndarray, nodes: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from eventlens.llm import bpe, embedding_dedup, exact_dedup, mixing, simhash, to
 from eventlens.llm.lattice import LatticeHash
 from eventlens.llm.license_templates import common_templates
 from eventlens.llm.licenses import scan_licenses
+from eventlens.llm.selection import repeated
 from eventlens.llm.tables import read_table
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.url_filter import Rule, judge_urls
@@ -71,7 +72,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     plan = mix_plan(read_table(spark, data_dir, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixing.repeated(plan, "n_rows").select(
+    return repeated(plan, "n_rows").select(
         "row_key.doc_id", "size", "source_size", "target", taken, "source"
     )
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from eventlens.llm.arrays import text_batches
 from eventlens.llm.hamming_trie import Tries
 from eventlens.llm.linking import Forest, into_tiles, n_shards, tile_batches, with_component_ids
-from eventlens.llm.tables import first_of_each_group, lookup_join, map_wide_rows, row_key, saved
+from eventlens.llm.selection import first_of_each_group
+from eventlens.llm.tables import lookup_join, map_wide_rows, row_key, saved
 
 _SEED = 42
 _USUAL_SUBTRIE_ROWS = 256

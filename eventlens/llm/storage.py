@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
@@ -48,6 +49,17 @@ def mapped(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def read_partition(table_uri: str, partition: str) -> pa.Table | None:
+    """A small ``partition`` of a Parquet table, or None if the table has no rows there."""
+    system, path = fs.FileSystem.from_uri(table_uri)
+    listing = system.get_file_info(fs.FileSelector(f"{path}/{partition}", allow_not_found=True))
+    if not listing and system.get_file_info(path).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"this task can't reach {table_uri}")
+    files = [file.path for file in listing if file.extension == "parquet"]
+    tables = [pq.ParquetFile(file, filesystem=system).read(use_threads=False) for file in files]
+    return pa.concat_tables(tables) if tables else None
+
+
 class Appender:
     """Appends records to the files of one task. Each file starts with ``preamble(name)``."""
 

@@ -72,8 +72,3 @@ def test_the_mix_holds_the_planned_copies(spark, no_broadcasts, rows):
     assert sizes == Counter((no, len(re.findall("[^ \t-\r]+", text or ""))) for no, text in rows)
     mix = mixing.mixed(docs, plan)
     assert mix.dtypes == docs.dtypes and bag(mix, "doc_id", "source") == copies
-
-
-def test_rows_are_repeated_in_steps(spark):
-    repeated = mixing.repeated(table(spark, "times bigint", [(1,), (3,), (7,)]), "times", step=3)
-    assert bag(repeated, "times") == {(1,): 1, (3,): 3, (7,): 7}
