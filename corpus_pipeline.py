@@ -4,11 +4,13 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 Its result is written to the shared folder and read again, so no stage is ever computed twice.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.llm import exact_dedup, mixing, queries, simhash, toxicity
 from eventlens.llm.tables import read_table, saved
-from eventlens.session import scratch_folder
+from eventlens.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +53,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
