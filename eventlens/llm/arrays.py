@@ -27,6 +27,32 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and how often each occurs."""
+    keys = np.sort(keys)
+    offsets = run_offsets(keys)
+    return keys[offsets[:-1]], np.diff(offsets)
+
+
+def added_up(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One tally from several."""
+    nothing = np.zeros(0, np.int64)
+    keys, counts = map(np.concatenate, zip((nothing, nothing), *tallies))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = run_offsets(keys)[:-1]
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Evenly spread unsigned hashes of 64-bit ``values``, by the finaliser of SplitMix64."""
+    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    return values ^ values >> np.uint64(31)
+
+
 def columns_of(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 

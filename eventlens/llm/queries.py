@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import bpe, embedding_dedup, exact_dedup, mixing, simhash, toxicity, warc
+from eventlens.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    mixing,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
+from eventlens.llm.alignment import align_tokenizers
 from eventlens.llm.lattice import LatticeHash
 from eventlens.llm.license_templates import common_templates
 from eventlens.llm.licenses import scan_licenses
@@ -12,11 +22,14 @@ from eventlens.llm.tables import read_table
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.url_filter import Rule, judge_urls
 from eventlens.llm.vocabulary import Vocabulary, tokenizer_path
+from eventlens.llm.word_alignment import WordAligner
 from eventlens.operators.skew import salted_join
 from eventlens.session import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 URL_RULES = (
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
@@ -82,7 +95,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return toxicity.scores(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",
-        _is_held_out().alias("held_out"),
+        _is_in_fold(2, n_folds=4).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.array_join("terms", " ").alias("terms"),
@@ -121,10 +134,28 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A fifth of the labels is held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    is_held_out = _is_in_fold(0, n_folds=5)
+    return quality.scores(docs, quality.train(docs, labels.where(~is_held_out))).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens."""
+    aligner = WordAligner(tokenizer_path(TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+    return align_tokenizers(read_table(spark, data_dir, "documents"), aligner).documents
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """Train on three quarters of the labels. The rest is held out to measure the scores."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
-    return toxicity.train(docs, labels.where(~_is_held_out()))
+    return toxicity.train(docs, labels.where(~_is_in_fold(2, n_folds=4)))
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
@@ -151,5 +182,5 @@ def _n_tokens() -> Column:
     return (F.length("ids") / 4).cast("bigint").alias("n_tokens")
 
 
-def _is_held_out() -> Column:
-    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(2))
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(fold))

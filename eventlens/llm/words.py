@@ -21,6 +21,27 @@ _WHITE_SPACE = [
 # What byte-level BPE keeps together with a leading apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+_PIECE_BYTES = 1 << 20
+_WORD_THEN_SPACE = re.compile(rb"[!-~] ")
+
+
+def pieces(texts: pa.Array, n_bytes: int = _PIECE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive stretches of about ``n_bytes`` of ``texts``, each with the row it starts in.
+
+    A long text goes on in the next stretch. It is cut between a word and a space, so no way of
+    cutting words here notices, and work on it needs no more memory than work on short texts.
+    """
+    data, offsets = bytes_of(texts)
+    start = 0
+    while start < len(data):
+        full = min(start + n_bytes, len(data))
+        first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, full)
+        gap = _WORD_THEN_SPACE.search(data, full, offsets[last])
+        end = gap.end() - 1 if gap else int(offsets[last])
+        own_offsets = np.clip(offsets[first : last + 1], start, end) - start
+        yield int(first), cut_bytes(data[start:end], own_offsets).view(pa.string())
+        start = end
+
 
 def count_words(texts: pa.Array) -> np.ndarray:
     """The number of runs of anything but ASCII white space in each text."""
@@ -49,6 +70,29 @@ def lower_words(texts: pa.Array) -> pa.ListArray:
     return cut_list(words.view(pa.string()), np.searchsorted(np.flatnonzero(begins), offsets))
 
 
+def words_and_symbols(texts: pa.Array) -> pa.ListArray:
+    """The runs of letters, of numbers and of other visible characters of each text."""
+    data, offsets = bytes_of(texts)
+    kinds = _kinds_of_bytes(data)
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = kinds[1:] != kinds[:-1]
+    begins[offsets] = True
+    is_visible = kinds != _SPACE
+    begins, visible = begins[:-1] & is_visible, data[is_visible]
+    runs = cut_bytes(visible, np.append(np.flatnonzero(begins[is_visible]), len(visible)))
+    return cut_list(runs.view(pa.string()), np.searchsorted(np.flatnonzero(begins), offsets))
+
+
+def spaced_words(texts: pa.Array) -> pa.ListArray:
+    """All bytes of each text, cut before every plain space that follows a visible character."""
+    data, offsets = bytes_of(texts)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (data[1:] == ord(" ")) & (_kinds_of_bytes(data)[:-1] != _SPACE)
+    begins[offsets] = True
+    starts = np.flatnonzero(begins)
+    return cut_list(cut_bytes(data, starts), np.searchsorted(starts, offsets))
+
+
 def bpe_words(texts: pa.Array, special_tokens: Sequence[bytes]) -> pa.ListArray:
     r"""The pieces of each text within which byte-level BPE merges.
 

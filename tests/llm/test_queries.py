@@ -101,9 +101,11 @@ def blank_tables(spark, tmp_path_factory, request) -> tuple[str, int]:
         queries.embedding_duplicates,
         queries.exact_duplicates,
         queries.license_notices,
+        queries.quality_scores,
         queries.simhash_duplicates,
         queries.source_mix,
         queries.token_file_checksums,
+        queries.tokenizer_alignment,
         queries.toxicity_scores,
         queries.url_verdicts,
         queries.warc_round_trip,
