@@ -14,6 +14,7 @@ from eventlens.functions.time import HOUR
 from eventlens.job import Job
 from eventlens.session import build_session
 from eventlens.sinks import console
+from eventlens.sinks.changelog import read_since
 from eventlens.sinks.store import Store
 from eventlens.sources import kafka, text
 from eventlens.sources.feeds import FEEDS
@@ -53,6 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("tables", nargs="*", help="the tables to print; by default all")
     show.set_defaults(command=_show_tables)
 
+    news = commands.add_parser("news", help="read what a job has added to a log since last time")
+    news.add_argument("folder", help="the job's output folder")
+    news.add_argument("table", help="a table with a version column")
+    news.add_argument("--since", type=int, default=0, help="the version that the last call printed")
+    news.add_argument("--output", help="a new folder for the rows; without it, they are printed")
+    news.set_defaults(command=_read_news)
+
     unused = commands.add_parser("unused", help="list the folders that a job no longer needs")
     unused.add_argument("folder", help="the job's output folder")
     unused.set_defaults(command=_list_unused)
@@ -111,7 +119,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     if isinstance(job, LiveJob):
         runner = FromText(job) if args.text else job
         if args.trigger_s:
-            runner.wait_for(runner.start(store, _streams(spark, job, args), args.trigger_s))
+            runner.keep_up(store, _streams(spark, job, args), args.trigger_s)
         else:
             runner.catch_up(store, _streams(spark, job, args), args.final)
     elif args.text:
@@ -145,6 +153,12 @@ def _show_tables(spark: SparkSession, args: argparse.Namespace) -> None:
         _deliver(store.read(name), name)
 
 
+def _read_news(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows, version = read_since(Store(spark, args.folder), args.table, args.since)
+    _deliver(rows, args.table, args.output)
+    print(f"go on with --since {version}")
+
+
 def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
     for folder in Store(spark, args.folder).unused_folders():
         print(folder)

@@ -52,5 +52,10 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def rename(self, target: "Location") -> None:
+        """Give this entry a name that isn't in use, as one step wherever the file system can."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"can't rename {self.path} to {target.path}")
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)

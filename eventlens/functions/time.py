@@ -78,6 +78,17 @@ def local_day(epoch_s: Column | str = "epoch_s", zone: str = SHOP_ZONE) -> Colum
     return F.date_from_unix_date(days.try_cast("int")).alias("day")
 
 
+def day_end(epoch_s: Column | str = "epoch_s", zone: str = SHOP_ZONE) -> Column:
+    """The first midnight in ``zone`` after ``epoch_s``, or the end of the bigint range."""
+    local_s = local_seconds(epoch_s, zone)
+    rest_s = DAY - F.pmod(local_s, F.lit(DAY))
+    if _FIXED_OFFSET.fullmatch(zone):
+        midnight = F.try_add(epoch_s, rest_s)
+    else:
+        midnight = F.unix_seconds(F.to_utc_timestamp(try_timestamp(local_s + rest_s), zone))
+    return F.coalesce(midnight, F.when(F.isnotnull(epoch_s), LATEST_S)).alias("day_end")
+
+
 def day_seconds(day: Column | str = "day") -> Column:
     """A date as the epoch second of its midnight in UTC, for filing daily rows by time."""
     return F.unix_date(day).cast("bigint") * DAY

@@ -56,6 +56,11 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
 
 
+def lowest(value: Column, looks_ahead: bool = False) -> Running:
+    """The lowest ``value`` before a row, or after it; null if there is none."""
+    return Running(value, F.min, lambda v, _: F.min(v), F.least, looks_ahead)
+
+
 def total(value: Column) -> Running:
     """The sum of ``value`` before a row; 0 if there is none."""
     return Running(

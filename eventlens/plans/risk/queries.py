@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.risk import jobs, reports
+from eventlens.plans.risk.changes import RiskAlertChanges
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS
 from eventlens.streaming.live import replay
 
@@ -26,3 +27,8 @@ def fake_order_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def fake_order_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of accounts that buy the same items without ever viewing them."""
     return reports.fake_order_core(BEHAVIOR.load(spark, data_dir))
+
+
+def risk_alert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start and stop of a click, login or order alert, with the arrival that caused it."""
+    return replay(RiskAlertChanges(), spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.rows import net_changes
-from eventlens.sinks.store import Commit
+from eventlens.sinks.store import Commit, Store
 
 
 def append_changes(changes: DataFrame, commit: Commit, log_name: str) -> None:
@@ -18,6 +18,12 @@ def append_changes(changes: DataFrame, commit: Commit, log_name: str) -> None:
     log.append(changes.withColumn("version", F.lit(commit.version).cast("bigint")))
 
 
+def read_since(store: Store, log_name: str, version: int = 0) -> tuple[DataFrame, int]:
+    """The rows that commits after ``version`` have added to a log, and where to go on from."""
+    news = store.read(log_name).where(F.col("version") > version)
+    return news, news.agg(F.max("version")).first()[0] or version
+
+
 def netted(changes: DataFrame) -> DataFrame:
     """What is left when additions and withdrawals cancel. Of a whole log, that is its table."""
     signed = changes.withColumn("_sign", F.when(F.col("is_add"), 1).otherwise(-1))

@@ -20,6 +20,23 @@ def show_leaderboards(leaderboards: DataFrame, label: str, n_windows: int = 20)
         print(f"{label}> {leaderboard.report}", end="")
 
 
+def print_added(commit: Commit, table: str, label: str, order: Sequence[str], n_rows: int) -> None:
+    """Print a line for each row that ``commit`` added to a log, led by its column ``label``.
+
+    Of a backlog of more than ``n_rows``, the rest is only counted.
+    """
+    if n_rows <= 0 or not commit.changed(table):
+        return
+    added = commit.table(table).read(commit.changed(table))
+    added = added.where(F.col("version") == commit.version).drop("version")
+    fields = F.to_json(F.struct(*added.drop(label).columns), {"ignoreNullFields": "false"})
+    lines = added.orderBy(label, *order).select(F.concat(label, F.lit("> "), fields)).take(n_rows)
+    for (line,) in lines:
+        print(line)
+    if len(lines) == n_rows and (n_more := added.count() - n_rows):
+        print(f"... and {n_more} more in the table {table}")
+
+
 def show_changes(commit: Commit, tables: Sequence[str]) -> None:
     """Print the first rows that ``commit`` added to or withdrew from each of ``tables``."""
     for name in tables:

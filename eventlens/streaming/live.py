@@ -1,6 +1,7 @@
 """Live jobs: each micro-batch becomes one commit, exactly once, also across restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,6 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.job import Job, scratch_store
 from eventlens.sinks.store import Commit, Store
 
+Follower = Callable[[Commit], None]
+
+_CHECKPOINT = "_stream"
+
+
+def _nobody(_: Commit) -> None:
+    """The follower of a job that needs none."""
+
 
 @dataclass(frozen=True)
 class LiveJob(Job):
@@ -23,16 +32,19 @@ class LiveJob(Job):
 
     rereads_batch: ClassVar[bool] = True
 
+    def following(self, store: Store) -> AbstractContextManager[Follower]:
+        """Runs whatever takes up each commit of this job once readers can see it."""
+        return nullcontext(_nobody)
+
     def start(
-        self, store: Store, streams: Sequence[DataFrame], trigger_s: int | None = None
+        self,
+        store: Store,
+        streams: Sequence[DataFrame],
+        trigger_s: int | None = None,
+        follower: Follower = _nobody,
     ) -> StreamingQuery:
         """Start or resume. Without ``trigger_s`` the query ends when it has caught up."""
-        checkpoint = store.root / "_stream"
-        notes, settings = store.notes, repr(self)
-        if notes.get("settings", settings) != settings:
-            raise ValueError(f"{store.root.path} was written with {notes['settings']}")
-        if "batch_id" in notes and not checkpoint.exists():
-            raise FileNotFoundError(f"can't resume without the checkpoint {checkpoint.path}")
+        self._check_resumable(store)
 
         def commit_batch(rows: DataFrame, batch_id: int) -> None:
             if batch_id <= store.notes.get("batch_id", -1):
@@ -44,12 +56,13 @@ class LiveJob(Job):
                     raise ValueError(f"more input came after the final run into {store.root.path}")
                 self.update(commit.cached(rows) if self.rereads_batch else rows, commit)
                 self.announce(commit)
-                commit.notes.update(batch_id=batch_id, settings=settings)
+                commit.notes.update(batch_id=batch_id, settings=repr(self))
+            follower(commit)
 
         pace = {"processingTime": f"{trigger_s} seconds"} if trigger_s else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.option("checkpointLocation", checkpoint.path)
+            .writeStream.option("checkpointLocation", (store.root / _CHECKPOINT).path)
             .foreachBatch(commit_batch)
             .trigger(**pace)
             .start()
@@ -59,17 +72,36 @@ class LiveJob(Job):
         """Return when ``query`` ends, or raise the error that stopped it."""
         query.awaitTermination()
 
+    def keep_up(self, store: Store, streams: Sequence[DataFrame], trigger_s: int) -> None:
+        """Process the rows that have arrived every ``trigger_s``, until the query is stopped."""
+        self._check_resumable(store)
+        with self.following(store) as follower:
+            self.wait_for(self.start(store, streams, trigger_s, follower))
+
     def catch_up(self, store: Store, streams: Sequence[DataFrame], final: bool = False) -> None:
         """Process all rows that have arrived, then stop. ``final`` says that no more will come."""
-        self.wait_for(self.start(store, streams))
-        if final:
-            with store.commit() as commit:
-                if "batch_id" not in commit.notes:
-                    schema = self.prepare(*streams).schema
-                    self.update(store.spark.createDataFrame([], schema), commit)
-                self.flush(commit)
-                self.announce(commit)
-                commit.notes["is_final"] = True
+        self._check_resumable(store)
+        with self.following(store) as follower:
+            self.wait_for(self.start(store, streams, follower=follower))
+            if final:
+                follower(self._finish(store, streams))
+
+    def _finish(self, store: Store, streams: Sequence[DataFrame]) -> Commit:
+        with store.commit() as commit:
+            if "batch_id" not in commit.notes:
+                schema = self.prepare(*streams).schema
+                self.update(store.spark.createDataFrame([], schema), commit)
+            self.flush(commit)
+            self.announce(commit)
+            commit.notes["is_final"] = True
+        return commit
+
+    def _check_resumable(self, store: Store) -> None:
+        notes, checkpoint = store.notes, store.root / _CHECKPOINT
+        if notes.get("settings", repr(self)) != repr(self):
+            raise ValueError(f"{store.root.path} was written with {notes['settings']}")
+        if "batch_id" in notes and not checkpoint.exists():
+            raise FileNotFoundError(f"can't resume without the checkpoint {checkpoint.path}")
 
 
 def replay(job: LiveJob, spark: SparkSession, data_dir: str) -> DataFrame:

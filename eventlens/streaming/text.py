@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from eventlens.sinks.store import Commit, Store
 from eventlens.sources.feeds import feed_of, typed_rows, unusable_lines
 from eventlens.sources.logs import LOG_LINES
 from eventlens.sources.text import number_lines
-from eventlens.streaming.live import LiveJob
+from eventlens.streaming.live import Follower, LiveJob
 
 _LINES = "lines"
 
@@ -44,6 +45,9 @@ class FromText(LiveJob):
     def announce(self, commit: Commit) -> None:
         self.job.announce(commit)
 
+    def following(self, store: Store) -> AbstractContextManager[Follower]:
+        return self.job.following(store)
+
     def result(self, store: Store) -> DataFrame:
         return self.job.result(store)
 
