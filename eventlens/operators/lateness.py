@@ -81,6 +81,19 @@ class LateWindows:
         overdue_s = elapsed(self.windows.last_end("epoch_s"), clock)
         return F.coalesce(overdue_s >= self.patience_s, F.lit(False))
 
+    def open_windows(self) -> dict[str, Column]:
+        """The ``first_end`` and ``last_end`` of the windows that still take a row, or nulls."""
+        first, last = self._first_end_within(self.patience_s), self.windows.last_end("epoch_s")
+        return {"first_end": F.when(first <= last, first), "last_end": F.when(first <= last, last)}
+
+    def missed_windows(self) -> dict[str, Column]:
+        """The ``first_end`` and ``last_end`` of a row's other windows, or nulls."""
+        first = self.windows.first_end("epoch_s")
+        closed_until = self.windows.latest_end_by(shifted("clock", -self.patience_s))
+        last = F.least(self.windows.last_end("epoch_s"), closed_until)
+        misses = first <= closed_until
+        return {"first_end": F.when(misses, first), "last_end": F.when(misses, last)}
+
     def spans(self, clocked: DataFrame, key: str) -> DataFrame:
         """Spans of ``cnt``, all rows a window takes, and ``on_time_cnt``, those while open."""
         first_open = self._first_end_within(self.disorder_s)

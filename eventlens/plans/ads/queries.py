@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.job import run_once
 from eventlens.plans.ads import jobs, reports
 from eventlens.plans.ads.fraud import ClickFraudScores
+from eventlens.plans.ads.gate import AdClickGate
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR
 from eventlens.streaming.live import replay
 
@@ -53,3 +54,8 @@ def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How abnormal each user's clicking is on each day, also below the cap."""
     return run_once(ClickFraudScores(), spark, data_dir)
+
+
+def ad_click_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passed, capped and late clicks per province and window, each judged on arrival."""
+    return replay(AdClickGate(), spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.functions.time import DAY
 from eventlens.job import scratch_store
 from eventlens.plans.items import jobs, reports
+from eventlens.plans.items.closing import ClosingHotItems
 from eventlens.sinks.console import show_leaderboards
 from eventlens.sources.logs import BEHAVIOR
 from eventlens.streaming.live import replay
@@ -70,3 +71,8 @@ def item_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     job = jobs.ItemDailyCounts()
     store = scratch_store(job, spark, period_s=DAY)
     return job.run_in_loads(store, BEHAVIOR.load(spark, data_dir), n_loads=3)
+
+
+def hot_items_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most viewed items per sliding hour, as they stood when each window closed."""
+    return replay(ClosingHotItems(), spark, data_dir)

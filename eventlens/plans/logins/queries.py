@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.logins import jobs, reports
+from eventlens.plans.logins.patterns import LoginPatterns
 from eventlens.sources.logs import LOGINS
 from eventlens.streaming.live import replay
 
@@ -46,3 +47,8 @@ def login_ip_spray(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attacked accounts, grouped by the addresses that their failures share."""
     return reports.attack_rings(LOGINS.load(spark, data_dir))
+
+
+def login_patterns_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs, runs and bursts of failures among the logins that are at most three seconds late."""
+    return replay(LoginPatterns(), spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.job import run_once
 from eventlens.plans.pages import jobs, reports
+from eventlens.plans.pages.updates import HotPageUpdates
 from eventlens.sources.logs import ACCESS
 from eventlens.streaming.live import replay
 
@@ -41,3 +42,8 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for each page by where visitors' navigation leads."""
     return reports.page_importance(ACCESS.load(spark, data_dir))
+
+
+def hot_pages_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top three pages per sliding ten minutes, kept current from the counts that change."""
+    return replay(HotPageUpdates(), spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.job import run_once
 from eventlens.plans.payments import jobs, reports
+from eventlens.plans.payments.verdicts import PaymentVerdicts
 from eventlens.sources.logs import ORDERS, RECEIPTS
 from eventlens.streaming.live import replay
 
@@ -55,3 +56,8 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return ORDERS.load(spark, data_dir), RECEIPTS.load(spark, data_dir)
+
+
+def tx_verdict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment and receipt with its final verdict: matched, unmatched, late or timeless."""
+    return replay(PaymentVerdicts(), spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.job import run_once
 from eventlens.plans.traffic import jobs, reports
 from eventlens.plans.traffic.forecast import TrafficForecast
+from eventlens.plans.traffic.ticker import ClosingVisitorBitmaps, VisitorTicker
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 from eventlens.streaming.live import replay
 
@@ -80,3 +81,13 @@ def shop_overview_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per hour across all six logs."""
     logs = (BEHAVIOR, MARKETING, AD_CLICKS, LOGINS, ORDERS, RECEIPTS)
     return reports.hourly_overview(*(log.load(spark, data_dir) for log in logs))
+
+
+def visitor_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's new visitors in order of arrival, and the views that came after it closed."""
+    return replay(VisitorTicker(), spark, data_dir)
+
+
+def unique_visitors_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's bitmap count of visitors, as it stood when the hour closed."""
+    return replay(ClosingVisitorBitmaps(), spark, data_dir)

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from eventlens.operators.skew import MIN_PART_ROWS
-from eventlens.session import TUNING
+from eventlens.session import TUNING, configured
 from eventlens.sinks.store import Store
 from tests.support import write_logs
 from tests.tangled import tangled_logs
@@ -54,6 +54,13 @@ def small_parts(spark) -> Iterator[None]:
     spark.conf.unset(MIN_PART_ROWS)
 
 
+@pytest.fixture
+def two_partitions(spark) -> Iterator[None]:
+    """Keep streaming state in few stores, as each takes a while to open."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))

@@ -79,7 +79,7 @@ def test_a_line_is_split_only_once(spark, shop_dir, plan_of):
 
 
 @pytest.mark.parametrize("name", catalog.queries())
-def test_broken_clocks_stop_no_query_and_no_step_needs_a_cross_join_or_python(
+def test_broken_clocks_stop_no_query_and_no_batch_step_needs_a_cross_join_or_python(
     spark, small_parts, broken_clocks_dir, plans_of_steps, name
 ):
     catalog.queries()[name](spark, broken_clocks_dir).write.format("noop").mode("append").save()
