@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.job import run_once
+from eventlens.job import run_once, scratch_store
 from eventlens.plans.ingest import jobs, reports
-from eventlens.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS
+from eventlens.plans.ingest.monitor import LogFilesMonitor
+from eventlens.session import scratch_folder
+from eventlens.sinks.text import write_feeds
+from eventlens.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOG_LINES, LOGINS, ORDERS, RECEIPTS
+from eventlens.sources.text import stream_feeds
 from eventlens.streaming.live import replay
+from eventlens.streaming.text import FromText
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -62,3 +67,12 @@ def arrival_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each log runs out of time order."""
     logs = (BEHAVIOR, ACCESS, AD_CLICKS, LOGINS, ORDERS, RECEIPTS)
     return reports.disorder_profile({log.name: log.load(spark, data_dir) for log in logs})
+
+
+def log_files_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counted, late and rejected lines per feed and hour, streamed from text files."""
+    files, job = scratch_folder(spark, "log-files"), LogFilesMonitor()
+    write_feeds(LOG_LINES.load(spark, data_dir), files)
+    store = scratch_store(job, spark)
+    FromText(job).catch_up(store, [stream_feeds(spark, files)], final=True)
+    return job.result(store)

@@ -122,16 +122,23 @@ def typed_rows(log_lines: DataFrame, feed: Feed) -> DataFrame:
 
 def unusable_lines(log_lines: DataFrame) -> DataFrame:
     """The unusable ones of mixed ``log_lines``, each with its ``reason``, found in one scan."""
-    fields, reason = F.lit(None), F.lit("unknown feed")
+    return judged_lines(log_lines).where(F.col("reason").isNotNull()).drop("epoch_s")
+
+
+def judged_lines(log_lines: DataFrame) -> DataFrame:
+    """Add to mixed ``log_lines`` a ``reason`` if they are unusable, and else their ``epoch_s``."""
+    fields, epoch_s, reason = F.lit(None), F.lit(None), F.lit("unknown feed")
     for feed in FEEDS.values():
-        in_feed = F.col("feed") == feed.name
-        feed_reason = feed.reason(F.array_size("_fields"), feed.values(F.col("_fields")))
+        in_feed, values = F.col("feed") == feed.name, feed.values(F.col("_fields"))
         fields = F.when(in_feed, F.split("line", feed.separator)).otherwise(fields)
-        reason = F.when(in_feed, feed_reason).otherwise(reason)
-    judged = log_lines.withColumn("_fields", fields).select(
-        *log_lines.columns, F.explode(F.array(reason)).alias("reason")
+        epoch_s = F.when(in_feed, values["epoch_s"]).otherwise(epoch_s)
+        reason = F.when(in_feed, feed.reason(F.array_size("_fields"), values)).otherwise(reason)
+    verdict = F.struct(reason.alias("reason"), epoch_s.alias("epoch_s"))
+    return (
+        log_lines.withColumn("_fields", fields)
+        .select(*log_lines.columns, F.inline(F.array(verdict)))
+        .withColumn("epoch_s", F.when(F.isnull("reason"), F.col("epoch_s")))
     )
-    return judged.where(F.col("reason").isNotNull())
 
 
 def format_lines(rows: DataFrame, feed: Feed) -> DataFrame:

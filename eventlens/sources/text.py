@@ -8,6 +8,9 @@ from eventlens.sources.logs import stream_files
 # Each file owns this many positions, one for each byte of a terabyte.
 POSITIONS_PER_FILE = 1 << 40
 
+# The folder for lines of unknown feeds, in which each line starts with its feed's encoded name.
+OTHER_FEEDS = "other"
+
 
 def read_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """The lines of the text files at ``path`` and where they lie, for ``number_lines``."""
@@ -22,6 +25,19 @@ def stream_lines(
     return _located(text, feed)
 
 
+def stream_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """``stream_lines`` for all feeds at once, from a folder that ``sinks.text`` has written."""
+    lines = stream_lines(spark, f"{folder}/feed=*", OTHER_FEEDS)
+    subfolder = F.regexp_extract("file", "/feed=([^/]+)/[^/]+$", 1)
+    is_other, parts = subfolder == OTHER_FEEDS, F.split("line", " ", 2)
+    return lines.withColumns(
+        {
+            "feed": F.coalesce(F.when(is_other, F.try_url_decode(F.get(parts, 0))), subfolder),
+            "line": F.when(is_other, F.get(parts, 1)).otherwise(F.col("line")),
+        }
+    )
+
+
 def number_lines(located: DataFrame, after_seq: int = -1) -> DataFrame:
     """Give lines a ``seq`` above ``after_seq`` that rises with the file name and the line.
 
