@@ -23,6 +23,7 @@ from eventlens.llm.spill_counts import (
     SPILLED_RUN,
     SpillCounter,
     contributions,
+    count_pairs,
     on_files,
 )
 from eventlens.llm.spill_runs import Block
@@ -84,7 +85,8 @@ def align_tokenizers(
     text = F.when(valid_text() != "", F.concat(F.lit(" "), valid_text())).alias("text")
     spills = map_wide_rows(docs.select(doc_id(), text), spill, from_arrow_schema(_SPILLS))
     spills = with_total_before(saved(spills, "spills"), [F.col("summaries")], F.lit(1), "run")
-    answered, pairs = counter.count(spills.select("run", F.inline("runs")), spills.count(), folder)
+    spilled = spills.select("run", F.inline("runs"))
+    answered, pairs = count_pairs(spilled, spills.count(), folder, counter)
     runs = F.collect_list(F.struct("counts", "documents", "reply")).alias("runs")
     spills = spills.drop("runs").join(answered.groupBy("run").agg(runs), "run", "left")
     return Alignment(on_files(spills, folder, _documents_of, _DOCUMENTS), pairs)

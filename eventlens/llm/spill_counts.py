@@ -82,34 +82,14 @@ class SpillCounter:
             runs.append({"radix": radix, "counts": counts, "documents": address})
         return runs
 
-    def count(self, runs: DataFrame, n_spills: int, folder: str) -> tuple[DataFrame, DataFrame]:
-        """Merge the spilled ``runs``, in which ``run`` numbers their spills from 0.
-
-        Returns them with their ``reply``, and the table of all pairs: ``a``, ``b``, ``n_docs``, and
-        whether the pair ``is_best`` for its side ``a``.
-        """
-        levels = [self._families(runs)]
-        while n_spills > self.fan_in ** len(levels):
-            parents = saved(on_files(levels[-1], folder, self._merge, _MERGED), "merged-runs")
-            levels.append(self._families(parents))
-        replies = saved(on_files(levels.pop(), folder, self._reply, _REPLIES), "replies")
-        totals = on_files(replies.where(F.col("run") == _EVERYONE), folder, _totals, _TOTALS)
-        for families in reversed(levels):
-            asking = families.join(replies, [*_RUN])
-            replies = saved(on_files(asking, folder, self._reply, _REPLIES), "replies")
-        return runs.join(replies, [*_RUN]), totals
-
-    def _families(self, runs: DataFrame) -> DataFrame:
-        parent = floor_div("run", self.fan_in).alias("parent")
-        children = F.collect_list(F.struct("run", "counts")).alias("children")
-        return runs.groupBy("radix", parent).agg(children).withColumnRenamed("parent", "run")
-
-    def _merge(self, family: dict, source: RangeReader, files: Appender) -> Iterator[dict]:
+    def merge(self, family: dict, source: RangeReader, files: Appender) -> Iterator[dict]:
+        """Write the sum of a family's runs as one run."""
         totals = merged([read_run(source, child["counts"]) for child in family["children"]])
         counts = write_run(files, totals, self.frame_pairs)
         yield {"radix": [family["radix"]], "run": [family["run"]], "counts": [counts]}
 
-    def _reply(self, family: dict, source: RangeReader, files: Appender) -> Iterator[dict]:
+    def reply(self, family: dict, source: RangeReader, files: Appender) -> Iterator[dict]:
+        """Give each run its share of the family's own reply, or at the top, of the last merge."""
         frames = {child["run"]: child["counts"] for child in family["children"]}
         shares = {run: Cursor(read_run(source, own)).share_of for run, own in frames.items()}
         if "reply" in family:
@@ -125,6 +105,26 @@ class SpillCounter:
         yield {"radix": radixes, "run": [*replies], "reply": [*replies.values()]}
 
 
+def count_pairs(
+    runs: DataFrame, n_spills: int, folder: str, counter: SpillCounter
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the spilled ``runs``, in which ``run`` numbers their spills from 0.
+
+    Returns them with their ``reply``, and the table of all pairs: ``a``, ``b``, ``n_docs``, and
+    whether the pair ``is_best`` for its side ``a``.
+    """
+    levels = [_families(runs, counter.fan_in)]
+    while n_spills > counter.fan_in ** len(levels):
+        parents = saved(on_files(levels[-1], folder, counter.merge, _MERGED), "merged-runs")
+        levels.append(_families(parents, counter.fan_in))
+    replies = saved(on_files(levels.pop(), folder, counter.reply, _REPLIES), "replies")
+    totals = on_files(replies.where(F.col("run") == _EVERYONE), folder, _totals, _TOTALS)
+    for families in reversed(levels):
+        asking = families.join(replies, [*_RUN])
+        replies = saved(on_files(asking, folder, counter.reply, _REPLIES), "replies")
+    return runs.join(replies, [*_RUN]), totals
+
+
 def contributions(source: RangeReader, runs: Iterable[dict], n_documents: int) -> np.ndarray:
     """Per document of a spill, the weight of its best pairs, and the weighted sum of all counts."""
     sums = np.zeros((2, n_documents), np.int64)
@@ -156,6 +156,12 @@ def on_files(
     return dealt.mapInArrow(carry_out, from_arrow_schema(schema))
 
 
+def _families(runs: DataFrame, fan_in: int) -> DataFrame:
+    parent = floor_div("run", fan_in).alias("parent")
+    children = F.collect_list(F.struct("run", "counts")).alias("children")
+    return runs.groupBy("radix", parent).agg(children).withColumnRenamed("parent", "run")
+
+
 def _totals(run: dict, source: RangeReader, _: Appender) -> Iterator[dict]:
     for pairs, counts, is_best in read_run(source, run["reply"]):
         a, b = np.divmod(pairs, 1 << ID_BITS)
