@@ -2,13 +2,40 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 22
 
 
+class SparseRows(NamedTuple):
+    """Row i has the ``features`` and ``values`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.repeat(np.arange(self.n_rows), np.diff(self.offsets))
+
+    def between(self, first: int, end: int) -> "SparseRows":
+        offsets = self.offsets[first : end + 1]
+        entries = slice(offsets[0], offsets[-1])
+        return SparseRows(offsets - offsets[0], self.features[entries], self.values[entries])
+
+    def sums(self, per_entry: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owners, per_entry, self.n_rows)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -65,6 +92,12 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each string."""
+    values = texts.view(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(texts)).view(np.int64)
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The binary values between ``offsets``, without a copy of ``data``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]

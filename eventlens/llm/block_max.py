@@ -1,69 +1,140 @@
-"""Exact nearest sparse vectors from a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest sparse vectors from a block-max inverted index (Chakrabarti et al., 2011).
 
-from collections.abc import Sequence
-from typing import NamedTuple
+A search first reads the postings of the query's rare or heavy terms. Its common, light terms have
+long postings and add little. For each block of vectors their largest weights bound how little, so
+only the vectors that could still get among the best are scored in full.
+"""
 
-import numpy as np
-
-from eventlens.llm.arrays import ranges, run_offsets
+import sys
+from collections.abc import Callable, Iterable
 
+import numpy as np
 
-class SparseVector(NamedTuple):
-    """Ascending term numbers and their positive weights."""
+from eventlens.llm.arrays import SparseRows, offsets_of, ranges, run_offsets
 
-    terms: np.ndarray
-    weights: np.ndarray
+# A query term is light below this share of the heaviest one. No result depends on it.
+_LIGHT = 0.25
+_ROUNDING_MARGIN = 1 + 1e-4
 
 
 class BlockMaxIndex:
-    """Postings by term, cut where the vectors' numbers pass from one block to the next.
+    """Vectors of positive weights, numbered from 0. Their ``chunks`` are read three times.
 
-    Each piece knows its largest weight. Those bound what any vector of a block can score, so a
-    search reads the most promising blocks first and skips those that can't change its answer.
+    A term is common if more than ``common_share`` of the vectors have it. Of equally near vectors,
+    that with the lower entry in ``ranks`` comes first.
     """
 
-    def __init__(self, vectors: Sequence[SparseVector], block_size: int = 64):
-        owners = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])
-        terms = np.concatenate([np.zeros(0, int), *(vector.terms for vector in vectors)])
-        weights = np.concatenate([np.zeros(0), *(vector.weights for vector in vectors)])
-        order = np.argsort(terms, kind="stable")
-        blocks, self._places = np.divmod(owners[order], block_size)
-        terms, self._weights = terms[order], weights[order]
-
-        offsets = run_offsets(terms, blocks)
-        self._block_size = block_size
-        self._starts, self._lengths = offsets[:-1], np.diff(offsets)
-        self._terms, self._blocks = terms[self._starts], blocks[self._starts]
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-
-    def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and positive dot products of the ``k`` best vectors, lower on ties."""
-        first, end = (np.searchsorted(self._terms, query.terms, side) for side in ("left", "right"))
-        pieces, factors = ranges(first, end - first), np.repeat(query.weights, end - first)
-        bounds = np.bincount(self._blocks[pieces], factors * self._maxima[pieces])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        best, products, n_blocks = np.zeros(0, int), np.zeros(0), 2
-        while len(waiting):
-            found, found_products = self._score(np.sort(waiting[:n_blocks]), pieces, factors)
-            best, products = np.append(best, found), np.append(products, found_products)
-            top = np.lexsort((best, -products))[:k]
-            best, products, waiting = best[top], products[top], waiting[n_blocks:]
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1]]
-            n_blocks *= 4
-        return best, products
-
-    def _score(
-        self, blocks: np.ndarray, pieces: np.ndarray, factors: np.ndarray
+    def __init__(
+        self,
+        chunks: Callable[[], Iterable[SparseRows]],
+        ranks: np.ndarray,
+        n_terms: int,
+        block_size: int = 64,
+        common_share: float = 0.015,
+    ):
+        lengths, firsts = np.zeros(n_terms, np.int64), [0]
+        for chunk in chunks():
+            np.add.at(lengths, chunk.features, 1)
+            firsts.append(firsts[-1] + chunk.n_rows)
+        is_common = lengths > max(common_share * len(ranks), block_size // 8)
+        self._common_nos = np.where(is_common, np.cumsum(is_common) - 1, -1).astype(np.int32)
+        self._common = self._common_parts(chunks())
+        self._ranks, self._starts = ranks, offsets_of(lengths)
+
+        # Vectors in which common terms weigh alike share a block, which keeps its bounds tight.
+        # Blocks are the columns of a grid of places.
+        parts = [self._common.between(*ends) for ends in zip(firsts, firsts[1:])]
+        norms = np.sqrt(np.concatenate([[], *(part.sums(part.values**2) for part in parts)]))
+        self._grid = block_size, len(ranks) // block_size + 1
+        blocks, lines = np.divmod(np.argsort(np.argsort(norms)), block_size)
+        places = lines * self._grid[1] + blocks
+        self._vector_nos = np.full(self._grid, -1)
+        self._vector_nos[lines, blocks] = np.arange(len(ranks))
+        self._longest = np.zeros(self._grid[1])
+        np.maximum.at(self._longest, blocks, norms)
+
+        self._maxima = np.zeros((is_common.sum(), self._grid[1]), np.float32)
+        self._places = np.empty(self._starts[-1], np.min_scalar_type(self._vector_nos.size))
+        self._weights = np.empty(self._starts[-1], np.float32)
+        free = self._starts[:-1].copy()
+        for first, chunk, part in zip(firsts, chunks(), parts):
+            cells = part.features.astype(int) * self._grid[1] + blocks[first + part.owners]
+            np.maximum.at(self._maxima.ravel(), cells, part.values)
+            order = np.argsort(chunk.features)
+            runs = run_offsets(chunk.features[order])
+            terms = chunk.features[order[runs[:-1]]]
+            slots = ranges(free[terms], np.diff(runs))
+            self._places[slots] = places[first + chunk.owners[order]]
+            self._weights[slots] = chunk.values[order]
+            free[terms] += np.diff(runs)
+
+        # The longest postings are also kept as a whole grid, which is quicker to add.
+        self._fullest = int(lengths.argmax())
+        self._fullest_grid = np.zeros(self._grid)
+        self._add_postings(self._fullest_grid, np.array([self._fullest]), np.ones(1))
+
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        slots = np.searchsorted(blocks[:-1], self._blocks[pieces])
-        is_read = blocks[slots] == self._blocks[pieces]
-        lengths = self._lengths[pieces[is_read]]
-        postings = ranges(self._starts[pieces[is_read]], lengths)
-        products = np.bincount(
-            np.repeat(slots[is_read], lengths) * self._block_size + self._places[postings],
-            np.repeat(factors[is_read], lengths) * self._weights[postings],
-        )
-        slots, places = np.divmod(np.flatnonzero(products), self._block_size)
-        return blocks[slots] * self._block_size + places, products[products > 0]
+        """The numbers and positive dot products of the ``k`` best vectors, best first."""
+        is_fullest = terms == self._fullest
+        sums = self._fullest_grid * weights[is_fullest].sum()
+        terms, weights = terms[~is_fullest], weights[~is_fullest]
+        common_nos = self._common_nos[terms]
+        is_light = (common_nos >= 0) & (weights < _LIGHT * weights.max(initial=0))
+        light_terms, light_nos, light = terms[is_light], common_nos[is_light], weights[is_light]
+        self._add_postings(sums, terms[~is_light], weights[~is_light])
+        by_maxima = light.astype(np.float32) @ self._maxima[light_nos]
+        room = _ROUNDING_MARGIN * np.minimum(by_maxima, np.sqrt(light @ light) * self._longest)
+        found, products = self._contenders(sums, room, k)
+
+        starts = self._common.offsets[found]
+        lengths = self._common.offsets[found + 1] - starts
+        if lengths.sum() <= (self._starts[light_terms + 1] - self._starts[light_terms]).sum():
+            products = products + self._common_products(starts, lengths, light_nos, light)
+        else:
+            self._add_postings(sums, light_terms, light)
+            found, products = self._contenders(sums, np.zeros_like(room), k)
+        if len(found) > k:
+            is_high = products >= np.partition(products, -k)[-k]
+            found, products = found[is_high], products[is_high]
+        best = np.lexsort((self._ranks[found], -products))[: min(k, np.count_nonzero(products))]
+        return found[best], products[best]
+
+    def _common_parts(self, chunks: Iterable[SparseRows]) -> SparseRows:
+        number_type = np.min_scalar_type(self._common_nos.max(initial=0))
+        lengths, numbers, weights = ([np.zeros(0, kind)] for kind in (int, number_type, "f4"))
+        for chunk in chunks:
+            own = self._common_nos[chunk.features]
+            lengths.append(chunk.sums(own >= 0).astype(int))
+            numbers.append(own[own >= 0].astype(number_type))
+            weights.append(chunk.values[own >= 0].astype("f4"))
+        return SparseRows(offsets_of(np.concatenate(lengths)), *map(np.hstack, (numbers, weights)))
+
+    def _add_postings(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
+        starts, ends = self._starts[terms], self._starts[terms + 1]
+        postings = [slice(0), *map(slice, starts.tolist(), ends.tolist())]
+        products = np.repeat(weights, ends - starts)
+        products *= np.concatenate([self._weights[own] for own in postings])
+        np.add.at(sums.ravel(), np.concatenate([self._places[own] for own in postings]), products)
+
+    def _contenders(
+        self, sums: np.ndarray, room: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors that, with their block's ``room``, reach the leaders of ``k`` blocks."""
+        leaders = sums.max(axis=0)
+        bar = np.partition(leaders, -k)[-k] if len(leaders) >= k else 0
+        places = np.flatnonzero(sums >= max(bar, sys.float_info.min) - room)
+        found = self._vector_nos.take(places)
+        return found[found >= 0], sums.take(places[found >= 0])
+
+    def _common_products(
+        self, starts: np.ndarray, lengths: np.ndarray, common_nos: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        query = np.zeros(len(self._maxima))
+        query[common_nos] = weights
+        entries, sums = ranges(starts, lengths), np.zeros(len(lengths))
+        products = query.take(self._common.features.take(entries))
+        products *= self._common.values.take(entries)
+        sums[lengths > 0] = np.add.reduceat(products, offsets_of(lengths)[:-1][lengths > 0])
+        return sums

@@ -1,27 +1,15 @@
 """Sparse logistic regression by follow-the-regularised-leader updates (McMahan et al., 2013)."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
+from eventlens.llm.arrays import SparseRows
 
-class SparseRows(NamedTuple):
-    """Row i has the ``features`` and ``values`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
 
-    offsets: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-
-    def between(self, first: int, end: int) -> "SparseRows":
-        offsets = self.offsets[first : end + 1]
-        entries = slice(offsets[0], offsets[-1])
-        return SparseRows(offsets - offsets[0], self.features[entries], self.values[entries])
-
-    def chances(self, weight_of_entry: np.ndarray) -> np.ndarray:
-        """The logistic function of each row's dot product. No row may be empty."""
-        margins = np.add.reduceat(self.values * weight_of_entry, self.offsets[:-1])
-        return 0.5 + np.tanh(margins / 2) / 2
+def chances(rows: SparseRows, weight_of_entry: np.ndarray) -> np.ndarray:
+    """The logistic function of each row's dot product with the weights."""
+    return 0.5 + np.tanh(rows.sums(rows.values * weight_of_entry) / 2) / 2
 
 
 @dataclass(frozen=True)
@@ -49,7 +37,7 @@ class Ftrl:
         features, entries = np.unique(rows.features, return_inverse=True)
         before = squares[features]
         weights = self.weights(pulls[features], before)
-        errors = np.repeat(rows.chances(weights[entries]) - labels, np.diff(rows.offsets))
+        errors = (chances(rows, weights[entries]) - labels)[rows.owners]
         gradients = np.bincount(entries, errors * rows.values)
         squares[features] = after = before + gradients**2
         pulls[features] += gradients - (np.sqrt(after) - np.sqrt(before)) / self.rate * weights

@@ -13,13 +13,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.arrays import added_up, columns_of, cut_list, scrambled, tallied, text_batches
+from eventlens.llm.arrays import (
+    SparseRows,
+    added_up,
+    columns_of,
+    cut_list,
+    hashes_of,
+    scrambled,
+    tallied,
+    text_batches,
+)
 from eventlens.llm.examples import labelled_sample
-from eventlens.llm.ftrl import Ftrl, SparseRows
+from eventlens.llm.ftrl import Ftrl, chances
 from eventlens.llm.tables import doc_id, map_wide_rows, shared_with_workers, valid_text
 from eventlens.llm.words import pieces, words_and_symbols
 
@@ -89,7 +97,7 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         rows = self.hasher.rows(texts)
-        return rows.chances(self.weights[rows.features])
+        return chances(rows, self.weights[rows.features])
 
 
 def train(
@@ -141,12 +149,10 @@ def _read(texts: pa.Array, first_row: int) -> np.ndarray:
     words = words_and_symbols(texts)
     coded = words.values.dictionary_encode()
     distinct, word_nos = coded.dictionary, coded.indices.to_numpy()
-    spellings = distinct.view(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))
     passed = [np.asarray(pc.call_function(test, [distinct])) for test in _SHAPE_TESTS]
     shapes = np.select(passed, range(len(passed)), _SYMBOLS)
     rows = np.repeat(first_row + np.arange(len(texts)), np.diff(words.offsets))
-    return np.stack([rows, hashes.view(np.int64)[word_nos], shapes[word_nos]])
+    return np.stack([rows, hashes_of(distinct)[word_nos], shapes[word_nos]])
 
 
 def _after_turn(
@@ -190,8 +196,8 @@ def _with_scores(docs: DataFrame, carried: Column, model: QualityModel) -> DataF
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            chances = pa.array(shared.value.score(batch["text"]))
-            yield batch.drop_columns("text").append_column("score", chances)
+            found = pa.array(shared.value.score(batch["text"]))
+            yield batch.drop_columns("text").append_column("score", found)
 
     schema = docs.select(carried).schema.add("score", "double")
     return map_wide_rows(docs.select(carried, valid_text()), score, schema)

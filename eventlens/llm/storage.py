@@ -6,7 +6,7 @@ only the rows that Spark committed, so a file left by a lost executor is never r
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -60,6 +60,17 @@ def read_partition(table_uri: str, partition: str) -> pa.Table | None:
     return pa.concat_tables(tables) if tables else None
 
 
+def read_batches(
+    table_uri: str, columns: list[str], n_rows: int = 1 << 16
+) -> Iterator[pa.RecordBatch]:
+    """All rows of a Parquet table, in the same order for every reader."""
+    system, path = fs.FileSystem.from_uri(table_uri)
+    listing = system.get_file_info(fs.FileSelector(path))
+    for file in sorted(file.path for file in listing if file.extension == "parquet"):
+        with pq.ParquetFile(file, filesystem=system) as rows:
+            yield from rows.iter_batches(n_rows, columns=columns, use_threads=False)
+
+
 class Appender:
     """Appends records to the files of one task. Each file starts with ``preamble(name)``."""
 

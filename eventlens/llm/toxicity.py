@@ -1,47 +1,33 @@
-"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine over all their words.
 
-A few words make a long text toxic, and among all words they would hardly move a cosine. So texts
-are compared only on the terms that go with the label (Yang and Pedersen, 1997). A term is a word
-or its first letters, which lets one inflection speak for the others. One more term matches every
-word. Without it, a text with one stray hit would point the same way as a text full of them.
+The examples' vectors are kept in the shared folder, and pass through neither the driver nor a
+broadcast. A task loads them into a block-max index and searches it for each text that it reads.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from eventlens.llm.arrays import cut_list, run_offsets, text_batches
-from eventlens.llm.block_max import BlockMaxIndex, SparseVector
-from eventlens.llm.tables import (
-    doc_id,
-    lookup_join,
-    map_wide_rows,
-    saved,
-    shared_with_workers,
-    valid_text,
-)
-from eventlens.llm.words import lower_words
+from eventlens.llm.arrays import SparseRows, columns_of, cut_list, text_batches
+from eventlens.llm.block_max import BlockMaxIndex
+from eventlens.llm.examples import labelled_sample
+from eventlens.llm.storage import folder_uri, read_batches
+from eventlens.llm.tables import doc_id, map_wide_rows, shared_with_workers, valid_text
+from eventlens.llm.term_space import TermSpace, fitted_space
+from eventlens.session import scratch_folder
 
-_STEM_LETTERS = range(4, 9)
-_WORD_END = "$"
-_COPY_SHINGLE_WORDS = 5
-_BYTES_FOR_ALL_TERMS = 1 << 20
 _NEWTON_STEPS = 60
 _VOTE_POWER = 4
+_CHUNK_ROWS = 1024
 
-# A term must be this telling, as a log-likelihood ratio, and this often in toxic examples.
-_MIN_EVIDENCE = 10.0
-_MIN_TOXIC_SHARE = 0.75
-_MIN_TOXIC_TEXTS = 2
-
+_EXAMPLES = "doc_id bigint, label boolean, terms array<int>, weights array<float>"
+_LABELS = pa.schema({"doc_id": pa.int64(), "label": pa.bool_()})
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()})
 _VERDICT = pa.struct(
     {"score": pa.float64(), "terms": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)}
@@ -72,91 +58,96 @@ class Calibration:
         return cls(*fit)
 
 
-@dataclass(frozen=True)
-class TermSpace:
-    """The chosen ``terms`` and their inverse document frequencies."""
-
-    terms: pa.Array
-    idf: np.ndarray
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray, n_words: int) -> SparseVector:
-        """A unit vector. Its last term is the one that matches every word, with an IDF of 1."""
-        weights = (1 + np.log(np.append(counts, n_words))) * np.append(self.idf[terms], 1)
-        return SparseVector(np.append(terms, len(self.terms)), weights / np.sqrt(weights @ weights))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An index of examples, and the curve from their vote to a probability."""
+    """The ``folder`` with all examples' vectors, and the curve from their vote to a probability."""
 
     space: TermSpace
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    is_toxic: np.ndarray
+    folder: str
     n_neighbours: int
-    curve: Calibration
+    curve: Calibration = Calibration()
+
+    @cached_property
+    def examples(self) -> tuple[np.ndarray, np.ndarray, BlockMaxIndex]:
+        """Their ids, whether they are toxic, and their index. A worker loads them once."""
+
+        def chunks() -> Iterator[SparseRows]:
+            return map(_vectors_in, read_batches(self.folder, ["terms", "weights"], _CHUNK_ROWS))
+
+        labels = pa.Table.from_batches(read_batches(self.folder, _LABELS.names), _LABELS)
+        ids, is_toxic = columns_of(labels, *_LABELS.names)
+        return ids, is_toxic, BlockMaxIndex(chunks, ids, self.space.n_terms)
 
     def judge(self, texts: pa.Array, n_evidence: int) -> pa.Array:
-        verdicts = len(texts) * [{"score": self.curve(0.0), "terms": [], "neighbours": []}]
-        _, rows, term_nos, counts, n_words = _occurrences(texts, self.space.terms)
-        for start, end in pairwise(run_offsets(rows)):
-            vector = self.space.vector(term_nos[start:end], counts[start:end], n_words[rows[start]])
-            nearest, cosines = self.index.nearest(vector, self.n_neighbours)
-            heaviest = vector.terms[np.argsort(-vector.weights[:-1], kind="stable")[:n_evidence]]
-            shown = nearest[:n_evidence]
-            verdicts[rows[start]] = {
-                "score": self.curve(_vote(self.is_toxic[nearest], cosines)),
-                "terms": [self.space.terms[term].as_py() for term in heaviest],
-                "neighbours": [*zip(self.example_ids[shown], self.is_toxic[shown], cosines)],
+        (ids, is_toxic, index), names = self.examples, self.space.stem_names
+        vectors, verdicts = self.space.vectors(texts), []
+        for row in range(len(texts)):
+            _, terms, weights = vectors.between(row, row + 1)
+            nearest, cosines = index.nearest(terms, weights, self.n_neighbours)
+            heaviest, shown = terms[np.argsort(-weights)[:n_evidence]], nearest[:n_evidence]
+            verdict = {
+                "score": self.curve(vote(is_toxic[nearest], cosines)),
+                "terms": [names[term] for term in heaviest.tolist() if term in names],
+                "neighbours": [*zip(ids[shown].tolist(), is_toxic[shown].tolist(), cosines)],
             }
+            verdicts.append(verdict)
         return pa.array(verdicts, _VERDICT)
 
+    def votes_of_others(self, examples: pa.RecordBatch) -> Iterator[float]:
+        """The vote on each stored example when it is left out itself."""
+        (ids, is_toxic, index), vectors = self.examples, _vectors_in(examples)
+        for row, own_id in enumerate(examples["doc_id"].to_pylist()):
+            _, terms, weights = vectors.between(row, row + 1)
+            nearest, cosines = index.nearest(terms, weights.astype(float), self.n_neighbours + 1)
+            others = np.flatnonzero(ids[nearest] != own_id)[: self.n_neighbours]
+            yield vote(is_toxic[nearest[others]], cosines[others])
+
 
 def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 10_000,
-    n_neighbours: int = 15,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, n_neighbours: int = 15
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` the ``labels`` mark as ``toxic`` or not.
 
-    The model holds a sample of at most ``max_examples`` labelled texts, in which copies count once,
-    and ``max_terms`` terms. Document frequencies are counted over all ``docs``. Null labels and ids
-    are ignored, and a document labelled both ways is toxic. Without examples, all score low.
+    A sample of at most ``max_examples`` labelled texts is indexed, each with all of its words, and
+    copies count once. Document frequencies are counted over all ``docs``. Null labels and ids are
+    ignored, and a document labelled both ways is toxic. Without examples, as for an empty table,
+    all texts score low.
     """
-    examples = _sample_examples(docs, labels, max_examples)
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    terms = _telling_terms(examples, max_terms)
-    frequencies = _document_frequencies(docs, terms)
-    space = TermSpace(terms, 1 + np.log((1 + docs.count()) / (1 + frequencies)))
-
-    # Examples led by the same term share blocks, which keeps the blocks' bounds tight.
-    counted = _counted_examples(examples, terms).sort_by("doc_id")
-    columns = (counted[name].to_numpy() for name in ("terms", "counts", "n_words"))
-    vectors = [*map(space.vector, *columns)]
-    leads = [(own[weights[:-1].argmax()], -weights[:-1].max()) for own, weights in vectors]
-    order = sorted(range(len(vectors)), key=leads.__getitem__)
-    vectors = [vectors[row] for row in order]
-    ids, is_toxic = (counted[name].to_numpy()[order] for name in ("doc_id", "toxic"))
-    index = BlockMaxIndex(vectors)
-
-    # Each example is voted on by the others. Those without any term have a vote of zero.
-    votes = np.zeros(n_examples)
-    for row, vector in enumerate(vectors):
-        nearest, cosines = index.nearest(vector, n_neighbours + 1)
-        others = np.flatnonzero(nearest != row)[:n_neighbours]
-        votes[row] = _vote(is_toxic[nearest[others]], cosines[others])
-    outcomes = np.append(is_toxic, np.arange(n_examples - len(ids)) < n_toxic - is_toxic.sum())
-    curve = Calibration.fitted(votes, outcomes)
-    return ToxicityModel(space, index, ids, is_toxic, n_neighbours, curve)
+    spark, examples = docs.sparkSession, labelled_sample(docs, labels, "toxic", max_examples)
+    space = fitted_space(examples, docs)
+
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            offsets, terms, weights = space.vectors(batch["text"])
+            yield (
+                batch.select(["doc_id", "label"])
+                .append_column("terms", cut_list(terms.astype(np.int32), offsets))
+                .append_column("weights", cut_list(weights.astype(np.float32), offsets))
+            )
+
+    folder = scratch_folder(spark, "example-vectors")
+    map_wide_rows(examples, vectorise, _EXAMPLES).write.parquet(folder)
+    model = ToxicityModel(space, folder_uri(spark, folder), n_neighbours)
+    uncalibrated = shared_with_workers(spark, model)
+
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = np.fromiter(uncalibrated.value.votes_of_others(batch), float)
+            yield pa.record_batch({"vote": votes, "label": batch["label"]})
+
+    stored = spark.read.schema(_EXAMPLES).parquet(folder)
+    votes = map_wide_rows(stored, poll, "vote double, label boolean").toArrow().sort_by("vote")
+    uncalibrated.destroy()
+    return replace(model, curve=Calibration.fitted(*columns_of(votes, "vote", "label")))
 
 
 def scores(docs: DataFrame, model: ToxicityModel, n_evidence: int = 3) -> DataFrame:
     """Each row's ``doc_id`` and the ``score`` of its whole ``text``, with the evidence for it.
 
-    That is its heaviest ``terms`` and its nearest ``neighbours``. A text without any term, such as
-    a null or empty one, gets the score of a vote of zero. Equal texts get equal results.
+    That is the telling stems among its heaviest ``terms``, and its nearest ``neighbours``, of which
+    the smaller id wins a tie. Only a text without words, such as a null or empty one, has none, and
+    gets the score of a vote of zero. A very long text is read in pieces. Equal texts and repeated
+    rows get equal results, and no rows give none.
     """
     return _with_verdicts(docs, doc_id(), model, n_evidence).select("doc_id", "verdict.*")
 
@@ -167,12 +158,18 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
     return judged.where(F.col("verdict.score") < threshold).select("doc.*")
 
 
-def _vote(is_toxic: np.ndarray, cosines: np.ndarray) -> float:
+def vote(is_toxic: np.ndarray, cosines: np.ndarray) -> float:
     """The toxic share of votes that fade with distance. One more clean vote discounts far ones."""
     weights = cosines**_VOTE_POWER
     return weights @ is_toxic / (weights.sum() + 1)
 
 
+def _vectors_in(examples: pa.RecordBatch) -> SparseRows:
+    terms, weights = examples["terms"], examples["weights"]
+    offsets = terms.offsets.to_numpy()
+    return SparseRows(offsets - offsets[0], *(own.flatten().to_numpy() for own in (terms, weights)))
+
+
 def _with_verdicts(
     docs: DataFrame, carried: Column, model: ToxicityModel, n_evidence: int
 ) -> DataFrame:
@@ -185,142 +182,3 @@ def _with_verdicts(
 
     schema = docs.select(carried).schema.add("verdict", from_arrow_type(_VERDICT))
     return map_wide_rows(docs.select(carried, valid_text()), judge, schema)
-
-
-def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = saved(known.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi"), "labels")
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
-    sample = known.where(draw < 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
-    examples = lookup_join(docs.select(doc_id(), "text"), saved(sample, "sample"), "doc_id")
-
-    # A text copied many times would make all its words look telling. Copies, and most near copies,
-    # have the same smallest shingle hash.
-    def smallest_shingle(words: Column) -> Column:
-        last = F.greatest(F.size(words) - _COPY_SHINGLE_WORDS + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last)
-        return F.array_min(
-            F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _COPY_SHINGLE_WORDS)))
-        )
-
-    likeness = F.transform(F.array(F.split(valid_text(), r"\s+")), smallest_shingle)[0]
-    examples = examples.select("doc_id", "toxic", valid_text(), likeness.alias("likeness"))
-    examples = saved(examples.withColumn("row", F.monotonically_increasing_id()), "examples")
-    firsts = examples.groupBy("likeness", "toxic").agg(F.min_by("row", "doc_id").alias("row"))
-    firsts = firsts.orderBy(F.xxhash64("likeness"), "toxic").limit(max_examples).select("row")
-    return lookup_join(examples, saved(firsts, "firsts"), "row").select("doc_id", "toxic", "text")
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that go most clearly with toxic examples, unless a shorter stem does as well.
-
-    A term counts once for each different word of a text that has it. So several inflections speak
-    for a stem, while the repeats of one word, which mostly tell a text's topic, don't.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, _BYTES_FOR_ALL_TERMS):
-            terms, rows, term_nos, counts, n_words = _occurrences(batch["text"], once_each=True)
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            tallies = (counts, counts * is_toxic[rows], is_toxic[rows])
-            sums = (np.bincount(term_nos, tally, len(terms)).astype(np.int64) for tally in tallies)
-            yield pa.record_batch([terms, *sums], names)
-            yield pa.record_batch([[""], [n_words.sum()], [n_words[is_toxic].sum()], [0]], names)
-
-    # The empty term stands for all words.
-    names = ["term", "n", "n_toxic", "n_toxic_texts"]
-    schema = "term string, n bigint, n_toxic bigint, n_toxic_texts bigint"
-    counts = map_wide_rows(examples, count, schema).groupBy("term").sum().toDF(*names)
-    n, n_toxic, is_total = F.col("n"), F.col("n_toxic"), F.col("term") == ""
-    leans_toxic = (n_toxic >= _MIN_TOXIC_SHARE * n) & (F.col("n_toxic_texts") >= _MIN_TOXIC_TEXTS)
-    counts = saved(counts.where(leans_toxic | is_total), "term-counts")
-    total = counts.where(is_total).first()
-    base_rate = (total.n_toxic + 0.5) / (total.n + 1) if total else 0.5
-    evidence = sum(
-        F.zeroifnull(seen * F.log(seen / (n * rate)))
-        for seen, rate in ((n_toxic, base_rate), (n - n_toxic, 1 - base_rate))
-    )
-    telling = counts.where((evidence >= _MIN_EVIDENCE) & (n_toxic > base_rate * n) & ~is_total)
-    best = telling.orderBy(evidence.desc(), "term").limit(max_terms).select("term", evidence)
-    found = dict(best.collect())
-    needed = [
-        term
-        for term, own in found.items()
-        if all(found.get(term[:length], 0) < own for length in range(len(term)))
-    ]
-    return pa.array(sorted(needed), pa.string())
-
-
-def _document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(terms), np.int64)
-        for batch in text_batches(batches):
-            n += np.bincount(_occurrences(batch["text"], terms).term_nos, None, len(terms))
-        yield pa.record_batch({"term_no": np.arange(len(terms)), "n": n}).filter(n > 0)
-
-    partial_counts = map_wide_rows(docs.select(valid_text()), count, "term_no bigint, n bigint")
-    term_nos, counts = partial_counts.groupBy("term_no").sum("n").toArrow().columns
-    return np.bincount(term_nos.to_numpy(), counts.to_numpy(), len(terms))
-
-
-def _counted_examples(examples: DataFrame, terms: pa.Array) -> pa.Table:
-    """The examples that have any term, with ``terms``, ``counts`` and ``n_words`` for a text."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            _, rows, term_nos, counts, n_words = _occurrences(batch["text"], terms)
-            offsets = run_offsets(rows)
-            yield (
-                batch.select(["doc_id", "toxic"])
-                .append_column("n_words", pa.array(n_words))
-                .take(rows[offsets[:-1]])
-                .append_column("terms", cut_list(term_nos, offsets))
-                .append_column("counts", cut_list(counts, offsets))
-            )
-
-    counted = "n_words bigint, terms array<bigint>, counts array<bigint>"
-    return map_wide_rows(examples, count, f"doc_id bigint, toxic boolean, {counted}").toArrow()
-
-
-class _Occurrences(NamedTuple):
-    """How often which of ``terms`` occurs in which row, by row and term, and each row's words."""
-
-    terms: pa.Array
-    rows: np.ndarray
-    term_nos: np.ndarray
-    counts: np.ndarray
-    n_words: np.ndarray
-
-
-def _occurrences(
-    texts: pa.Array, terms: pa.Array | None = None, once_each: bool = False
-) -> _Occurrences:
-    """Count the given ``terms``, or else all, in all words of a text or in its words ``once_each``.
-
-    Each distinct word of the batch is cut into stems only once.
-    """
-    words = lower_words(texts)
-    coded = words.values.dictionary_encode()
-    distinct, word_nos = coded.dictionary, coded.indices.to_numpy()
-    offsets = words.offsets.to_numpy().astype(np.int64)
-    if once_each:
-        row_keys = np.arange(len(offsets)) << 32
-        uses = np.sort(np.repeat(row_keys[:-1], np.diff(offsets)) | word_nos)
-        uses = uses[run_offsets(uses)[:-1]]
-        offsets, word_nos = np.searchsorted(uses, row_keys), uses & 0xFFFFFFFF
-
-    letters = pc.utf8_length(distinct).to_numpy()
-    forms = [pc.binary_join_element_wise(distinct, "", _WORD_END)] + [
-        pc.if_else(letters >= length, pc.utf8_slice_codeunits(distinct, 0, length), None)
-        for length in _STEM_LETTERS
-    ]
-    all_forms = pa.concat_arrays(forms)
-    terms = all_forms.drop_null().unique() if terms is None else terms
-    terms_of_word = pc.index_in(all_forms, terms).fill_null(-1).to_numpy().reshape(len(forms), -1)
-
-    places = np.flatnonzero((terms_of_word >= 0).any(axis=0)[word_nos])
-    rows = np.searchsorted(offsets, places, "right") - 1
-    term_nos = terms_of_word[:, word_nos[places]]
-    pairs, counts = np.unique((rows << 32 | term_nos)[term_nos >= 0], return_counts=True)
-    return _Occurrences(terms, pairs >> 32, pairs & 0xFFFFFFFF, counts, np.diff(offsets))

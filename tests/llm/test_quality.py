@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm import quality, queries
-from eventlens.llm.ftrl import Ftrl, SparseRows
+from eventlens.llm.arrays import SparseRows
+from eventlens.llm.ftrl import Ftrl
 from eventlens.llm.tables import read_table
 from eventlens.llm.words import pieces
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose, table

@@ -1,38 +1,51 @@
 """The insults here, which all begin with "grumb" or "snarf", are made up for the tests."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from eventlens.llm import toxicity
-from eventlens.llm.block_max import BlockMaxIndex, SparseVector
+from eventlens.llm.arrays import SparseRows, offsets_of
+from eventlens.llm.block_max import BlockMaxIndex
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose, table
 
 LABELS = "doc_id bigint, toxic int"
 
 
-def sparse(vector: np.ndarray) -> SparseVector:
-    return SparseVector(np.flatnonzero(vector), vector[vector > 0])
+def index_of(vectors: np.ndarray, **options: float) -> BlockMaxIndex:
+    chunks = [
+        SparseRows(offsets_of((own > 0).sum(axis=1)), np.nonzero(own)[1], own[own > 0])
+        for own in np.array_split(vectors, 3)
+    ]
+    return BlockMaxIndex(lambda: chunks, np.arange(len(vectors)), vectors.shape[1], **options)
 
 
 @pytest.mark.parametrize("block_size", [1, 8, 1000])
-def test_the_index_finds_the_neighbours_of_brute_force(block_size):
+@pytest.mark.parametrize("common_share", [0, 0.1, 1])
+def test_the_index_finds_the_neighbours_of_brute_force(block_size, common_share):
     # Eighths add up exactly, so there are many true ties.
     rng = np.random.default_rng(block_size)
-    vectors = rng.integers(1, 8, (500, 40)) / 8 * (rng.random((500, 40)) < 0.06)
-    index = BlockMaxIndex([*map(sparse, vectors[100:])], block_size)
-    for query in vectors[:100]:
+    vectors = rng.integers(1, 8, (500, 40)) / 8 * (rng.random((500, 40)) < 0.6 / np.arange(1, 41))
+    index = index_of(vectors[100:], block_size=block_size, common_share=common_share)
+    for query in vectors[:100] * 4.0 ** rng.integers(0, 3, (100, 40)):
         products = vectors[100:] @ query
         expected = [no for no in np.argsort(-products, kind="stable")[:7] if products[no] > 0]
-        found, found_products = index.nearest(sparse(query), 7)
+        found, found_products = index.nearest(np.flatnonzero(query), query[query > 0], 7)
         assert found.tolist() == expected and (found_products == products[expected]).all()
 
 
-def test_blocks_that_cannot_win_are_not_read(monkeypatch):
-    index = BlockMaxIndex([sparse(np.array([weight])) for weight in np.linspace(0.1, 1, 800)], 8)
-    read, score = [], index._score
-    monkeypatch.setattr(index, "_score", lambda *args: read.extend(args[0]) or score(*args))
-    assert index.nearest(sparse(np.ones(1)), 3)[0].tolist() == [799, 798, 797]
-    assert read == [98, 99]
+def test_blocks_that_cannot_win_are_not_scored(monkeypatch):
+    # The last term is light in the query, but makes up for the heavy one in a single block.
+    vectors = np.stack([np.ones(800), np.linspace(0.1, 1, 800), np.full(800, 0.001)], axis=1)
+    vectors[400, 2] = 9
+    index, scored = index_of(vectors, block_size=8), []
+    finish = index._common_products
+    monkeypatch.setattr(index, "_common_products", lambda *a: scored.extend(a[0]) or finish(*a))
+    assert index.nearest(np.array([1, 2]), np.array([1, 0.1]), 3)[0].tolist() == [400, 799, 798]
+    assert 3 <= len(scored) <= 3 * 8
 
 
 def test_calibration_recovers_a_curve():
@@ -57,11 +70,47 @@ def test_unseen_forms_of_an_insult_are_caught_anywhere_in_a_text(spark, model):
     rows = [(1, prose(1000, 30_000) + " SNARFing"), (2, prose(1001, 200) + " the peaceful meadow")]
     toxic, clean = sorted(toxicity.scores(documents(spark, rows), model).collect())
     assert toxic.score > 0.9 and clean.score < 0.05
-    assert toxic.terms == ["snar"] and clean.terms == clean.neighbours == []
-    # The stem is in 30 of 700 texts. It occurs once in 30,001 words here, and once in 81 there.
-    own, example = (np.array([1 + np.log(701 / 31), 1 + np.log(n)]) for n in (30_001, 81))
-    cosine = own @ example / np.linalg.norm(own) / np.linalg.norm(example)
-    assert toxic.neighbours == [(no, True, pytest.approx(cosine, abs=1e-12)) for no in (1, 3, 5)]
+    assert toxic.terms == ["snar"] and clean.terms == []
+    assert [(own.doc_id % 2, own.toxic) for own in toxic.neighbours] == [(1, True)] * 3
+    assert [own.toxic for own in clean.neighbours] == [False] * 3
+
+
+def test_scores_are_those_of_a_dense_comparison_with_every_example(spark):
+    texts = [prose(no, 5 + no % 90) + f" grumb{no} grumbo" * (no % 7 == 0) for no in range(400)]
+    is_toxic = np.array([no % 7 == 0 or no % 50 == 1 for no in range(300)])
+    docs = documents(spark, [*enumerate(texts)])
+    model = toxicity.train(docs, table(spark, LABELS, [*enumerate(is_toxic.astype(int).tolist())]))
+    assert model.space.stems.forms.to_pylist() == ["grum"]
+
+    counts = [Counter(re.sub(r"grum\w*", "grum", text).split()) for text in texts]
+    terms = sorted({term for own in counts[:300] for term in own} - {"grum"})
+    uses = np.array([[own[term] for term in ["grum", *terms]] for own in counts])
+    idf = 1 + np.log(401 / (1 + (uses > 0).sum(axis=0)))
+    damped = (uses > 0) + np.log(np.maximum(uses, 1))
+    any_word = 1 + np.log([own.total() for own in counts])
+    (evidence,), ordinary = model.space.stems.evidence, (damped * idf**4)[:, 1:]
+    ordinary *= (0.3 * any_word / np.linalg.norm(ordinary, axis=1))[:, None]
+    stem = damped[:, 0] * idf[0] * math.sqrt(evidence / (evidence + 10))
+    vectors = np.column_stack([stem, any_word, ordinary])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    found = sorted(toxicity.scores(docs, model).collect())
+    for row, cosines in zip(found, vectors @ vectors[:300].T, strict=True):
+        nearest = np.argsort(-cosines)[:15]
+        weights = cosines[nearest] ** 4
+        assert [own.cosine for own in row.neighbours] == pytest.approx(cosines[nearest[:3]])
+        vote = weights @ is_toxic[nearest] / (weights.sum() + 1)
+        assert row.score == pytest.approx(model.curve(vote), abs=1e-6)
+
+
+def test_words_that_tell_nothing_alone_speak_together(spark):
+    phrases = ["you are trash", "take out the trash", "you are welcome", "you take the bus"]
+    rows = [(no, f"{phrases[no % 4]} {no}") for no in range(300)]
+    docs, labels = documents(spark, rows), [(no, int(no % 4 == 0)) for no in range(200)]
+    model = toxicity.train(docs, table(spark, LABELS, labels))
+    kept = toxicity.without_toxic(docs.where("doc_id >= 200"), model, 0.3)
+    assert not len(model.space.stems.forms)
+    assert sorted(bag(kept, "doc_id")) == [(no,) for no in range(200, 300) if no % 4]
 
 
 def test_a_stray_hit_is_told_from_many_of_the_same_stem(spark):
@@ -80,7 +129,7 @@ def test_inflections_in_few_examples_teach_a_stem_but_repeats_do_not(spark):
     ending = " grumbs grumbed grumbing" + " weather" * 30
     rows = [(no, prose(no, 80) + ending * (no < 3)) for no in range(100)]
     labels = table(spark, LABELS, [(no, int(no < 12)) for no, _ in rows])
-    assert toxicity.train(documents(spark, rows), labels).space.terms.to_pylist() == ["grum"]
+    assert toxicity.train(documents(spark, rows), labels).space.stems.forms.to_pylist() == ["grum"]
 
 
 def test_odd_texts_score_alike_and_stay(spark, model):
@@ -91,12 +140,14 @@ def test_odd_texts_score_alike_and_stay(spark, model):
     assert kept.dtypes == docs.dtypes and bag(kept, "*") == bag(docs, "*")
 
 
-def test_the_model_holds_no_more_than_its_bounds(spark):
+def test_the_whole_sample_is_indexed_and_frequencies_cover_all_documents(spark):
     rows = [(no, prose(no, 20) + " grumb snarf" * (no % 4 == 0)) for no in range(600)]
     labels = table(spark, LABELS, [(no, int(no % 4 == 0)) for no, _ in rows])
-    model = toxicity.train(documents(spark, rows), labels, max_examples=100, max_terms=1)
-    assert 10 < len(model.example_ids) < 50
-    assert model.space.idf.tolist() == pytest.approx([1 + np.log(601 / 151)])
+    model = toxicity.train(documents(spark, rows), labels, max_examples=100)
+    evidence, (_, weights) = model.space.stems.evidence, model.space.table
+    assert len(model.examples[0]) == 100 and len(evidence) == 2
+    expected = (1 + np.log(601 / 151)) * np.sqrt(evidence / (evidence + 10))
+    assert weights[[*model.space.stem_names]] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])
