@@ -5,75 +5,47 @@
 beside it holds the entries, one subfolder per bucket. The task that owns a bucket chains the
 entries of each key, and fetches and compares their bytes. A hash alone never makes two texts equal.
 
-Each batch of documents makes a new version from the entries of an earlier one, which stays as it
-is. An earlier text is read again only if a new one has its key.
+Each batch of documents makes a new version. It opens and rewrites only the buckets that its keys
+reach, and points to the others where they lie. An earlier version stays as it is, and an earlier
+text is read again only if a new one has its key.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import closing
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm import hash_directory
 from eventlens.llm.arrays import columns_of, run_offsets, text_batches, whole_groups
 from eventlens.llm.selection import first_of_each_group
-from eventlens.llm.storage import ADDRESS, ADDRESS_TYPE, Appender, RangeReader, folder_uri
+from eventlens.llm.storage import (
+    ADDRESS,
+    ADDRESS_TYPE,
+    Appender,
+    RangeReader,
+    folder_uri,
+    read_partition,
+)
 from eventlens.llm.tables import lookup_join, map_wide_rows, row_key, saved
 from eventlens.llm.words import squeeze_spaces
 from eventlens.session import shuffle_partitions
 
-MAX_DEPTH = 16
 FIRST_VERSION = "first"
 
 _REMEMBERED_BYTES = 16 << 20
 _BYTES_PER_MEMORY = 400
 _INDEX = (
-    f"bucket int, key bigint, address {ADDRESS}, "
+    f"bucket bigint, key bigint, address {ADDRESS}, "
     f"original {ADDRESS}, keep_id bigint, group_size bigint, is_known boolean"
 )
 
 
-@dataclass(frozen=True)
-class Directory:
-    """For each value of a key's leading ``depth`` bits, how many of them its bucket looks at."""
-
-    local_depths: np.ndarray
-
-    @property
-    def depth(self) -> int:
-        return len(self.local_depths).bit_length() - 1
-
-    @classmethod
-    def grown(cls, loads: np.ndarray, capacity: int) -> "Directory":
-        """Split overfull buckets, given the entries for each value of ``MAX_DEPTH`` leading bits.
-
-        A bucket that already looks at all bits of the directory makes the directory double.
-        """
-        directory = cls(np.zeros(1, np.uint8))
-        while directory.depth < MAX_DEPTH:
-            slot_loads = loads.reshape(len(directory.local_depths), -1).sum(axis=1)
-            splits = (directory.local_depths == directory.depth) & (slot_loads > capacity)
-            if not splits.any():
-                break
-            directory = cls(np.repeat(directory.local_depths + splits, 2))
-        return directory
-
-    def buckets(self) -> np.ndarray:
-        """The bucket of each slot. Buckets are numbered in the order of their key ranges."""
-        n_slots = 1 << (self.depth - self.local_depths.astype(np.int64))
-        return np.cumsum(np.arange(len(n_slots)) % n_slots == 0) - 1
-
-    def bucket_of(self, prefix: Column) -> Column:
-        buckets = F.from_json(F.lit(str(self.buckets().tolist())), "array<int>")
-        return F.get(buckets, F.shiftright(prefix, MAX_DEPTH - self.depth))
-
-
 def exact_duplicates(
     docs: DataFrame,
     folder: str,
@@ -88,32 +60,31 @@ def exact_duplicates(
     null ``text`` counts as empty. The result has ``doc_id``, ``keep_id`` (the group's smallest id,
     null only if all are), ``group_size``, ``kept``, ``text_sha256``, ``row_key`` and ``original``,
     the address of the group's text. Repeated rows all count, and are ``kept`` if they have that id.
+    Texts of any length are compared whole, and no rows give none.
 
     A text of the version that this one ``extends``, with the same ``hash_of``, ``is_known``. Its
     ``keep_id`` stands, its earlier rows count in ``group_size``, and no new row of it is ``kept``.
     """
-    texts = f"{folder_uri(docs.sparkSession, folder)}/texts"
-    rows = saved(_store_texts(docs, texts, hash_of), "addresses")
-    entries = _entries(rows)
-    loads = _loads(entries)
-
-    # No split helps with copies of one text. They are first compared in many salted chains.
-    crowded = np.flatnonzero(loads > max(bucket_capacity, 2 * loads.mean()))
-    if len(crowded):
-        salt = F.pmod(F.xxhash64("address"), F.lit(shuffle_partitions(docs)))
-        salted = entries.where(_prefix().isin(crowded.tolist())).withColumn("bucket", salt)
-        chained = _chained(salted.repartition("bucket", "key"), texts)
-        rows = lookup_join(rows, saved(chained["address", "original"], "copies"), "address", "left")
-        rows = rows.withColumn("address", F.coalesce("original", "address")).drop("original")
-        entries = _entries(rows := saved(rows, "addresses"))
-        loads = _loads(entries)
-
-    if extends is not None:
-        known = _known_entries(docs.sparkSession, f"{folder}/{extends}")
-        entries, loads = entries.unionByName(known), loads + _loads(known)
-
-    directory = Directory.grown(loads, bucket_capacity)
-    index = _write_index(entries, directory, f"{folder}/{version}", texts)
+    spark, root = docs.sparkSession, folder_uri(docs.sparkSession, folder)
+    texts = f"{root}/texts"
+    rows = _with_crowds_merged(_store_texts(docs, texts, hash_of), bucket_capacity, texts)
+    entries = _entries(rows).withColumn("bucket", F.lit(1).cast("bigint"))
+    if extends is None:
+        directory = hash_directory.single_bucket(spark)
+    else:
+        directory = read_directory(spark, folder, extends)
+        entries = hash_directory.with_bucket(entries.drop("bucket"), directory)
+        known = _stored_entries(entries.select("bucket", "version").distinct(), root)
+        entries = entries.select(*known.columns).union(known)
+    entries = saved(entries, "entries")
+
+    grown = hash_directory.grown(directory, entries, bucket_capacity, version)
+    grown.write.parquet(f"{folder}/{version}/directory")
+    rewritten = read_directory(spark, folder, version).where(F.col("version") == version)
+    owned = hash_directory.with_bucket(entries.drop("bucket"), rewritten)
+    owned = owned.repartitionByRange(shuffle_partitions(docs), "bucket")
+    index = saved(_chained(owned, texts), "index")
+    index.write.partitionBy("bucket").parquet(f"{folder}/{version}/buckets")
     groups = index.drop("bucket", "key")
     return lookup_join(rows, groups, "address").select(
         "row_key.doc_id",
@@ -135,6 +106,11 @@ def without_exact_duplicates(
     return first_of_each_group(docs, members.where(~F.col("is_known")), "original")
 
 
+def read_directory(spark: SparkSession, folder: str, version: str = FIRST_VERSION) -> DataFrame:
+    """Each ``bucket`` of a version, its ``depth``, and the ``version`` that last wrote it."""
+    return spark.read.parquet(f"{folder}/{version}/directory")
+
+
 def _store_texts(docs: DataFrame, texts: str, hash_of: Callable[[bytes], int]) -> DataFrame:
     """Each row's key and address. Copies that a task reads close together are stored once."""
     columns = pa.schema({"key": pa.int64(), "text_sha256": pa.string(), "address": ADDRESS_TYPE})
@@ -168,36 +144,38 @@ def _entries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("key", "address").agg(first_id, n_rows, F.lit(False).alias("is_known"))
 
 
-def _known_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """One entry for each distinct text of the version in ``folder``."""
-    originals = _read_index(spark, folder).where(F.col("address") == F.col("original"))
-    entries = originals.select("key", "address", "keep_id", "group_size", F.lit(True))
-    return entries.toDF("key", "address", "first_id", "n_rows", "is_known")
-
-
-def _prefix() -> Column:
-    """The leading bits of a key, which has 63."""
-    return F.shiftright("key", 63 - MAX_DEPTH).cast("int")
-
-
-def _loads(entries: DataFrame) -> np.ndarray:
-    prefixes, counts = entries.groupBy(_prefix()).count().toArrow().columns
-    return np.bincount(prefixes.to_numpy(), counts.to_numpy(), 1 << MAX_DEPTH)
-
-
-def _write_index(entries: DataFrame, directory: Directory, folder: str, texts: str) -> DataFrame:
-    spark, buckets = entries.sparkSession, directory.buckets()
-    slots = {"slot": np.arange(len(buckets)), "bucket": buckets}
-    spark.createDataFrame(pa.table(slots)).coalesce(1).write.parquet(f"{folder}/directory")
-
-    owned = entries.withColumn("bucket", directory.bucket_of(_prefix()))
-    index = _chained(owned.repartitionById(int(buckets[-1]) + 1, "bucket"), texts)
-    index.write.partitionBy("bucket").parquet(f"{folder}/buckets")
-    return _read_index(spark, folder)
-
-
-def _read_index(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_INDEX).parquet(f"{folder}/buckets")
+def _with_crowds_merged(rows: DataFrame, most_entries: int, texts: str) -> DataFrame:
+    """No split helps with copies of one text. They are first compared in many salted chains."""
+    entries = _entries(rows := saved(rows, "addresses"))
+    crowded = entries.groupBy("key").count().where(F.col("count") > most_entries).select("key")
+    if (crowded := saved(crowded, "crowded")).isEmpty():
+        return rows
+    salt = F.pmod(F.xxhash64("address"), F.lit(shuffle_partitions(rows)))
+    salted = lookup_join(entries, crowded, "key").withColumn("bucket", salt)
+    chained = _chained(salted.repartition("bucket", "key"), texts)
+    rows = lookup_join(rows, saved(chained["address", "original"], "copies"), "address", "left")
+    merged = rows.withColumn("address", F.coalesce("original", "address")).drop("original")
+    return saved(merged, "addresses")
+
+
+def _stored_entries(buckets: DataFrame, root: str) -> DataFrame:
+    """One entry for each distinct text of some ``buckets``, whose files the tasks open."""
+    names = {"key": "key", "address": "address", "keep_id": "first_id", "group_size": "n_rows"}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist() if row["version"]):
+            stored = read_partition(f"{root}/{row['version']}/buckets", f"bucket={row['bucket']}")
+            for batch in stored.to_batches() if stored else ():
+                entries = batch.select([*names, "original"]).rename_columns(names)
+                yield entries.append_column("bucket", pa.repeat(row["bucket"], len(batch)))
+
+    schema = (
+        f"key bigint, address {ADDRESS}, first_id bigint, n_rows bigint, "
+        f"original {ADDRESS}, bucket bigint"
+    )
+    stored = buckets.repartition(shuffle_partitions(buckets)).mapInArrow(read, schema)
+    originals = stored.where(F.col("address") == F.col("original")).drop("original")
+    return originals.withColumn("is_known", F.lit(True))
 
 
 def _chained(entries: DataFrame, texts: str) -> DataFrame:
@@ -224,7 +202,7 @@ def _chained(entries: DataFrame, texts: str) -> DataFrame:
                     .append_column("is_known", batch["is_known"].take(originals))
                 )
 
-    ordered = entries.withColumn("bucket", F.col("bucket").cast("int")).sortWithinPartitions(
+    ordered = entries.sortWithinPartitions(
         "bucket", "key", F.desc("is_known"), F.asc_nulls_last("first_id"), "address"
     )
     return ordered.mapInArrow(compare, _INDEX)

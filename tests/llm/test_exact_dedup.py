@@ -2,18 +2,17 @@ import hashlib
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 import xxhash
 
+from eventlens.llm import hash_directory
 from eventlens.llm.exact_dedup import (
     FIRST_VERSION,
-    MAX_DEPTH,
-    Directory,
     exact_duplicates,
+    read_directory,
     without_exact_duplicates,
 )
-from tests.llm.corpus import ODD_DOCS, bag, documents, prose
+from tests.llm.corpus import ODD_DOCS, bag, documents, prose, table
 
 ROWS = [*ODD_DOCS, *((500 - no, prose(no % 70 if no % 3 else 99, 9)) for no in range(300))]
 
@@ -42,10 +41,13 @@ def test_groups_are_those_of_brute_force(spark, tmp_path, capacity, hash_of):
     found = exact_duplicates(documents(spark, ROWS), str(tmp_path), capacity, hash_of)
     assert bag(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == brute_force(ROWS)
 
-    directory = dict(spark.read.parquet(str(tmp_path / FIRST_VERSION / "directory")).collect())
-    depth = len(directory).bit_length() - 1
+    directory = hash_directory.with_slots(read_directory(spark, str(tmp_path))).collect()
+    depth = max(row.depth for row in directory)
+    slots = {row.bucket: range(row.first_slot, row.last_slot + 1) for row in directory}
     entries = spark.read.parquet(str(tmp_path / FIRST_VERSION / "buckets")).collect()
-    assert all(entry.bucket == directory[entry.key >> (63 - depth)] for entry in entries)
+    assert sum(map(len, slots.values())) == 2**depth
+    assert all(entry.key >> (63 - depth) in slots[entry.bucket] for entry in entries)
+    assert max(Counter({row.key: row.bucket for row in entries}.values()).values()) <= capacity
     assert (depth == 0) == (capacity == 4096)
 
 
@@ -76,14 +78,30 @@ def test_a_later_copy_goes_even_if_its_id_is_smaller(spark, tmp_path):
     assert bag(kept, "doc_id") == {(6,): 1}
 
 
-def test_only_overfull_buckets_split():
-    loads = np.zeros(1 << MAX_DEPTH)
-    loads[np.array([0b000, 0b100, 0b110, 0b111]) << (MAX_DEPTH - 3)] = 4, 1, 3, 2
-    directory = Directory.grown(loads, capacity=4)
-    assert directory.local_depths.tolist() == [1, 1, 1, 1, 2, 2, 3, 3]
-    assert directory.buckets().tolist() == [0, 0, 0, 0, 1, 1, 2, 3]
-    assert Directory.grown(loads, capacity=10).depth == 0
-    assert Directory.grown(loads, capacity=3).depth == MAX_DEPTH
+def test_only_overfull_buckets_split(spark):
+    loads = {0b000: 4, 0b100: 1, 0b110: 3, 0b111: 2}
+    keys = [(1, prefix << 60 | no << 20) for prefix, n in loads.items() for no in range(n)]
+    keys = table(spark, "bucket bigint, key bigint", keys)
+    empty = hash_directory.single_bucket(spark)
+
+    def slots(capacity: int) -> list[tuple]:
+        directory = hash_directory.with_slots(hash_directory.grown(empty, keys, capacity, "a"))
+        return sorted(bag(directory, "first_slot", "last_slot", "depth").elements())
+
+    assert slots(4) == [(0, 3, 1), (4, 5, 2), (6, 6, 3), (7, 7, 3)]
+    assert slots(10) == [(0, 0, 0)]
+    assert slots(3)[:3] == [(0, 0, 42), (1, 1, 42), (2, 3, 41)]
+
+
+def test_one_new_document_rewrites_one_bucket(spark, tmp_path):
+    folder, rows = str(tmp_path), [(no, f"text {no}") for no in range(400)]
+    exact_duplicates(documents(spark, rows), folder, 40)
+    exact_duplicates(documents(spark, [(900, "new")]), folder, 40, version="b", extends="first")
+    assert len([*tmp_path.glob("b/buckets/bucket=*")]) == 1
+    assert bag(read_directory(spark, folder, "b"), "version")["first",] >= 10
+    again = documents(spark, [*rows, (901, "new")])
+    found = exact_duplicates(again, folder, 40, version="c", extends="b")
+    assert bag(found, "is_known", "group_size") == {(True, 2): 401}
 
 
 @pytest.mark.parametrize(
