@@ -2,7 +2,8 @@
 
 A block is cut into lanes of consecutive ids. Each lane has its own range coder, and all lanes take
 a step together, which NumPy does at once. They share one model, which starts afresh in each block
-and learns from every step. All arithmetic is in integers, so any machine decodes the same ids.
+and learns to its end: contexts at every step, counts and mixing weights at most 40 steps later. All
+arithmetic is in integers, so any machine decodes the same ids.
 """
 
 import math
@@ -12,7 +13,7 @@ import numpy as np
 MAX_VOCABULARY = 1 << 18
 
 _STEPS = 250
-_RESCALING_STEPS = (1, 4, 16, 64)
+_RESCALING_STEPS = {1, 4, 16, *range(40, _STEPS, 40)}
 _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 _NARROWEST = 1 << 31
@@ -43,7 +44,6 @@ class _Mixture:
         self._step = 0
         self._counts = np.zeros(vocabulary_size, np.int64)
         self._wins = np.tile([8, 1, 1], (_N_SITUATIONS, 1))
-        self._uncounted: list[tuple[np.ndarray, ...]] = []
         self._after_one = np.zeros(vocabulary_size, np.int32)
         self._after_two = np.zeros(1 << _SLOT_BITS, np.int32)
         self._last, self._context, self._hits = np.zeros((3, n_lanes), np.int32)
@@ -69,7 +69,9 @@ class _Mixture:
 
     def learn(self, ids: np.ndarray) -> None:
         hit_1, hit_2 = (guess == ids for guess, _ in self._bets)
-        self._uncounted.append((ids, self._situation, hit_1, hit_2))
+        winners = (hit_1 | hit_2).view(np.uint8) + hit_2
+        np.add.at(self._counts, ids, 1)
+        np.add.at(self._wins.ravel(), 3 * self._situation + winners, 1)
 
         # The newest entry of a context wins, and the highest id if lanes meet in one step.
         entries = ids | (self._step << _STEP_SHIFT)
@@ -94,10 +96,6 @@ class _Mixture:
         self._bets = (guess_1, stake_1), (guess_2, stake_2)
 
     def _rescale(self) -> None:
-        for ids, situation, hit_1, hit_2 in self._uncounted:
-            np.add.at(self._counts, ids, 1)
-            np.add.at(self._wins.ravel(), 3 * situation + np.maximum(2 * hit_2, hit_1), 1)
-        self._uncounted.clear()
         self._sizes = _shares(self._counts, self._count_bits).astype(np.int32)
         self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
         self._id_of_count = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)

@@ -4,7 +4,7 @@
 with their address and the ``start`` of their first id. A block holds whole documents and is decoded
 on its own. It is, in little-endian order:
 
-- the mark ``TKB1``, the vocabulary size, the size of the document table, and the CRC-32 of the ids
+- the mark ``TKB2``, the vocabulary size, the size of the document table, and the CRC-32 of the ids
   as 32-bit integers;
 - the document table, an Arrow record batch of ``doc_id`` and ``n_tokens``;
 - the range-coded ids;
@@ -46,7 +46,7 @@ from eventlens.llm.vocabulary import (
 from eventlens.llm.words import bpe_words
 from eventlens.session import shuffle_partitions
 
-_MARK = b"TKB1"
+_MARK = b"TKB2"
 _HEADER = "<4sIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int32()})
