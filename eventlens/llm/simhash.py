@@ -5,6 +5,7 @@ blocks. For each choice of such blocks there is a trie that reads them first, wi
 spend. Its subtries below those blocks are independent, and Spark deals them out to the tasks.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
@@ -21,6 +22,8 @@ from eventlens.llm.selection import first_of_each_group
 from eventlens.llm.tables import lookup_join, map_wide_rows, row_key, saved
 
 _SEED = 42
+_SPACE = re.compile(rb"\s")
+_VOTING_BYTES = 1 << 18
 _USUAL_SUBTRIE_ROWS = 256
 _MOST_EXACT_BLOCKS = 4
 
@@ -29,14 +32,20 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits, as a signed number, that are set in the hashes of over half of all shingles.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with too few
-    words is one shingle, and one without words has fingerprint zero.
+    words is one shingle, and one without words has fingerprint zero. A long text votes in slices.
     """
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), "big", signed=True)
+    votes, n_shingles, words, start = np.zeros(64, np.int64), 0, [], 0
+    while start < len(text):
+        gap = _SPACE.search(text, start + _VOTING_BYTES)
+        end = gap.start() if gap else len(text)
+        words += text[start:end].lower().split()
+        is_short = end == len(text) and not n_shingles and len(words) < shingle_words
+        shifts = range(len(words) if is_short else shingle_words)
+        shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in shifts)))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles, words, start = n_shingles + len(hashes), words[len(hashes) :], end
+    return int.from_bytes(np.packbits(votes > n_shingles // 2), "big", signed=True)
 
 
 def near_duplicates(
@@ -48,7 +57,7 @@ def near_duplicates(
     the smallest id that links reach. A null ``text`` counts as empty, and its fingerprint of zero
     links like any other. Repeated rows are all returned. A null id never names a component, so
     ``component_id`` is null only if all its ids are. No task compares more than two shards of about
-    ``shard_rows`` fingerprints at a time.
+    ``shard_rows`` fingerprints at a time. Texts of any length are read whole; no rows give none.
     """
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -72,3 +73,19 @@ def test_one_row_of_each_component_stays(spark, rows, kept):
     docs = documents(spark, rows)
     result = simhash.without_near_duplicates(docs)
     assert result.dtypes == docs.dtypes and bag(result, "doc_id") == Counter(zip(kept))
+
+
+@pytest.mark.parametrize("n_bytes", [1, 9, 500])
+def test_voting_in_slices_changes_no_fingerprint(monkeypatch, n_bytes):
+    monkeypatch.setattr(simhash, "_VOTING_BYTES", n_bytes)
+    for text in [prose(1, 700), "a b c", "a b c d   ", " \t ", "one" + " " * 900 + "two"]:
+        assert simhash.fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text) % 2**64
+
+
+def test_a_long_text_needs_less_memory_than_its_own_size():
+    text = b" ".join([prose(1, 50_000).encode()] * 50)
+    tracemalloc.start()
+    simhash.fingerprint(text, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
