@@ -14,15 +14,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.suffixes import DEFAULT_SUFFIXES, with_domain_and_suffix
 from eventlens.llm.tables import lookup_join, saved
 
-# Common public suffixes of more than one label. Any last label is a public suffix as well.
-LONG_SUFFIXES = (
-    "ac.jp", "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za",
-    "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "com.tw", "edu.au", "github.io",
-    "gov.au", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk",
-)
-
 _LEVELS = ("site", "domain", "suffix", "world")
 
 # The correlation of two pages of one sibling: its bounds, and its value where nothing tells it.
@@ -47,7 +41,7 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_share: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffixes: Sequence[str] = DEFAULT_SUFFIXES,
 ) -> DataFrame:
     """The ``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for the ``url`` of each page.
 
@@ -57,7 +51,8 @@ def judge_urls(
     lower bound. Both come from ``outcomes``: a ``url`` and whether it ``is_bad``, unless null.
 
     A URL that is null or lacks ``://`` has an empty host and path, and the empty host has a
-    reputation like any other. Repeated rows all count. Without outcomes, no host is blocked.
+    reputation like any other. Repeated rows all count. Without outcomes, no host is blocked. URLs of
+    any length are read whole, and no pages give no rows. ``suffixes`` are public suffix rules.
     """
     located = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
     located = located.withColumn("site", _site(F.col("host")))
@@ -86,13 +81,14 @@ def judge_urls(
     )
 
 
-def site_posteriors(evidence: DataFrame, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
+def site_posteriors(evidence: DataFrame, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
     """``alpha`` and ``beta`` of each ``site``'s bad share, from its pages' ``is_bad``."""
     counts = evidence.groupBy("site").agg(
         F.count_if("is_bad").cast("double").alias("bad"),
         F.count("is_bad").cast("double").alias("n"),
     )
-    return _posteriors(_with_ancestors(counts, suffixes), _LEVELS)
+    sites = with_domain_and_suffix(counts, "site", suffixes).withColumn("world", F.lit(""))
+    return _posteriors(sites, _LEVELS)
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
@@ -161,25 +157,6 @@ def _sibling_correlation(nodes: DataFrame, parent: str) -> float:
     return min(max(excess / room, _LEAST_CORRELATION), _MOST_CORRELATION)
 
 
-def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add ``domain``, ``suffix`` and ``world``. An IP address is a domain with an empty suffix."""
-    suffix_labels = F.lit(1)
-    for n_labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        is_listed = F.substring_index("site", ".", -n_labels).isin(*suffixes)
-        suffix_labels = F.when(is_listed, n_labels).otherwise(suffix_labels)
-
-    def last(n_labels: Column) -> Column:
-        return F.call_function("substring_index", F.col("site"), F.lit("."), -n_labels)
-
-    is_address = F.col("site").rlike(r"^(\[.*\]|[0-9.]+)$")
-    return sites.select(
-        "*",
-        F.when(is_address, F.col("site")).otherwise(last(suffix_labels + 1)).alias("domain"),
-        F.when(is_address, "").otherwise(last(suffix_labels)).alias("suffix"),
-        F.lit("").alias("world"),
-    )
-
-
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.llm.queries import URL_RULES
+from eventlens.llm.suffixes import parse_suffix_list, with_domain_and_suffix
 from eventlens.llm.url_filter import Rule, beta_lower_bound, judge_urls, site_posteriors
 from tests.llm.corpus import bag, table
 
@@ -64,6 +65,32 @@ def test_hosts_are_judged_by_their_own_pages_and_their_relatives(spark, no_broad
     assert sorted(bag(judged, "page_id", "verdict").elements()) == [*enumerate(verdicts.values())]
 
 
+@pytest.mark.parametrize("suffix", ["co.uk", "co.il", "com.pe", "gob.mx", "netlify.app"])
+def test_a_spam_farm_does_not_spoil_the_suffix_that_it_shares(spark, suffix):
+    labelled = [(f"http://h{no}.spam.{suffix}/", True) for no in range(300)] * 5
+    labelled += [(f"http://www.shop{no}.{suffix}/", False) for no in range(8)] * 5
+    pages = table(spark, PAGES, [(1, f"x://innocent.{suffix}/"), (2, f"x://new.spam.{suffix}/")])
+    judged = judge_urls(pages, table(spark, OUTCOMES, labelled))
+    assert sorted(bag(judged, "page_id", "verdict")) == [(1, "allow"), (2, "block")]
+
+
+def test_suffix_rules_have_wildcards_and_exceptions(spark):
+    rules = parse_suffix_list("// a comment\n\njp\n*.kobe.jp ignored\n!city.kobe.jp\n公司.cn\nUK.com")
+    expected = {
+        "a.b.c.kobe.jp": ("b.c.kobe.jp", "c.kobe.jp"),
+        "www.city.kobe.jp": ("city.kobe.jp", "kobe.jp"),
+        "kobe.jp": ("kobe.jp", "jp"),
+        "a.b.uk.com": ("b.uk.com", "uk.com"),
+        "a.b.xn--55qx5d.cn": ("b.xn--55qx5d.cn", "xn--55qx5d.cn"),
+        "a.b.公司.cn": ("b.公司.cn", "公司.cn"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"),
+        "10.0.0.1": ("10.0.0.1", ""),
+        "": ("", ""),
+    }
+    found = with_domain_and_suffix(table(spark, "host string", [*zip(expected)]), "host", rules)
+    assert {row.host: (row.domain, row.suffix) for row in found.collect()} == expected
+
+
 def test_shrunk_shares_are_nearer_to_the_truth_than_observed_ones(spark):
     rng, truth, observed, rows = np.random.default_rng(0), {}, {}, []
     for domain, usual in enumerate(rng.beta(1, 3, 40)):
