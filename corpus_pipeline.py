@@ -1,16 +1,19 @@
 """From raw documents to token ids: drop toxic texts and copies, mix the sources, and encode.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables.
-Its result is written to the shared folder and read again, so no stage is ever computed twice.
+Its result is written to the shared folder and read again, so no stage is ever computed twice, and
+what the run wrote before it is then removed. Every stage reads texts whole, however long they are,
+keeps or ignores extra columns, and gives no rows for none.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.files import Location
 from eventlens.llm import exact_dedup, mixing, queries, simhash, toxicity
-from eventlens.llm.tables import read_table, saved
-from eventlens.session import build_session, scratch_folder
+from eventlens.llm.tables import read_table
+from eventlens.session import build_session, scratch_folder, transient_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, with the smallest id, of each class of linked SimHash fingerprints."""
+    """One row, with the smallest id, of each class of linked fingerprints. Null texts have zero."""
     return simhash.without_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -34,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's packed token ``ids``, with digests of them and of the text that they decode to."""
+    """Each row's packed token ``ids``, none for a null text, and digests of them and their text."""
     return queries.checked_bpe(docs)
 
 
@@ -49,9 +52,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. No documents give no rows."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name)
+        result = Location(spark, scratch_folder(spark, name))
+        with transient_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(result.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(result.path), result
     return docs
 
 

@@ -6,9 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.files import Location
+
 # No result depends on these. They shorten the planning and compiling that each batch repeats.
 TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -17,6 +20,8 @@ TUNING = {
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_TRANSIENT_FOLDERS: ContextVar[list[str]] = ContextVar("transient_folders")
+
 
 def build_session(app_name: str) -> SparkSession:
     """Return a session for a command-line run. Master and sizing come from spark-submit."""
@@ -70,7 +75,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _TRANSIENT_FOLDERS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def transient_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends."""
+    made: list[str] = []
+    token = _TRANSIENT_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _TRANSIENT_FOLDERS.reset(token)
+        for folder in made:
+            Location(spark, folder).remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
