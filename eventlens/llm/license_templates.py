@@ -1,83 +1,158 @@
-"""The license notices that a scan looks for unless it is given others."""
+"""The license notices that a scan looks for unless it is given others.
+
+A template is a license's SPDX identifier, a text, and the phrase in it that is required: its name
+and version, or the clause that sets it apart from its relatives.
+"""
 
 import json
+import re
+from collections.abc import Iterator
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How a one-line statement begins.
-_VERBS = ("licensed", "released", "distributed")
+# The GNU licenses' names, versions and dates, as their titles give them.
+_GNU = {
+    "AGPL-1.0": ("Affero General Public License", "1", "March 2002"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.1": ("Free Documentation License", "1.1", "March 2000"),
+    "GFDL-1.2": ("Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation License", "1.3", "3 November 2008"),
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+}
 
-# What a statement calls each license, by SPDX identifier.
+# The Creative Commons licenses, their versions, and how each of their terms is spelt out.
+_CC_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_CC_TERMS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+
+# Other licenses' names, with their version if they have one.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC0-1.0": ["CC0 1.0"],
-    "EPL-2.0": ["the Eclipse Public License 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "ISC": ["the ISC License"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License 2.0"],
-} | {
-    f"CC-{terms}-{version}": [f"CC {terms} {version}"]
-    for terms in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-    for version in ("3.0", "4.0")
+    "Apache-2.0": ("Apache License", "2.0"),
+    "Artistic-2.0": ("Artistic License", "2.0"),
+    "BSD-2-Clause": ("2-Clause BSD License", None),
+    "BSD-3-Clause": ("3-Clause BSD License", None),
+    "BSL-1.0": ("Boost Software License", "1.0"),
+    "CC0-1.0": ("Creative Commons Zero", None),
+    "EPL-1.0": ("Eclipse Public License", "1.0"),
+    "EPL-2.0": ("Eclipse Public License", "2.0"),
+    "ISC": ("ISC License", None),
+    "MIT": ("MIT License", None),
+    "MIT-0": ("MIT No Attribution License", None),
+    "MPL-1.1": ("Mozilla Public License", "1.1"),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
+    "Unlicense": ("Unlicense", None),
+    "Zlib": ("zlib License", None),
 }
 
-# The standard wording with which the licenses themselves grant their rights.
+# How a statement leads up to a name, and to a bare identifier.
+_LEADS = ("under", "under a", "under the", "terms of the")
+_VERBS = ("licensed under", "released under", "distributed under", "available under")
+
+_COLUMNS = ("license", "text", "required")
+
+# The standard wording of the licenses themselves. Square brackets mark the required phrase.
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer. 2.
 Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
-the GNU {} Public License as published by the Free Software Foundation, either version {} of the
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+terms of the [GNU {} as published by the Free Software Foundation, either version {}] of the
 License, or (at your option) any later version."""
-_NOTICES = {
-    "AGPL-3.0": _GNU.format("Affero General", "3"),
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-        this file except in compliance with the License. You may obtain a copy of the License""",
-    "BSD-2-Clause": _BSD,
-    "BSD-3-Clause": f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its
-        contributors may be used to endorse or promote products derived from this software without
-        specific prior written permission.""",
-    "GPL-2.0": _GNU.format("General", "2"),
-    "GPL-3.0": _GNU.format("General", "3"),
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
-        or without fee is hereby granted, provided that the above copyright notice and this
-        permission notice appear in all copies.""",
-    "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+_WORDINGS = [
+    ("Apache-2.0", "[Apache License Version 2.0, January 2004]"),
+    (
+        "Apache-2.0",
+        """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this
+        file except in compliance with the License. You may obtain a copy of the License""",
+    ),
+    (
+        "Artistic-1.0-Perl",
+        """The intent of this document is to state the conditions under which a Package may be
+        copied, such that the Copyright Holder maintains [some semblance of artistic control]""",
+    ),
+    ("BSD-2-Clause", _BSD),
+    (
+        "BSD-3-Clause",
+        f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may
+        be used [to endorse or promote products] derived from this software without specific prior
+        written permission.""",
+    ),
+    ("CC0-1.0", "[CC0 1.0 Universal]"),
+    ("CC0-1.0", "[creativecommons.org/publicdomain/zero/1.0]"),
+    (
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose [with or
+        without fee] is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies.""",
+    ),
+    ("LicenseRef-All-Rights-Reserved", "[All rights reserved]"),
+    (
+        "MIT",
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
-        to whom the Software is furnished to do so, subject to the following conditions""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
-        v. 2.0.""",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-}
-
-COMMON_NOTICES = [
-    *_NOTICES.items(),
-    *(
-        (identifier, f"{verb} under {name}")
-        for identifier, names in _NAMES.items()
-        for name in names
-        for verb in _VERBS
+        to whom the Software is furnished to do so, [subject to the following conditions]""",
     ),
+    ("MPL-1.1", "[Mozilla Public License Version 1.1 1. Definitions]"),
+    ("MPL-2.0", "[Mozilla Public License Version 2.0 1. Definitions]"),
+    ("Unlicense", "This is [free and unencumbered software] released into the public domain."),
 ]
 
 
+def common_notices() -> list[tuple[str, str, str]]:
+    """The ``license``, ``text`` and ``required`` phrase of each shipped template."""
+    gnu = [(own, _GNU_NOTICE.format(name, version)) for own, (name, version, _) in _GNU.items()]
+    notices = [
+        (own, text.replace("[", "").replace("]", ""), text.partition("[")[2].partition("]")[0])
+        for own, text in [*_WORDINGS, *gnu]
+    ]
+    statements = dict.fromkeys((own, text, text) for own, text in _statements())
+    return [*notices, *(row for row in statements if len(re.findall(r"\w+", row[1])) > 2)]
+
+
 def common_templates(spark: SparkSession) -> DataFrame:
-    """The ``license`` and ``text`` of each of ``COMMON_NOTICES``."""
-    rows = json.dumps([{"license": name, "text": text} for name, text in COMMON_NOTICES])
-    templates = F.from_json(F.lit(rows), "array<struct<license: string, text: string>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(templates))
+    """The ``common_notices`` as a table."""
+    rows = F.explode(F.from_json(F.lit(json.dumps(common_notices())), "array<array<string>>"))
+    columns = (F.col("row")[no].alias(name) for no, name in enumerate(_COLUMNS))
+    return spark.range(0, 1, numPartitions=1).select(rows.alias("row")).select(*columns)
+
+
+def _statements() -> Iterator[tuple[str, str]]:
+    """The one-line ways to name a license, of which every word is required."""
+    names = {own: _versioned(name, version) for own, (name, version) in _NAMES.items()}
+    for own, (name, version, date) in _GNU.items():
+        short, full = own.partition("-")[0], f"GNU {name}"
+        published = f"{full} as published by the Free Software Foundation"
+        forms = (full, published, f"GNU {short}", short)
+        names[own] = [text for form in forms for text in _versioned(form, version)]
+        names[own] += [f"{short}v{version}", f"GNU {short}v{version}"]
+        yield own, f"{full} Version {version}, {date}"
+    for kind, version in product(_CC_KINDS, _CC_VERSIONS):
+        own, spellings = f"CC-{kind}-{version}", product(*map(_CC_TERMS.get, kind.split("-")))
+        names[own] = [f"Creative Commons {'-'.join(terms)} {version}" for terms in spellings]
+        yield own, f"creativecommons.org/licenses/{kind}/{version}"
+    for own, own_names in names.items():
+        yield from ((own, f"{lead} {name}") for lead, name in product(_LEADS, own_names))
+        yield from ((own, f"{lead} {own}") for lead in ("SPDX-License-Identifier:", *_VERBS))
+        yield from ((own, f"{lead} {own} license") for lead in _LEADS)
+
+
+def _versioned(name: str, version: str | None) -> list[str]:
+    if version is None:
+        return [name]
+    return [f"{name}{joint}{version}" for joint in (", version ", " v", " v. ", " ")]

@@ -1,13 +1,20 @@
 """Finding license notices in texts with MinHash bands, in built-in Spark functions only.
 
-A shingle is two words in a row, and a piece of a template is two shingles in a row. Windows of four
-shingles overlap by one, so every piece that a text holds lies whole in a window, with a Jaccard
-similarity of at least a half. The number of bands follows from that and the allowed chance of a
-miss. The templates that the bands retrieve are verified by their exact containment in the passage.
+A shingle is two words in a row. Templates are cut into pieces of a few shingles, and texts into
+windows of twice as many that overlap, so that every piece of a passage lies within one window.
+
+- A short template has pieces of 2. Enough of it leaves one whole, with a Jaccard similarity to its
+  window of a half.
+- A long template has pieces of 8, which ordinary prose hardly resembles. Edits may touch them all,
+  but on average they keep the share that the template does.
+
+The number of bands follows from that and the allowed chance of a miss. A template that the bands
+retrieve is then verified once per place, by its exact containment in the passage there.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +22,25 @@ from pyspark.sql import functions as F
 from eventlens.llm.tables import lookup_join, row_key, saved
 from eventlens.operators.rows import union_all
 
-_WINDOW, _PIECE = 4, 2
-_STRIDE = _WINDOW - _PIECE + 1
+_SHORT_PIECE, _LONG_PIECE = 2, 8
+_FEWEST_LONG_PIECES = 4
 _ROWS_PER_BAND = 2
 _BANDS_PER_PASS = 1_000_000
 _STRETCH_WORDS = 64
 _MATCH = "struct<license: string, containment: double, first_word: int, last_word: int>"
 
 
-def n_bands(miss_chance: float) -> int:
-    """The bands needed so that a window misses a piece that it holds with at most that chance."""
-    return math.ceil(math.log(miss_chance) / math.log(1 - (_PIECE / _WINDOW) ** _ROWS_PER_BAND))
+class _Scale(NamedTuple):
+    """Pieces of ``piece`` shingles, of which a window that collides must share ``min_shared``."""
+
+    piece: int
+    min_shared: int
+    n_bands: int
+
+
+def n_bands(miss_chance: float, similarity: float = 0.5, n_pieces: int = 1) -> int:
+    """The bands needed so that ``n_pieces`` all miss their windows with at most that chance."""
+    return math.ceil(math.log(miss_chance) / math.log(1 - similarity**_ROWS_PER_BAND) / n_pieces)
 
 
 def scan_licenses(
@@ -35,27 +50,28 @@ def scan_licenses(
 
     ``templates`` have a ``license`` and a ``text`` of at least three words; shorter ones are left
     out. Words are runs of letters and digits in any case. A template matches a passage that holds
-    ``min_containment`` of its shingles. A match has its ``license``, ``containment``,
-    ``first_word`` and ``last_word``, counted from 0. Of matches in the same place, only that with
-    the most shingles found less those missing is kept, and other licenses that tie with it.
+    ``min_containment`` of its shingles, and all those of its ``required`` phrase, if it has such a
+    column. A match has its ``license``, ``containment``, ``first_word`` and ``last_word``, counted
+    from 0. Of matches in the same place, only that with the most shingles found less those missing
+    is kept, and other licenses that tie with it.
 
-    A null or empty text has no match. Repeated rows and null ids pass through.
+    A null or empty text has no match, and a text of any length is scanned whole. Repeated rows and
+    null ids pass through, and no rows give none.
     """
     if not 2 / 3 < min_containment <= 1:
         raise ValueError("only a containment above two thirds is sure to leave a piece whole")
-    seeds = F.array(*(F.xxhash64(F.lit(band)) for band in range(n_bands(miss_chance))))
-    templates = templates.select("license", _let(_words(), _shingles).alias("shingles")).distinct()
-    templates = saved(templates, "templates").where(F.size("shingles") >= _PIECE)
-
-    # Templates are broadcast, so more than fit take several passes. Texts are never shuffled.
-    n_shingles = templates.agg(F.sum(F.size("shingles"))).first()[0] or 1
-    n_passes = math.ceil(n_shingles * n_bands(miss_chance) / _BANDS_PER_PASS)
-    turn = F.pmod(F.xxhash64("shingles"), F.lit(n_passes))
-    texts = docs.select(row_key("text"), "text")
-    hits = union_all(_retrieve(texts, templates.where(turn == no), seeds) for no in range(n_passes))
-
+    templates, texts = _shingled(templates), docs.select(row_key("text"), "text")
+    is_long = F.size("shingles") >= _FEWEST_LONG_PIECES * _LONG_PIECE
+    long_bands = n_bands(miss_chance, min_containment / (3 - min_containment), _FEWEST_LONG_PIECES)
+    scales = {
+        _Scale(_SHORT_PIECE, _SHORT_PIECE, n_bands(miss_chance)): templates.where(~is_long),
+        _Scale(_LONG_PIECE, _LONG_PIECE // 2 - 1, long_bands): templates.where(is_long),
+    }
+    hits = union_all(_retrieve(texts, own, scale) for scale, own in scales.items())
+
+    passages = lookup_join(saved(_passages(texts, hits), "passages"), templates, "template")
     match = _let(_shingles(F.col("passage")), lambda present: _verify(present, min_containment))
-    verified = hits.select("row_key", F.explode(match).alias("match"))
+    verified = passages.select("row_key", F.explode(match).alias("match"))
     found = lookup_join(texts, saved(_best_in_place(verified), "matches"), "row_key", "left")
 
     matches = F.coalesce("matches", F.array().cast(f"array<{_MATCH}>")).alias("matches")
@@ -63,53 +79,108 @@ def scan_licenses(
     return found.select("row_key.doc_id", licenses, matches)
 
 
-def _retrieve(texts: DataFrame, templates: DataFrame, seeds: Column) -> DataFrame:
-    """Each template that a band finds, with the ``passage`` from ``start`` where it would lie."""
-    shingles, offset = F.col("shingles"), F.col("offset")
-    templates = templates.withColumn("template", F.xxhash64("license", shingles))
-    pieces = templates.withColumn("offset", F.explode(_positions(F.size(shingles) - _PIECE)))
-    piece = [shingles[offset + place] for place in range(_PIECE)]
-    bands = pieces.withColumn("seed", F.explode(seeds)).select(
-        "template", offset, _band_key(piece), F.xxhash64(*piece).alias("piece")
+def _shingled(templates: DataFrame) -> DataFrame:
+    if "required" not in templates.columns:
+        templates = templates.withColumn("required", F.lit(""))
+    shingles, required = (_let(_words(text), _shingles) for text in ("text", "required"))
+    required = F.coalesce(required, F.array().cast("array<bigint>"))
+    distinct = templates.select("license", shingles.alias("shingles"), required.alias("required"))
+    numbered = distinct.distinct().withColumn("template", F.xxhash64("*"))
+    return saved(numbered, "templates").where(F.size("shingles") >= _SHORT_PIECE)
+
+
+def _retrieve(texts: DataFrame, templates: DataFrame, scale: _Scale) -> DataFrame:
+    """Each template of ``size`` shingles that a band finds, and the word where it would ``start``.
+
+    Pieces are broadcast, so more than fit take several passes. Texts are never shuffled.
+    """
+    seeds = F.explode(F.array(*(F.xxhash64(F.lit(band)) for band in range(scale.n_bands))))
+    size, offset, piece = F.size("shingles"), F.col("offset"), F.col("piece")
+    offsets = _positions(size - scale.piece, 1 if scale.piece == _SHORT_PIECE else scale.piece)
+    # Where every word is required, any few pieces will do. The last ones tell the most.
+    is_needed = (F.col("required") != F.col("shingles")) | (offset >= size - scale.piece**2)
+    pieces = (
+        templates.withColumn("offset", F.explode(offsets))
+        .where(is_needed)
+        .groupBy(F.slice("shingles", offset + 1, scale.piece).alias("piece"))
+        .agg(F.collect_list(F.struct("template", size.alias("size"), offset)).alias("uses"))
     )
+    pieces = saved(pieces.withColumn("piece_key", F.xxhash64(piece)), "pieces")
+    n_uses = pieces.agg(F.sum(F.size("uses"))).first()[0] or 0
+    n_passes = max(math.ceil(n_uses * scale.n_bands / _BANDS_PER_PASS), 1)
+    piece_band = _band_key([piece[place] for place in range(scale.piece)])
 
     words, at = F.col("words"), F.col("at")
-    window = {f"shingle_{place}": _shingle(words, at + place) for place in range(_WINDOW)}
-    own = [*map(F.col, window)]
-    own_pieces = [F.xxhash64(*own[place : place + _PIECE]) for place in range(_STRIDE)]
-
-    # A passage is longer than its template on both sides, to make room for inserted words.
-    slack = (F.size(shingles) / 4).cast("int")
-    piece_at = at + F.array_position(F.array(*own_pieces), F.col("piece")).cast("int") - 1
-    start = F.greatest(piece_at - offset - slack, F.lit(0)).alias("start")
-    passage = F.slice(words, start + 1, F.size(shingles) + 1 + 2 * slack)
-    return (
-        texts.select("row_key", _words().alias("words"))
-        .withColumn("at", F.explode(_positions(F.size(words) - 1 - _PIECE, _STRIDE)))
+    window = {f"shingle_{place}": _shingle(words, at + place) for place in range(2 * scale.piece)}
+    banded = (
+        texts.where(F.lit(n_uses > 0))
+        .select("row_key", _words().alias("words"))
+        .withColumn("at", F.explode(_positions(F.size(words) - 1 - scale.piece, scale.piece + 1)))
         .withColumns(window)
-        .withColumn("seed", F.explode(seeds))
-        .withColumn("band_key", _band_key(own))
-        .join(F.broadcast(bands), "band_key")
-        .where(F.col("piece").isin(own_pieces))
-        .join(F.broadcast(templates), "template")
-        # Exploding makes Spark cut the passage here, and not copy all words to the verification.
-        .select("row_key", "license", shingles, start, F.explode(F.array(passage)).alias("passage"))
+        .withColumn("seed", seeds)
+        .withColumn("band_key", _band_key([*map(F.col, window)]))
+    )
+    is_shared = [piece[place].isin(*map(F.col, window)) for place in range(scale.piece)]
+    lead = F.coalesce(*(F.when(shared, place) for place, shared in enumerate(is_shared)))
+    start = at + F.array_position(F.array(*window), F.get(piece, lead)) - 1 - lead - offset
+
+    def hits_of(own: DataFrame) -> DataFrame:
+        bands = own.withColumn("seed", seeds).select("piece_key", piece_band)
+        return (
+            banded.join(F.broadcast(bands), "band_key")
+            .join(F.broadcast(own), "piece_key")
+            .where(sum(shared.cast("int") for shared in is_shared) >= scale.min_shared)
+            .select("*", F.inline("uses"))
+            .select("row_key", "template", "size", start.alias("start"))
+        )
+
+    turn = F.pmod("piece_key", F.lit(n_passes))
+    return union_all(hits_of(pieces.where(turn == no)) for no in range(n_passes))
+
+
+def _passages(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """The ``passage`` from word ``start`` for each place at which ``hits`` put a template.
+
+    It is longer than its template on both sides, to make room for inserted words.
+    """
+    slack = F.floor(F.col("size") / 4)
+    start = F.greatest(F.min("start") - slack, F.lit(0))
+    length = F.max("start") + F.col("size") + 1 + slack - start
+    place = F.struct("template", start.cast("int").alias("start"), length.cast("int").alias("n"))
+    places = (
+        hits.groupBy("row_key", "template", "size", F.floor(F.col("start") / (slack + 1)))
+        .agg(place.alias("place"))
+        .groupBy("row_key")
+        .agg(F.collect_list("place").alias("places"))
+    )
+    passage = F.slice("words", F.col("start") + 1, F.col("n")).alias("passage")
+    return (
+        lookup_join(texts, saved(places, "places"), "row_key")
+        .select("row_key", "places", _words().alias("words"))
+        .select("row_key", "words", F.inline("places"))
+        .select("row_key", "template", "start", passage)
     )
 
 
 def _verify(present: Column, min_containment: float) -> Column:
     """One match if the shingles ``present`` in a passage hold enough of its template, or null."""
-    wanted, start = F.col("shingles"), F.col("start")
-    n_wanted, n_found = F.size(F.array_distinct(wanted)), F.size(F.array_intersect(wanted, present))
-    places = F.transform(present, lambda own, at: F.when(F.array_contains(wanted, own), at))
-    match = F.struct(
-        "license",
-        (n_found / n_wanted).alias("containment"),
-        (start + F.array_min(places)).alias("first_word"),
-        (start + F.array_max(places) + 1).alias("last_word"),
-        (2 * n_found - n_wanted).alias("merit"),
-    )
-    return F.when(n_found / n_wanted >= min_containment, F.array(match))
+    n_wanted, start = F.size(F.array_distinct("shingles")), F.col("start")
+
+    def judge(found: Column) -> Column:
+        backwards = F.reverse(present)
+        n_before = F.array_position(present, found[0]) - 1
+        n_after = F.array_position(backwards, F.array_intersect(backwards, found)[0]) - 1
+        match = F.struct(
+            "license",
+            (F.size(found) / n_wanted).alias("containment"),
+            (start + n_before).cast("int").alias("first_word"),
+            (start + F.size(present) - n_after).cast("int").alias("last_word"),
+            (2 * F.size(found) - n_wanted).alias("merit"),
+        )
+        has_required = F.size(F.array_except("required", present)) == 0
+        return F.when((F.size(found) / n_wanted >= min_containment) & has_required, F.array(match))
+
+    return _let(F.array_intersect(present, "shingles"), judge)
 
 
 def _best_in_place(verified: DataFrame) -> DataFrame:
@@ -147,8 +218,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: str = "text") -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _positions(last: Column, step: int = 1) -> Column:

@@ -1,11 +1,12 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from eventlens.llm import licenses
-from eventlens.llm.license_templates import COMMON_NOTICES, common_templates
+from eventlens.llm.license_templates import common_notices, common_templates
 from eventlens.llm.licenses import n_bands, scan_licenses
 from tests.llm.corpus import ODD_DOCS, bag, documents, prose, table
 
@@ -22,7 +23,7 @@ def test_bands_are_just_enough_for_the_chance_of_a_miss():
 def test_every_notice_is_told_from_its_relatives_at_every_alignment(spark):
     planted = [
         (name, f"{prose(no, lead)}\n{text.upper() if lead == 1 else text}\n{prose(lead, no % 3)}")
-        for no, (name, text) in enumerate(COMMON_NOTICES)
+        for no, (name, text, _) in enumerate(common_notices())
         for lead in (0, 1, 50)
     ]
     docs = documents(spark, [(no, text) for no, (_, text) in enumerate(planted)])
@@ -52,6 +53,72 @@ def test_edited_notices_match_by_their_exact_containment(spark, no_broadcasts, m
     assert 5 < sum(share < 0.85 for share in exact.values()) < 100
 
 
+# Notices as projects and sites word them, and the license that each grants, if any.
+IN_THE_WILD = {
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+    "License.": "CC-BY-NC-4.0",
+    "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License; "
+    "additional terms may apply.": "CC-BY-SA-3.0",
+    '<a href="https://creativecommons.org/licenses/by-nc-nd/2.5/">': "CC-BY-NC-ND-2.5",
+    "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+    "/* SPDX-License-Identifier: MIT-0 */": "MIT-0",
+    "It is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+    "Provided under the GNU Affero General Public License, version 1": "AGPL-1.0",
+    "This project is published under GNU GPLv3, see COPYING.": "GPL-3.0",
+    "you can redistribute it under the terms of the GNU General Public License version 2 as "
+    "published by the Free Software Foundation.": "GPL-2.0",
+    "Frob is free software; you can redistribute it and/or\n * modify it under the terms of the "
+    "GNU Library General Public License as published by the Free Software Foundation; either "
+    "version 2 of the License, or (at your option) any later version.": "LGPL-2.0",
+    "made available under the terms of the Eclipse Public License v1.0 which": "EPL-1.0",
+    "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    "Code is under the BSD-3-Clause license.": "BSD-3-Clause",
+    "The GNU General Public License was first published in 1989.": None,
+    "They studied under the MIT professor who holds a pilot's license.": None,
+    "Licensed under the GNU General Public License, version 9.": None,
+}
+
+
+def test_real_notices_get_their_license_and_no_other(spark):
+    found = scan_licenses(documents(spark, [*enumerate(IN_THE_WILD)]), common_templates(spark))
+    templates = [(name, *map(shingles, texts)) for name, *texts in common_notices()]
+    for row, (text, granted) in zip(sorted(found.collect()), IN_THE_WILD.items(), strict=True):
+        present = shingles(text)
+        merits = {
+            (2 * len(own & present) - len(own), name)
+            for name, own, needed in templates
+            if needed <= present and len(own & present) >= 0.85 * len(own)
+        }
+        by_brute_force = [name for _, name in sorted(merits)][-1:]
+        assert row.licenses == [granted] * bool(granted) == by_brute_force
+
+
+def test_whole_license_texts_are_named_rightly(spark):
+    folder, dotted = Path("/usr/share/common-licenses"), re.compile(r"(?<=GPL-\d)$")
+    files = [file for file in folder.glob("*-*") if file.is_file()]
+    if not files:
+        pytest.skip("this system ships no license texts")
+    docs = documents(spark, [(no, file.read_text()) for no, file in enumerate(files)])
+    found = sorted(scan_licenses(docs, common_templates(spark)).collect())
+    named = [set(row.licenses) - {"LicenseRef-All-Rights-Reserved"} for row in found]
+    assert named == [{dotted.sub(".0", file.name)} for file in files]
+
+
+def test_a_long_template_is_verified_once_per_place(spark, monkeypatch):
+    def counting(*args, passages=licenses._passages):
+        n_verified.append((found := passages(*args)).count())
+        return found
+
+    # A license made up for the test.
+    words, n_verified = [f"term{no}" for no in range(5000)], []
+    monkeypatch.setattr(licenses, "_passages", counting)
+    edited = " ".join(word for no, word in enumerate(words) if no % 50 != 25)
+    templates = table(spark, "license string, text string", [("Own", " ".join(words))])
+    found = scan_licenses(documents(spark, [(1, f"{prose(1, 700)} {edited}")]), templates)
+    assert found.first().matches == [("Own", 4799 / 4999, 700, 5599)] and n_verified == [1]
+
+
 def test_notices_are_located_and_scattered_words_are_none(spark, capsys):
     two = f"{prose(1, 40_000)} Released under the MIT License. All rights\n * reserved"
     scattered = f"released under the {prose(2, 50)} under the MIT {prose(3, 50)} the MIT license"
@@ -61,7 +128,7 @@ def test_notices_are_located_and_scattered_words_are_none(spark, capsys):
     assert bag(found, "doc_id", "matches") == Counter(
         [
             *((no, ()) for no, _ in [*ODD_DOCS, (20, scattered)]),
-            *[(8, ((reserved, 1.0, 40_005, 40_007), ("MIT", 1.0, 40_000, 40_004)))] * 2,
+            *[(8, ((reserved, 1.0, 40_005, 40_007), ("MIT", 1.0, 40_001, 40_004)))] * 2,
             (None, ((reserved, 1.0, 0, 2),)),
         ]
     )
