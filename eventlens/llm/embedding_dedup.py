@@ -17,7 +17,8 @@ from eventlens.llm.lattice import LatticeHash
 from eventlens.llm.linking import Forest, into_tiles, n_shards, tile_batches, with_component_ids
 from eventlens.llm.tables import lookup_join, saved
 
-_MOST_CLIQUES = 256
+_MEASURED_VECTORS = 1024
+_COSINE_BINS = 49
 _ROUNDING_MARGIN = 1e-12
 _PAIRS_PER_STEP = 1 << 16
 _NUMBERS_PER_STEP = 1 << 17
@@ -33,11 +34,13 @@ def near_duplicates(
     Two rows link if they have the same value, not null, in the column ``within``, if one probes the
     other's cell, and if the cosine of their ``embedding`` reaches ``hashing.min_cosine``. Equal
     vectors always link, as do those of a clique. A component is named by its smallest id, and
-    that row is ``kept``.
+    that row is ``kept``. Where cells would fill up with strangers, ``hashing`` gets more blocks,
+    and as many more tables as keep its chance of finding a link. That is judged from about a
+    thousand vectors; all of them are hashed.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Nor do vectors of different lengths link. A repeated row counts as one more vector. A null id
-    names a component only if all its ids are null.
+    names a component only if all its ids are null. No rows give none.
     """
     group = F.col(within) if within else F.lit(0)
     embedding = F.col("embedding")
@@ -55,9 +58,10 @@ def near_duplicates(
         .groupBy("digest", "group", "embedding")
         .agg(F.count("*").alias("weight"), F.min("vec_id").alias("first_id"))
     )
+    hashing = _refined(hashing, distinct := saved(distinct, "distinct"))
     nodes = _with_cells(distinct, hashing).withColumn("node", F.monotonically_increasing_id())
     nodes = saved(nodes, "cells")
-    placed = _with_cliques(nodes, hashing.min_cosine, shard_rows)
+    placed = _with_cliques(nodes, hashing, shard_rows)
     links = _cell_links(placed, nodes, hashing, shard_rows).unionByName(_clique_links(placed))
     links = saved(links, "links")
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -109,56 +113,74 @@ def _with_cells(distinct: DataFrame, hashing: LatticeHash) -> DataFrame:
     return distinct.withColumn("cells", cells_of("embedding", "group"))
 
 
-def _with_cliques(nodes: DataFrame, min_cosine: float, min_rows: int) -> DataFrame:
-    """Each node's ``clique``, or null, in place of its vector. Other crowds meet in tiles."""
-    reach = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
-    centres: list[tuple[int, np.ndarray]] = []
+def _refined(hashing: LatticeHash, distinct: DataFrame) -> LatticeHash:
+    """Fit the hash to the number of vectors, and to how alike a sample shows strangers to be."""
+    n_vectors = distinct.count()
+    draw = F.pmod("digest.a", F.lit(max(n_vectors, 1)))
+    sample = distinct.where(draw < _MEASURED_VECTORS).select("group", "embedding").toArrow()
+    edges = np.linspace(min(hashing.min_cosine, 0), hashing.min_cosine, _COSINE_BINS + 1)
+    n_pairs = np.zeros(_COSINE_BINS)
+    for rows, matrix in _by_length(sample["embedding"].combine_chunks()):
+        groups, units = sample["group"].to_numpy()[rows], _units(matrix)
+        may_meet = (groups[:, None] == groups) & ~np.eye(len(groups), dtype=bool)
+        n_pairs += np.histogram((units @ units.T)[may_meet], edges)[0]
+    n_strangers = n_pairs * n_vectors / max(len(sample), 1) ** 2
+    return hashing.refined_for((edges[1:] + edges[:-1]) / 2, n_strangers)
 
-    def cliques(groups: np.ndarray, units: np.ndarray) -> np.ndarray:
-        found = np.full(len(units), -1)
-        for no, (group, centre) in reversed([*enumerate(centres)]):
-            if len(centre) == units.shape[1]:
-                found[(groups == group) & (units @ centre >= reach)] = no
-        return found
 
-    for group, centre in _centres_of_crowded_cells(nodes, min_rows):
-        if cliques(np.array([group]), centre[None])[0] < 0:
-            centres.append((group, centre))
-    if not centres:
-        return nodes.withColumn("clique", F.lit(None).cast("bigint")).drop("embedding")
-
-    @F.arrow_udf("bigint")
-    def clique_of(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-        found = np.full(len(vectors), -1)
-        for rows, matrix in _by_length(vectors):
-            found[rows] = cliques(groups.to_numpy()[rows], _units(matrix))
-        return pa.array(found, mask=found < 0)
+def _with_cliques(nodes: DataFrame, hashing: LatticeHash, min_rows: int) -> DataFrame:
+    """Each node's ``clique``, or null, in place of its vector. Other crowds meet in tiles.
 
-    placed = nodes.withColumn("clique", clique_of("embedding", "group"))
-    return saved(placed.drop("embedding"), "cliques")
+    Every cell offers the fullest centre that lies in it or probes it. A node takes the fullest
+    offer within its reach, so a crowd that straddles several cells still forms one clique.
+    """
+    centres = saved(_with_cells(_centres_of_crowded_cells(nodes, min_rows), hashing), "centres")
+    if centres.isEmpty():
+        return nodes.withColumn("clique", F.lit(None).cast("bigint")).drop("embedding")
+    reach = math.sqrt((1 + hashing.min_cosine) / 2) + _ROUNDING_MARGIN
+
+    @F.arrow_udf("boolean")
+    def is_within_reach(vectors: pa.Array, own_centres: pa.Array) -> pa.Array:
+        rows, found = np.arange(len(vectors)), np.zeros(len(vectors), bool)
+        both = pa.concat_arrays([vectors.cast(own_centres.type), own_centres])
+        for near, _ in _similar(both, [(rows, rows + len(rows))], reach):
+            found[near] = True
+        return pa.array(found)
+
+    cell, fullness = F.explode("cells").alias("cell"), F.struct("size", "clique")
+    leaders = centres.select("*", cell).groupBy("cell").agg(F.max(fullness).alias("leader"))
+    offers = lookup_join(nodes.select("node", cell), saved(leaders, "leaders"), "cell")
+    offers = offers.select("node", "leader.*").distinct().join(nodes.drop("cells"), "node")
+    centres = centres.select("clique", F.struct("group", "embedding").alias("centre"))
+    members = (
+        lookup_join(offers, centres, "clique")
+        .where(F.col("group") == F.col("centre.group"))
+        .where(is_within_reach("embedding", "centre.embedding"))
+        .groupBy("node")
+        .agg(F.max(fullness)["clique"].alias("clique"))
+    )
+    return saved(nodes.drop("embedding").join(members, "node", "left"), "cliques")
 
 
-def _centres_of_crowded_cells(nodes: DataFrame, min_rows: int) -> list[tuple[int, np.ndarray]]:
-    """The group and mean direction of the fullest home cells of the first table, fullest first."""
-    home = F.col("cells")[0]
-    sizes = nodes.groupBy(home.alias("home")).count().where(F.col("count") > min_rows)
-    fullest = [row.home for row in sizes.orderBy(F.desc("count"), "home").take(_MOST_CLIQUES)]
+def _centres_of_crowded_cells(nodes: DataFrame, min_rows: int) -> DataFrame:
+    """The ``size``, ``group`` and mean ``embedding`` of each full home cell of the first table."""
+    nodes = nodes.withColumn("clique", F.col("cells")[0])
+    sizes = nodes.groupBy("clique").agg(F.count("*").alias("size")).where(F.col("size") > min_rows)
+    cell = ["clique", "size", "group"]
     axes = (
-        nodes.where(home.isin(fullest))
-        .select(home.alias("home"), "group", F.posexplode("embedding").alias("axis", "value"))
-        .groupBy("home", "group", "axis")
+        lookup_join(nodes, saved(sizes, "crowded"), "clique")
+        .select(*cell, F.posexplode("embedding").alias("axis", "value"))
+        .groupBy(*cell, "axis")
         .agg(F.avg("value").alias("value"))
     )
-    mean = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean")
-    cells = axes.groupBy("home", "group").agg(mean).where(_has_direction(F.col("mean"))).collect()
-    cells.sort(key=lambda cell: fullest.index(cell.home))
-    return [(cell.group, _units(cell.mean / np.abs(cell.mean).max())) for cell in cells]
+    mean = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("embedding")
+    return axes.groupBy(*cell).agg(mean).where(_has_direction(F.col("embedding")))
 
 
 def _clique_links(nodes: DataFrame) -> DataFrame:
     members = nodes.where(F.isnotnull("clique"))
     totals = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("weight").alias("n"))
-    return members.join(F.broadcast(totals), "clique").select(
+    return lookup_join(members, saved(totals, "clique-sizes"), "clique").select(
         "node", "root", (F.col("n") - F.col("weight")).alias("n_links")
     )
 
@@ -184,7 +206,7 @@ def _cell_links(
 
     # Vectors travel only to the cells in which they meet another.
     visits = lookup_join(entries, meetings, "bucket")
-    visits = visits.join(nodes.select("node", "weight", "embedding", "cells"), "node")
+    visits = visits.join(nodes.select("node", "weight", "embedding"), "node")
     in_clique = F.coalesce(F.col("clique") == F.col("main_clique"), F.lit(False))
     visits = visits.withColumn("in_clique", in_clique).drop("main_clique").fillna(-1, "clique")
 
@@ -193,8 +215,9 @@ def _cell_links(
             node, weight = columns_of(batch, "node", "weight")
             forest = Forest(node)
             n_links = np.zeros(len(forest.nodes), np.int64)
-            candidates = _first_meetings(batch, _pairs(offsets, shard_pairs), hashing)
-            for a, b in _similar(batch["embedding"], candidates, hashing.min_cosine):
+            candidates = _meetings(batch, _pairs(offsets, shard_pairs), hashing)
+            links = _similar(batch["embedding"], candidates, hashing.min_cosine)
+            for a, b in _first_meetings(batch, links, hashing):
                 forest.link(a, b)
                 np.add.at(n_links, forest.place_of_row[a], weight[b])
                 np.add.at(n_links, forest.place_of_row[b], weight[a])
@@ -215,30 +238,45 @@ def _pairs(offsets: np.ndarray, shard_pairs: np.ndarray) -> _Pairs:
         yield np.repeat(rows[span], counts[span]), ranges(starts[span], counts[span])
 
 
-def _first_meetings(batch: pa.RecordBatch, pairs: _Pairs, hashing: LatticeHash) -> _Pairs:
-    """Keep a pair only where it first meets, so that it counts once without a list of pairs.
+def _meetings(batch: pa.RecordBatch, pairs: _Pairs, hashing: LatticeHash) -> _Pairs:
+    """The pairs of a host, who is at home, and a guest. Those within a clique are counted apart."""
+    node, slot, clique = columns_of(batch, "node", "slot", "clique")
+    probe = slot % (1 + hashing.n_probes)
+    for a, b in pairs:
+        meets = (np.minimum(probe[a], probe[b]) == 0) & ((clique[a] != clique[b]) | (clique[a] < 0))
+        a, b = a[meets], b[meets]
+        is_a_host = (probe[a] < probe[b]) | ((probe[a] == probe[b]) & (node[a] < node[b]))
+        yield np.where(is_a_host, a, b), np.where(is_a_host, b, a)
+
+
+def _first_meetings(batch: pa.RecordBatch, links: _Pairs, hashing: LatticeHash) -> _Pairs:
+    """Keep a link only where its pair first meets, so that it counts once without a list of pairs.
 
-    A pair meets where one is at home. If each probes the other's home in the first table in which
-    they meet, the home of the smaller node counts. Pairs within a clique are counted apart.
+    If each probes the other's home in that table, the home of the smaller node counts. The cells of
+    the few rows that link are worked out again here, which spares sending them with every row.
     """
-    node, slot, clique = columns_of(batch, "node", "slot", "clique")
-    table, probe = np.divmod(slot, 1 + hashing.n_probes)
-    cells = batch["cells"].flatten().to_numpy().reshape(len(batch), hashing.n_tables, -1)
-    cells = np.ascontiguousarray(cells.transpose(1, 2, 0))
+    node, slot = columns_of(batch, "node", "slot")
+    table = slot // (1 + hashing.n_probes)
+    cells = np.zeros((hashing.n_tables, 1 + hashing.n_probes, len(batch)), np.int64)
+    is_known, is_needed = np.zeros((2, len(batch)), bool)
 
     def visits(keys: np.ndarray, guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
         return (keys.take(guests, axis=1) == keys[0].take(hosts)).any(axis=0)
 
-    for a, b in pairs:
-        is_a_host = (probe[a] < probe[b]) | ((probe[a] == probe[b]) & (node[a] < node[b]))
-        host, guest = np.where(is_a_host, a, b), np.where(is_a_host, b, a)
-        is_open = (probe[host] == 0) & ((clique[a] != clique[b]) | (clique[a] < 0))
+    for host, guest in links:
+        is_needed[host] = is_needed[guest] = True
+        new = np.flatnonzero(is_needed & ~is_known)
+        for rows, matrix in _by_length(batch["embedding"].take(new)):
+            cells[..., new[rows]] = hashing.cells(_units(matrix)).transpose(1, 2, 0)
+        is_known[new] = True
         for table_no, keys in enumerate(cells):
-            host, guest = host[is_open], guest[is_open]
             is_here, host_visits = table[host] == table_no, visits(keys, host, guest)
             is_first = is_here & ~(host_visits & (node[guest] < node[host]))
             yield host[is_first], guest[is_first]
             is_open = ~(is_here | host_visits | visits(keys, guest, host))
+            if not is_open.any():
+                break
+            host, guest = host[is_open], guest[is_open]
 
 
 def _similar(vectors: pa.ListArray, pairs: _Pairs, min_cosine: float) -> _Pairs:
@@ -247,11 +285,13 @@ def _similar(vectors: pa.ListArray, pairs: _Pairs, min_cosine: float) -> _Pairs:
         for rows, matrix in _by_length(vectors)
     ]
     for all_a, all_b in pairs:
+        is_similar = np.zeros(len(all_a), bool)
         for rows, place, matrix, norms in matrices:
             own = np.flatnonzero(rows[all_a] & rows[all_b])
             step = max(1, _NUMBERS_PER_STEP // matrix.shape[1])
-            for start in range(0, len(own), step):
-                a, b = all_a[own[start : start + step]], all_b[own[start : start + step]]
-                products = np.vecdot(matrix[place[a]], matrix[place[b]])
-                is_similar = products / (norms[place[a]] * norms[place[b]]) >= min_cosine
-                yield a[is_similar], b[is_similar]
+            for some in np.split(own, range(step, len(own), step)):
+                a, b = place[all_a[some]], place[all_b[some]]
+                products = np.vecdot(matrix[a], matrix[b])
+                is_similar[some] = products / (norms[a] * norms[b]) >= min_cosine
+        if is_similar.any():
+            yield all_a[is_similar], all_b[is_similar]

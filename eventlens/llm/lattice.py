@@ -1,12 +1,16 @@
 """Hashing directions to cells of the E8 lattice (Conway and Sloane, 1982; Jégou et al., 2008)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, product
 
 import numpy as np
 
 _ROWS_PER_STEP = 256
+_TRIALS = 2000
+
+# Sending a vector to its cells in one more table costs as much as this many strangers in its home.
+_STRANGERS_PER_TABLE = 32
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
@@ -34,7 +38,7 @@ class LatticeHash:
     Its home cell is the nearest lattice point in all of them. It also probes the ``n_probes`` cells
     behind the nearest walls. Projections are scaled so that vectors at ``min_cosine`` lie
     ``spread`` apart in a block. With the defaults such a pair meets in about 99 of 100 cases, and
-    closer pairs more surely. For billions of vectors in one group, add a block and some tables.
+    closer pairs more surely.
     """
 
     min_cosine: float
@@ -48,9 +52,7 @@ class LatticeHash:
         """Keys by vector, table and probe, of which the first is the home cell."""
         random = np.random.RandomState([self.seed, units.shape[1]])
         shape = (self.n_tables, self.n_blocks, 8)
-        distance = math.sqrt(max(2 - 2 * self.min_cosine, 1e-6))
-        scale = self.spread / distance / math.sqrt(8)
-        projection = random.normal(0, scale, (units.shape[1], math.prod(shape)))
+        projection = random.normal(0, self._scale, (units.shape[1], math.prod(shape)))
         shift = random.uniform(0, 2, shape)
 
         # A key is linear in the doubled coordinates, so a step to a neighbour adds a constant.
@@ -72,6 +74,45 @@ class LatticeHash:
             cells[rows] += ((2 * homes).astype(np.int64) * factors).sum(axis=(2, 3))[..., None]
         return cells + table_keys
 
+    def refined_for(self, cosines: np.ndarray, n_strangers: np.ndarray) -> "LatticeHash":
+        """The cheapest hash that finds as much, if a vector has ``n_strangers`` at ``cosines``.
+
+        Each further block parts most strangers and some near pairs. Further tables win those back.
+        """
+        block_chances = np.array([*map(self._block_chance, cosines)])
+
+        def cost(hashing: LatticeHash) -> float:
+            at_home = n_strangers @ block_chances**hashing.n_blocks
+            return hashing.n_tables * (_STRANGERS_PER_TABLE + at_home)
+
+        best, log_miss = self, self.n_tables * self._log_miss_per_table()
+        while log_miss and cost(best) > (best.n_tables + 1) * _STRANGERS_PER_TABLE:
+            finer = replace(best, n_blocks=best.n_blocks + 1)
+            finer = replace(finer, n_tables=math.ceil(log_miss / finer._log_miss_per_table()))
+            if cost(finer) >= cost(best):
+                break
+            best = finer
+        return best
+
+    @property
+    def _scale(self) -> float:
+        return self.spread / math.sqrt(max(2 - 2 * self.min_cosine, 1e-6)) / math.sqrt(8)
+
+    def _block_chance(self, cosine: float) -> float:
+        """How often two vectors with that ``cosine`` get the same lattice point in a block."""
+        random = np.random.RandomState(self.seed)
+        points = random.uniform(0, 2, (_TRIALS, 8))
+        steps = random.normal(0, self._scale * math.sqrt(2 - 2 * cosine), points.shape)
+        return (nearest_points(points) == nearest_points(points + steps)).all(axis=1).mean()
+
+    def _log_miss_per_table(self) -> float:
+        """The logarithm of how often a table misses a pair at ``min_cosine``, by trial."""
+        planes, _ = np.linalg.qr(np.random.RandomState(self.seed).normal(size=(_TRIALS, 64, 2)))
+        turn = [self.min_cosine, math.sqrt(1 - self.min_cosine**2)]
+        a, b = self.cells(planes[..., 0]), self.cells(planes @ turn)
+        meets = ((a == b[..., :1]) | (b == a[..., :1])).any(axis=-1)
+        return math.log1p(-meets.sum() / (meets.size + 1))
+
 
 def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
     """Round, and if the sum is odd, round the least certain coordinate the other way."""

@@ -45,8 +45,35 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not(dimension):
     assert meet(cells[1:], cells[:-1]).mean() < 0.02
 
 
+def test_candidates_grow_far_slower_than_pairs_and_recall_holds():
+    rng = np.random.default_rng(0)
+    units = turned(rng, unit(np.ones((3000, 64))), 0.7**0.5)
+    counts, edges = np.histogram(np.vecdot(units[1:], units[:-1]), 20)
+    candidates = []
+    for n_vectors in (10_000, 160_000):
+        hashing = HASHING.refined_for(edges[1:], counts / counts.sum() * n_vectors)
+        cells = hashing.cells(units)
+        assert meet(cells, hashing.cells(turned(rng, units, 0.98))).mean() > 0.98
+        candidates.append(meet(cells[:150, None], cells[150:]).mean() * n_vectors**2)
+    assert candidates[1] < 6**2 * candidates[0]
+
+
+def test_the_hash_is_refined_for_vectors_that_are_all_alike(spark, monkeypatch):
+    def noting(placed, nodes, hashing, shard_rows, cell_links=embedding_dedup._cell_links):
+        used.append(hashing)
+        return cell_links(placed, nodes, hashing, shard_rows)
+
+    used, rng = [], np.random.default_rng(0)
+    monkeypatch.setattr(embedding_dedup, "_cell_links", noting)
+    units = turned(rng, unit(np.ones((3000, 64))), 0.85**0.5)
+    rows = [*enumerate(np.vstack([units, turned(rng, units[:500], 0.981)]).tolist())]
+    n_links = bag(near_duplicates(table(spark, VECTORS, rows), HASHING), "n_links")
+    assert used[0].n_blocks > HASHING.n_blocks and 970 < n_links[1,] <= 1000 and len(n_links) == 2
+
+
 def test_links_are_those_of_brute_force(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "_MOST_CLIQUES", 0)
+    # With this margin no vector is within reach of a clique.
+    monkeypatch.setattr(embedding_dedup, "_ROUNDING_MARGIN", 1)
     rng = np.random.default_rng(0)
     singles = unit(rng.normal(size=(300, 64)))
     borderline = turned(rng, singles[:200], rng.uniform(0.975, 0.99, (200, 1)))
