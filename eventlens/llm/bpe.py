@@ -69,7 +69,9 @@ def encode(
 
     The ids are those of the ``tokenizers`` library without added special tokens. They come as an
     array, or ``packed`` as little-endian 32-bit integers. A null or empty text has none. A special
-    token spelt out in a text gets its id. Repeated rows and null ids pass through.
+    token spelt out in a text gets its id. Repeated rows and null ids pass through, a text of any
+    length is encoded whole, and no rows give none.
+
     ``with_decoded`` also does the work of ``decode``, without a second worker per task.
     """
     shared = shared_with_workers(docs.sparkSession, vocabulary)

@@ -25,7 +25,8 @@ _PARTS_PER_WORD = 1 << 16
 def document_sizes(docs: DataFrame) -> DataFrame:
     """The ``source`` and ``size`` in words of each distinct ``row_key``, and its ``n_rows``.
 
-    Words are separated by ASCII white space. A null ``text`` has none.
+    Words are separated by ASCII white space. A null ``text`` has none, and a very long one is
+    counted whole. No rows give none.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +87,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0, fan_in: int =
     A document gets its source's rate of copies, rounded up or down. The last fraction of a source
     is rounded to the nearer side, so the source misses its target by at most half that document.
     Documents without words get no copy, and repeated rows are rounded as one. The result depends on
-    the rows and the ``seed``, not on their order or partitioning.
+    the rows and the ``seed``, not on their order or partitioning. No sizes give an empty plan.
     """
     source_key = F.struct("source").alias("source_key")
     targets = targets.select(source_key, "source_size", "target")

@@ -109,7 +109,8 @@ def write_token_files(
     """Write the ids of each whole ``text``, each followed by ``end_id``, in order of ``doc_id``.
 
     A null or empty text is the end id alone. Null ids come last, and rows with the same id are all
-    written, in an order that their texts fix. A block ends with the document that fills it.
+    written, in an order that their texts fix. A block ends with the document that fills it, however
+    long that is. No rows give an empty list of blocks.
     """
     spark = docs.sparkSession
     uri = folder_uri(spark, folder)
