@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.job import run_once
-from eventlens.plans.pages import jobs, reports
+from eventlens.plans.pages import jobs, reports, visits
 from eventlens.plans.pages.updates import HotPageUpdates
 from eventlens.sources.logs import ACCESS
 from eventlens.streaming.live import replay
@@ -47,3 +47,13 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_pages_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three pages per sliding ten minutes, kept current from the counts that change."""
     return replay(HotPageUpdates(), spark, data_dir)
+
+
+def page_visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, how often visits land, leave or bounce there, and how long they stay."""
+    return visits.visit_stats(ACCESS.load(spark, data_dir))
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes of any length that many visits take through the site."""
+    return visits.frequent_routes(ACCESS.load(spark, data_dir))

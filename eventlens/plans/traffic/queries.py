@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.job import run_once
 from eventlens.plans.traffic import jobs, reports
+from eventlens.plans.traffic.crawlers import CrawlerTraffic
 from eventlens.plans.traffic.forecast import TrafficForecast
 from eventlens.plans.traffic.ticker import ClosingVisitorBitmaps, VisitorTicker
 from eventlens.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
@@ -91,3 +92,8 @@ def visitor_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_visitors_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's bitmap count of visitors, as it stood when the hour closed."""
     return replay(ClosingVisitorBitmaps(), spark, data_dir)
+
+
+def crawler_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's views and users, apart for accounts that browse around the clock."""
+    return run_once(CrawlerTraffic(), spark, data_dir)

@@ -9,8 +9,10 @@ from eventlens.plans.logins import reports as logins
 from eventlens.plans.marketing import reports as marketing
 from eventlens.plans.orders import reports as orders
 from eventlens.plans.pages import reports as pages
+from eventlens.plans.pages import visits
 from eventlens.plans.payments import reports as payments
 from eventlens.plans.shoppers import reports as shoppers
+from eventlens.plans.traffic.crawlers import CrawlerTraffic
 from eventlens.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, MARKETING, ORDERS, RECEIPTS
 from tests.plans.test_boundaries import login_log, order_log
 from tests.support import MIDNIGHT, frame, log_frame, rows_of
@@ -125,3 +127,33 @@ def test_page_ranking_versions(spark):
         (5, 1, 7, 1, "/a", 1),
         (5, 2, 65, 1, "/d", 2),
     ]
+
+
+def browsing(spark, *texts: str):
+    """One address for each text, in which ``a@3`` is a request for page a at second 3."""
+    steps = [(str(no), *step.split("@")) for no, text in enumerate(texts) for step in text.split()]
+    return log_frame(spark, ACCESS, [(ip, "-", int(at), "GET", url) for ip, url, at in steps])
+
+
+def test_a_visit_survives_a_pause_of_half_an_hour_but_no_more(spark):
+    stats = visits.visit_stats(browsing(spark, "a@0 b@1800 a@1810 a@3611", "b@5 c.js@6"))
+    assert rows_of(stats) == [("a", 3, 2, 2, 2, 1, 1800.0), ("b", 2, 2, 1, 1, 1, 10.0)]
+
+
+def test_a_route_counts_once_per_visit_and_needs_its_share(spark):
+    log = browsing(spark, "a@0 a@1 b@2 a@3 b@4", "a@0 b@1 a@2", "a@0 b@1 a@1802", "c@0", "c@0")
+    assert rows_of(visits.frequent_routes(log, min_visits=1, one_visit_in=3)) == [
+        (2, 1, "a > b", 3),
+        (2, 2, "b > a", 2),
+        (3, 1, "a > b > a", 2),
+    ]
+    assert rows_of(visits.frequent_routes(log, 1, one_visit_in=2), "path") == [("a > b",)]
+
+
+def test_a_crawler_needs_twenty_hours_of_one_local_day(spark, store):
+    hours = {1: range(20), 2: range(-1, 19), None: range(24)}
+    views = [(user, 1, 1, "PV", MIDNIGHT + 3600 * at) for user, own in hours.items() for at in own]
+    found = CrawlerTraffic().run(store, log_frame(spark, BEHAVIOR, views))
+    assert rows_of(store.read("crawlers")) == [(1, date(2025, 5, 31), 20)]
+    assert rows_of(found)[:2] == [(MIDNIGHT, 0, 0, 1, 1), (MIDNIGHT + 3600, 1, 1, 2, 1)]
+    assert [store.read(name).count() for name in ("crawler_views", "kept_views")] == [20, 44]

@@ -92,6 +92,12 @@ def tangled_logs(seed: int = 0) -> dict[logs.Log, list[tuple]]:
         logs.ORDERS: log(450, order),
         logs.RECEIPTS: log(240, receipt),
     }
+    # Many short visits along one route.
+    typed[logs.ACCESS] += [
+        (f"guest{no}", "-", MIDNIGHT + 490 + step, "GET", url)
+        for no in range(14)
+        for step, url in enumerate(["/b", "/", "/", "/é", "/", "/é"][no // 5 :])
+    ]
     lines = [(name, line(name, row)) for name, feed in FEEDS.items() for row in typed[feed.log]]
     messages = [
         (index // 3, index % 3, line("behavior", row), (MIDNIGHT + 10 * index) * 1000)
