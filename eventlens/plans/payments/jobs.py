@@ -56,10 +56,11 @@ class PaymentPairs(_LiveMatching):
         new = set_aside(rows, commit, "epoch_s")
         history = commit.table("history", "epoch_s")
         old = history.near(new, self.tolerance.reach_s)
+        meetings = [(new, new.unionByName(old)), (old, new)] if history.periods else [(new, new)]
         history.append(new)
         pairs = union_all(
             reports.close_pairs(ORDERS.among(pays), RECEIPTS.among(receipts), self.tolerance)
-            for pays, receipts in ((new, new.unionByName(old)), (old, new))
+            for pays, receipts in meetings
         )
         commit.table("pairs", "pay_s").append(pairs)
 

@@ -18,9 +18,6 @@ from eventlens.sources.logs import BEHAVIOR
 
 FEATURES = (*(f"past_{action}" for action in ACTIONS), "active_days", "days_away", "days_known")
 
-# With fewer examples of either outcome, whole days don't teach enough.
-_ENOUGH_EXAMPLES = 30
-
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """The action counts of each user and ``day_no``."""
@@ -85,7 +82,7 @@ class PurchasePropensity(Job):
 
     Each of the last training_days before it gives one labelled example per user known by then. That
     bounds the size of the training set only: the features of an example cover all of its history.
-    Where those days give too few examples, as a single day does, the history is also cut in half.
+    A history of a single day has no next day to learn from, and is cut in half instead.
     Tables: scores, quality (against ranking by past buys). The model is saved beside them.
     """
 
@@ -106,9 +103,8 @@ class PurchasePropensity(Job):
         is_test = F.col("target_day") == days[-1]
 
         training = labelled.where(~is_test)
-        if _n_of_rarer_outcome(training) < _ENOUGH_EXAMPLES:
-            history = rows.where(F.col("day_no") < days[-1])
-            training = commit.cached(training.unionByName(examples_by_halves(history)))
+        if len(days) == 2:
+            training = commit.cached(examples_by_halves(rows.where(F.col("day_no") == days[0])))
         if model := train(training):
             commit.notes["model"] = commit.new_folder("model")
             model.save((commit.root / commit.notes["model"]).path)
