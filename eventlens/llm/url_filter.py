@@ -51,8 +51,8 @@ def judge_urls(
     lower bound. Both come from ``outcomes``: a ``url`` and whether it ``is_bad``, unless null.
 
     A URL that is null or lacks ``://`` has an empty host and path, and the empty host has a
-    reputation like any other. Repeated rows all count. Without outcomes, no host is blocked. URLs of
-    any length are read whole, and no pages give no rows. ``suffixes`` are public suffix rules.
+    reputation like any other. Repeated rows all count. Without outcomes, no host is blocked. URLs
+    of any length are read whole, and no pages give no rows. ``suffixes`` are public suffix rules.
     """
     located = pages.select("page_id", _host().alias("host"), _url_part(2).alias("path"))
     located = located.withColumn("site", _site(F.col("host")))

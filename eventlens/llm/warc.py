@@ -58,8 +58,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads of ``min_revisit_bytes`` or
     more, that with the largest id and then URL is a response, and the others revisit it. A null id
     is the smallest. A repeated row repeats its record. What a header can't hold of a URL is
-    percent-encoded, and a missing URL is ``about:invalid``; the index has URLs as they were given. A
-    page of any length is one record, and no pages give an empty index.
+    percent-encoded, and a missing URL is ``about:invalid``; the index has URLs as they were given.
+    A page of any length is one record, and no pages give an empty index.
     """
     archives = f"{folder_uri(pages.sparkSession, folder)}/archives"
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

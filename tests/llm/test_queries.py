@@ -13,8 +13,10 @@ import pytest
 
 import corpus_pipeline
 from eventlens.catalog import plain_sql
+from eventlens.files import Location
 from eventlens.llm import queries
 from eventlens.llm.tables import read_table, saved
+from eventlens.session import shared_folder
 from tests.llm.corpus import ODD_DOCS, bag, documents, smallest_reachable, table
 from tests.llm.test_simhash import near_pairs, plain_fingerprint
 from tests.support import database
@@ -143,6 +145,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir, texts,
 def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, "doc_id bigint, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
+    shared = Location(spark, shared_folder(spark))
+    before = set(shared.names())
     copies = Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert [name.partition("-")[0] for name in before ^ set(shared.names())] == ["bpe"]
     stay = [-7, None, 8, 8, 10, 11, 12] if rows else []
     assert Counter(stay) <= copies <= Counter(stay * 2)
