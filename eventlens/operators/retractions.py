@@ -72,7 +72,8 @@ def pair_changes(events: DataFrame, key: str, holds: Column, within_s: int) -> D
     arrives_in_pair = is_own & F.col("holds") & F.col("_last.holds")
     takes_the_lead = ~is_own & (F.isnull("_leader") | (row > F.col("_leader")))
     turns = F.col("holds") != F.coalesce("_leader.holds", F.lit(False))
-    return seen.rows.where(arrives_in_pair | takes_the_lead & turns & F.col("_opener.holds")).select(
+    turns_the_opener = takes_the_lead & turns & F.col("_opener.holds")
+    return seen.rows.where(arrives_in_pair | turns_the_opener).select(
         key,
         F.when(is_own, F.col("seq")).otherwise(F.col("_opener.seq")).alias("seq"),
         F.col("_second").alias("epoch_s"),

@@ -82,7 +82,8 @@ class AdClickGate(ClockedJob):
         clicks = self.quota.numbered(having(admitted, "seq").drop("n_clicks", "n_passed"))
 
         # A warning shares the plan as a group of its own, which closes when the clock next moves.
-        passes, next_second = F.col("row_no") <= self.cap, shifted(F.greatest("clock", "epoch_s"), 1)
+        passes = F.col("row_no") <= self.cap
+        next_second = shifted(F.greatest("clock", "epoch_s"), 1)
         verdicts = clicks.select(
             "ts",
             "province",

@@ -42,7 +42,7 @@ SELECT
     seq,
     tx_id,
     epoch_s,
-    CASE WHEN partner_seq IS NULL THEN 'unmatched-' || side || 's' ELSE 'matched-pays' END AS status,
+    if(partner_seq IS NULL, 'unmatched-' || side || 's', 'matched-pays') AS status,
     partner_seq
 FROM steps LEFT JOIN partners USING (tx_id, step)
 UNION ALL
