@@ -39,7 +39,8 @@ class AdClickGate(ClockedJob):
     shown_tables = (COUNTS, "blacklist")
     admitted = (
         "province string, first_end bigint, last_end bigint, n_clicks bigint, n_passed bigint, "
-        "user_id bigint, ad_id bigint, day_end bigint, seq bigint, epoch_s bigint, clock bigint"
+        "user_id bigint, ad_id bigint, day_end bigint, seq bigint, epoch_s bigint, clock bigint, "
+        "row_no bigint"
     )
 
     cap: int = DAILY_CAP
@@ -62,6 +63,7 @@ class AdClickGate(ClockedJob):
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
         windows, timing = self.windows, LateWindows(self.windows, disorder_s=0, lateness_s=0)
         own = {"first_end": windows.first_end("epoch_s"), "last_end": windows.last_end("epoch_s")}
+        start = commit.notes.get("clock")
         clicks = set_aside(self.clocked(rows, commit), commit, "epoch_s", until=own["last_end"])
         is_expired = F.coalesce(F.col("clock") >= day_end(zone=self.zone), F.lit(False))
         live = clicks.where(~is_expired)
@@ -75,24 +77,26 @@ class AdClickGate(ClockedJob):
         totals = live.groupBy(*_SPAN).agg(
             F.count("*").alias("n_clicks"), F.count_if(is_anonymous).alias("n_passed")
         )
-        return union_all([totals, self.quota.contenders(live)])
+        # A backlog may hold whole days, which no other batch has any clicks of.
+        before, after = (F.lit(clock).cast("bigint") for clock in (start, self.clock(commit)))
+        is_new_day = before.isNull() | (F.col("day_end") > day_end(before, self.zone))
+        contenders = self.quota.contenders(live, is_new_day & (F.col("day_end") <= after))
+        return union_all([totals, contenders])
 
     def keep(self, admitted: DataFrame) -> DataFrame:
-        totals = having(admitted, "n_clicks").select("ts", *_SPAN, "n_clicks", "n_passed")
-        clicks = self.quota.numbered(having(admitted, "seq").drop("n_clicks", "n_passed"))
-
         # A warning shares the plan as a group of its own, which closes when the clock next moves.
-        passes = F.col("row_no") <= self.cap
-        next_second = shifted(F.greatest("clock", "epoch_s"), 1)
-        verdicts = clicks.select(
+        is_over = F.col("row_no") > self.cap
+        next_second = F.when(is_over, shifted(F.greatest("clock", "epoch_s"), 1))
+        verdicts = self.quota.numbered(admitted).select(
             "ts",
             "province",
-            *(F.when(passes, F.col(end)).otherwise(next_second).alias(end) for end in _SPAN[1:]),
-            passes.cast("bigint").alias("n_passed"),
-            F.when(~passes, F.struct("user_id", "ad_id", "seq", "epoch_s")).alias("warning"),
+            *(F.coalesce(next_second, end).alias(end) for end in ("first_end", "last_end")),
+            "n_clicks",
+            F.coalesce("n_passed", (~is_over).cast("bigint")).alias("n_passed"),
+            F.when(is_over, F.struct("user_id", "ad_id", "seq", "epoch_s")).alias("warning"),
         )
         return (
-            closing_at(per_window(union_all([verdicts, totals]), self.windows), "window_end")
+            closing_at(per_window(verdicts, self.windows), "window_end")
             .groupBy("ts", "window_end", "province", "warning")
             .agg(*sums("n_clicks", "n_passed"))
         )

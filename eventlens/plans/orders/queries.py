@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans.orders import jobs, reports
+from eventlens.plans.orders.deadlines import OrderDeadlines
 from eventlens.sources.logs import ORDERS
 from eventlens.streaming.live import replay
 
@@ -35,3 +36,8 @@ def open_orders_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentiles of the time from order to payment."""
     return reports.pay_delay_quantiles(ORDERS.load(spark, data_dir))
+
+
+def order_outcomes_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's final outcomes, from the creates and pays that are at most a minute late."""
+    return replay(OrderDeadlines(), spark, data_dir)

@@ -30,16 +30,21 @@ login_states AS (
     FROM login_looks
 ),
 known_orders AS (SELECT * FROM order_events WHERE order_id IS NOT NULL AND epoch_s IS NOT NULL),
+reached AS (
+    SELECT epoch_s, min(min(seq)) OVER (ORDER BY epoch_s DESC) AS due_at
+    FROM known_orders
+    GROUP BY epoch_s
+),
 creates AS (
     SELECT
-        *,
-        (SELECT min(o.seq) FROM known_orders AS o WHERE o.epoch_s >= c.epoch_s + 900) AS due_at,
+        c.*,
+        due_at,
         (
             SELECT min(p.seq) FROM known_orders AS p
             WHERE p.order_id = c.order_id AND p.event_type = 'pay' AND p.epoch_s < c.epoch_s + 900
                 AND (p.epoch_s > c.epoch_s OR p.epoch_s = c.epoch_s AND p.seq > c.seq)
         ) AS paid_at
-    FROM known_orders AS c
+    FROM known_orders AS c ASOF LEFT JOIN reached AS r ON c.epoch_s + 900 <= r.epoch_s
     WHERE event_type = 'create'
 ),
 timeouts AS (

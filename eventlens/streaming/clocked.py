@@ -35,13 +35,13 @@ LATE = "late"
 STATE_CHECKPOINT = "_state"
 
 _BATCH_ID = "state_batch_id"
-_POLL = "50 milliseconds"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -99,14 +99,19 @@ class ClockedJob(LiveJob):
         receiver = relay.Receiver(store)
         query = self._start_keeping(store, receiver)
 
+        def await_processing() -> None:
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError(f"the query that keeps the state of {self} was stopped")
+
         def take_up(_: Commit | None) -> None:
-            receiver.deliver(query.processAllAvailable)
+            receiver.deliver(await_processing)
             if batches := [batch for batch in query.recentProgress if batch.stateOperators]:
                 n_rows = sum(state.numRowsTotal for state in batches[-1].stateOperators)
                 logger.info("%s holds %s rows of state", self, n_rows)
 
         try:
-            query.processAllAvailable()
+            await_processing()
             take_up(None)
             yield take_up
         finally:
@@ -136,7 +141,6 @@ class ClockedJob(LiveJob):
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", checkpoint.path)
                 .foreachBatch(commit_batch)
-                .trigger(processingTime=_POLL)
                 .start()
             )
 

@@ -1,4 +1,4 @@
-"""Quotas, one-to-one pairing and streaks on keyed state, safe for keys of any size.
+"""Quotas, one-to-one pairing, deadlines and streaks on keyed state, safe for keys of any size.
 
 Each comes in two halves. The first works on a batch, with built-in functions and on all tasks. It
 settles whatever no other batch can change, which leaves a key only a few rows however many it had.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.operators.joins import Tolerance
-from eventlens.operators.rows import having, top_n
+from eventlens.operators.rows import having, top_n, union_all
 from eventlens.operators.timeline import Timeline, highest
 from eventlens.streaming.processors import (
     Burst,
@@ -22,6 +22,7 @@ from eventlens.streaming.processors import (
     ReorderBuffer,
     Run,
     Streaks,
+    TimedWaits,
 )
 
 LEFT, RIGHT = 0, 1
@@ -36,17 +37,26 @@ class Quota:
     keys: Sequence[str]
     limit: int
 
-    def contenders(self, batch: DataFrame) -> DataFrame:
-        """The rows that can be among them. Each task drops the others before the shuffle."""
-        return top_n(having(batch, *self.keys), self.keys, ["seq"], self.limit).drop("row_num")
+    def contenders(self, batch: DataFrame, is_whole: Column) -> DataFrame:
+        """The rows that can be among them. Each task drops the others before the shuffle.
+
+        If a key ``is_whole`` in this batch, its rows get their ``row_no`` without a counter.
+        """
+        first = top_n(having(batch, *self.keys), self.keys, ["seq"], self.limit)
+        return first.withColumn("row_no", F.when(is_whole, F.col("row_num"))).drop("row_num")
 
     def numbered(self, stream: DataFrame) -> DataFrame:
-        """The rows that are, with their ``row_no``. Further stateful steps may follow."""
-        rows = stream.drop("ts")
+        """Number the other contenders, or drop them. Further stateful steps may follow.
+
+        Rows without a ``seq`` are no contenders, and pass as they are.
+        """
+        needs_counter = F.isnotnull("seq") & F.isnull("row_no")
+        rows = stream.where(needs_counter).drop("row_no", "ts")
         schema = StructType([*rows.schema]).add("row_no", "long").add("ts", "timestamp")
-        return rows.groupBy(*self.keys).transformWithState(
+        counted = rows.groupBy(*self.keys).transformWithState(
             ExpiringCounter(self.limit), schema, "append", "eventTime", eventTimeColumnName="ts"
         )
+        return union_all([counted, stream.where(~needs_counter)])
 
 
 @dataclass(frozen=True)
@@ -78,6 +88,33 @@ class Pairing:
         return _in_order(stream, self.key, NeighbourPairs(self.waits_s), columns)
 
 
+@dataclass(frozen=True)
+class Deadlines:
+    """Waits that a key's ``LEFT`` rows open and its ``RIGHT`` rows close, within ``limit_s``.
+
+    An outcome has the closing row's ``seq``, ``opened_s`` and ``closed_s``. A wait that runs out
+    has the opening row's ``seq`` and no ``closed_s``, and a row that closes none no ``opened_s``.
+    """
+
+    key: str
+    limit_s: int
+
+    def split(self, batch: DataFrame, cached: Cache) -> tuple[DataFrame, DataFrame]:
+        """The outcomes that are certain already, and the rows that decide on the others.
+
+        Those are each side's first of a second. After it a wait is surely open, or surely closed.
+        """
+        firsts = cached(batch.groupBy(self.key, "epoch_s", "side").agg(F.min("seq").alias("seq")))
+        idle = batch.where(F.col("side") == RIGHT).join(firsts.select("seq"), "seq", "left_anti")
+        never = F.lit(None).cast("bigint").alias("opened_s")
+        return idle.select(self.key, "seq", never, F.col("epoch_s").alias("closed_s")), firsts
+
+    def outcomes(self, stream: DataFrame) -> DataFrame:
+        """All other outcomes, each as soon as the ``frontier`` has passed it."""
+        columns = "seq bigint, opened_s bigint, closed_s bigint"
+        return _in_order(stream, self.key, TimedWaits(self.limit_s), columns)
+
+
 @dataclass(frozen=True)
 class StreakSearch:
     """Matches of ``runs`` and a ``burst`` among each key's rows, by ``epoch_s`` and ``seq``.

@@ -1,4 +1,4 @@
-"""The stateful processors behind quotas, pairing and streaks: keyed state with event-time timers.
+"""The stateful processors behind quotas, pairing, deadlines and streaks: keyed state and timers.
 
 A key's rows meet in one task here, so the callers first bound how many a key can bring.
 """
@@ -163,6 +163,35 @@ class NeighbourPairs(ReorderBuffer):
         return epoch_s + self._waits_s[side] + 1
 
 
+class TimedWaits(ReorderBuffer):
+    """An event of side 0 opens a wait, unless one is open, and one of side 1 closes it.
+
+    A wait that is still open after ``limit_s`` runs out.
+    """
+
+    inputs = ("opening", "closing")
+    event_schema = "epoch_s bigint, side int, seq bigint"
+    memory_schema = "seq bigint, opened_s bigint"
+
+    def __init__(self, limit_s: int):
+        self._limit_s = limit_s
+
+    def advance(self, key: object, memory: tuple | None, events: list, frontier: float) -> Advance:
+        for epoch_s, side, seq in [*events, (frontier, None, None)]:
+            if memory and epoch_s >= self.expiry_s(memory):
+                yield Row(key=key, seq=memory[0], opened_s=memory[1], closed_s=None)
+                memory = None
+            if side == 0 and not memory:
+                memory = seq, epoch_s
+            elif side == 1:
+                yield Row(key=key, seq=seq, opened_s=memory and memory[1], closed_s=epoch_s)
+                memory = None
+        return memory
+
+    def expiry_s(self, memory: tuple) -> int:
+        return memory[1] + self._limit_s + 1
+
+
 class Run(NamedTuple):
     """Every ``n`` hits in a row whose first and last are at most ``span_s`` apart."""
 

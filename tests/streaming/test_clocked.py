@@ -2,24 +2,29 @@
 
 import logging
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from eventlens.cli import main
 from eventlens.functions.time import DAY, HOUR, LATEST_S
 from eventlens.operators.rows import add_counts
 from eventlens.operators.windows import per_window, window_counts
 from eventlens.plans.ads.gate import AdClickGate
 from eventlens.plans.items.closing import ClosingHotItems
 from eventlens.plans.logins.patterns import LoginPatterns
+from eventlens.plans.orders.deadlines import OrderDeadlines
+from eventlens.plans.orders.reports import outcomes
 from eventlens.plans.pages.reports import page_requests
 from eventlens.plans.pages.updates import HotPageUpdates
 from eventlens.plans.payments.verdicts import PaymentVerdicts
 from eventlens.plans.traffic.ticker import ClosingVisitorBitmaps, VisitorTicker
 from eventlens.sinks.store import ALL_TIME, Store
-from eventlens.sources.logs import ACCESS, BEHAVIOR
+from eventlens.sources.logs import ACCESS, BEHAVIOR, LOGINS, ORDERS
 from eventlens.streaming import relay
 from eventlens.streaming.clocked import STATE_CHECKPOINT
 from tests.drifting import drifting_logs
@@ -61,6 +66,18 @@ def test_pieces_with_restarts_give_the_exact_result_and_leave_no_state(
     assert not [*Path(job.store.root.path, "relay").iterdir()]
 
 
+def test_order_deadlines_equal_the_batch_report_on_the_rows_in_time(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, OrderDeadlines(limit_s=4, wait_s=3), ALL_TIME)
+    kinds = {"fail": "create", "success": "pay", "FAIL": "pay"}
+    rows = [(seq, no, kinds.get(kind), "", at) for seq, no, _, kind, at in drifting_logs()[LOGINS]]
+    job.deliver_in_pieces([rows], 3)
+    in_time = ORDERS.load(spark, job.data_dir).join(job.store.read("late"), "seq", "left_anti")
+    found = job.result()
+    assert rows_of(found) == rows_of(outcomes(in_time, limit_s=4), *found.columns)
+    assert len(set(rows_of(found, "result_state"))) == 4 and job.table("late")
+    assert state_of(job, stateVarName="alarm") == []
+
+
 def test_the_gate_keeps_one_counter_per_key_until_midnight(spark, tmp_path):
     def clicks(start: int, *users_and_offsets: tuple) -> list[tuple]:
         rows = [(user, 1, "north", "", MIDNIGHT + offset) for user, offset in users_and_offsets]
@@ -184,6 +201,39 @@ def test_a_failure_between_the_two_queries_loses_and_repeats_nothing(
     assert job.table("steps", "seq", "cnt") == [(1, 1), (2, 2), (4, 3)]
 
 
+def test_a_batch_is_kept_if_the_state_is_stopped_under_it(spark, tmp_path):
+    job = Deliveries(spark, tmp_path, VisitorTicker(), ALL_TIME)
+    write_logs(Path(job.data_dir), {BEHAVIOR: views(1, (1, 10))})
+    stream, store = BEHAVIOR.stream(spark, BEHAVIOR.path_in(job.data_dir)), job.store
+    with pytest.raises(StreamingQueryException, match="was stopped"):
+        with job.job.following(store) as follower:
+            spark.streams.active[0].stop()
+            job.job.start(store, [stream], follower=follower).awaitTermination()
+    job.deliver(views(2, (1, 11), (2, 12)))
+    assert job.table("steps", "seq", "cnt") == [(1, 1), (3, 2)]
+
+
+def test_a_running_job_follows_text_files_and_can_be_read_meanwhile(spark, tmp_path):
+    store, logs = Store(spark, str(tmp_path / "output")), tmp_path / "logs"
+    logs.mkdir()
+    options = ["--text", f"behavior={logs}", "--output", store.root.path, "--trigger-s", "1"]
+    running = ThreadPoolExecutor().submit(main, ["run", "visitor-ticker", *options])
+    deadline = time.monotonic() + 300
+    try:
+        for n_visitors in (1, 2):
+            (logs / "_unfinished").write_text(f"1,1,1,pv,10\n{n_visitors},1,1,pv,11\n")
+            (logs / "_unfinished").rename(logs / f"{n_visitors}.log")
+            wanted = [("uv", HOUR, n_visitors)]
+            while "counts" not in store.table_names or rows_of(store.read("counts")) != wanted:
+                assert time.monotonic() < deadline and not running.done()
+                time.sleep(0.5)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    running.exception(timeout=60)
+    assert not spark.streams.active
+
+
 def test_empty_logs_give_empty_tables(spark, tmp_path):
     job = Deliveries(spark, tmp_path, PaymentVerdicts(), ALL_TIME)
     job.deliver([], [], final=True)
