@@ -54,8 +54,7 @@ class BlockMaxIndex:
         np.maximum.at(self._longest, blocks, norms)
 
         self._maxima = np.zeros((is_common.sum(), self._grid[1]), np.float32)
-        self._places = np.empty(self._starts[-1], np.min_scalar_type(self._vector_nos.size))
-        self._weights = np.empty(self._starts[-1], np.float32)
+        self._postings = np.empty(self._starts[-1], [("place", "u4"), ("weight", "f4")])
         free = self._starts[:-1].copy()
         for first, chunk, part in zip(firsts, chunks(), parts):
             cells = part.features.astype(int) * self._grid[1] + blocks[first + part.owners]
@@ -64,8 +63,8 @@ class BlockMaxIndex:
             runs = run_offsets(chunk.features[order])
             terms = chunk.features[order[runs[:-1]]]
             slots = ranges(free[terms], np.diff(runs))
-            self._places[slots] = places[first + chunk.owners[order]]
-            self._weights[slots] = chunk.values[order]
+            self._postings["place"][slots] = places[first + chunk.owners[order]]
+            self._postings["weight"][slots] = chunk.values[order]
             free[terms] += np.diff(runs)
 
         # The longest postings are also kept as a whole grid, which is quicker to add.
@@ -84,9 +83,7 @@ class BlockMaxIndex:
         is_light = (common_nos >= 0) & (weights < _LIGHT * weights.max(initial=0))
         light_terms, light_nos, light = terms[is_light], common_nos[is_light], weights[is_light]
         self._add_postings(sums, terms[~is_light], weights[~is_light])
-        by_maxima = light.astype(np.float32) @ self._maxima[light_nos]
-        room = _ROUNDING_MARGIN * np.minimum(by_maxima, np.sqrt(light @ light) * self._longest)
-        found, products = self._contenders(sums, room, k)
+        found, products = self._contenders(sums, light_nos, light, k)
 
         starts = self._common.offsets[found]
         lengths = self._common.offsets[found + 1] - starts
@@ -94,7 +91,7 @@ class BlockMaxIndex:
             products = products + self._common_products(starts, lengths, light_nos, light)
         else:
             self._add_postings(sums, light_terms, light)
-            found, products = self._contenders(sums, np.zeros_like(room), k)
+            found, products = self._contenders(sums, light_nos[:0], light[:0], k)
         if len(found) > k:
             is_high = products >= np.partition(products, -k)[-k]
             found, products = found[is_high], products[is_high]
@@ -112,19 +109,25 @@ class BlockMaxIndex:
         return SparseRows(offsets_of(np.concatenate(lengths)), *map(np.hstack, (numbers, weights)))
 
     def _add_postings(self, sums: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
-        starts, ends = self._starts[terms], self._starts[terms + 1]
-        postings = [slice(0), *map(slice, starts.tolist(), ends.tolist())]
+        starts, ends, stored = self._starts[terms], self._starts[terms + 1], self._postings.data
+        lists = map(stored.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+        postings = np.frombuffer(b"".join(lists), self._postings.dtype)
         products = np.repeat(weights, ends - starts)
-        products *= np.concatenate([self._weights[own] for own in postings])
-        np.add.at(sums.ravel(), np.concatenate([self._places[own] for own in postings]), products)
+        products *= postings["weight"]
+        np.add.at(sums.ravel(), postings["place"], products)
 
     def _contenders(
-        self, sums: np.ndarray, room: np.ndarray, k: int
+        self, sums: np.ndarray, unread_nos: np.ndarray, unread: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors that, with their block's ``room``, reach the leaders of ``k`` blocks."""
+        """The vectors that the ``unread`` common terms may lift to the leaders of ``k`` blocks.
+
+        What they can add in a block is bounded by its maxima, and by its longest common part.
+        """
         leaders = sums.max(axis=0)
-        bar = np.partition(leaders, -k)[-k] if len(leaders) >= k else 0
-        places = np.flatnonzero(sums >= max(bar, sys.float_info.min) - room)
+        bar = max(np.partition(leaders, -k)[-k] if len(leaders) >= k else 0, sys.float_info.min)
+        by_maxima = unread.astype(np.float32) @ self._maxima.take(unread_nos, axis=0)
+        room = _ROUNDING_MARGIN * np.minimum(by_maxima, np.sqrt(unread @ unread) * self._longest)
+        places = np.flatnonzero(sums >= bar - room)
         found = self._vector_nos.take(places)
         return found[found >= 0], sums.take(places[found >= 0])
 

@@ -49,12 +49,14 @@ class Stems:
 
         A word's term is its longest stem, or else the word itself.
         """
+        heads = pc.utf8_slice_codeunits(self.forms, 0, _STEM_LETTERS[0])
         for rows, word_nos, words in _coded_words(texts):
-            *stems, terms = _forms(words)
-            whole = terms
-            for form in (*stems, whole):
+            whole = pc.binary_join_element_wise(words, "", _WORD_END)
+            may_have_stem = pc.is_in(pc.utf8_slice_codeunits(whole, 0, _STEM_LETTERS[0]), heads)
+            terms = whole.filter(may_have_stem)
+            for form in _forms(words.filter(may_have_stem)):
                 terms = pc.if_else(pc.is_in(form, self.forms), form, terms)
-            yield rows, word_nos, terms
+            yield rows, word_nos, pc.replace_with_mask(whole, may_have_stem, terms)
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,9 @@ class TermSpace:
         """The last one is the term that matches every word."""
         return len(self.table[0]) + 1
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of one plus the logarithm of each term's count, times the term's weight."""
-        (keys, weights), any_word, tallies = self.table, self.n_terms - 1, []
+    def counts(self, texts: pa.Array) -> SparseRows:
+        """How often each text has each term."""
+        keys, any_word, tallies = self.table[0], self.n_terms - 1, []
         for rows, word_nos, terms in self.stems.terms_of(texts) if len(keys) else ():
             own_keys, key_nos = np.unique(hashes_of(terms), return_inverse=True)
             places = np.searchsorted(keys[:-1], own_keys)
@@ -79,19 +81,25 @@ class TermSpace:
             tallies.append(tallied((rows << 32 | term_nos)[term_nos >= 0]))
             tallies.append(tallied(rows << 32 | any_word))
         uses, counts = added_up(tallies)
-        offsets, term_nos = np.searchsorted(uses, np.arange(len(texts) + 1) << 32), uses % (1 << 32)
-        vectors = SparseRows(offsets, term_nos, values := 1 + np.log(counts))
+        offsets = np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
+        return SparseRows(offsets, uses & 0xFFFFFFFF, counts)
+
+    def vectors(self, texts: pa.Array) -> SparseRows:
+        """Unit vectors of one plus the logarithm of each term's count, times the term's weight."""
+        (offsets, term_nos, counts), weights = self.counts(texts), self.table[1]
+        values, borders = 1 + np.log(counts), np.unique(offsets)
 
         def length_of(part: np.ndarray | bool) -> np.ndarray:
-            return np.repeat(np.sqrt(vectors.sums(part * values**2)), np.diff(offsets))
+            squares = np.add.reduceat(part * values**2, borders[:-1])
+            return np.repeat(np.sqrt(squares), np.diff(borders))
 
-        is_any = term_nos == any_word
+        is_any = term_nos == self.n_terms - 1
         is_ordinary = ~is_any & ~np.isin(term_nos, np.fromiter(self.stem_names, int))
         values[~is_any] *= weights[term_nos[~is_any]]
         values[is_ordinary] /= length_of(is_ordinary)[is_ordinary]
         values[is_ordinary] *= ORDINARY_SHARE * length_of(is_any)[is_ordinary]
         values /= length_of(True)
-        return vectors
+        return SparseRows(offsets, term_nos, values)
 
     @cached_property
     def stem_names(self) -> dict[int, str]:
@@ -168,7 +176,7 @@ def _document_frequencies(space: TermSpace, docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(space.n_terms, np.int64)
         for batch in text_batches(batches):
-            np.add.at(n, space.vectors(batch["text"]).features, 1)
+            np.add.at(n, space.counts(batch["text"]).features, 1)
         term_nos = np.flatnonzero(n[:-1])
         yield pa.record_batch({"term_no": term_nos, "n": n[term_nos]})
 

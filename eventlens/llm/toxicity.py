@@ -177,7 +177,8 @@ def _with_verdicts(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            verdicts = shared.value.judge(batch["text"], n_evidence)
+            coded = batch["text"].dictionary_encode()
+            verdicts = shared.value.judge(coded.dictionary, n_evidence).take(coded.indices)
             yield batch.drop_columns("text").append_column("verdict", verdicts)
 
     schema = docs.select(carried).schema.add("verdict", from_arrow_type(_VERDICT))
