@@ -54,7 +54,8 @@ class BlockMaxIndex:
         np.maximum.at(self._longest, blocks, norms)
 
         self._maxima = np.zeros((is_common.sum(), self._grid[1]), np.float32)
-        self._postings = np.empty(self._starts[-1], [("place", "u4"), ("weight", "f4")])
+        place_type = np.min_scalar_type(self._vector_nos.size)
+        self._postings = np.empty(self._starts[-1], [("place", place_type), ("weight", "f4")])
         free = self._starts[:-1].copy()
         for first, chunk, part in zip(firsts, chunks(), parts):
             cells = part.features.astype(int) * self._grid[1] + blocks[first + part.owners]

@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine over all their words.
 
-The examples' vectors are kept in the shared folder, and pass through neither the driver nor a
-broadcast. A task loads them into a block-max index and searches it for each text that it reads.
+The examples' vectors are kept in the shared folder, and are neither collected nor broadcast. A task
+loads them into a block-max index and searches it for each text that it reads.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,8 @@ from eventlens.session import scratch_folder
 
 _NEWTON_STEPS = 60
 _VOTE_POWER = 4
-_CHUNK_ROWS = 1024
+_CHUNK_ROWS = 512
+_JUDGED_BYTES = 1 << 20
 
 _EXAMPLES = "doc_id bigint, label boolean, terms array<int>, weights array<float>"
 _LABELS = pa.schema({"doc_id": pa.int64(), "label": pa.bool_()})
@@ -76,7 +77,9 @@ class ToxicityModel:
 
         labels = pa.Table.from_batches(read_batches(self.folder, _LABELS.names), _LABELS)
         ids, is_toxic = columns_of(labels, *_LABELS.names)
-        return ids, is_toxic, BlockMaxIndex(chunks, ids, self.space.n_terms)
+        index = BlockMaxIndex(chunks, ids, self.space.n_terms)
+        pa.default_memory_pool().release_unused()
+        return ids, is_toxic, index
 
     def judge(self, texts: pa.Array, n_evidence: int) -> pa.Array:
         (ids, is_toxic, index), names = self.examples, self.space.stem_names
@@ -176,7 +179,7 @@ def _with_verdicts(
     shared = shared_with_workers(docs.sparkSession, model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _JUDGED_BYTES):
             coded = batch["text"].dictionary_encode()
             verdicts = shared.value.judge(coded.dictionary, n_evidence).take(coded.indices)
             yield batch.drop_columns("text").append_column("verdict", verdicts)
