@@ -1,9 +1,11 @@
 """Exact top partners of each item, by the number of baskets that hold both.
 
 Listing the pairs within a basket is fine for small baskets and hopeless for a huge one. But to the
-large baskets, all items that lie in the same ones of them are alike: they are one *kind*. So large
-baskets count pairs of kinds, of which a single huge basket has one, and only the lowest items of a
-kind can win a place without help from a small basket.
+large baskets, all items that lie in the same ones of them are alike: they are one *kind*, and
+only the lowest items of a kind can win a place without help from a small basket.
+
+A *narrow* kind lies in a few large baskets. It meets its partners in the subsets of these, at a cost
+that doesn't depend on their size. Only a *wide* kind is paired with all kinds of its baskets.
 
 Within small baskets, a partner is passed over if it lies in too few baskets to reach a place.
 """
@@ -16,6 +18,7 @@ from eventlens.operators.skew import Salting, salted_join, with_group_total
 from eventlens.session import checkpointed
 
 _BLOCK_ITEMS = 256
+_MOST_LISTED_BASKETS = 8
 
 
 def top_partners(entries: DataFrame, n: int, largest_small_basket: int = 256) -> DataFrame:
@@ -62,48 +65,76 @@ def _contending_pairs(entries: DataFrame, n: int) -> DataFrame:
 
 
 def _add_large_baskets(small_pairs: DataFrame, large: DataFrame, n: int) -> DataFrame:
-    # A kind is named by a 128-bit fingerprint of its set of baskets.
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
-    kinds = checkpointed(large.groupBy("item").agg(F.struct(*halves).alias("kind")))
+    kinds = checkpointed(_kinds(large))
     other_kinds = kinds.toDF("other_item", "other_kind")
     kind_entries = salted_join(large, kinds, ["item"], "basket").select("basket", "kind")
-    kind_pairs = _shared_baskets(_with_sizes(kind_entries.toDF("basket", "item").distinct()))
-    kind_pairs = checkpointed(kind_pairs.toDF("kind", "other_kind", "large_baskets"))
+    wide_pairs = checkpointed(_wide_pairs(_with_sizes(kind_entries.distinct(), "kind")))
 
     # One more than n is kept because an item may find itself among the best of its kind.
-    lowest = top_n(other_kinds, ["other_kind"], ["other_item"], n + 1).drop("row_num")
-    best = top_n(
-        salted_join(kind_pairs, lowest, ["other_kind"], "kind"),
-        ["kind"],
-        [F.desc("large_baskets"), "other_item"],
-        n + 1,
-    )
+    lowest = checkpointed(top_n(other_kinds, ["other_kind"], ["other_item"], n + 1).drop("row_num"))
+    narrow = _narrow_partners(lowest, n + 1)
+    wide = salted_join(wide_pairs, lowest, ["other_kind"], "kind").select(*narrow.columns)
+    best = top_n(narrow.union(wide), ["kind"], [F.desc("large_baskets"), "other_item"], n + 1)
     from_large = salted_join(kinds, best, ["kind"], "item")
+
     small_pairs = checkpointed(small_pairs)
     of_kinds = salted_join(small_pairs, kinds, ["item"], "other_item")
     of_kinds = Salting(small_pairs, ["other_item"], "item").join(of_kinds, other_kinds)
-    from_both = salted_join(checkpointed(of_kinds), kind_pairs, ["kind", "other_kind"], "item")
-    from_both = from_both.select("item", "other_item", F.col("baskets") + F.col("large_baskets"))
+    both = salted_join(checkpointed(of_kinds), wide_pairs, ["kind", "other_kind"], "item", "left")
+    listed = F.size(F.array_intersect("kind.baskets", "other_kind.baskets"))
+    total = F.col("baskets") + F.coalesce("large_baskets", listed)
     return (
         small_pairs.union(from_large.select("item", "other_item", "large_baskets"))
-        .union(from_both)
+        .union(both.select("item", "other_item", total))
         .groupBy("item", "other_item")
         .agg(F.max("baskets").alias("baskets"))
     )
 
 
-def _with_sizes(entries: DataFrame) -> DataFrame:
-    return with_group_total(checkpointed(entries), "basket", F.count("*").alias("size"), "item")
+def _kinds(large: DataFrame) -> DataFrame:
+    """Each ``item``'s ``kind``: a 128-bit fingerprint of its baskets and, if narrow, their list."""
+    large = with_group_total(large, "item", F.count("*").alias("breadth"), "basket")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
+    listed = F.collect_list(F.when(F.col("breadth") <= _MOST_LISTED_BASKETS, F.col("basket")))
+    kind = F.struct(*halves, F.sort_array(listed).alias("baskets"))
+    return large.groupBy("item").agg(kind.alias("kind"))
+
 
+def _narrow_partners(lowest: DataFrame, n: int) -> DataFrame:
+    """Each narrow ``kind`` with every narrow ``other_item`` that can be among its best ``n``.
 
-def _shared_baskets(entries: DataFrame) -> DataFrame:
-    """``item``, ``other_item`` and their ``baskets``. A basket is joined in blocks of items."""
+    A partner that ranks is among the lowest ``n`` items of the very subset of baskets that the two
+    share, as lower ones would beat it. So ``large_baskets`` is exact for it, and never too high.
+    """
+    kinds = lowest.where(F.size("other_kind.baskets") > 0).groupBy("other_kind")
+    kinds = kinds.agg(F.collect_list("other_item")).toDF("kind", "items")
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("kind.baskets")).cast("int") - 1)
+    subset = F.filter("kind.baskets", lambda _, place: F.bit_get("mask", place) == 1)
+    subsets = kinds.withColumn("mask", F.explode(masks)).withColumn("subset", subset)
+    subsets = checkpointed(subsets.drop("mask"))
+    holders = subsets.select("subset", F.explode("items").alias("other_item"))
+    leaders = top_n(holders, ["subset"], ["other_item"], n).drop("row_num")
+    met = salted_join(subsets.drop("items"), leaders, ["subset"], "kind")
+    return met.groupBy("kind", "other_item").agg(F.max(F.size("subset")).alias("large_baskets"))
+
+
+def _wide_pairs(entries: DataFrame) -> DataFrame:
+    """``kind``, ``other_kind`` and their ``large_baskets``, wherever one of the two is wide.
+
+    A basket is joined in blocks of kinds.
+    """
+    is_wide = F.size("kind.baskets") == 0
     n_blocks = F.ceil(F.col("size") / _BLOCK_ITEMS)
-    items = entries.select("basket", "item", F.pmod(F.xxhash64("item"), n_blocks).alias("block"))
-    others = entries.select(
+    kinds = entries.select("basket", "kind", F.pmod(F.xxhash64("kind"), n_blocks).alias("block"))
+    wide = entries.where(is_wide).select(
         "basket",
-        F.col("item").alias("other_item"),
+        F.col("kind").alias("other_kind"),
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"),
     )
-    pairs = items.join(others, ["basket", "block"])
-    return pairs.groupBy("item", "other_item").agg(F.count("*").alias("baskets"))
+    pairs = kinds.join(wide, ["basket", "block"]).groupBy("kind", "other_kind")
+    pairs = pairs.agg(F.count("*").alias("large_baskets"))
+    return pairs.union(pairs.where(~is_wide).select("other_kind", "kind", "large_baskets"))
+
+
+def _with_sizes(entries: DataFrame, member: str = "item") -> DataFrame:
+    return with_group_total(checkpointed(entries), "basket", F.count("*").alias("size"), member)
