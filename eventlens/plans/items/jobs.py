@@ -17,7 +17,7 @@ from eventlens.sinks.quarantine import BAD_TIME, quarantine
 from eventlens.sinks.store import Commit, Periods, Store
 from eventlens.sources.feeds import FEEDS, accepted, parse, rejected
 from eventlens.sources.logs import BEHAVIOR, BEHAVIOR_TOPIC
-from eventlens.streaming.counts import RANKINGS, CountRuns, replace_leaderboards, replace_rankings
+from eventlens.streaming.counts import RANKINGS, CountRuns, count_and_rank, replace_rankings
 from eventlens.streaming.live import LiveJob
 
 VIEWS_SQL = """
@@ -67,9 +67,8 @@ class HotItems(_ItemRanking):
 
         delivered.append(messages.select("shard", "msg_offset", "appended_ms"))
         quarantine(rejected(messages, feed), commit)
-        periods = self.count(item_views(accepted(messages)), commit)
-        replace_rankings(commit, periods, self.counts, self.n)
-        replace_leaderboards(commit, periods, "item_id", ITEM_LABEL)
+        spans = count_spans(item_views(accepted(messages)), ["item_id"], self.windows)
+        count_and_rank(commit, spans, self.counts, self.n, ITEM_LABEL)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventlens.operators.lateness import LateWindows
-from eventlens.operators.ranking import PAGE_LABEL, leaderboards
+from eventlens.operators.ranking import PAGE_LABEL
 from eventlens.operators.windows import Windows
 from eventlens.plans.pages.reports import LAST_TEN_MINUTES, PAGE_WINDOWS, TOP_PAGES, page_requests
 from eventlens.sinks.changelog import append_changes
@@ -13,8 +13,8 @@ from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit
 from eventlens.sources.logs import ACCESS
 from eventlens.streaming.clocked import ClockedJob, admit_to_windows
-from eventlens.streaming.counts import LEADERBOARDS, RANKINGS
-from eventlens.streaming.rankings import open_window_counts, revised_top_n
+from eventlens.streaming.counts import RANKINGS, revise_rankings
+from eventlens.streaming.rankings import open_window_counts
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,4 @@ class HotPageUpdates(ClockedJob):
 
     def emit(self, results: DataFrame, commit: Commit) -> None:
         append_changes(results, commit, "count_updates")
-        rankings = commit.table(RANKINGS, "window_end")
-        revised = commit.cached(revised_top_n(results, rankings, "url", self.n))
-        rankings.upsert(revised, ["window_end"])
-        boards = leaderboards(revised, "url", PAGE_LABEL)
-        commit.table(LEADERBOARDS, "window_end").upsert(boards, ["window_end"])
+        revise_rankings(commit, results, "url", self.n, PAGE_LABEL)

@@ -1,16 +1,18 @@
 """Windowed counts and rankings that a row of any age can still revise."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.functions.time import DAY
-from eventlens.operators.ranking import leaderboards, window_top_n
-from eventlens.operators.rows import add_counts
+from eventlens.operators.ranking import contenders, leaderboards, window_top_n
+from eventlens.operators.rows import add_counts, with_keys
 from eventlens.operators.windows import Windows, count_runs, per_window, window_counts
 from eventlens.sinks.store import Commit, Periods, Store
+from eventlens.streaming.rankings import revised_top_n
 
 COUNTS = "counts"
 COUNT_RUNS = "count_runs"
@@ -51,6 +53,15 @@ class CountRuns:
         table.append(fold(spans), fold)
         return table.changed
 
+    def raise_by(self, spans: DataFrame, commit: Commit) -> DataFrame:
+        """Count new ``spans`` in, and return as runs just the whole counts that they raise."""
+        spans = commit.cached(spans)
+        stored = with_keys(commit.table(COUNT_RUNS).read(self.add(spans, commit)), spans, self.keys)
+        marks = spans.withColumns({**dict.fromkeys(self.measures, F.lit(0)), "_new": F.lit(1)})
+        marked = stored.withColumn("_new", F.lit(0)).unionByName(marks)
+        runs = replace(self, measures=[*self.measures, "_new"])._fold(marked, commit.period_s)
+        return runs.where(F.col("_new") > 0).drop("_new")
+
     def of_periods(self, commit: Commit, periods: Periods) -> DataFrame:
         """The whole counts of the windows that end in ``periods``, as runs."""
         runs = commit.table(COUNT_RUNS).read(periods)
@@ -73,7 +84,22 @@ def replace_rankings(commit: Commit, periods: Periods, counts: CountRuns, n: int
     commit.table(RANKINGS, "window_end").replace(ranked, periods)
 
 
-def replace_leaderboards(commit: Commit, periods: Periods, key: str, label: str) -> None:
-    """Print the stored rankings of ``periods`` anew."""
-    rankings = commit.table(RANKINGS).read(periods)
-    commit.table(LEADERBOARDS, "window_end").replace(leaderboards(rankings, key, label), periods)
+def count_and_rank(commit: Commit, spans: DataFrame, counts: CountRuns, n: int, label: str) -> None:
+    """Count ``spans`` of a single key in, and rank and print just the windows that they touch."""
+    (key,) = counts.keys
+    if commit.table(COUNT_RUNS).periods:
+        raised = contenders(counts.raise_by(spans, commit), key, counts.windows, n)
+        revise_rankings(commit, raised, key, n, label)
+        return
+    replace_rankings(commit, counts.add(spans, commit), counts, n)
+    boards = leaderboards(commit.table(RANKINGS).read(), key, label)
+    commit.table(LEADERBOARDS, "window_end").replace(boards)
+
+
+def revise_rankings(commit: Commit, raised: DataFrame, key: str, n: int, label: str) -> None:
+    """Rank and print anew the windows of the ``raised`` counts, from those and their leaders."""
+    rankings = commit.table(RANKINGS, "window_end")
+    revised = commit.cached(revised_top_n(raised, rankings, key, n))
+    rankings.upsert(revised, ["window_end"])
+    boards = leaderboards(revised, key, label)
+    commit.table(LEADERBOARDS, "window_end").upsert(boards, ["window_end"])
