@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.job import run_once
 from eventlens.plans.pages import jobs, reports, visits
+from eventlens.plans.pages.accounted import AccountedPageCounts
 from eventlens.plans.pages.updates import HotPageUpdates
 from eventlens.sources.logs import ACCESS
+from eventlens.streaming.backlog import replay_backlog
 from eventlens.streaming.live import replay
 
 
@@ -49,6 +51,11 @@ def hot_pages_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(HotPageUpdates(), spark, data_dir)
 
 
+def page_counts_accounted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per page and minute that Spark's watermark counts and drops, over six batches."""
+    return replay_backlog(AccountedPageCounts(), spark, data_dir, n_batches=6)
+
+
 def page_visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, how often visits land, leave or bounce there, and how long they stay."""
     return visits.visit_stats(ACCESS.load(spark, data_dir))

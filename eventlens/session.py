@@ -19,6 +19,7 @@ TUNING = {
 }
 
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _TRANSIENT_FOLDERS: ContextVar[list[str]] = ContextVar("transient_folders")
 
@@ -30,7 +31,7 @@ def build_session(app_name: str) -> SparkSession:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session of ``rows`` spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_PARTITIONS))
 
 
 @contextmanager
@@ -55,6 +56,14 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def state_partitioning(spark: SparkSession) -> dict[str, str]:
+    """The settings, if any, that give a new stateful stream a fitting number of state stores."""
+    # Spark never merges state partitions, and its default of 200 is too many for one machine.
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.operators.lateness import LateWindows, with_log_clock
 from eventlens.operators.rows import having, union_all
-from eventlens.session import configured, is_local
+from eventlens.session import configured, state_partitioning
 from eventlens.sinks.store import Commit, Store
 from eventlens.streaming import relay
 from eventlens.streaming.event_time import following_ticks, tick
@@ -43,7 +43,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     "spark.sql.streaming.pollingDelay": "100ms",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -135,7 +134,7 @@ class ClockedJob(LiveJob):
                 commit.notes[_BATCH_ID] = batch_id
 
         stream = receiver.stream(f"{self.admitted}, ts timestamp")
-        with configured(store.spark, _state_settings(store.spark)):
+        with configured(store.spark, _STATE_SETTINGS | state_partitioning(store.spark)):
             return (
                 self.keep(following_ticks(stream, self.watermark_delay_s))
                 .writeStream.outputMode(self.output_mode)
@@ -157,10 +156,3 @@ def admit_to_windows(
     commit.table(LATE, "clock").append(late)
     in_time = having(clocked.withColumns(windows.open_windows()), "first_end")
     return in_time.groupBy(key, "first_end", "last_end").agg(F.count("*").alias("cnt"))
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    # Spark never merges state partitions, and its default of 200 is too many for one machine.
-    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        return {**_STATE_SETTINGS, _PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    return _STATE_SETTINGS

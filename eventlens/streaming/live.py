@@ -14,7 +14,7 @@ from eventlens.sinks.store import Commit, Store
 
 Follower = Callable[[Commit], None]
 
-_CHECKPOINT = "_stream"
+CHECKPOINT = "_stream"
 
 
 def _nobody(_: Commit) -> None:
@@ -62,7 +62,7 @@ class LiveJob(Job):
         pace = {"processingTime": f"{trigger_s} seconds"} if trigger_s else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.option("checkpointLocation", (store.root / _CHECKPOINT).path)
+            .writeStream.option("checkpointLocation", (store.root / CHECKPOINT).path)
             .foreachBatch(commit_batch)
             .trigger(**pace)
             .start()
@@ -97,7 +97,7 @@ class LiveJob(Job):
         return commit
 
     def _check_resumable(self, store: Store) -> None:
-        notes, checkpoint = store.notes, store.root / _CHECKPOINT
+        notes, checkpoint = store.notes, store.root / CHECKPOINT
         if notes.get("settings", repr(self)) != repr(self):
             raise ValueError(f"{store.root.path} was written with {notes['settings']}")
         if "batch_id" in notes and not checkpoint.exists():
