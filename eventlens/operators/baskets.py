@@ -4,8 +4,8 @@ Listing the pairs within a basket is fine for small baskets and hopeless for a h
 large baskets, all items that lie in the same ones of them are alike: they are one *kind*, and
 only the lowest items of a kind can win a place without help from a small basket.
 
-A *narrow* kind lies in a few large baskets. It meets its partners in the subsets of these, at a cost
-that doesn't depend on their size. Only a *wide* kind is paired with all kinds of its baskets.
+A *narrow* kind lies in a few large baskets. It meets its partners in the subsets of these, at a
+cost that doesn't depend on their size. Only a *wide* kind is paired with all kinds of its baskets.
 
 Within small baskets, a partner is passed over if it lies in too few baskets to reach a place.
 """
