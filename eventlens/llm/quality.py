@@ -36,6 +36,9 @@ _EXAMPLES_PER_STEP = 8
 _FEATURES_PER_ROW = 1 << 12
 _MOST_FEATURE_BITS = 22
 
+# The arrays for this much text are reused by the allocator, instead of being mapped anew each time.
+_SCORED_BYTES = 1 << 18
+
 # A word's shape is the first of these tests that it passes. Symbols pass none.
 _SHAPE_TESTS = ("utf8_is_lower", "utf8_is_title", "utf8_is_upper", "utf8_is_alpha", "utf8_is_alnum")
 _SYMBOLS, _SAME_AGAIN = len(_SHAPE_TESTS), len(_SHAPE_TESTS) + 1
@@ -120,9 +123,9 @@ def train(
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0]
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
     draw = F.xxhash64("text", "label")
-    shards = examples.select(
-        F.pmod(draw, F.lit(n_shards)).alias("shard"), draw.alias("draw"), "label", "text"
-    ).repartition(n_shards, "shard")
+    shard = F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard")
+    shards = examples.select(shard, draw.alias("draw"), "label", "text")
+    shards = shards.repartitionById(n_shards, "shard")
     state = np.zeros((2, 1 << hasher.bits))
     for _ in range(n_turns):
         state = _after_turn(shards, state, hasher, learner, n_epochs)
@@ -149,10 +152,17 @@ def _read(texts: pa.Array, first_row: int) -> np.ndarray:
     words = words_and_symbols(texts)
     coded = words.values.dictionary_encode()
     distinct, word_nos = coded.dictionary, coded.indices.to_numpy()
-    passed = [np.asarray(pc.call_function(test, [distinct])) for test in _SHAPE_TESTS]
-    shapes = np.select(passed, range(len(passed)), _SYMBOLS)
     rows = np.repeat(first_row + np.arange(len(texts)), np.diff(words.offsets))
-    return np.stack([rows, hashes_of(distinct)[word_nos], shapes[word_nos]])
+    return np.stack([rows, hashes_of(distinct)[word_nos], _shapes(distinct)[word_nos]])
+
+
+def _shapes(words: pa.Array) -> np.ndarray:
+    shapes, undecided = np.full(len(words), _SYMBOLS), np.arange(len(words))
+    for shape, test in enumerate(_SHAPE_TESTS):
+        passes = np.asarray(pc.call_function(test, [words]))
+        shapes[undecided[passes]] = shape
+        words, undecided = words.filter(~passes), undecided[~passes]
+    return shapes
 
 
 def _after_turn(
@@ -195,7 +205,7 @@ def _with_scores(docs: DataFrame, carried: Column, model: QualityModel) -> DataF
     shared = shared_with_workers(docs.sparkSession, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _SCORED_BYTES):
             found = pa.array(shared.value.score(batch["text"]))
             yield batch.drop_columns("text").append_column("score", found)
 
