@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventlens.operators.lateness import LateWindows
-from eventlens.operators.windows import LAST_HOUR, Windows
+from eventlens.operators.ranking import contenders
+from eventlens.operators.windows import LAST_HOUR, Windows, as_runs
 from eventlens.plans.behavior import did
 from eventlens.plans.items.reports import TOP_ITEMS
 from eventlens.sinks.quarantine import set_aside
@@ -21,7 +22,8 @@ class ClosingHotItems(ClockedJob):
     """The most viewed items of each sliding window, appended once, wait_s after its end.
 
     A window's items are ranked in n_buckets parts first. About the square root of their number is
-    a good choice. A wait of 0 suits a log that is sorted by time.
+    a good choice. A wait of 0 suits a log that is sorted by time. Of a window that lies wholly
+    within one batch, as most do in a backlog, only the items that can rank enter the state.
     Tables: rankings, late (with the missed windows first_end to last_end), rejects.
     """
 
@@ -47,11 +49,14 @@ class ClosingHotItems(ClockedJob):
         return behavior.select("seq", "item_id", "behavior", "epoch_s")
 
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        start = self.clock(commit)
         views = self.clocked(rows, commit).where(did("pv"))
         last_end = self.windows.last_end("epoch_s")
         usable = set_aside(views, commit, "item_id", "epoch_s", until=last_end)
         timing = LateWindows(self.windows, self.wait_s, lateness_s=0)
-        return admit_to_windows(usable, commit, "item_id", timing)
+        spans = admit_to_windows(usable, commit, "item_id", timing)
+        whole, others = timing.split_whole(spans, "item_id", start, self.clock(commit))
+        return others.unionByName(as_runs(contenders(whole, "item_id", self.windows, self.n)))
 
     def keep(self, admitted: DataFrame) -> DataFrame:
         counts = open_window_counts(admitted, "item_id", self.windows)
