@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.operators.lateness import LateWindows
-from eventlens.operators.ranking import PAGE_LABEL
-from eventlens.operators.windows import Windows
+from eventlens.operators.ranking import PAGE_LABEL, contenders
+from eventlens.operators.rows import union_all
+from eventlens.operators.windows import Windows, as_runs, per_window
 from eventlens.plans.pages.reports import LAST_TEN_MINUTES, PAGE_WINDOWS, TOP_PAGES, page_requests
 from eventlens.sinks.changelog import append_changes
 from eventlens.sinks.quarantine import set_aside
@@ -22,14 +24,15 @@ class HotPageUpdates(ClockedJob):
     """The most requested pages of each sliding window, from counts that expire.
 
     A window takes requests until disorder_s and lateness_s after its end, and is then forgotten. A
-    batch emits only the counts that it changes, and only their windows are ranked again.
+    batch emits only the counts that it changes, and only their windows are ranked again. The
+    counts of a window that lies wholly within one batch, as most do in a backlog, need no state.
     Tables: rankings, leaderboards; count_updates, in which a count's highest version holds; late
     (with the missed windows first_end to last_end), rejects.
     """
 
     inputs = (ACCESS,)
     result_table = RANKINGS
-    admitted = "url string, first_end bigint, last_end bigint, cnt bigint"
+    admitted = "url string, first_end bigint, last_end bigint, cnt bigint, is_whole boolean"
     output_mode = "update"
 
     window_s: int = LAST_TEN_MINUTES.size_s
@@ -47,14 +50,22 @@ class HotPageUpdates(ClockedJob):
         return self.disorder_s + self.lateness_s
 
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        start = self.clock(commit)
         last_end = self.windows.last_end("epoch_s")
         usable = set_aside(self.clocked(rows, commit), commit, "url", "epoch_s", until=last_end)
         timing = LateWindows(self.windows, self.disorder_s, self.lateness_s)
-        return admit_to_windows(page_requests(usable), commit, "url", timing)
+        spans = admit_to_windows(page_requests(usable), commit, "url", timing)
+        whole, others = timing.split_whole(spans, "url", start, self.clock(commit))
+        return union_all([others, whole.withColumn("is_whole", F.lit(True))])
 
     def keep(self, admitted: DataFrame) -> DataFrame:
-        return open_window_counts(admitted, "url", self.windows).drop("ts")
+        """The counts that a batch changes, as runs."""
+        held = open_window_counts(admitted.where(F.isnull("is_whole")), "url", self.windows)
+        whole = admitted.where("is_whole").drop("is_whole", "ts")
+        return as_runs(held.drop("ts")).unionByName(whole)
 
     def emit(self, results: DataFrame, commit: Commit) -> None:
-        append_changes(results, commit, "count_updates")
-        revise_rankings(commit, results, "url", self.n, PAGE_LABEL)
+        counts = per_window(results, self.windows).select("window_end", "url", "cnt")
+        append_changes(counts, commit, "count_updates")
+        raised = contenders(results, "url", self.windows, self.n)
+        revise_rankings(commit, raised, "url", self.n, PAGE_LABEL)
