@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import local_day
+from eventlens.functions.time import floor_div, local_day
 from eventlens.job import Job
 from eventlens.operators.rows import having, top_n, union_all
-from eventlens.operators.skew import Salting, salted_join
+from eventlens.operators.skew import Salting, find_hot_keys, salted_join
 from eventlens.operators.timeline import Timeline
 from eventlens.plans.behavior import did
 from eventlens.session import shuffle_partitions
@@ -31,7 +31,7 @@ INTEREST = {"pv": 1, "cart": 3, "fav": 3, "buy": 5}
 WHOLE_SHOP = 1 << 32
 
 _WHOLE_SHOP_INTEREST = 5.0
-_PLACES_PER_ROW = 1000
+_PLACES_PER_ROW = 32
 
 
 def interests(history: DataFrame) -> DataFrame:
@@ -84,28 +84,31 @@ def learn_tastes(user_items: DataFrame, items: DataFrame) -> DataFrame:
 def recommend(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """Each user's best ``n`` items that aren't among their ``seen`` ones.
 
-    Looking ``n`` places further along a shelf than the user has seen items there is sure to find
-    ``n`` new ones. The places of a user who has seen very many are spread over tasks.
+    Looking ``n`` places further along a shelf than the user has seen items there, ``n_seen``, is
+    sure to find ``n`` new ones. So the score at that depth on any shelf is a bar that the user's
+    best items reach. Shelves are joined as rows of many places, and only the items that reach the
+    highest bar are shuffled. The places of a user who has seen very many are spread over tasks.
     """
-    depth = F.col("n_seen") + n
-    from_places = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
-    places = F.sequence("from_place", F.least(F.col("from_place") + (_PLACES_PER_ROW - 1), depth))
-    looks = (
-        tastes.withColumn("from_place", F.explode(from_places))
-        .repartition(shuffle_partitions(tastes), "user_id", "from_place")
-        .withColumn("place", F.explode(places))
-    )
     # An item that comes up only on the shop's shelf either has no more to score, or can't rank.
     in_category = F.when(F.col("shelf") != WHOLE_SHOP, F.col("taste") * F.col("appeal"))
     score = F.col("shop_taste") * F.col("shop_appeal") + F.zeroifnull(in_category)
+    depth = F.col("n_seen") + n
+    deepest = tastes.withColumn("place", depth)
+    deepest = salted_join(deepest, shelves, ["shelf", "place"], "user_id", "left")
+    bar = F.zeroifnull(F.max(score).over(Window.partitionBy("user_id")))
+    barred = deepest.select(*tastes.columns, bar.alias("bar"))
+
+    stock = F.collect_list(F.struct("place", "item_id", "appeal", "shop_appeal")).alias("stock")
+    rows = shelves.groupBy("shelf", floor_div("place", _PLACES_PER_ROW).alias("row")).agg(stock)
+    row = F.explode(F.sequence(F.lit(0), floor_div(depth, _PLACES_PER_ROW)))
     scores = (
-        salted_join(looks, shelves, ["shelf", "place"], "user_id")
-        .groupBy("user_id", "item_id")
-        .agg(F.max(score).alias("score"))
-        .join(seen, ["user_id", "item_id"], "left_anti")
+        Salting(tastes.withColumn("row", row), ["shelf", "row"], "user_id")
+        .join(barred.withColumn("row", row), rows)
+        .select(*barred.columns, F.inline("stock"))
+        .where((F.col("place") <= depth) & (score >= F.col("bar")))
+        .select("user_id", "item_id", score.alias("score"))
     )
-    best = top_n(scores, ["user_id"], [F.desc("score"), "item_id"], n)
-    return best.select("user_id", "row_num", "item_id", "score")
+    return _best_unseen(scores, seen, n).select("user_id", "row_num", "item_id", "score")
 
 
 @dataclass(frozen=True)
@@ -153,6 +156,21 @@ class ItemRecommendations(Job):
         )
 
 
+def _best_unseen(scores: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Each user's best ``n`` unseen items by their highest score, in one shuffle of all rows."""
+    both = union_all([scores, seen.select("user_id", "item_id", F.lit(True).alias("is_seen"))])
+    hot = find_hot_keys(seen, ["user_id"], ["item_id"])
+    both = hot.with_part(both, "part") if hot else both
+    part, order = ["user_id", "part"] if hot else ["user_id"], [F.desc("score"), "item_id"]
+    unseen = (
+        both.repartition(shuffle_partitions(both), *part)
+        .groupBy(*part, "item_id")
+        .agg(F.max("score").alias("score"), F.max("is_seen").alias("is_seen"))
+        .where(F.isnull("is_seen"))
+    )
+    return top_n(top_n(unseen, part, order, n) if hot else unseen, ["user_id"], order, n)
+
+
 def _on_shelves(user_items: DataFrame) -> DataFrame:
     shelf = F.explode(F.array(F.col("category_id").cast("bigint"), F.lit(WHOLE_SHOP)))
     return having(user_items.withColumn("shelf", shelf), "shelf")
