@@ -11,7 +11,7 @@ from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit
 from eventlens.sources.logs import LOGINS
 from eventlens.streaming.clocked import LATE, ClockedJob
-from eventlens.streaming.keyed import StreakSearch
+from eventlens.streaming.keyed import StreakSearch, bundled
 from eventlens.streaming.processors import Burst, Run, Streaks
 
 # The patterns that a warning can name.
@@ -31,7 +31,7 @@ class LoginPatterns(ClockedJob):
 
     inputs = (LOGINS,)
     result_table = "warnings"
-    admitted = f"user_id bigint, frontier bigint, {Streaks.event_schema}"
+    admitted = f"user_id bigint, whole_key bigint, frontier bigint, {Streaks.event_schema}"
 
     wait_s: int = 3
     within_s: int = 2
@@ -52,12 +52,14 @@ class LoginPatterns(ClockedJob):
         return StreakSearch("user_id", runs, Burst(BURST, 2, self.within_s))
 
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        start = self.clock(commit)
         logins = set_aside(self.clocked(rows, commit), commit, "user_id", "epoch_s")
         is_late = F.coalesce(elapsed("epoch_s", "clock") > self.wait_s, F.lit(False))
         commit.table(LATE, "clock").append(logins.where(is_late))
         certain, events = self.search.split(logins.where(~is_late), is_failure(), commit.cached)
         self.emit(certain, commit)
-        return events.withColumn("frontier", shifted(F.lit(self.clock(commit)), -self.wait_s))
+        events = events.withColumn("frontier", shifted(F.lit(self.clock(commit)), -self.wait_s))
+        return bundled(events, "user_id", self.search.buffer, start)
 
     def keep(self, admitted: DataFrame) -> DataFrame:
         return self.search.matches(admitted)

@@ -11,7 +11,8 @@ from eventlens.sinks.quarantine import set_aside
 from eventlens.sinks.store import Commit, Store
 from eventlens.sources.logs import ORDERS
 from eventlens.streaming.clocked import LATE, ClockedJob
-from eventlens.streaming.keyed import LEFT, RIGHT, Deadlines
+from eventlens.streaming.keyed import LEFT, RIGHT, Deadlines, bundled
+from eventlens.streaming.processors import TimedWaits
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class OrderDeadlines(ClockedJob):
 
     inputs = (ORDERS,)
     shown_tables = ("successes", "problems")
-    admitted = "order_id bigint, frontier bigint, epoch_s bigint, side int, seq bigint"
+    admitted = f"order_id bigint, whole_key bigint, frontier bigint, {TimedWaits.event_schema}"
 
     limit_s: int = reports.PAY_LIMIT_S
     wait_s: int = MINUTE
@@ -39,6 +40,7 @@ class OrderDeadlines(ClockedJob):
         return Deadlines("order_id", self.limit_s)
 
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        start = self.clock(commit)
         deadline_s = F.try_add("epoch_s", F.lit(self.limit_s))
         log = set_aside(self.clocked(rows, commit), commit, "order_id", "epoch_s", until=deadline_s)
         events = reports.creates_and_pays(log)
@@ -49,7 +51,8 @@ class OrderDeadlines(ClockedJob):
         in_time = events.where(~is_late).withColumn("side", side)
         certain, deciding = self.deadlines.split(in_time, commit.cached)
         self.emit(commit.cached(certain), commit)
-        return deciding.withColumn("frontier", shifted(F.lit(self.clock(commit)), -self.wait_s))
+        deciding = deciding.withColumn("frontier", shifted(F.lit(self.clock(commit)), -self.wait_s))
+        return bundled(deciding, "order_id", self.deadlines.buffer, start)
 
     def keep(self, admitted: DataFrame) -> DataFrame:
         return self.deadlines.outcomes(admitted)

@@ -19,7 +19,8 @@ from eventlens.sinks.quarantine import REJECTS, quarantine
 from eventlens.sinks.store import Commit, Store
 from eventlens.sources.logs import ORDERS, RECEIPTS
 from eventlens.streaming.clocked import ClockedJob
-from eventlens.streaming.keyed import LEFT, RIGHT, Pairing
+from eventlens.streaming.keyed import LEFT, RIGHT, Pairing, bundled
+from eventlens.streaming.processors import NeighbourPairs
 
 # The statuses of rows that are set aside.
 NO_TIME = "no time"
@@ -44,7 +45,7 @@ class PaymentVerdicts(ClockedJob):
 
     inputs = (ORDERS, RECEIPTS)
     shown_tables = (*_TABLES.values(), REJECTS)
-    admitted = "tx_id string, frontier bigint, epoch_s bigint, side int, seq bigint"
+    admitted = f"tx_id string, whole_key string, frontier bigint, {NeighbourPairs.event_schema}"
 
     before_s: int = RECEIPT_TOLERANCE.before_s
     after_s: int = RECEIPT_TOLERANCE.after_s
@@ -67,6 +68,7 @@ class PaymentVerdicts(ClockedJob):
         return max(min(at - wait_s for at, wait_s in zip(clocks, self.pairing.waits_s)), EARLIEST_S)
 
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        start = max((at for at in map(commit.notes.get, _CLOCKS) if at is not None), default=None)
         orders, receipts = (
             self.clocked(rows.where(F.col("side") == side), commit, _CLOCKS[side])
             for side in (LEFT, RIGHT)
@@ -81,7 +83,8 @@ class PaymentVerdicts(ClockedJob):
         hopeless, hopeful = self.pairing.split(in_time.where(has_id), commit.cached)
         nameless = in_time.where(~F.coalesce(has_id, F.lit(False)))
         self.emit(commit.cached(hopeless.unionByName(nameless)), commit)
-        return hopeful.withColumn("frontier", F.lit(self.clock(commit)).cast("bigint"))
+        events = hopeful.withColumn("frontier", F.lit(self.clock(commit)).cast("bigint"))
+        return bundled(events, "tx_id", self.pairing.buffer, start)
 
     def keep(self, admitted: DataFrame) -> DataFrame:
         return self.pairing.verdicts(admitted)

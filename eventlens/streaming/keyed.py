@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.functions.time import elapsed
 from eventlens.operators.joins import Tolerance
 from eventlens.operators.rows import having, top_n, union_all
 from eventlens.operators.timeline import Timeline, highest
@@ -29,6 +30,8 @@ LEFT, RIGHT = 0, 1
 
 Cache = Callable[[DataFrame], DataFrame]
 
+_EVENTS_PER_BUNDLE = 1000
+
 
 @dataclass(frozen=True)
 class Quota:
@@ -71,6 +74,10 @@ class Pairing:
         """For each side, how long after a row its partner may come."""
         return self.tolerance.after_s, self.tolerance.before_s
 
+    @property
+    def buffer(self) -> ReorderBuffer:
+        return NeighbourPairs(self.waits_s)
+
     def split(self, batch: DataFrame, cached: Cache) -> tuple[DataFrame, DataFrame]:
         """The rows that can't have a partner, and those that may.
 
@@ -85,7 +92,7 @@ class Pairing:
     def verdicts(self, stream: DataFrame) -> DataFrame:
         """Each hopeful row once, when the ``frontier`` has decided its ``partner_seq`` or null."""
         columns = f"{NeighbourPairs.event_schema}, partner_seq bigint"
-        return _in_order(stream, self.key, NeighbourPairs(self.waits_s), columns)
+        return _in_order(stream, self.key, self.buffer, columns)
 
 
 @dataclass(frozen=True)
@@ -99,6 +106,10 @@ class Deadlines:
     key: str
     limit_s: int
 
+    @property
+    def buffer(self) -> ReorderBuffer:
+        return TimedWaits(self.limit_s)
+
     def split(self, batch: DataFrame, cached: Cache) -> tuple[DataFrame, DataFrame]:
         """The outcomes that are certain already, and the rows that decide on the others.
 
@@ -112,7 +123,7 @@ class Deadlines:
     def outcomes(self, stream: DataFrame) -> DataFrame:
         """All other outcomes, each as soon as the ``frontier`` has passed it."""
         columns = "seq bigint, opened_s bigint, closed_s bigint"
-        return _in_order(stream, self.key, TimedWaits(self.limit_s), columns)
+        return _in_order(stream, self.key, self.buffer, columns)
 
 
 @dataclass(frozen=True)
@@ -127,6 +138,10 @@ class StreakSearch:
     runs: Sequence[Run]
     burst: Burst
 
+    @property
+    def buffer(self) -> ReorderBuffer:
+        return Streaks(self.runs, self.burst)
+
     def split(self, batch: DataFrame, is_hit: Column, cached: Cache) -> tuple[DataFrame, DataFrame]:
         """The runs that are certain already, and the events that stand for the batch.
 
@@ -166,14 +181,33 @@ class StreakSearch:
     def matches(self, stream: DataFrame) -> DataFrame:
         """All other matches, each as soon as the ``frontier`` has passed it."""
         columns = "pattern string, seq bigint, first_s bigint, last_s bigint, n bigint"
-        return _in_order(stream, self.key, Streaks(self.runs, self.burst), columns)
+        return _in_order(stream, self.key, self.buffer, columns)
+
+
+def bundled(events: DataFrame, key: str, buffer: ReorderBuffer, start: int | None) -> DataFrame:
+    """Let the keys of a batch that need no state in ``buffer`` share its calls.
+
+    Each call costs several trips to the state store, and a backlog has millions of small keys. A
+    key is *whole* if its events are out of reach both of their ``frontier`` and of ``start``, the
+    highest time of earlier batches. It moves to ``whole_key``, and the number of a bundle takes its
+    place. That number may equal a real key, as the buffer tells their rows apart.
+    """
+    is_new = elapsed(F.lit(start).cast("bigint"), "epoch_s") > buffer.reach_s
+    is_over = elapsed("epoch_s", "frontier") > buffer.reach_s
+    at_edge = events.where(~(F.coalesce(is_new, F.lit(True)) & F.coalesce(is_over, F.lit(False))))
+    held = at_edge.select(key).distinct().withColumn("_is_held", F.lit(True))
+    n_bundles = events.count() // _EVENTS_PER_BUNDLE + 1
+    bundle = F.pmod(F.xxhash64(key), F.lit(n_bundles)).cast(events.schema[key].dataType)
+    is_whole, own = F.isnull("_is_held"), F.col(key)
+    keys = {key: F.when(is_whole, bundle).otherwise(own), "whole_key": F.when(is_whole, own)}
+    return events.join(held, key, "left").withColumns(keys).drop("_is_held")
 
 
 def _in_order(stream: DataFrame, key: str, buffer: ReorderBuffer, columns: str) -> DataFrame:
     event = StructType.fromDDL(buffer.event_schema).names
     schema = f"key {stream.schema[key].dataType.simpleString()}, {columns}"
     return (
-        stream.select(key, "frontier", *event)
+        stream.select(key, "whole_key", "frontier", *event)
         .groupBy(key)
         .transformWithState(buffer, schema, "append", "eventTime")
         .withColumnRenamed("key", key)

@@ -6,6 +6,7 @@ A key's rows meet in one task here, so the callers first bound how many a key ca
 import math
 import sys
 from abc import abstractmethod
+from collections import defaultdict
 from collections.abc import Generator, Iterator, Sequence
 from typing import ClassVar, NamedTuple
 
@@ -61,15 +62,21 @@ class ExpiringCounter(StatefulProcessor):
 class ReorderBuffer(StatefulProcessor):
     """Holds a key's events until no earlier one can come, and then passes them on in order.
 
-    A row is the key, a ``frontier`` before which no later batch has events, and the event. That
-    starts with its time, the number of its input and its ``seq``. Each of the ``inputs`` has a list
-    of waiting events. A key has one timer, which goes as soon as nothing waits for it any more.
+    A row is the key, a ``whole_key``, a ``frontier`` before which no later batch has events, and
+    the event. That starts with its time, the number of its input and its ``seq``. Each of the
+    ``inputs`` has a list of waiting events. A key has one timer, which goes as soon as nothing
+    waits for it any more.
+
+    Nothing is remembered across a pause of more than ``reach_s``. A row with a ``whole_key`` is an
+    event of that key between two such pauses, all of which come together and need no state.
     """
 
     inputs: ClassVar[Sequence[str]]
     event_schema: ClassVar[str]
     memory_schema: ClassVar[str]
 
+    reach_s: int
+
     @abstractmethod
     def advance(self, key: object, memory: tuple | None, events: list, frontier: float) -> Advance:
         """Go through the next ``events``, after which nothing happens until ``frontier``."""
@@ -87,9 +94,13 @@ class ReorderBuffer(StatefulProcessor):
     def handleInputRows(
         self, key: tuple, rows: Iterator[Row], timerValues: TimerValues
     ) -> Iterator[Row]:
-        rows = list(rows)
-        frontier = -math.inf if rows[0].frontier is None else rows[0].frontier
-        return self._release(key[0], [row[2:] for row in rows], frontier)
+        events_of = defaultdict(list)
+        for _, whole_key, frontier, *event in rows:
+            events_of[whole_key].append(tuple(event))
+        if own := events_of.pop(None, None):
+            yield from self._release(key[0], own, -math.inf if frontier is None else frontier)
+        for whole_key, events in events_of.items():
+            yield from self.advance(whole_key, None, sorted(events), math.inf)
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -138,6 +149,7 @@ class NeighbourPairs(ReorderBuffer):
 
     def __init__(self, waits_s: tuple[int, int]):
         self._waits_s = waits_s
+        self.reach_s = max(waits_s)
 
     def advance(self, key: object, memory: tuple | None, events: list, frontier: float) -> Advance:
         def verdict(epoch_s: int, side: int, seq: int, partner_seq: int | None = None) -> Row:
@@ -174,7 +186,7 @@ class TimedWaits(ReorderBuffer):
     memory_schema = "seq bigint, opened_s bigint"
 
     def __init__(self, limit_s: int):
-        self._limit_s = limit_s
+        self._limit_s = self.reach_s = limit_s
 
     def advance(self, key: object, memory: tuple | None, events: list, frontier: float) -> Advance:
         for epoch_s, side, seq in [*events, (frontier, None, None)]:
@@ -224,7 +236,7 @@ class Streaks(ReorderBuffer):
     def __init__(self, runs: Sequence[Run], burst: Burst):
         self._runs, self._burst = runs, burst
         self._n_recent = max(2, *(run.n for run in runs)) - 1
-        self._reach_s = max(pattern.span_s for pattern in (*runs, burst))
+        self.reach_s = max(pattern.span_s for pattern in (*runs, burst))
 
     def advance(self, key: object, memory: tuple | None, events: list, frontier: float) -> Advance:
         def match(pattern: str, seq: int, first_s: int, last_s: int, n: int) -> Row:
@@ -237,7 +249,7 @@ class Streaks(ReorderBuffer):
                 if n_in_burst >= self._burst.n:
                     yield match(self._burst.name, first_seq, first_s, recent_s[-1], n_in_burst)
                 n_in_burst = 0
-            if breaks or recent_s and epoch_s > recent_s[-1] + self._reach_s:
+            if breaks or recent_s and epoch_s > recent_s[-1] + self.reach_s:
                 recent_s, n_in_burst = [], 0
             if not n_hits:
                 continue
@@ -252,4 +264,4 @@ class Streaks(ReorderBuffer):
 
     def expiry_s(self, memory: tuple) -> int:
         recent_s, _, first_s, n_in_burst = memory
-        return 1 + (first_s + self._burst.span_s if n_in_burst else recent_s[-1] + self._reach_s)
+        return 1 + (first_s + self._burst.span_s if n_in_burst else recent_s[-1] + self.reach_s)
