@@ -29,11 +29,31 @@ FROM spans LATERAL VIEW explode(sequence(first_end, last_end, {slide})) AS windo
 GROUP BY item_id, window_end
 """
 
+# ROW_NUMBER sorts all that a task gives it, so a small aggregate first picks a few entries per
+# count. The n-th best of those is a bar that a window's best n reach, and that few others do.
 RANKING_SQL = """
+WITH picks AS (
+    SELECT window_end, cnt, min(item_id) AS item_id
+    FROM {counts}
+    GROUP BY window_end, cnt, pmod(xxhash64(item_id), greatest({n}, 1))
+),
+bars AS (
+    SELECT window_end, cnt AS bar_cnt, item_id AS bar_item_id
+    FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS place
+        FROM picks
+    )
+    WHERE place = {n}
+),
+contenders AS (
+    SELECT /*+ BROADCAST(bars) */ item_id, cnt, window_end
+    FROM {counts} LEFT JOIN bars USING (window_end)
+    WHERE (cnt < bar_cnt OR cnt = bar_cnt AND item_id > bar_item_id) IS NOT TRUE
+)
 SELECT item_id, cnt, window_end, CAST(row_num AS BIGINT) AS row_num
 FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num
-    FROM {counts}
+    FROM contenders
 )
 WHERE row_num <= {n}
 """

@@ -48,7 +48,8 @@ class WatermarkedHotItems(WatermarkedJob):
         return closed_window_counts(views, ["item_id"], Windows(self.window_s, self.slide_s))
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        commit.table("rankings", "window_end").append(items.rank_in_sql(rows, self.n))
+        ranked = items.rank_in_sql(commit.cached(rows), self.n)
+        commit.table("rankings", "window_end").append(ranked)
 
 
 @dataclass(frozen=True)
