risk_alert_changelog: compute order deadlines and the printed log once

Symptom: Each batch rebuilt the orders' first arrival per second four times, scanned again for a first seq it already had, let three writes race to fill one cache, and read its new changes twice to print them.
Evidence: At ten times sf0.1, 19 of 57 stages passed over the whole cached batch, four of them into the same 342,735-row shuffle, and the 119,038 new changes were scanned twice.
Fix: Keep the timeline's input once, reuse the first seq, cache only creates that were or may become alerts and fill that cache before the other writes, and count unprinted changes in the scan that prints.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 817 -> 734 s, shuffle 2.09 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 7.96 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 2264 -> 2119 s, shuffle 12.31 -> 12.12 GB, spill 0.69 -> 0.64 GB, read 77.67 -> 47.80 GB, longest task 67 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 885 -> 769 s, shuffle 2.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 12.87 -> 7.96 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -106,8 +106,16 @@ def with_first_answer(
     return seen.rows.where(asks & ~is_moved).select(*events.columns, answered_at)
 
 
-def with_due_arrival(rows: DataFrame, log: DataFrame, deadline_s: Column) -> DataFrame:
-    """Add ``due_at``, the first arrival in ``log`` whose time reaches a row's deadline, if any."""
+def with_due_arrival(
+    rows: DataFrame,
+    log: DataFrame,
+    deadline_s: Column,
+    kept: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
+    """Add ``due_at``, the first arrival in ``log`` whose time reaches a row's deadline, if any.
+
+    Both inputs are read once. What the timeline passes over several times is ``kept``.
+    """
     seconds = log.groupBy(F.col("epoch_s").alias("_time")).agg(F.min("seq").alias("seq"))
     both = union_all(
         [
@@ -116,7 +124,7 @@ def with_due_arrival(rows: DataFrame, log: DataFrame, deadline_s: Column) -> Dat
         ]
     )
     due_at = lowest(F.when(F.col("_is_log"), F.col("seq")), looks_ahead=True)
-    seen = Timeline.of(both, [], ["_time", "_is_log", "seq"]).scan(due_at=due_at)
+    seen = Timeline.of(kept(both), [], ["_time", "_is_log", "seq"]).scan(due_at=due_at)
     return seen.rows.where(~F.col("_is_log")).select(*rows.columns, "due_at")
 
 

@@ -67,7 +67,8 @@ class RiskAlertChanges(LiveJob):
     def update(self, rows: DataFrame, commit: Commit) -> None:
         first_seqs = dict(rows.groupBy("log").agg(F.min("seq")).collect())
         changes = [rows.sparkSession.createDataFrame([], _SCHEMA).where(F.lit(False))]
-        for log, watch in zip(self.inputs, (self._clicks, self._logins, self._orders)):
+        watch_orders = partial(self._orders, first_seq=first_seqs.get(ORDERS.name))
+        for log, watch in zip(self.inputs, (self._clicks, self._logins, watch_orders)):
             if log.name in first_seqs:
                 found = watch(log.among(rows), commit)
                 changes.append(found.where(F.col("at_seq") >= first_seqs[log.name]))
@@ -110,7 +111,7 @@ class RiskAlertChanges(LiveJob):
         changes = pair_changes(events, "user_id", is_failure(), self.fail_within_s)
         return _as_changes(changes, LOGIN_FAIL, "user_id", F.col("epoch_s"))
 
-    def _orders(self, orders: DataFrame, commit: Commit) -> DataFrame:
+    def _orders(self, orders: DataFrame, commit: Commit, first_seq: int) -> DataFrame:
         # A create waits in open_orders, and moves to the history if it becomes an alert.
         clock, _ = advance_clock(orders, commit)
         arrived, limit_s = creates_and_pays(orders), self.pay_limit_s
@@ -119,18 +120,20 @@ class RiskAlertChanges(LiveJob):
         events = events.unionByName(waiting.read(like=arrived))
         creates = with_first_answer(events, "order_id", is_create(), is_pay(), limit_s)
         deadline_s = shifted("epoch_s", limit_s)
-        creates = commit.cached(with_due_arrival(commit.cached(creates), orders, deadline_s))
+        creates = with_due_arrival(creates, orders, deadline_s, commit.cached)
 
         was_due = deadline_s <= F.lit(clock).cast("bigint")
         raised_at = F.when(was_due, F.col("seq")).when(
             F.isnotnull("due_at"), F.greatest("seq", "due_at")
         )
-        unpaid = creates.where(F.isnull("answered_at"))
-        waiting.replace(unpaid.where(raised_at.isNull()).select(*arrived.columns))
-        raised_now = unpaid.where(raised_at >= orders.agg(F.min("seq")).first()[0])
+        is_unpaid = F.isnull("answered_at")
+        stood = commit.cached(creates.where(is_unpaid | (raised_at < F.col("answered_at"))))
+        waiting.replace(stood.where(is_unpaid & raised_at.isNull()).select(*arrived.columns))
+        # That write fills the cache. Any that ran beside it would compute the same rows again.
+        commit.wait_for_writes()
+        raised_now = stood.where(is_unpaid & (raised_at >= first_seq))
         stored.append(arrived.where(is_pay()).unionByName(raised_now.select(*arrived.columns)))
 
-        stood = creates.where(F.isnull("answered_at") | (raised_at < F.col("answered_at")))
         ends = F.posexplode(F.array("answered_at", raised_at)).alias("is_add", "at_seq")
         changes = stood.select("*", ends).withColumn("is_add", F.col("is_add").cast("boolean"))
         return self._as_timeouts(changes)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventlens.sinks.store import Commit
@@ -23,17 +23,19 @@ def show_leaderboards(leaderboards: DataFrame, label: str, n_windows: int = 20)
 def print_added(commit: Commit, table: str, label: str, order: Sequence[str], n_rows: int) -> None:
     """Print a line for each row that ``commit`` added to a log, led by its column ``label``.
 
-    Of a backlog of more than ``n_rows``, the rest is only counted.
+    Of a backlog of more than ``n_rows``, the rest is only counted, in the same scan.
     """
     if n_rows <= 0 or not commit.changed(table):
         return
     added = commit.table(table).read(commit.changed(table))
     added = added.where(F.col("version") == commit.version).drop("version")
+    scan = Observation()
+    added = added.observe(scan, F.count("*").alias("n_added"))
     fields = F.to_json(F.struct(*added.drop(label).columns), {"ignoreNullFields": "false"})
     lines = added.orderBy(label, *order).select(F.concat(label, F.lit("> "), fields)).take(n_rows)
     for (line,) in lines:
         print(line)
-    if len(lines) == n_rows and (n_more := added.count() - n_rows):
+    if len(lines) == n_rows and (n_more := scan.get["n_added"] - n_rows):
         print(f"... and {n_more} more in the table {table}")
 
 

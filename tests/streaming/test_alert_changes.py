@@ -6,12 +6,15 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.cli import main
 from eventlens.functions.time import DAY, HOUR
 from eventlens.operators import retractions
 from eventlens.plans.risk.changes import CHANGES, RiskAlertChanges, standing_alerts
-from eventlens.sinks.changelog import read_since
+from eventlens.sinks.changelog import append_changes, read_since
+from eventlens.sinks.console import print_added
 from eventlens.sources.logs import AD_CLICKS, LOGINS
 from tests.drifting import drifting_logs
 from tests.support import MIDNIGHT, Deliveries, assert_matches_sql, frame, numbered, rows_of
@@ -123,3 +126,57 @@ def test_a_hot_key_is_merged_through_a_tree_of_blocks(spark, small_parts, monkey
         expected += [(key, kth[1], kth[0], seq, kth in new) for kth in {*old} ^ {*new}]
     events = frame(spark, "seq bigint, key bigint, epoch_s bigint", rows)
     assert rows_of(retractions.kth_changes(events, ["key"], k)) == sorted(expected)
+
+
+def test_due_arrivals_take_one_pass_over_the_log(spark):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(epoch_s: int | None) -> int | None:
+        n_reads.add(1)
+        return epoch_s
+
+    arrivals = numbered([(10,), (None,), (30,), (30,), (20,), (40,)])
+    log = frame(spark, "seq bigint, epoch_s bigint", arrivals)
+    read = F.udf(counted, "bigint", useArrow=False).asNondeterministic()
+    log = log.withColumn("epoch_s", read("epoch_s"))
+    asks = frame(spark, "seq bigint, until_s bigint", numbered([(5,), (20,), (20,), (40,), (41,)]))
+    due = retractions.with_due_arrival(asks, log, F.col("until_s"))
+    assert rows_of(due, "seq", "due_at") == [(1, 1), (2, 3), (3, 3), (4, 6), (5, None)]
+    assert n_reads.value == len(arrivals)
+
+
+@pytest.mark.parametrize("n_added, n_more", [(0, 0), (2, 0), (3, 0), (40, 37)])
+def test_the_unprinted_rest_is_counted_without_a_second_scan(
+    spark, store, monkeypatch, capsys, n_added, n_more
+):
+    def alerts(n_rows: int) -> DataFrame:
+        return spark.range(n_rows, numPartitions=4).withColumn("kind", F.lit("alert"))
+
+    for n_rows in (5, n_added):
+        with store.commit() as commit:
+            append_changes(alerts(n_rows), commit, CHANGES)
+    monkeypatch.setattr(type(alerts(0)), "count", lambda _: pytest.fail("a second scan"))
+    print_added(commit, CHANGES, "kind", ["id"], 3)
+    expected = [f'alert> {{"id":{no}}}' for no in range(n_added - n_more)]
+    expected += [f"... and {n_more} more in the table changes"] * bool(n_more)
+    assert capsys.readouterr().out.splitlines() == expected
+
+
+def test_null_and_repeated_orders_keep_their_changes_across_batches(spark, tmp_path):
+    first = [(1, "create", "", 0), (1, "create", "", 0), (None, "create", "", 5000)]
+    first += [(2, "create", "", None), (3, "create", "", 10), (4, None, "", 900)]
+    second = [(1, "pay", "", 899), (1, "pay", "", 899), (5, "create", "", 0), (3, "pay", "", 20)]
+    orders = numbered([*first, *second, (6, "create", "", 905)])
+    job = Deliveries(spark, tmp_path, RiskAlertChanges())
+    job.deliver([], [], orders[: len(first)])
+    assert job.table("open_orders", "seq") == [(5,)]
+    job.deliver([], [], orders[len(first) :], final=True)
+    assert rows_of(job.result(), "seq", "at_seq", "is_add") == [
+        (1, 6, True),
+        (1, 7, False),
+        (2, 6, True),
+        (2, 7, False),
+        (9, 9, True),
+        (11, None, True),
+    ]
+    assert job.table("order_history", "seq") == [(1,), (2,), (7,), (8,), (9,), (10,)]
