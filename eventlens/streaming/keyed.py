@@ -78,16 +78,30 @@ class Pairing:
     def buffer(self) -> ReorderBuffer:
         return NeighbourPairs(self.waits_s)
 
-    def split(self, batch: DataFrame, cached: Cache) -> tuple[DataFrame, DataFrame]:
-        """The rows that can't have a partner, and those that may.
+    def split(
+        self, batch: DataFrame, has_key: Column, cached: Cache
+    ) -> tuple[DataFrame, DataFrame]:
+        """Of rows with a time, those that can't have a partner and those that may. Reads them now.
 
-        Only neighbours pair. Of a side's rows in one second, all but the first and the last have
-        their own side on both hands, so a key keeps at most four rows per second.
+        Only neighbours with a key pair. Of a side's rows in one second, all but the first and the
+        last have their own side on both hands, so a key keeps at most four rows per second.
         """
-        ends = F.array_distinct(F.array(F.min("seq"), F.max("seq"))).alias("seq")
-        blocks = having(batch, self.key).groupBy(self.key, "epoch_s", "side").agg(ends)
-        hopeful = cached(blocks.withColumn("seq", F.explode("seq")))
-        return batch.join(hopeful.select("side", "seq"), ["side", "seq"], "left_anti"), hopeful
+        block, has_key = [self.key, "epoch_s", "side"], F.coalesce(has_key, F.lit(False))
+        seq, first, last = F.col("seq"), F.col("_first"), F.col("_last")
+        ends = F.min(seq).alias("_first"), F.max(seq).alias("_last")
+        blocks = cached(batch.where(has_key).groupBy(*block).agg(*ends))
+        end = F.explode(F.array_distinct(F.array(first, last))).alias("seq")
+
+        # Counting the repeats tells Spark their size. While they are few, the batch isn't shuffled.
+        # Beyond that both sides are shuffled by the packed key, so Spark can split a hot block.
+        packed = F.struct(*block).alias("_block")
+        repeats = cached(blocks.where(first < last).select(packed, first, last))
+        if repeats.count():
+            placed = batch.select("*", packed).join(repeats, "_block", "left")
+            hopeless = placed.where(~has_key | ((first < seq) & (seq < last)))
+        else:
+            hopeless = batch.where(~has_key)
+        return hopeless.select(*batch.columns), blocks.select(*block, end)
 
     def verdicts(self, stream: DataFrame) -> DataFrame:
         """Each hopeful row once, when the ``frontier`` has decided its ``partner_seq`` or null."""
