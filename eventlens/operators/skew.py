risk_alert_changelog: take sizes and clock from one summary

Symptom: The cached batch of clicks, logins and orders was scanned again and again for single numbers.
Evidence: On the small input, three row counts for the hot-key search and the orders' latest time each had a scan of their own: 8 of 47 stages and 24 of 100.9 MB read.
Fix: The pass that finds each log's first arrival also gives those numbers, and the hot-key search accepts a known row count. A batch that meets stored history still counts its rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 817 -> 734 s, shuffle 2.09 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 12.91 -> 7.96 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 2264 -> 2119 s, shuffle 12.31 -> 12.12 GB, spill 0.69 -> 0.64 GB, read 77.67 -> 47.80 GB, longest task 67 -> 81 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 885 -> 769 s, shuffle 2.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 12.87 -> 7.96 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -48,9 +48,15 @@ class HotKeys:
         return rows.drop("_position")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
-    """Count ``rows`` and probe a fixed number of them per part. None if no key is hot."""
-    n_rows = rows.count()
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
+) -> HotKeys | None:
+    """Count ``rows`` and probe a fixed number of them per part. None if no key is hot.
+
+    A caller that knows ``n_rows`` saves the count.
+    """
+    if n_rows is None:
+        n_rows = rows.count()
     n_parts = min(_PARTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows), _MOST_PARTS)
     min_part_rows = int(rows.sparkSession.conf.get(MIN_PART_ROWS, str(_DEFAULT_MIN_PART_ROWS)))
     part_rows = max(min_part_rows if keys else 1, math.ceil(n_rows / n_parts))

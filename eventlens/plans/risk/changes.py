@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import day_end, shifted
@@ -65,13 +65,12 @@ class RiskAlertChanges(LiveJob):
         )
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        first_seqs = dict(rows.groupBy("log").agg(F.min("seq")).collect())
+        summaries = _summaries(rows)
         changes = [rows.sparkSession.createDataFrame([], _SCHEMA).where(F.lit(False))]
-        watch_orders = partial(self._orders, first_seq=first_seqs.get(ORDERS.name))
-        for log, watch in zip(self.inputs, (self._clicks, self._logins, watch_orders)):
-            if log.name in first_seqs:
-                found = watch(log.among(rows), commit)
-                changes.append(found.where(F.col("at_seq") >= first_seqs[log.name]))
+        for log, watch in zip(self.inputs, (self._clicks, self._logins, self._orders)):
+            if batch := summaries.get(log.name):
+                found = watch(log.among(rows), commit, batch)
+                changes.append(found.where(F.col("at_seq") >= batch.first_seq))
         append_changes(union_all(changes), commit, CHANGES)
 
     def flush(self, commit: Commit) -> None:
@@ -88,17 +87,18 @@ class RiskAlertChanges(LiveJob):
     def result(self, store: Store) -> DataFrame:
         return store.read(CHANGES).drop("version")
 
-    def _clicks(self, clicks: DataFrame, commit: Commit) -> DataFrame:
+    def _clicks(self, clicks: DataFrame, commit: Commit, batch: Row) -> DataFrame:
         def first_of_day(rows: DataFrame) -> DataFrame:
             return top_n(rows, _CLICK_KEY, EVENT_ORDER, self.cap + 1).drop("row_num")
 
         clicks, stored = clicks.select("*", day_end()), commit.table("first_clicks", "day_end")
         events = _with_stored(clicks, stored, _CLICK_KEY)
+        n_events = None if stored.periods else batch.n_rows
         stored.append(first_of_day(clicks), first_of_day)
-        changes = kth_changes(events, _CLICK_KEY, self.cap + 1, commit.cached)
+        changes = kth_changes(events, _CLICK_KEY, self.cap + 1, commit.cached, n_events)
         return _as_changes(changes, BLACKLIST, "user_id", F.col("epoch_s"))
 
-    def _logins(self, logins: DataFrame, commit: Commit) -> DataFrame:
+    def _logins(self, logins: DataFrame, commit: Commit, batch: Row) -> DataFrame:
         def edges_of_seconds(rows: DataFrame) -> DataFrame:
             row = F.struct("seq", "login_state")
             ends = F.array_distinct(F.array(F.min(row), F.max(row))).alias("ends")
@@ -107,18 +107,22 @@ class RiskAlertChanges(LiveJob):
 
         stored = commit.table("login_edges", "epoch_s")
         events = _with_stored(logins, stored, ["user_id"], self.fail_within_s)
+        n_events = None if stored.periods else batch.n_rows
         stored.append(edges_of_seconds(logins), edges_of_seconds)
-        changes = pair_changes(events, "user_id", is_failure(), self.fail_within_s)
+        changes = pair_changes(events, "user_id", is_failure(), self.fail_within_s, n_events)
         return _as_changes(changes, LOGIN_FAIL, "user_id", F.col("epoch_s"))
 
-    def _orders(self, orders: DataFrame, commit: Commit, first_seq: int) -> DataFrame:
+    def _orders(self, orders: DataFrame, commit: Commit, batch: Row) -> DataFrame:
         # A create waits in open_orders, and moves to the history if it becomes an alert.
-        clock, _ = advance_clock(orders, commit)
+        last_s = F.lit(batch.last_s).cast("bigint").alias("epoch_s")
+        latest = orders.sparkSession.range(1, numPartitions=1).select(last_s)
+        clock, _ = advance_clock(latest, commit)
         arrived, limit_s = creates_and_pays(orders), self.pay_limit_s
         stored, waiting = commit.table("order_history", "epoch_s"), commit.table("open_orders")
         events = _with_stored(arrived, stored, ["order_id"], 2 * limit_s)
         events = events.unionByName(waiting.read(like=arrived))
-        creates = with_first_answer(events, "order_id", is_create(), is_pay(), limit_s)
+        counts = () if stored.periods or waiting.periods else (batch.n_creates, batch.n_pays)
+        creates = with_first_answer(events, "order_id", is_create(), is_pay(), limit_s, *counts)
         deadline_s = shifted("epoch_s", limit_s)
         creates = with_due_arrival(creates, orders, deadline_s, commit.cached)
 
@@ -131,7 +135,7 @@ class RiskAlertChanges(LiveJob):
         waiting.replace(stood.where(is_unpaid & raised_at.isNull()).select(*arrived.columns))
         # That write fills the cache. Any that ran beside it would compute the same rows again.
         commit.wait_for_writes()
-        raised_now = stood.where(is_unpaid & (raised_at >= first_seq))
+        raised_now = stood.where(is_unpaid & (raised_at >= batch.first_seq))
         stored.append(arrived.where(is_pay()).unionByName(raised_now.select(*arrived.columns)))
 
         ends = F.posexplode(F.array("answered_at", raised_at)).alias("is_add", "at_seq")
@@ -147,6 +151,18 @@ def standing_alerts(changes: DataFrame) -> DataFrame:
     return netted(changes.drop("at_seq")).drop("is_add")
 
 
+def _summaries(rows: DataFrame) -> dict[str, Row]:
+    """The first arrival, latest time and row counts of each log in a batch, from one pass."""
+    logs = rows.groupBy("log").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("epoch_s").alias("last_s"),
+        F.count("*").alias("n_rows"),
+        F.count_if(is_create()).alias("n_creates"),
+        F.count_if(is_pay()).alias("n_pays"),
+    )
+    return {summary.log: summary for summary in logs.collect()}
+
+
 def _with_stored(rows: DataFrame, table: Table, key: Sequence[str], reach_s: int = 0) -> DataFrame:
     if not table.periods:
         return rows

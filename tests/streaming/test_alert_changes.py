@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 
 from eventlens.cli import main
 from eventlens.functions.time import DAY, HOUR
-from eventlens.operators import retractions
+from eventlens.operators import retractions, timeline
 from eventlens.plans.risk.changes import CHANGES, RiskAlertChanges, standing_alerts
 from eventlens.sinks.changelog import append_changes, read_since
 from eventlens.sinks.console import print_added
 from eventlens.sources.logs import AD_CLICKS, LOGINS
 from tests.drifting import drifting_logs
-from tests.support import MIDNIGHT, Deliveries, assert_matches_sql, frame, numbered, rows_of
+from tests.support import (
+    MIDNIGHT,
+    Deliveries,
+    assert_matches_sql,
+    frame,
+    log_frame,
+    numbered,
+    rows_of,
+)
 
 
 def sorted_groups(rows: list[tuple], key: Callable[[tuple], object]) -> Iterator[list[tuple]]:
@@ -180,3 +188,28 @@ def test_null_and_repeated_orders_keep_their_changes_across_batches(spark, tmp_p
         (11, None, True),
     ]
     assert job.table("order_history", "seq") == [(1,), (2,), (7,), (8,), (9,), (10,)]
+
+
+def test_one_summary_gives_the_sizes_and_the_clock_of_a_backlog(spark, store, monkeypatch):
+    # The events are made up, with null ids, times and codes, and with repeats.
+    clicks = [(1, 1, "", "", 5)] * 3 + [(None, 1, "", "", 5), (1, 1, "", "", None)]
+    logins = [(7, "a", "fail", 10)] * 2 + [(None, "a", "fail", 10), (7, "a", None, 11)]
+    orders = [(1, "create", "", 0)] * 2 + [(2, "pay", "", 1), (3, None, "", 900)]
+    orders += [(None, "create", "", 5000), (4, "pay", "", None)]
+    job, sizes, find = RiskAlertChanges(cap=2), [], timeline.find_hot_keys
+
+    def noting(rows, keys, order, n_rows=None, *more):
+        if keys:
+            sizes.append((n_rows, rows.count()))
+        return find(rows, keys, order, n_rows, *more)
+
+    monkeypatch.setattr(timeline, "find_hot_keys", noting)
+    logs = (log_frame(spark, *log) for log in zip(job.inputs, (clicks, logins, orders)))
+    assert rows_of(job.run(store, *logs), "kind", "seq", "at_seq") == [
+        ("blacklist", 3, 3),
+        ("login-fail", 2, 2),
+        ("order-timeout", 1, 4),
+        ("order-timeout", 2, 4),
+    ]
+    assert sizes == [(3, 3), (9, 9), (4, 4)]
+    assert store.notes["clock"] == 900
