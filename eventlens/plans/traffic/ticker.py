@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.bits import BITMAP_MULTIPLIER, BITMAP_SIZE_LOG2, bitmap_position
 from eventlens.functions.time import HOUR, elapsed, window_end
-from eventlens.operators.rows import union_all
+from eventlens.operators.rows import sums, union_all
 from eventlens.operators.timeline import Timeline, total
 from eventlens.plans.behavior import is_page_view
 from eventlens.plans.traffic.reports import as_metric
@@ -45,6 +45,8 @@ class _FirstViews(ClockedJob):
     def admit(self, rows: DataFrame, commit: Commit) -> DataFrame:
         views = self.clocked(rows, commit).where(is_page_view())
         views = set_aside(views, commit, "user_id", "epoch_s", until=self.end).select("*", self.end)
+        # That write fills the cache. Any that ran beside it would compute the same clocks again.
+        commit.wait_for_writes()
         is_late = F.coalesce(elapsed("window_end", "clock") >= self.wait_s, F.lit(False))
         commit.table(LATE, "clock").append(views.where(is_late))
         return (
@@ -76,11 +78,15 @@ class VisitorTicker(_FirstViews):
         new = results.select("seq", "user_id", "epoch_s", "window_end", F.lit(1).alias("cnt"))
         counts = commit.table(COUNTS, "window_end")
         both = union_all([new, counts.near(new).select("window_end", "cnt")])
-        running = Timeline.of(both, ["window_end"], ["seq"]).scan(before=total(F.col("cnt"))).rows
+        # One row per window gives both its new figure and the sizes that the timeline needs.
+        figures = *sums("cnt"), F.count("*").alias("n_rows"), F.count("seq").alias("n_steps")
+        windows = commit.cached(both.groupBy("window_end").agg(*figures))
+        n_rows, n_largest = windows.agg(F.sum("n_rows"), F.max("n_rows")).first()
+        timeline = Timeline.of(both, ["window_end"], ["seq"], n_rows, n_largest)
+        running = timeline.scan(before=total(F.col("cnt"))).rows
         steps = running.withColumn("cnt", F.col("before") + 1).drop("before")
-        steps = commit.cached(steps.where(F.isnotnull("seq")))
-        commit.table("steps", "window_end").append(steps)
-        latest = steps.groupBy("window_end").agg(F.max("cnt").alias("cnt"))
+        commit.table("steps", "window_end").append(steps.where(F.isnotnull("seq")))
+        latest = windows.where(F.col("n_steps") > 0)
         counts.upsert(as_metric(latest, "uv"), ["window_end"])
 
     def result(self, store: Store) -> DataFrame:
